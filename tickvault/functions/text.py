@@ -41,6 +41,12 @@ def requested_symbol(c: Column | str) -> Column:
     return F.when(t.contains("/"), last_segment(t)).otherwise(t)
 
 
+def json_string(c: Column | str) -> Column:
+    """Text as a JSON string literal, quoted and escaped; null stays null."""
+    c = as_column(c)
+    return F.when(c.isNotNull(), F.regexp_extract(F.to_json(F.struct(c.alias("v"))), r'^\{"v":(.*)\}$', 1))
+
+
 def instant_text(ts: Column | str) -> Column:
     """An instant as ``2025-01-01T00:00:00Z``, with ``.SSS`` before ``Z`` when the milliseconds are not zero."""
     text = F.date_format(as_column(ts), "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'")

@@ -17,7 +17,11 @@ from tickvault.operators.numbering import number_rows
 
 POINT_KEY = ["asset_id", "data_source_id", "business_date"]
 SERIES_KEY = ["asset_id", "data_source_id"]
-NEWEST_FIRST = [F.col("system_date").desc_nulls_last(), F.col("seq").desc_nulls_last(), F.col("document_id").desc()]
+
+
+def newest_first() -> list:
+    """Newest version first: greatest system_date, then greatest seq, then document id."""
+    return [F.col("system_date").desc_nulls_last(), F.col("seq").desc_nulls_last(), F.col("document_id").desc()]
 
 
 def drop_copies(df: DataFrame, key: str = "document_id") -> DataFrame:
@@ -37,7 +41,7 @@ def newest_per(df: DataFrame, key: list[str], order=None) -> DataFrame:
     """One row per ``key``: the newest by ``order``. Spark plans this as a top-1
     window group limit, so each map task forwards one row per key and a hot key
     costs no more than a cold one."""
-    w = Window.partitionBy(*key).orderBy(*(order or NEWEST_FIRST))
+    w = Window.partitionBy(*key).orderBy(*(order or newest_first()))
     return df.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
 
 
@@ -82,12 +86,14 @@ def last_written(ts: DataFrame, year: int | None = None) -> DataFrame:
     )
 
 
-HISTORY_ORDER = [
-    F.col("business_date").asc_nulls_first(),
-    F.col("system_date").desc_nulls_last(),
-    F.col("seq").desc_nulls_last(),
-    F.col("document_id").asc(),
-]
+def history_order() -> list:
+    """History order: business date ascending, then newest load first within a date."""
+    return [
+        F.col("business_date").asc_nulls_first(),
+        F.col("system_date").desc_nulls_last(),
+        F.col("seq").desc_nulls_last(),
+        F.col("document_id").asc(),
+    ]
 
 
 def series_history(
@@ -100,7 +106,7 @@ def series_history(
     rows = drop_copies(
         ts.select("asset_id", "data_source_id", "document_id", "business_date", "system_date", "seq", "deleted", "payload")
     )
-    return number_rows(rows, SERIES_KEY, HISTORY_ORDER).select(
+    return number_rows(rows, SERIES_KEY, history_order()).select(
         "asset_id", "data_source_id", "position", "document_id", "business_date", "system_date", "deleted", "payload"
     )
 
@@ -126,7 +132,7 @@ def history_range(
             "asset_id", "data_source_id", "document_id", "business_date", "system_date", "seq", "payload"
         )
     )
-    return number_rows(rows, SERIES_KEY, HISTORY_ORDER).select(
+    return number_rows(rows, SERIES_KEY, history_order()).select(
         "asset_id", "data_source_id", "position", "document_id", "business_date", "system_date", "payload"
     )
 
@@ -147,7 +153,7 @@ def point_history(
             "payload", "payload_hash",
         )
     )
-    return number_rows(rows, POINT_KEY, NEWEST_FIRST, name="version").select(
+    return number_rows(rows, POINT_KEY, newest_first(), name="version").select(
         "asset_id", "data_source_id", "business_date", "version", "document_id", "system_date", "deleted",
         "payload", "payload_hash",
     )

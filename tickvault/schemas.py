@@ -122,6 +122,7 @@ RUN_LOG = _schema(
     ("error", STR),
     ("system_date", TS),
     ("seq", LongType()),
+    ("load_id", STR),
 )
 
 DELETE_REQUESTS = _schema(
