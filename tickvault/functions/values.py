@@ -61,3 +61,16 @@ def is_finite(c: Column | str) -> Column:
 def first_non_empty(*cols: Column) -> Column:
     """The first value that is neither null nor the empty string (white space counts as a value)."""
     return F.coalesce(*[F.nullif(c, F.lit("")) for c in cols])
+
+
+def duckdb_number(literal_sql: str) -> str:
+    """DuckDB SQL reading a payload literal as a double by the same rule as ``literal_number``."""
+    text = f"regexp_replace({literal_sql}, '^\"(.*)\"$', '\\1')"
+    return (
+        f"CASE WHEN regexp_matches({text}, '^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?$') "
+        f"THEN CAST({text} AS DOUBLE) END"
+    )
+
+
+def duckdb_first_number(keys: list[str], payload: str = "payload") -> str:
+    return "coalesce(" + ", ".join(duckdb_number(f"{payload}['{k}']") for k in keys) + ")"

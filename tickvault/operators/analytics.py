@@ -71,3 +71,41 @@ def yearly_summaries_current(ts: DataFrame, asset: str | None = None) -> DataFra
     if asset is not None:
         ts = ts.filter(F.col("asset_id") == asset)
     return summarize(_observations(current_points(ts)))
+
+
+# Reference SQL (DuckDB) for the observations and summaries above.
+def _observations_sql(source: str) -> str:
+    from tickvault.functions.values import duckdb_first_number, duckdb_number
+
+    return f"""
+  SELECT document_id, asset_id, data_source_id, business_year,
+         {duckdb_first_number(PRICE_KEYS)} AS price,
+         {duckdb_number("payload['volume']")} AS volume
+  FROM {source}
+  WHERE deleted IS DISTINCT FROM true
+"""
+
+
+_OBS = _observations_sql("(SELECT * FROM time_series_data QUALIFY row_number() OVER (PARTITION BY document_id) = 1)")
+
+PRICE_OBSERVATIONS_SQL = f"""
+SELECT * FROM ({_OBS})
+WHERE asset_id IS NOT NULL AND data_source_id IS NOT NULL AND business_year IS NOT NULL AND price IS NOT NULL
+"""
+
+_SUMMARY = """
+SELECT asset_id, data_source_id, business_year, count(*) AS count, min(price) AS min_close,
+       max(price) AS max_close, avg(price) AS avg_close, avg(volume) AS avg_volume
+FROM ({obs})
+WHERE asset_id IS NOT NULL AND data_source_id IS NOT NULL AND business_year IS NOT NULL AND price IS NOT NULL
+GROUP BY asset_id, data_source_id, business_year
+"""
+
+YEARLY_SUMMARIES_SQL = _SUMMARY.format(obs=_OBS)
+
+YEARLY_SUMMARIES_CURRENT_SQL = _SUMMARY.format(
+    obs=_observations_sql(
+        "(SELECT * FROM time_series_data QUALIFY row_number() OVER (PARTITION BY asset_id, data_source_id, "
+        "business_date ORDER BY system_date DESC, seq DESC, document_id DESC) = 1)"
+    )
+)

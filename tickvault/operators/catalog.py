@@ -156,3 +156,106 @@ def search_instruments(assets: DataFrame, text: str = "", asset_class: str = "Al
     if asset_class != "All":
         rows = rows.filter(F.col("class") == asset_class)
     return rows.select("id", "symbol", "name", "class")
+
+
+# Reference SQL (DuckDB) for the catalog reads above.
+_ENTITY_NEWEST = "ORDER BY system_date DESC NULLS LAST, seq DESC NULLS LAST, document_id DESC"
+_ASSET_COLS = "id, document_id, name, description, symbol, asset_type, system_date, attributes"
+_SOURCE_COLS = "id, document_id, name, description, provider, dataset, request_context, attributes, system_date"
+
+
+def _latest_live_sql(table: str, cols: str) -> str:
+    return f"""
+SELECT {cols} FROM {table}
+WHERE deleted IS DISTINCT FROM true
+QUALIFY row_number() OVER (PARTITION BY id {_ENTITY_NEWEST}) = 1
+"""
+
+
+def _current_sql(table: str, cols: str) -> str:
+    return f"""
+SELECT {cols} FROM (
+  SELECT * FROM {table} QUALIFY row_number() OVER (PARTITION BY id {_ENTITY_NEWEST}) = 1
+) WHERE deleted IS DISTINCT FROM true
+"""
+
+
+LATEST_LIVE_ASSETS_SQL = _latest_live_sql("assets", _ASSET_COLS)
+LATEST_LIVE_SOURCES_SQL = _latest_live_sql("data_sources", _SOURCE_COLS)
+CURRENT_ASSET_CATALOG_SQL = _current_sql("assets", _ASSET_COLS)
+CURRENT_SOURCE_CATALOG_SQL = _current_sql("data_sources", _SOURCE_COLS)
+
+COUNT_CATALOG_SQL = f"""
+SELECT 'assets' AS catalog, count(*) AS id_count FROM ({CURRENT_ASSET_CATALOG_SQL})
+UNION ALL
+SELECT 'data_sources' AS catalog, count(*) AS id_count FROM ({CURRENT_SOURCE_CATALOG_SQL})
+"""
+
+LIST_CATALOG_IDS_SQL = f"""
+WITH ids AS (SELECT id FROM ({CURRENT_ASSET_CATALOG_SQL})),
+numbered AS (SELECT row_number() OVER (ORDER BY id) AS position, id, (SELECT count(*) FROM ids) AS total FROM ids)
+SELECT position, id, total, (20 < total) AS has_next FROM numbered WHERE position <= 20
+"""
+
+ENTITY_HISTORY_SQL = f"""
+SELECT id, row_number() OVER (PARTITION BY id {_ENTITY_NEWEST}) AS position,
+       document_id, name, description, system_date
+FROM (SELECT * FROM assets QUALIFY row_number() OVER (PARTITION BY document_id) = 1)
+WHERE deleted IS DISTINCT FROM true
+"""
+
+_DUCK_LAST_SEGMENT = "coalesce(list_filter(string_split({c}, '/'), lambda s: s <> '')[-1], {c})"
+_DUCK_RAW_CLASS = (
+    "coalesce(nullif(asset_type, ''), nullif(attributes['class'], ''), nullif(attributes['type'], ''), 'Market')"
+)
+_DUCK_CLASS = f"""CASE
+  WHEN lower({_DUCK_RAW_CLASS}) LIKE '%crypto%' THEN 'Crypto'
+  WHEN lower({_DUCK_RAW_CLASS}) LIKE '%stock%' OR lower({_DUCK_RAW_CLASS}) LIKE '%equity%' THEN 'Stock'
+  WHEN lower({_DUCK_RAW_CLASS}) LIKE '%commodity%' THEN 'Commodity'
+  WHEN lower({_DUCK_RAW_CLASS}) LIKE '%forex%' OR lower({_DUCK_RAW_CLASS}) LIKE '%fx%' THEN 'Forex'
+  WHEN lower({_DUCK_RAW_CLASS}) LIKE '%bond%' THEN 'Bond'
+  ELSE {_DUCK_RAW_CLASS} END"""
+
+NORMALIZE_ASSET_CLASSES_SQL = f"""
+SELECT id, {_DUCK_RAW_CLASS} AS raw_class, {_DUCK_CLASS} AS class FROM ({CURRENT_ASSET_CATALOG_SQL})
+"""
+
+_DUCK_SYMBOL = "coalesce(nullif(symbol, ''), " + _DUCK_LAST_SEGMENT.format(c="id") + ")"
+
+INSTRUMENT_CATALOG_SQL = f"""
+SELECT id, {_DUCK_SYMBOL} AS symbol,
+       coalesce(nullif(name, ''), nullif(description, ''), {_DUCK_SYMBOL}) AS name,
+       {_DUCK_CLASS} AS class,
+       coalesce(nullif(attributes['region'], ''), nullif(attributes['country'], '')) AS region,
+       coalesce(nullif(attributes['dataSourceId'], ''), nullif(attributes['provider'], '')) AS data_source,
+       description, system_date
+FROM ({CURRENT_ASSET_CATALOG_SQL})
+"""
+
+SOURCE_CATALOG_SQL = f"""
+SELECT id,
+       coalesce(nullif(provider, ''), nullif(name, ''), {_DUCK_LAST_SEGMENT.format(c="id")}) AS provider,
+       coalesce(nullif(name, ''),
+                nullif(array_to_string(list_filter([provider, dataset], lambda x: x IS NOT NULL AND x <> ''), ' / '), ''),
+                id) AS name,
+       coalesce(nullif(description, ''), nullif(request_context['sourceType'], ''), 'REST API') AS type,
+       dataset, system_date AS last_sync,
+       CAST(coalesce(len(attributes), 0) AS INTEGER) AS attribute_count
+FROM ({CURRENT_SOURCE_CATALOG_SQL})
+"""
+
+SEARCH_INSTRUMENTS_SQL = f"""
+SELECT id, symbol, name, class FROM ({INSTRUMENT_CATALOG_SQL})
+"""
+
+ASSIGN_SYMBOLS_SQL = """
+SELECT 'asset_id' AS kind, id AS value,
+       coalesce(list_filter(string_split(id, '/'), lambda s: s <> '')[-1], id) AS symbol
+FROM (SELECT DISTINCT id FROM assets)
+UNION ALL
+SELECT 'requested' AS kind, value,
+       CASE WHEN t LIKE '%/%' THEN coalesce(list_filter(string_split(t, '/'), lambda s: s <> '')[-1], t) ELSE t END AS symbol
+FROM (SELECT DISTINCT asset_id AS value,
+             regexp_replace(asset_id, '^[\\s\\x{00A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}\\x{FEFF}]+|[\\s\\x{00A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}\\x{FEFF}]+$', '', 'g') AS t
+      FROM run_log)
+"""

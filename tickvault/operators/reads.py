@@ -117,3 +117,32 @@ def export_series_ndjson(
         )
         numbered.orderBy("position").select(line.alias("value")).write.mode("errorifexists").text(path)
     return numbered
+
+
+# Reference SQL (DuckDB) for the default page (no filters, offset 0, limit 20).
+_CURRENT = """
+SELECT * FROM (
+  SELECT * FROM time_series_data
+  QUALIFY row_number() OVER (PARTITION BY asset_id, data_source_id, business_date
+                             ORDER BY system_date DESC, seq DESC, document_id DESC) = 1
+) WHERE deleted IS DISTINCT FROM true
+"""
+
+_PAGE = f"""
+SELECT *, row_number() OVER (PARTITION BY asset_id, data_source_id ORDER BY business_date DESC) AS rank
+FROM ({_CURRENT})
+QUALIFY rank <= 20
+"""
+
+SERIES_RANGE_SQL = f"""
+SELECT asset_id, data_source_id, rank, business_date, system_date, payload,
+       count(*) OVER (PARTITION BY asset_id, data_source_id) = 20 AS has_next
+FROM ({_PAGE})
+"""
+
+PAYLOAD_ATTRIBUTES_SQL = f"""
+SELECT asset_id, data_source_id,
+       list_sort(list_distinct(flatten(list(coalesce(map_keys(payload), []))))) AS attributes
+FROM ({_PAGE})
+GROUP BY asset_id, data_source_id
+"""

@@ -255,3 +255,32 @@ def price_predictions(
         F.col("r2").alias("model_r2"),
         F.col("rmse").alias("model_rmse"),
     )
+
+
+# Reference SQL (DuckDB) for the feature rows and eligible series.
+def _features_sql() -> str:
+    from tickvault.functions.values import duckdb_first_number, duckdb_number
+
+    return f"""
+SELECT * FROM (
+  SELECT document_id, asset_id, data_source_id, strftime(business_date, '%Y-%m-%d') AS date,
+         CAST(floor(epoch(business_date)) AS DOUBLE) AS seconds,
+         {duckdb_first_number(["close", "last", "mid", "open"])} AS actual_close,
+         {duckdb_first_number(["open", "close", "last", "mid"])} AS open,
+         {duckdb_first_number(["high", "close", "last", "mid"])} AS high,
+         {duckdb_first_number(["low", "close", "last", "mid"])} AS low,
+         coalesce({duckdb_number("payload['volume']")}, 0.0) AS volume
+  FROM (SELECT * FROM time_series_data QUALIFY row_number() OVER (PARTITION BY document_id) = 1)
+  WHERE deleted IS DISTINCT FROM true
+)
+WHERE asset_id IS NOT NULL AND data_source_id IS NOT NULL AND date IS NOT NULL AND seconds IS NOT NULL
+  AND actual_close IS NOT NULL AND open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL
+"""
+
+
+REGRESSION_FEATURES_SQL = _features_sql()
+
+ELIGIBLE_SERIES_SQL = f"""
+SELECT asset_id, data_source_id, count(*) AS row_count FROM ({REGRESSION_FEATURES_SQL})
+GROUP BY asset_id, data_source_id HAVING count(*) >= {MIN_ROWS}
+"""

@@ -41,3 +41,21 @@ def recent_runs(run_log: DataFrame, limit: int = 20) -> DataFrame:
         "position", "run_id", "provider", "asset_id", "status", "requested_at", "completed_at", "stored_records",
         "failed_records",
     )
+
+
+# Reference SQL (DuckDB) for the run reads above.
+RUN_STATUS_SQL = """
+SELECT run_id, provider, asset_id, status, requested_at, started_at, completed_at, fetched_records,
+       transformed_records, stored_records, skipped_records, failed_records, message, error,
+       coalesce(failed_records > 0, false) AS has_errors
+FROM run_log
+QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY system_date DESC NULLS LAST, seq DESC NULLS LAST) = 1
+"""
+
+RECENT_RUNS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY requested_at DESC NULLS LAST, run_id) AS INTEGER) AS position,
+       run_id, provider, asset_id, status, requested_at, completed_at, stored_records, failed_records
+FROM ({RUN_STATUS_SQL})
+ORDER BY requested_at DESC NULLS LAST, run_id
+LIMIT 20
+"""

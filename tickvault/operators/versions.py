@@ -185,3 +185,79 @@ def collapse_repeats(ts: DataFrame) -> DataFrame:
     return kept.select(
         "document_id", "asset_id", "data_source_id", "business_date", "system_date", "deleted", "payload_hash"
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the reads above.
+_DEDUP = "(SELECT * FROM time_series_data QUALIFY row_number() OVER (PARTITION BY document_id) = 1)"
+_NEWEST = "ORDER BY system_date DESC NULLS LAST, seq DESC NULLS LAST, document_id DESC"
+
+SCAN_TIME_SERIES_SQL = """
+SELECT document_id, id, asset_id, data_source_id, business_date, system_date, payload, deleted,
+       business_year, payload_hash, seq
+FROM time_series_data
+"""
+
+LATEST_VERSIONS_SQL = f"""
+SELECT asset_id, data_source_id, business_date, document_id, system_date, deleted, payload, payload_hash
+FROM time_series_data
+QUALIFY row_number() OVER (PARTITION BY asset_id, data_source_id, business_date {_NEWEST}) = 1
+"""
+
+CURRENT_POINTS_SQL = f"""
+SELECT asset_id, data_source_id, business_date, business_year, document_id, system_date, payload, payload_hash
+FROM (
+  SELECT * FROM time_series_data
+  QUALIFY row_number() OVER (PARTITION BY asset_id, data_source_id, business_date {_NEWEST}) = 1
+)
+WHERE deleted IS DISTINCT FROM true
+"""
+
+LAST_WRITTEN_SQL = f"""
+SELECT asset_id, data_source_id, document_id, business_date, system_date, deleted, payload
+FROM time_series_data
+QUALIFY row_number() OVER (PARTITION BY asset_id, data_source_id {_NEWEST}) = 1
+"""
+
+SERIES_HISTORY_SQL = f"""
+SELECT asset_id, data_source_id,
+       row_number() OVER (PARTITION BY asset_id, data_source_id
+                          ORDER BY business_date ASC NULLS FIRST, system_date DESC NULLS LAST,
+                                   seq DESC NULLS LAST, document_id) AS position,
+       document_id, business_date, system_date, deleted, payload
+FROM {_DEDUP}
+"""
+
+HISTORY_RANGE_SQL = f"""
+SELECT asset_id, data_source_id,
+       row_number() OVER (PARTITION BY asset_id, data_source_id
+                          ORDER BY business_date ASC NULLS FIRST, system_date DESC NULLS LAST,
+                                   seq DESC NULLS LAST, document_id) AS position,
+       document_id, business_date, system_date, payload
+FROM {_DEDUP}
+WHERE deleted IS DISTINCT FROM true
+"""
+
+POINT_HISTORY_SQL = f"""
+SELECT asset_id, data_source_id, business_date,
+       row_number() OVER (PARTITION BY asset_id, data_source_id, business_date {_NEWEST}) AS version,
+       document_id, system_date, deleted, payload, payload_hash
+FROM {_DEDUP}
+"""
+
+COLLAPSE_REPEATS_SQL = f"""
+WITH v AS (
+  SELECT *,
+         lag(payload_hash) OVER w AS prev_hash,
+         lag(payload) OVER w AS prev_payload,
+         row_number() OVER w AS n
+  FROM {_DEDUP}
+  WINDOW w AS (PARTITION BY asset_id, data_source_id, business_year, business_date
+               ORDER BY system_date NULLS FIRST, seq NULLS FIRST, document_id)
+)
+SELECT document_id, asset_id, data_source_id, business_date, system_date, deleted, payload_hash
+FROM v
+WHERE n = 1 OR NOT (
+  prev_hash IS NOT DISTINCT FROM payload_hash
+  OR (prev_hash IS NULL AND list_sort(map_entries(prev_payload)) IS NOT DISTINCT FROM list_sort(map_entries(payload)))
+)
+"""

@@ -1,0 +1,43 @@
+"""Reference SQL of the queries whose result SQL can state, keyed by query name.
+
+Each statement is DuckDB SQL over the warehouse tables registered as views
+under their names. The tests compare the Spark queries with them.
+"""
+
+from __future__ import annotations
+
+from tickvault.operators import analytics, catalog, reads, regression, runs, versions
+
+
+def oracle_queries() -> dict[str, str]:
+    return {
+        "scan_time_series": versions.SCAN_TIME_SERIES_SQL,
+        "latest_versions": versions.LATEST_VERSIONS_SQL,
+        "current_points": versions.CURRENT_POINTS_SQL,
+        "last_written": versions.LAST_WRITTEN_SQL,
+        "series_history": versions.SERIES_HISTORY_SQL,
+        "history_range": versions.HISTORY_RANGE_SQL,
+        "point_history": versions.POINT_HISTORY_SQL,
+        "collapse_repeats": versions.COLLAPSE_REPEATS_SQL,
+        "price_observations": analytics.PRICE_OBSERVATIONS_SQL,
+        "yearly_summaries": analytics.YEARLY_SUMMARIES_SQL,
+        "yearly_summaries_current": analytics.YEARLY_SUMMARIES_CURRENT_SQL,
+        "regression_features": regression.REGRESSION_FEATURES_SQL,
+        "eligible_series": regression.ELIGIBLE_SERIES_SQL,
+        "latest_live_assets": catalog.LATEST_LIVE_ASSETS_SQL,
+        "latest_live_sources": catalog.LATEST_LIVE_SOURCES_SQL,
+        "current_asset_catalog": catalog.CURRENT_ASSET_CATALOG_SQL,
+        "current_source_catalog": catalog.CURRENT_SOURCE_CATALOG_SQL,
+        "count_catalog": catalog.COUNT_CATALOG_SQL,
+        "list_catalog_ids": catalog.LIST_CATALOG_IDS_SQL,
+        "entity_history": catalog.ENTITY_HISTORY_SQL,
+        "normalize_asset_classes": catalog.NORMALIZE_ASSET_CLASSES_SQL,
+        "instrument_catalog": catalog.INSTRUMENT_CATALOG_SQL,
+        "source_catalog": catalog.SOURCE_CATALOG_SQL,
+        "search_instruments": catalog.SEARCH_INSTRUMENTS_SQL,
+        "assign_symbols": catalog.ASSIGN_SYMBOLS_SQL,
+        "run_status": runs.RUN_STATUS_SQL,
+        "recent_runs": runs.RECENT_RUNS_SQL,
+        "series_range": reads.SERIES_RANGE_SQL,
+        "payload_attributes": reads.PAYLOAD_ATTRIBUTES_SQL,
+    }

@@ -26,18 +26,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Lineage is cut by writing to this folder, never to a machine-local one.
-    Raises when the session names none; callers that own the session (tests,
-    command-line runs) set it first.
+    When the session names none, a folder under the SQL warehouse folder is used.
     """
-    configured = spark.conf.get(CHECKPOINT_KEY, None)
+    configured = spark.sparkContext.getCheckpointDir() or spark.conf.get(CHECKPOINT_KEY, None)
     if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
-    if not configured:
-        raise RuntimeError(
-            f"{CHECKPOINT_KEY} is not set; point it at a shared folder before running this job"
-        )
-    spark.sparkContext.setCheckpointDir(configured)
-    return configured
+        # The SQL warehouse folder is shared storage on a cluster; keep checkpoints beside it.
+        configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(configured)
+    return spark.sparkContext.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:

@@ -15,19 +15,29 @@ from tickvault import schemas
 from tickvault.session import use_utc
 
 
-def table_location(root: str, name: str) -> str:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
+    try:
+        jvm = spark.sparkContext._jvm
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        return bool(hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path))
+    except AttributeError:
+        return os.path.exists(path)
+
+
+def table_location(spark: SparkSession, root: str, name: str) -> str:
     """Where table ``name`` lives under ``root``: a folder if one exists, else ``name.parquet``."""
-    folder = os.path.join(root, name)
-    if os.path.isdir(folder):
+    folder = f"{root.rstrip('/')}/{name}"
+    if path_exists(spark, folder):
         return folder
-    return os.path.join(root, f"{name}.parquet")
+    return f"{root.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one table with its declared schema; extra stored columns are ignored."""
     use_utc(spark)
     schema = schemas.TABLES[name]
-    return spark.read.schema(schema).parquet(table_location(root, name))
+    return spark.read.schema(schema).parquet(table_location(spark, root, name))
 
 
 def scan_time_series(spark: SparkSession, root: str) -> DataFrame:
