@@ -18,11 +18,13 @@ gives all-zero coefficients.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from itertools import combinations_with_replacement
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
@@ -31,6 +33,10 @@ from tickvault.functions.values import first_number, is_live, payload_number
 from tickvault.operators.numbering import number_rows
 from tickvault.operators.versions import SERIES_KEY, drop_copies
 
+# The per-series solver runs in Python workers; ship its code with the task so
+# workers need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 FEATURES = ["seconds", "open", "high", "low", "volume"]
 LABEL = "actual_close"
 MIN_ROWS = 10

@@ -13,12 +13,11 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickvault import schemas
 from tickvault.operators import changes, feeds
 from tickvault.operators.numbering import number_rows
 from tickvault.session import checkpoint_root, use_utc
 from tickvault.sources import responses as R
-from tickvault.sources.sinks import append_load, write_side_output
+from tickvault.sources.sinks import append_load, load_folder, write_side_output
 from tickvault.sources.tables import read_table
 
 STATS_COLUMNS = [
@@ -199,11 +198,7 @@ def apply_delete_requests(
     return rows.select(*[c for c in ok.columns])
 
 
-def copy_table(spark: SparkSession, source_root: str, table: str, warehouse: str) -> None:
-    """Copy a table into warehouse layout (a folder partitioned by load_id)."""
+def copy_table(spark: SparkSession, source_root: str, table: str, warehouse: str, load_id: str = "base") -> None:
+    """Copy a table into warehouse layout as one load folder, keeping its stored load ids."""
     df = read_table(spark, source_root, table)
-    schema = schemas.TABLES[table]
-    if "load_id" in [f.name for f in schema.fields]:
-        df.write.mode("overwrite").partitionBy("load_id").parquet(f"{warehouse}/{table}")
-    else:
-        df.write.mode("overwrite").parquet(f"{warehouse}/{table}")
+    df.write.mode("overwrite").parquet(load_folder(warehouse, table, load_id))

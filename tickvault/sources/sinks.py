@@ -1,9 +1,11 @@
 """Writing to the warehouse.
 
-Warehouse tables are folders of Parquet partitioned by ``load_id``: every load
-(a batch ingestion, a deletion batch or one stream micro-batch) appends its own
-partition and never rewrites another load's files. A retried load rewrites only
-its own partition (dynamic partition overwrite), so a replay cannot store twice.
+A warehouse table is a folder holding one sub-folder per load (a batch
+ingestion, a deletion batch or one stream micro-batch): ``{table}/load-{id}/``.
+``load_id`` stays an ordinary column rather than a partition column, because
+loads are many and small (one per micro-batch) and a partition per load would
+scatter the table over tiny files. A load never rewrites another load's folder;
+a retried load rewrites only its own, so a replay cannot store twice.
 """
 
 from __future__ import annotations
@@ -19,16 +21,20 @@ from tickvault import schemas
 from tickvault.session import scratch_path
 
 
+def load_folder(root: str, table: str, load_id: str) -> str:
+    return f"{root.rstrip('/')}/{table}/load-{load_id}"
+
+
 def append_load(df: DataFrame, root: str, table: str, load_id: str) -> None:
-    """Write ``df`` as load ``load_id`` of ``table``, replacing only that load's partition if it exists."""
+    """Write ``df`` as load ``load_id`` of ``table``, replacing only that load's folder if it exists.
+
+    Rows are sorted by key within each file so Parquet statistics let key lookups skip row groups."""
     schema = schemas.TABLES[table]
     rows = df.withColumn("load_id", F.lit(load_id)).select(*[f.name for f in schema.fields])
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("load_id")
-        .parquet(os.path.join(root, table))
-    )
+    sort_keys = {"time_series_data": ["asset_id", "data_source_id", "business_date"]}.get(table, [])
+    if sort_keys:
+        rows = rows.sortWithinPartitions(*sort_keys)
+    rows.write.mode("overwrite").parquet(load_folder(root, table, load_id))
 
 
 def write_side_output(df: DataFrame, root: str, name: str, load_id: str) -> None:

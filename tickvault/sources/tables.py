@@ -34,10 +34,16 @@ def table_location(spark: SparkSession, root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one table with its declared schema; extra stored columns are ignored."""
+    """Read one table with its declared schema; extra stored columns are ignored.
+
+    A table folder is read recursively, taking every load's sub-folder."""
     use_utc(spark)
     schema = schemas.TABLES[name]
-    return spark.read.schema(schema).parquet(table_location(spark, root, name))
+    location = table_location(spark, root, name)
+    reader = spark.read.schema(schema)
+    if not location.endswith(".parquet"):
+        reader = reader.option("recursiveFileLookup", "true")
+    return reader.parquet(location)
 
 
 def scan_time_series(spark: SparkSession, root: str) -> DataFrame:
