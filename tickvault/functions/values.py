@@ -29,7 +29,7 @@ def unquote(c: Column | str) -> Column:
 def literal_number(c: Column | str) -> Column:
     """A payload literal read as a double when it is a decimal number, else null."""
     text = unquote(c)
-    return F.when(text.rlike(DECIMAL_PATTERN), text.cast("double"))
+    return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
 
 
 def payload_number(key: str, payload: str = "payload") -> Column:

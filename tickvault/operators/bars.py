@@ -18,49 +18,44 @@ from tickvault.functions.values import DECIMAL_PATTERN, unquote
 from tickvault.operators.versions import SERIES_KEY, current_points
 
 
-def _read_one(value: Column) -> tuple[Column, Column]:
-    """(ends the search?, value) for one present payload literal."""
+def _stop_value(value: Column) -> Column:
+    """The value a present payload literal gives when it ends the search, else null."""
     text = unquote(value)
-    blank = value.isNull() | (F.trim(text) == F.lit(""))
-    boolean = value.isin("true", "false")
-    numeric = text.rlike(DECIMAL_PATTERN)
-    number = text.cast("double")
-    finite = numeric & ~F.isnan(number) & (F.abs(number) != F.lit(float("inf")))
-    stop = blank | boolean | finite
-    val = (
-        F.when(blank, F.lit(0.0))
+    number = F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
+    return (
+        F.when(value.isNull() | (F.trim(text) == F.lit("")), F.lit(0.0))
         .when(value == F.lit("true"), F.lit(1.0))
         .when(value == F.lit("false"), F.lit(0.0))
-        .when(finite, number)
+        .when(~F.isnan(number) & (F.abs(number) != F.lit(float("inf"))), number)
     )
-    return stop, val
 
 
 def read_bar_value(keys: list[str], payload: str = "payload") -> Column:
     """The first of ``keys`` that is present and reads as a number (see module doc); 0 when none."""
-    expr = F.lit(0.0)
-    for k in reversed(keys):
-        present = F.map_contains_key(F.col(payload), F.lit(k))
-        stop, val = _read_one(F.col(payload)[k])
-        expr = F.when(present & stop, val).otherwise(expr)
-    return expr
+    p = F.col(payload)
+    return F.coalesce(
+        *[F.when(F.map_contains_key(p, F.lit(k)), _stop_value(p[k])) for k in keys], F.lit(0.0)
+    )
 
 
 def _bars(points: DataFrame) -> DataFrame:
-    close = read_bar_value(["close", "last", "mid", "price", "Close", "Last"])
-    open_raw = read_bar_value(["open", "first", "Open"])
-    high_raw = read_bar_value(["high", "High"])
-    low_raw = read_bar_value(["low", "Low"])
-    with_close = points.filter(F.col("payload").isNotNull()).withColumn("close", close)
-    with_open = with_close.withColumn("open", F.when(open_raw == 0, F.col("close")).otherwise(open_raw))
-    return with_open.select(
+    raw = points.filter(F.col("payload").isNotNull()).select(
+        *[c for c in points.columns if c != "payload"],
+        read_bar_value(["close", "last", "mid", "price", "Close", "Last"]).alias("close"),
+        read_bar_value(["open", "first", "Open"]).alias("_open"),
+        read_bar_value(["high", "High"]).alias("_high"),
+        read_bar_value(["low", "Low"]).alias("_low"),
+        read_bar_value(["volume", "Volume", "vol"]).alias("volume"),
+    )
+    opened = raw.withColumn("open", F.when(F.col("_open") == 0, F.col("close")).otherwise(F.col("_open")))
+    return opened.select(
         *[c for c in points.columns if c != "payload"],
         F.date_format("business_date", "yyyy-MM-dd").alias("date"),
         "open",
-        F.when(high_raw == 0, F.greatest("open", "close")).otherwise(high_raw).alias("high"),
-        F.when(low_raw == 0, F.least("open", "close")).otherwise(low_raw).alias("low"),
+        F.when(F.col("_high") == 0, F.greatest("open", "close")).otherwise(F.col("_high")).alias("high"),
+        F.when(F.col("_low") == 0, F.least("open", "close")).otherwise(F.col("_low")).alias("low"),
         "close",
-        read_bar_value(["volume", "Volume", "vol"]).alias("volume"),
+        "volume",
     )
 
 
