@@ -87,22 +87,32 @@ def normalize_fields(raw: DataFrame) -> DataFrame:
     return raw.select(*ROW_KEY, normalized_fields(F.col("record")).alias("fields"))
 
 
-def business_time(record: Column) -> tuple[Column, Column, Column]:
-    """(raw_date, business_date, business_year) from the first non-null field named ``date`` after normalising."""
+def _first_date_literal(record: Column) -> Column:
+    """The literal of the first non-null field, in column order, whose normalised name is ``date``."""
     dates = F.filter(_normalized_entries(record), lambda e: (e["key"] == "date") & e["value"].isNotNull())
-    literal = F.try_element_at(dates, F.lit(1))["value"]
-    is_text = literal.rlike(r'^".*"$')
+    return F.try_element_at(dates, F.lit(1))["value"]
+
+
+def _date_from_literal(literal: Column) -> tuple[Column, Column]:
+    """(raw_date, business_date): the unquoted text and, when it is strict ``yyyy-MM-dd`` text
+    naming a real day, that day at UTC midnight."""
     raw_date = unquote(literal)
+    is_text = literal.rlike(r'^".*"$')
     day = F.when(is_text & raw_date.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(raw_date, "yyyy-MM-dd"))
-    business_date = day.cast("timestamp")
-    return raw_date, business_date, F.year(business_date)
+    return raw_date, day.cast("timestamp")
+
+
+def with_business_time(raw: DataFrame) -> DataFrame:
+    """Adds raw_date, business_date and business_year. The date literal is extracted in its own
+    projection so the later expressions reuse it instead of re-normalising the record."""
+    staged = raw.withColumn("_date_literal", _first_date_literal(F.col("record")))
+    raw_date, business_date = _date_from_literal(F.col("_date_literal"))
+    dated = staged.withColumn("raw_date", raw_date).withColumn("business_date", business_date)
+    return dated.withColumn("business_year", F.year("business_date")).drop("_date_literal")
 
 
 def assign_business_time(raw: DataFrame) -> DataFrame:
-    raw_date, business_date, year = business_time(F.col("record"))
-    return raw.select(
-        *ROW_KEY, raw_date.alias("raw_date"), business_date.alias("business_date"), year.alias("business_year")
-    )
+    return with_business_time(raw).select(*ROW_KEY, "raw_date", "business_date", "business_year")
 
 
 def page_run_id(now: datetime) -> Column:
@@ -118,30 +128,33 @@ def page_run_id(now: datetime) -> Column:
 
 
 def candidate_rows(combined: DataFrame, now: datetime) -> DataFrame:
-    """All combined rows with their normalised payload and business time; undated rows have a null date."""
-    raw_date, business_date, year = business_time(F.col("record"))
-    fields = normalized_fields(F.col("record"))
-    payload = F.map_filter(fields, lambda k, v: ~k.isin("date", "code"))
+    """All combined rows with their normalised payload and business time; undated rows have a null date.
+
+    Built in stages (normalised fields and date, then ids and payload, then the
+    fingerprint) so each expensive expression is evaluated once per row."""
+    staged = with_business_time(combined).withColumn("_fields", normalized_fields(F.col("record")))
+    staged = staged.withColumn(
+        "payload", F.map_filter(F.col("_fields"), lambda k, v: ~k.isin("date", "code"))
+    ).withColumn("_t", instant_text("business_date"))
     asset_id = F.concat_ws("/", F.col("dataset"), F.col("symbol"))
-    t = instant_text(business_date)
-    return combined.select(
+    return staged.select(
         "load_order",
         *ROW_KEY,
-        F.concat(asset_id, F.lit("-"), t).alias("id"),
+        F.concat(asset_id, F.lit("-"), F.col("_t")).alias("id"),
         asset_id.alias("asset_id"),
         F.col("dataset").alias("data_source_id"),
-        business_date.alias("business_date"),
-        year.alias("business_year"),
+        "business_date",
+        "business_year",
         F.lit(now).cast("timestamp").alias("system_date"),
-        payload.alias("payload"),
+        "payload",
         F.lit(False).alias("deleted"),
         "provider",
         "dataset",
-        batch_fingerprint(payload).alias("payload_hash"),
-        F.concat_ws("/", F.col("provider"), F.col("dataset"), F.col("symbol"), raw_date).alias("source_record_key"),
+        batch_fingerprint("payload").alias("payload_hash"),
+        F.concat_ws("/", F.col("provider"), F.col("dataset"), F.col("symbol"), F.col("raw_date")).alias("source_record_key"),
         page_run_id(now).alias("ingestion_run_id"),
         F.create_map(F.lit("code"), F.col("symbol")).alias("request_context"),
-        raw_date.alias("raw_date"),
+        "raw_date",
     )
 
 

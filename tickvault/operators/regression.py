@@ -201,9 +201,7 @@ def _solve_models(batches: Iterator[pd.DataFrame], reg: float) -> Iterator[pd.Da
         yield out
 
 
-def fit_ridge(features: DataFrame, split: DataFrame, reg: float = REG_PARAM) -> DataFrame:
-    """One ridge model with an intercept per series, fitted on its train rows."""
-    train = features.join(split.filter("is_train").select("document_id"), on="document_id", how="left_semi")
+def fit_labelled(train: DataFrame, reg: float) -> DataFrame:
     moments = train.groupBy(*SERIES_KEY).agg(
         F.count(F.lit(1)).alias("n"),
         F.avg(LABEL).alias("m_y"),
@@ -215,17 +213,7 @@ def fit_ridge(features: DataFrame, split: DataFrame, reg: float = REG_PARAM) ->
     return moments.mapInPandas(lambda it: _solve_models(it, reg), MODEL_SCHEMA)
 
 
-def predict(rows: DataFrame, models: DataFrame) -> DataFrame:
-    """Apply each series' model to its rows as a dot product."""
-    pred = F.col("intercept")
-    for f in FEATURES:
-        pred = pred + F.col(f"coef_{f}") * F.col(f)
-    return rows.join(models, on=SERIES_KEY, how="inner").withColumn("predicted_close", pred)
-
-
-def evaluate_models(features: DataFrame, split: DataFrame, models: DataFrame) -> DataFrame:
-    """RMSE and R squared of each series model on its test rows; R squared is null for a constant label."""
-    test = features.join(split.filter("is_test").select("document_id"), on="document_id", how="left_semi")
+def evaluate_labelled(test: DataFrame, models: DataFrame) -> DataFrame:
     scored = predict(test, models).withColumn("_e2", F.pow(F.col(LABEL) - F.col("predicted_close"), 2))
     agg = scored.groupBy(*SERIES_KEY).agg(
         F.count(F.lit(1)).alias("n_test"),
@@ -240,6 +228,30 @@ def evaluate_models(features: DataFrame, split: DataFrame, models: DataFrame) ->
     )
 
 
+def label_rows(features: DataFrame, split: DataFrame) -> DataFrame:
+    """Feature rows with their split flags, written once to the checkpoint folder so the
+    fit, the evaluation and the scoring all read the same narrow table."""
+    return features.join(split.select("document_id", "is_train", "is_test"), on="document_id", how="inner").checkpoint()
+
+
+def fit_ridge(features: DataFrame, split: DataFrame, reg: float = REG_PARAM) -> DataFrame:
+    """One ridge model with an intercept per series, fitted on its train rows."""
+    return fit_labelled(label_rows(features, split).filter("is_train"), reg)
+
+
+def predict(rows: DataFrame, models: DataFrame) -> DataFrame:
+    """Apply each series' model to its rows as a dot product."""
+    pred = F.col("intercept")
+    for f in FEATURES:
+        pred = pred + F.col(f"coef_{f}") * F.col(f)
+    return rows.join(models, on=SERIES_KEY, how="inner").withColumn("predicted_close", pred)
+
+
+def evaluate_models(features: DataFrame, split: DataFrame, models: DataFrame) -> DataFrame:
+    """RMSE and R squared of each series model on its test rows; R squared is null for a constant label."""
+    return evaluate_labelled(label_rows(features, split).filter("is_test"), models)
+
+
 def price_predictions(
     features: DataFrame, split: DataFrame | None = None, min_rows: int = MIN_ROWS, reg: float = REG_PARAM
 ) -> DataFrame:
@@ -247,9 +259,10 @@ def price_predictions(
     rows = eligible_features(features, min_rows)
     if split is None:
         split = split_series(rows)
-    models = fit_ridge(rows, split, reg)
-    metrics = evaluate_models(rows, split, models)
-    scored = predict(rows, models).join(metrics, on=SERIES_KEY, how="inner")
+    labelled = label_rows(rows, split)
+    models = fit_labelled(labelled.filter("is_train"), reg)
+    metrics = evaluate_labelled(labelled.filter("is_test"), models)
+    scored = predict(labelled, models).join(metrics, on=SERIES_KEY, how="inner")
     return scored.select(
         "document_id",
         "asset_id",

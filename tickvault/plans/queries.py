@@ -130,9 +130,15 @@ def fit_ridge_query(spark: SparkSession, root: str) -> DataFrame:
     return regression.fit_ridge(rows, split)
 
 
-def evaluate_models_query(spark: SparkSession, root: str) -> DataFrame:
+def _positional_metrics(spark: SparkSession, root: str):
     rows, split = _positional(spark, root)
-    return regression.evaluate_models(rows, split, regression.fit_ridge(rows, split))
+    labelled = regression.label_rows(rows, split)
+    models = regression.fit_labelled(labelled.filter("is_train"), regression.REG_PARAM)
+    return rows, regression.evaluate_labelled(labelled.filter("is_test"), models)
+
+
+def evaluate_models_query(spark: SparkSession, root: str) -> DataFrame:
+    return _positional_metrics(spark, root)[1]
 
 
 def price_predictions_query(spark: SparkSession, root: str, asset: str | None = None) -> DataFrame:
@@ -140,8 +146,7 @@ def price_predictions_query(spark: SparkSession, root: str, asset: str | None =
 
 
 def model_scorecard_query(spark: SparkSession, root: str) -> DataFrame:
-    rows, split = _positional(spark, root)
-    metrics = regression.evaluate_models(rows, split, regression.fit_ridge(rows, split))
+    rows, metrics = _positional_metrics(spark, root)
     return reports.model_scorecard(rows, metrics)
 
 

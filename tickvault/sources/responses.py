@@ -97,18 +97,11 @@ def accepted_pages(triaged: DataFrame, provider: str) -> DataFrame:
     return triaged.filter(F.col("accepted") & (provider_key() == provider))
 
 
-def _literal(cell: Column) -> Column:
-    """A parsed JSON cell as the stored literal text."""
-    kind = F.schema_of_variant(cell)
-    return (
-        F.when(F.is_variant_null(cell), F.lit(None).cast("string"))
-        .when(kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.try_variant_get(cell, "$", "string"))
-        .when(
-            kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT"),
-            F.try_variant_get(cell, "$", "double").cast("string"),
-        )
-        .otherwise(F.to_json(cell))
-    )
+def _literal(text: Column, cell: Column) -> Column:
+    """A JSON cell as its stored literal: ``text`` is the cell parsed as a string (numbers already in
+    Java form, nested values as JSON, JSON null as SQL NULL); a JSON string gets its quotes back."""
+    as_json = F.to_json(cell)
+    return F.when(text.isNull(), F.lit(None).cast("string")).when(as_json.startswith('"'), as_json).otherwise(text)
 
 
 def _cursor_has_next() -> Column:
@@ -127,21 +120,24 @@ def flatten_datatable(triaged: DataFrame) -> DataFrame:
     """One raw record per datatable row, pairing column names with row values up to the shorter length.
 
     A repeated column name keeps its later value."""
-    schema = "struct<datatable: struct<columns: array<struct<name: string>>, data: array<array<variant>>>>"
+    as_text = "struct<datatable: struct<columns: array<struct<name: string>>, data: array<array<string>>>>"
+    as_variant = "struct<datatable: struct<data: array<array<variant>>>>"
     pages = accepted_pages(triaged, NASDAQ).select(
-        "run_id", "page_no", "dataset", "symbol", "fetched_at", "body",
-        F.from_json("body", schema)["datatable"].alias("dt"),
-    )
-    rows = pages.select(
         "run_id", "page_no", "dataset", "symbol", "fetched_at",
         _cursor_has_next().alias("has_next_page"),
+        F.from_json("body", as_text)["datatable"].alias("dt"),
+        F.from_json("body", as_variant)["datatable"]["data"].alias("cells_v"),
+    )
+    rows = pages.select(
+        "run_id", "page_no", "dataset", "symbol", "fetched_at", "has_next_page",
         F.transform(F.col("dt.columns"), lambda c: c["name"]).alias("names"),
-        F.posexplode(F.col("dt.data")).alias("row_no", "cells"),
+        F.posexplode(F.arrays_zip(F.col("dt.data").alias("t"), F.col("cells_v").alias("v"))).alias("row_no", "row"),
     )
-    n = F.least(F.size("names"), F.size("cells"))
+    n = F.least(F.size("names"), F.size("row.t"))
+    cells = F.arrays_zip(F.slice(F.col("row.t"), 1, n).alias("t"), F.slice(F.col("row.v"), 1, n).alias("v"))
     entries = F.arrays_zip(
         F.slice(F.col("names"), 1, n).alias("key"),
-        F.transform(F.slice(F.col("cells"), 1, n), _literal).alias("value"),
+        F.transform(cells, lambda c: _literal(c["t"], c["v"])).alias("value"),
     )
     return rows.select(
         "run_id",
@@ -157,7 +153,10 @@ def flatten_datatable(triaged: DataFrame) -> DataFrame:
 
 
 def keep_last_entries(entries: Column) -> Column:
-    """A map from (key, value) entries where a repeated key keeps its later value."""
+    """A map from (key, value) entries where a repeated key keeps its later value.
+
+    Keys are nearly always distinct already; only rows with a repeated key pay for the pairwise check."""
+    distinct = F.size(F.array_distinct(F.transform(entries, lambda e: e["key"]))) == F.size(entries)
     kept = F.filter(
         entries,
         lambda e, i: ~F.exists(
@@ -165,7 +164,7 @@ def keep_last_entries(entries: Column) -> Column:
             lambda later: later["key"] == e["key"],
         ),
     )
-    return F.map_from_entries(kept)
+    return F.when(distinct, F.map_from_entries(entries)).otherwise(F.map_from_entries(kept))
 
 
 def flatten_daily_series(triaged: DataFrame) -> DataFrame:
