@@ -30,17 +30,22 @@ def _stop_value(value: Column) -> Column:
     )
 
 
-def read_bar_value(keys: list[str], payload: str = "payload") -> Column:
-    """The first of ``keys`` that is present and reads as a number (see module doc); 0 when none."""
-    p = F.col(payload)
-    return F.coalesce(
-        *[F.when(F.map_contains_key(p, F.lit(k)), _stop_value(p[k])) for k in keys], F.lit(0.0)
-    )
+def read_bar_value(keys: list[str], values: str = "_values") -> Column:
+    """The first of ``keys`` whose literal ends the search (see module doc); 0 when none.
+
+    ``values`` maps each payload key to the value its literal gives when it ends
+    the search, or null when it does not (so an absent key and a skipped one look alike)."""
+    m = F.col(values)
+    return F.coalesce(*[m[k] for k in keys], F.lit(0.0))
 
 
 def _bars(points: DataFrame) -> DataFrame:
-    raw = points.filter(F.col("payload").isNotNull()).select(
-        *[c for c in points.columns if c != "payload"],
+    keep = [c for c in points.columns if c != "payload"]
+    valued = points.filter(F.col("payload").isNotNull()).select(
+        *keep, F.transform_values("payload", lambda k, v: _stop_value(v)).alias("_values")
+    )
+    raw = valued.select(
+        *keep,
         read_bar_value(["close", "last", "mid", "price", "Close", "Last"]).alias("close"),
         read_bar_value(["open", "first", "Open"]).alias("_open"),
         read_bar_value(["high", "High"]).alias("_high"),
@@ -49,7 +54,7 @@ def _bars(points: DataFrame) -> DataFrame:
     )
     opened = raw.withColumn("open", F.when(F.col("_open") == 0, F.col("close")).otherwise(F.col("_open")))
     return opened.select(
-        *[c for c in points.columns if c != "payload"],
+        *keep,
         F.date_format("business_date", "yyyy-MM-dd").alias("date"),
         "open",
         F.when(F.col("_high") == 0, F.greatest("open", "close")).otherwise(F.col("_high")).alias("high"),

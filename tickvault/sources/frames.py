@@ -36,9 +36,14 @@ def _price_literal(cell: Column) -> Column:
     return F.try_variant_get(cell, "$", "double").cast("string")
 
 
-def classify_frames(frames: DataFrame) -> DataFrame:
-    """Adds ``kind`` (event, control or reject) and ``reason`` to every frame."""
-    parsed = F.try_parse_json(F.col("value"))
+def classify_frames(frames: DataFrame, drop_copies: bool = True) -> DataFrame:
+    """Adds ``kind`` (event, control or reject), ``reason`` and the decoded event fields.
+
+    Each frame is parsed once, every field is extracted from that parse in one
+    projection, and copies (equal seq) are dropped after it; the de-duplicating
+    aggregate keeps later filters from re-inlining the parse into their conditions."""
+    parsed_frames = frames.withColumn("_parsed", F.try_parse_json(F.col("value")))
+    parsed = F.col("_parsed")
     k = _get(parsed, "$.data.k")
     has_k = k.isNotNull() & ~F.coalesce(F.is_variant_null(k), F.lit(True))
     e_kind = F.schema_of_variant(_get(parsed, "$.data.E"))
@@ -53,40 +58,49 @@ def classify_frames(frames: DataFrame) -> DataFrame:
         .when(~F.coalesce(s_kind == "STRING", F.lit(False)), F.lit("missing_symbol"))
         .when(~prices_ok, F.lit("malformed_price"))
     )
-    kind = F.when(reason.isNotNull(), F.lit("reject")).when(has_k, F.lit("event")).otherwise(F.lit("control"))
-    return frames.withColumn("_parsed", parsed).withColumn("reason", reason).withColumn("kind", kind)
+    closed = F.coalesce(
+        (F.schema_of_variant(_get(parsed, "$.data.k.x")) == "BOOLEAN")
+        & F.try_variant_get(parsed, "$.data.k.x", "boolean"),
+        F.lit(False),
+    )
+    extracted = parsed_frames.select(
+        "value",
+        "received_at",
+        "seq",
+        reason.alias("reason"),
+        F.coalesce(has_k, F.lit(False)).alias("_has_k"),
+        F.try_variant_get(parsed, "$.data.k.s", "string").alias("_symbol"),
+        F.try_variant_get(parsed, "$.data.E", "bigint").alias("_event_ms"),
+        *[_price_literal(_get(parsed, f"$.data.k.{field}")).alias(f"_{key}") for field, key in PRICE_FIELDS],
+        F.when(closed, F.lit("true")).otherwise(F.lit("false")).alias("_closed"),
+    )
+    if drop_copies:
+        extracted = extracted.dropDuplicates(["seq"])
+    kind = F.when(F.col("reason").isNotNull(), F.lit("reject")).when(F.col("_has_k"), F.lit("event")).otherwise(
+        F.lit("control")
+    )
+    return extracted.withColumn("kind", kind)
 
 
 def frame_rejects(frames: DataFrame) -> DataFrame:
     """Frames that cannot become events, with one reason each (the decoder's quarantine)."""
-    return classify_frames(frames.dropDuplicates(["seq"])).filter(F.col("kind") == "reject").select(
+    return classify_frames(frames).filter(F.col("kind") == "reject").select(
         F.col("seq").alias("frame_seq"), "received_at", "reason", "value"
     )
 
 
 def decode_events(classified: DataFrame, symbols: list[str] | None = None) -> DataFrame:
     """Market events of the frames classified as events, filtered by subscription."""
-    parsed = F.col("_parsed")
-    symbol = F.try_variant_get(parsed, "$.data.k.s", "string")
-    closed = F.coalesce(
-        (F.schema_of_variant(_get(parsed, "$.data.k.x")) == "BOOLEAN")
-        & F.try_variant_get(parsed, "$.data.k.x", "boolean"),
-        F.lit(False),
-    )
-    keys, values = [], []
-    for field, key in PRICE_FIELDS:
-        keys.append(F.lit(key))
-        values.append(_price_literal(_get(parsed, f"$.data.k.{field}")))
-    keys.append(F.lit("isClosed"))
-    values.append(F.when(closed, F.lit("true")).otherwise(F.lit("false")))
+    keys = [F.lit(key) for _, key in PRICE_FIELDS] + [F.lit("isClosed")]
+    values = [F.col(f"_{key}") for _, key in PRICE_FIELDS] + [F.col("_closed")]
     events = classified.filter(F.col("kind") == "event").select(
         F.col("seq").alias("frame_seq"),
         F.lit(PROVIDER).alias("provider"),
         F.lit(SOURCE_ID).alias("data_source_id"),
-        F.concat(F.lit(SOURCE_ID + "/"), symbol).alias("asset_id"),
-        symbol.alias("symbol"),
+        F.concat(F.lit(SOURCE_ID + "/"), F.col("_symbol")).alias("asset_id"),
+        F.col("_symbol").alias("symbol"),
         F.lit(EVENT_TYPE).alias("event_type"),
-        F.timestamp_millis(F.try_variant_get(parsed, "$.data.E", "bigint")).alias("event_time"),
+        F.timestamp_millis(F.col("_event_ms")).alias("event_time"),
         "received_at",
         F.map_from_arrays(F.array(*keys), F.array(*values)).alias("payload"),
     )
@@ -97,4 +111,4 @@ def decode_events(classified: DataFrame, symbols: list[str] | None = None) -> Da
 
 def kline_events(frames: DataFrame, symbols: list[str] | None = None) -> DataFrame:
     """Decode frames (copies by seq count once) into market events."""
-    return decode_events(classify_frames(frames.dropDuplicates(["seq"])), symbols)
+    return decode_events(classify_frames(frames), symbols)

@@ -110,7 +110,7 @@ def ingest_kline_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         load_id = f"stream-{name}-{batch_id}"
-        classified = FR.classify_frames(batch.dropDuplicates(["seq"]))
+        classified = FR.classify_frames(batch).checkpoint()
         rejects = classified.filter(F.col("kind") == "reject").select(
             F.col("seq").alias("frame_seq"), "received_at", "reason", "value"
         )
@@ -184,7 +184,7 @@ def publish_kline_events(
     frames = spark.readStream.schema(schemas.FRAMES).parquet(frames_path)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        classified = FR.classify_frames(batch)
+        classified = FR.classify_frames(batch, drop_copies=False).checkpoint()
         rejects = classified.filter(F.col("kind") == "reject").select(
             F.col("seq").alias("frame_seq"), "received_at", "reason", "value"
         )
