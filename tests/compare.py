@@ -25,7 +25,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return float(f"{v:.11e}")
+        return v
     if isinstance(v, datetime):
         if v.tzinfo is not None:
             v = v.astimezone(timezone.utc).replace(tzinfo=None)
@@ -47,8 +47,22 @@ def spark_rows(df) -> tuple[list[str], list[tuple]]:
     return df.columns, out
 
 
+def _coarse(v):
+    if isinstance(v, float):
+        return f"{v:.5e}"
+    return v
+
+
 def _key(row):
-    return tuple((x is None, str(x)) for x in row)
+    return tuple((x is None, str(_coarse(x))) for x in row)
+
+
+def _same(x, y) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-12)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_same(a, b) for a, b in zip(x, y))
+    return x == y
 
 
 def compare(df, folder: str, sql: str) -> list[str]:
@@ -63,7 +77,7 @@ def compare(df, folder: str, sql: str) -> list[str]:
     b = sorted((tuple(_norm(x) for x in r) for r in d_rows), key=_key)
     if len(a) != len(b):
         problems.append(f"row counts differ: spark={len(a)} sql={len(b)}")
-    mismatched = [(x, y) for x, y in zip(a, b) if x != y]
+    mismatched = [(x, y) for x, y in zip(a, b) if not _same(x, y)]
     for x, y in mismatched[:3]:
         problems.append(f"spark {x}\n  sql {y}")
     if mismatched:

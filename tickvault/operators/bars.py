@@ -100,3 +100,66 @@ def latest_quotes(ts: DataFrame, today: date | None = None) -> DataFrame:
     """Per series, its newest current point up to today as one bar (none when that point has no payload)."""
     newest = _newest_points(ts, 1, today).select(*SERIES_KEY, "business_date", "payload")
     return _bars(newest).select(*SERIES_KEY, "business_date", *BAR_COLUMNS)
+
+
+# Reference SQL (DuckDB) for the bar rules above.
+def _duck_stop(v: str) -> str:
+    text = f"regexp_replace({v}, '^\"(.*)\"$', '\\1')"
+    number = (
+        f"CASE WHEN regexp_matches({text}, '^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?$') "
+        f"THEN TRY_CAST({text} AS DOUBLE) END"
+    )
+    return (
+        f"CASE WHEN {v} IS NULL OR trim({text}) = '' THEN 0.0 WHEN {v} = 'true' THEN 1.0 WHEN {v} = 'false' THEN 0.0 "
+        f"WHEN NOT isnan({number}) AND NOT isinf({number}) THEN {number} END"
+    )
+
+
+def _duck_bar(keys: list[str]) -> str:
+    parts = [f"CASE WHEN map_contains(payload, '{k}') THEN {_duck_stop(f'payload[{chr(39)}{k}{chr(39)}]')} END" for k in keys]
+    return "coalesce(" + ", ".join(parts) + ", 0.0)"
+
+
+_DUCK_CURRENT = """
+SELECT * FROM (
+  SELECT * FROM time_series_data
+  QUALIFY row_number() OVER (PARTITION BY asset_id, data_source_id, business_date
+                             ORDER BY system_date DESC, seq DESC, document_id DESC) = 1
+) WHERE deleted IS DISTINCT FROM true
+"""
+
+_DUCK_RAW_BARS = f"""
+SELECT asset_id, data_source_id, business_date, strftime(business_date, '%Y-%m-%d') AS date,
+       {_duck_bar(["close", "last", "mid", "price", "Close", "Last"])} AS close,
+       {_duck_bar(["open", "first", "Open"])} AS o,
+       {_duck_bar(["high", "High"])} AS h,
+       {_duck_bar(["low", "Low"])} AS l,
+       {_duck_bar(["volume", "Volume", "vol"])} AS volume
+FROM ({{points}})
+WHERE payload IS NOT NULL
+"""
+
+_DUCK_BARS = """
+SELECT asset_id, data_source_id, business_date, date, open,
+       CASE WHEN h = 0 THEN greatest(open, close) ELSE h END AS high,
+       CASE WHEN l = 0 THEN least(open, close) ELSE l END AS low,
+       close, volume
+FROM (SELECT *, CASE WHEN o = 0 THEN close ELSE o END AS open FROM ({raw}))
+"""
+
+OHLCV_BARS_SQL = _DUCK_BARS.format(raw=_DUCK_RAW_BARS.format(points=_DUCK_CURRENT))
+
+_DUCK_NEWEST = f"""
+SELECT * FROM ({_DUCK_CURRENT})
+WHERE business_date >= TIMESTAMPTZ '1900-01-01 00:00:00+00' AND business_date < CAST(current_date + INTERVAL 1 DAY AS TIMESTAMPTZ)
+QUALIFY row_number() OVER (PARTITION BY asset_id, data_source_id ORDER BY business_date DESC) <= {{n}}
+"""
+
+LAST_N_BARS_SQL = f"""
+SELECT asset_id, data_source_id,
+       CAST(row_number() OVER (PARTITION BY asset_id, data_source_id ORDER BY business_date) AS INTEGER) AS position,
+       date, open, high, low, close, volume
+FROM ({_DUCK_BARS.format(raw=_DUCK_RAW_BARS.format(points=_DUCK_NEWEST.format(n=30)))})
+"""
+
+LATEST_QUOTES_SQL = _DUCK_BARS.format(raw=_DUCK_RAW_BARS.format(points=_DUCK_NEWEST.format(n=1)))

@@ -104,3 +104,24 @@ def fingerprint_payloads(ts: DataFrame) -> DataFrame:
         fingerprint.alias("fingerprint"),
         F.when(F.col("payload_hash").isNotNull(), fingerprint == F.col("payload_hash")).alias("matches"),
     )
+
+
+# Reference SQL (DuckDB) for the fingerprint check.
+FINGERPRINT_PAYLOADS_SQL = """
+WITH rows AS (
+  SELECT document_id, provider, payload, payload_hash,
+         provider IS NOT DISTINCT FROM 'Binance' AS stream
+  FROM (SELECT * FROM time_series_data QUALIFY row_number() OVER (PARTITION BY document_id) = 1)
+  WHERE payload IS NOT NULL AND deleted IS DISTINCT FROM true
+), printed AS (
+  SELECT *, CASE WHEN stream THEN sha256('{' || array_to_string(list_transform(map_entries(payload),
+                    lambda e: e.key || '=' || coalesce(e.value, 'null')), ', ') || '}')
+            ELSE sha256('{' || array_to_string(list_transform(list_sort(map_entries(payload)),
+                    lambda e: '"' || replace(replace(e.key, '\\', '\\\\'), '"', '\\"') || '":' || coalesce(e.value, 'null')), ',') || '}')
+            END AS fingerprint
+  FROM rows
+)
+SELECT document_id, CASE WHEN stream THEN 'stream' ELSE 'batch' END AS style, fingerprint,
+       CASE WHEN payload_hash IS NOT NULL THEN fingerprint = payload_hash END AS matches
+FROM printed
+"""

@@ -17,6 +17,7 @@ task. ``number_rows`` instead:
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -50,14 +51,18 @@ def number_rows(
     group = F.struct(*[F.col(c) for c in by]) if by else F.lit(0)
     sort_cols = [F.col(c).asc_nulls_first() for c in by] + [_sort_key(c) for c in order]
 
+    # The range bounds are sampled from the input and the checkpoint reads it again; keep the
+    # input for those two passes so an expensive upstream plan runs once.
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
     ranged = (
-        df.repartitionByRange(n, *sort_cols)
+        source.repartitionByRange(n, *sort_cols)
         .sortWithinPartitions(*sort_cols)
         .withColumn(_PID, F.spark_partition_id())
         .withColumn(_IDX, F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33))
         .withColumn(_GROUP, group)
         .checkpoint(eager=True)
     )
+    source.unpersist()
 
     # Per (partition, group): row count and first index; then per partition its first and last group.
     per_group = ranged.groupBy(_PID, _GROUP).agg(F.count(F.lit(1)).alias("cnt"), F.min(_IDX).alias("start"))

@@ -303,3 +303,33 @@ ELIGIBLE_SERIES_SQL = f"""
 SELECT asset_id, data_source_id, count(*) AS row_count FROM ({REGRESSION_FEATURES_SQL})
 GROUP BY asset_id, data_source_id HAVING count(*) >= {MIN_ROWS}
 """
+
+_POSITIONAL_SPLIT_SQL = f"""
+WITH eligible AS (
+  SELECT f.*, t.business_date FROM ({REGRESSION_FEATURES_SQL}) f
+  JOIN (SELECT document_id, business_date FROM time_series_data QUALIFY row_number() OVER (PARTITION BY document_id) = 1) t
+    USING (document_id)
+  WHERE (asset_id, data_source_id) IN (SELECT asset_id, data_source_id FROM ({ELIGIBLE_SERIES_SQL}))
+), numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY asset_id, data_source_id ORDER BY business_date, document_id) AS n
+  FROM eligible
+), assigned AS (
+  SELECT *, (n % 10) NOT IN (0, 3, 7) AS train FROM numbered
+), counted AS (
+  SELECT *, count(*) FILTER (WHERE train) OVER s AS n_train, count(*) FILTER (WHERE NOT train) OVER s AS n_test
+  FROM assigned WINDOW s AS (PARTITION BY asset_id, data_source_id)
+)
+SELECT *, train OR n_train < 2 OR n_test < 1 AS is_train, NOT train OR n_train < 2 OR n_test < 1 AS is_test FROM counted
+"""
+
+STANDARDIZE_FEATURES_SQL = f"""
+WITH s AS ({_POSITIONAL_SPLIT_SQL}),
+stats AS (
+  SELECT asset_id, data_source_id,
+         {", ".join(f"avg({f}) AS m_{f}, stddev_samp({f}) AS s_{f}" for f in FEATURES)}
+  FROM s WHERE is_train GROUP BY asset_id, data_source_id
+)
+SELECT document_id, asset_id, data_source_id, is_train,
+       {", ".join(f"CASE WHEN s_{f} IS NULL OR s_{f} = 0 OR isnan(s_{f}) THEN 0.0 ELSE ({f} - m_{f}) / s_{f} END AS z_{f}" for f in FEATURES)}
+FROM s JOIN stats USING (asset_id, data_source_id)
+"""

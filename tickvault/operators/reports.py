@@ -199,3 +199,53 @@ def result_status(summaries: DataFrame, predictions: DataFrame, asset: str | Non
     return one(summaries, SUMMARY_JOB, "yearly_summaries").unionByName(
         one(predictions, REGRESSION_JOB, "price_predictions")
     )
+
+
+# Reference SQL (DuckDB) for the report reads above.
+def _reports_sql():
+    from tickvault.operators.analytics import YEARLY_SUMMARIES_SQL
+    from tickvault.operators.catalog import INSTRUMENT_CATALOG_SQL
+    from tickvault.operators.regression import ELIGIBLE_SERIES_SQL, REGRESSION_FEATURES_SQL
+
+    seg = "coalesce(list_filter(string_split({c}, '/'), lambda s: s <> '')[-1], {c})"
+    read_summaries = f"""
+SELECT row_number() OVER (ORDER BY asset_id, data_source_id, business_year) AS position,
+       asset_id, data_source_id, business_year, {seg.format(c="asset_id")} AS symbol,
+       count, min_close, max_close, avg_close, avg_volume
+FROM ({YEARLY_SUMMARIES_SQL})
+"""
+    facets = f"""
+SELECT 'class' AS facet, CAST(row_number() OVER (ORDER BY value) AS INTEGER) AS position, value
+FROM (SELECT DISTINCT class AS value FROM ({INSTRUMENT_CATALOG_SQL}) WHERE class IS NOT NULL)
+UNION ALL
+SELECT 'year' AS facet, CAST(row_number() OVER (ORDER BY y DESC) AS INTEGER) AS position, CAST(y AS VARCHAR) AS value
+FROM (SELECT DISTINCT business_year AS y FROM ({YEARLY_SUMMARIES_SQL}))
+"""
+    universe = f"""
+WITH inst AS (
+  SELECT symbol, id AS asset_id, symbol || ' - ' || coalesce(data_source, class) AS label, 1 AS priority,
+         'instruments' AS origin, row_number() OVER (PARTITION BY symbol ORDER BY id DESC) AS r
+  FROM ({INSTRUMENT_CATALOG_SQL})
+), summ AS (
+  SELECT {seg.format(c="asset_id")} AS symbol, asset_id,
+         {seg.format(c="asset_id")} || ' - ' || {seg.format(c="data_source_id")} AS label, 2 AS priority,
+         'summaries' AS origin,
+         row_number() OVER (PARTITION BY {seg.format(c="asset_id")} ORDER BY business_year, asset_id, data_source_id) AS r
+  FROM ({YEARLY_SUMMARIES_SQL})
+), pred AS (
+  SELECT {seg.format(c="asset_id")} AS symbol, asset_id,
+         {seg.format(c="asset_id")} || ' - ' || {seg.format(c="data_source_id")} AS label, 3 AS priority,
+         'predictions' AS origin,
+         row_number() OVER (PARTITION BY {seg.format(c="asset_id")} ORDER BY date, asset_id, data_source_id) AS r
+  FROM ({REGRESSION_FEATURES_SQL})
+  WHERE (asset_id, data_source_id) IN (SELECT asset_id, data_source_id FROM ({ELIGIBLE_SERIES_SQL}))
+), picks AS (
+  SELECT * FROM inst WHERE r = 1 UNION ALL SELECT * FROM summ WHERE r = 1 UNION ALL SELECT * FROM pred WHERE r = 1
+)
+SELECT symbol, asset_id, label, origin FROM picks WHERE symbol IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY priority) = 1
+"""
+    return read_summaries, facets, universe
+
+
+READ_SUMMARIES_SQL, CATALOG_FACETS_SQL, SYMBOL_UNIVERSE_SQL = _reports_sql()

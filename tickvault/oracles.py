@@ -6,7 +6,7 @@ under their names. The tests compare the Spark queries with them.
 
 from __future__ import annotations
 
-from tickvault.operators import analytics, catalog, reads, regression, runs, versions
+from tickvault.operators import analytics, bars, catalog, events, reads, regression, reports, runs, versions
 
 
 def oracle_queries() -> dict[str, str]:
@@ -40,4 +40,12 @@ def oracle_queries() -> dict[str, str]:
         "recent_runs": runs.RECENT_RUNS_SQL,
         "series_range": reads.SERIES_RANGE_SQL,
         "payload_attributes": reads.PAYLOAD_ATTRIBUTES_SQL,
+        "ohlcv_bars": bars.OHLCV_BARS_SQL,
+        "last_n_bars": bars.LAST_N_BARS_SQL,
+        "latest_quotes": bars.LATEST_QUOTES_SQL,
+        "fingerprint_payloads": events.FINGERPRINT_PAYLOADS_SQL,
+        "standardize_features": regression.STANDARDIZE_FEATURES_SQL,
+        "read_summaries": reports.READ_SUMMARIES_SQL,
+        "catalog_facets": reports.CATALOG_FACETS_SQL,
+        "symbol_universe": reports.SYMBOL_UNIVERSE_SQL,
     }
