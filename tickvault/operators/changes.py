@@ -40,6 +40,13 @@ def changed_points(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     tombstones included, then earlier candidates) has the same hash, or a null hash and an equal payload."""
     keys = candidates.select(*POINT_LOAD_KEY).distinct()
     history = stored.join(keys, on=POINT_LOAD_KEY, how="left_semi")
+    bounds = candidates.agg(F.min("business_date").alias("lo"), F.max("business_date").alias("hi")).first()
+    if bounds["lo"] is not None:
+        # Literal bounds reach the Parquet scan, so row groups outside the load's dates are skipped
+        # before the semi-join (each load's files are sorted by point key).
+        history = history.filter(
+            (F.col("business_date") >= F.lit(bounds["lo"])) & (F.col("business_date") <= F.lit(bounds["hi"]))
+        )
     head = newest_per(history, POINT_LOAD_KEY).select(
         *POINT_LOAD_KEY, "payload", "payload_hash", F.lit(0).alias("_origin"), F.lit(0).cast("long").alias("_order"),
         F.lit(None).cast("string").alias("run_id"), F.lit(None).cast("int").alias("page_no"),

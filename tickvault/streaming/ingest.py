@@ -15,7 +15,7 @@ import os
 from collections.abc import Callable
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -76,8 +76,9 @@ def _stored(candidates: DataFrame, decisions: DataFrame, stored: DataFrame, load
     kept = candidates.join(
         decisions.filter(F.col("decision") == "stored").select("run_id"), on="run_id", how="left_semi"
     )
+    # load_order is the candidate's first event seq: unique and increasing with arrival.
     return kept.withColumn("document_id", changes.storage_id(F.lit(load_id), F.col("id"))).withColumn(
-        "seq", F.lit(max_seq) + F.dense_rank().over(Window.orderBy("load_order"))
+        "seq", F.lit(max_seq) + F.col("load_order")
     )
 
 
