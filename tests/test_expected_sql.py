@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns the same rows as that SQL, on the clean and the odd tables."""
+"""Every query with expected-result SQL returns the same rows as that SQL, on the clean and the odd tables."""
 
 from __future__ import annotations
 
@@ -7,16 +7,16 @@ import os
 import pytest
 
 from tests.compare import compare
-from tickvault.oracles import oracle_queries
+from tickvault.expected_sql import expected_sql
 from tickvault.plans import queries
 
-NAMES = sorted(oracle_queries())
+NAMES = sorted(expected_sql())
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference_sql(spark, data_dir, name, folder):
+def test_matches_expected_sql(spark, data_dir, name, folder):
     path = os.path.join(data_dir, folder)
     df = getattr(queries, f"{name}_query")(spark, path)
-    problems = compare(df, path, oracle_queries()[name])
+    problems = compare(df, path, expected_sql()[name])
     assert not problems, "\n".join(problems)

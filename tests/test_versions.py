@@ -1,4 +1,4 @@
-"""Version resolution and the main reads, on the reference's read dataset and the semantic traps."""
+"""Version resolution and the main reads, on a three-point read dataset and the edge cases of version resolution."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ ASSET = "QDL/BITFINEX/ZRXUSD"
 SOURCE = "QDL/BITFINEX"
 
 
-def reference_points(spark):
+def three_point_series(spark):
     rows = [
         point(ASSET, SOURCE, ts(2025, 1, 1), ts(2025, 1, 1, 1), {"close": "10.0"}),
         point(ASSET, SOURCE, ts(2025, 1, 1), ts(2025, 1, 1, 2), {"close": "11.0"}),
@@ -23,31 +23,31 @@ def reference_points(spark):
 
 
 def test_main_read_returns_latest_versions_newest_first(spark):
-    page = reads.series_range(reference_points(spark), ASSET, SOURCE, ts(2025, 1, 1), ts(2025, 1, 3))
+    page = reads.series_range(three_point_series(spark), ASSET, SOURCE, ts(2025, 1, 1), ts(2025, 1, 3))
     rows = page.orderBy("rank").collect()
     assert [r["payload"]["close"] for r in rows] == ["20.0", "11.0"]
     assert not any(r["has_next"] for r in rows)
 
 
 def test_page_attributes_are_the_page_keys(spark):
-    attrs = reads.payload_attributes(reference_points(spark), ASSET, SOURCE, ts(2025, 1, 1), ts(2025, 1, 3)).collect()
+    attrs = reads.payload_attributes(three_point_series(spark), ASSET, SOURCE, ts(2025, 1, 1), ts(2025, 1, 3)).collect()
     assert attrs[0]["attributes"] == ["close", "volume"]
-    off = reads.payload_attributes(reference_points(spark), ASSET, SOURCE, include=False).collect()
+    off = reads.payload_attributes(three_point_series(spark), ASSET, SOURCE, include=False).collect()
     assert off[0]["attributes"] is None
 
 
 def test_full_page_reports_has_next(spark):
-    page = reads.series_range(reference_points(spark), ASSET, SOURCE, limit=1).collect()
+    page = reads.series_range(three_point_series(spark), ASSET, SOURCE, limit=1).collect()
     assert len(page) == 1 and page[0]["has_next"]
-    two = reads.series_range(reference_points(spark), ASSET, SOURCE, limit=2).collect()
+    two = reads.series_range(three_point_series(spark), ASSET, SOURCE, limit=2).collect()
     assert all(r["has_next"] for r in two)
 
 
 def test_yearly_summaries_count_all_versions_or_current_only(spark):
-    everything = analytics.yearly_summaries(reference_points(spark)).collect()[0]
+    everything = analytics.yearly_summaries(three_point_series(spark)).collect()[0]
     assert (everything["count"], everything["min_close"], everything["max_close"]) == (3, 10.0, 20.0)
     assert abs(everything["avg_close"] - 41 / 3) < 1e-12 and everything["avg_volume"] == 1000.0
-    current = analytics.yearly_summaries_current(reference_points(spark)).collect()[0]
+    current = analytics.yearly_summaries_current(three_point_series(spark)).collect()[0]
     assert (current["count"], current["min_close"], current["max_close"], current["avg_close"]) == (2, 11.0, 20.0, 15.5)
 
 

@@ -1,4 +1,4 @@
-"""Reference SQL of the queries whose result SQL can state, keyed by query name.
+"""Expected-result SQL of the queries whose result SQL can state, keyed by query name.
 
 Each statement is DuckDB SQL over the warehouse tables registered as views
 under their names. The tests compare the Spark queries with them.
@@ -9,7 +9,7 @@ from __future__ import annotations
 from tickvault.operators import analytics, bars, catalog, events, reads, regression, reports, runs, versions
 
 
-def oracle_queries() -> dict[str, str]:
+def expected_sql() -> dict[str, str]:
     return {
         "scan_time_series": versions.SCAN_TIME_SERIES_SQL,
         "latest_versions": versions.LATEST_VERSIONS_SQL,

@@ -73,7 +73,7 @@ def yearly_summaries_current(ts: DataFrame, asset: str | None = None) -> DataFra
     return summarize(_observations(current_points(ts)))
 
 
-# Reference SQL (DuckDB) for the observations and summaries above.
+# Expected-result SQL (DuckDB) for the observations and summaries above.
 def _observations_sql(source: str) -> str:
     from tickvault.functions.values import duckdb_first_number, duckdb_number
 

@@ -102,7 +102,7 @@ def latest_quotes(ts: DataFrame, today: date | None = None) -> DataFrame:
     return _bars(newest).select(*SERIES_KEY, "business_date", *BAR_COLUMNS)
 
 
-# Reference SQL (DuckDB) for the bar rules above.
+# Expected-result SQL (DuckDB) for the bar rules above.
 def _duck_stop(v: str) -> str:
     text = f"regexp_replace({v}, '^\"(.*)\"$', '\\1')"
     number = (

@@ -158,7 +158,7 @@ def search_instruments(assets: DataFrame, text: str = "", asset_class: str = "Al
     return rows.select("id", "symbol", "name", "class")
 
 
-# Reference SQL (DuckDB) for the catalog reads above.
+# Expected-result SQL (DuckDB) for the catalog reads above.
 _ENTITY_NEWEST = "ORDER BY system_date DESC NULLS LAST, seq DESC NULLS LAST, document_id DESC"
 _ASSET_COLS = "id, document_id, name, description, symbol, asset_type, system_date, attributes"
 _SOURCE_COLS = "id, document_id, name, description, provider, dataset, request_context, attributes, system_date"

@@ -106,7 +106,7 @@ def fingerprint_payloads(ts: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the fingerprint check.
+# Expected-result SQL (DuckDB) for the fingerprint check.
 FINGERPRINT_PAYLOADS_SQL = """
 WITH rows AS (
   SELECT document_id, provider, payload, payload_hash,

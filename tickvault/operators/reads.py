@@ -119,7 +119,7 @@ def export_series_ndjson(
     return numbered
 
 
-# Reference SQL (DuckDB) for the default page (no filters, offset 0, limit 20).
+# Expected-result SQL (DuckDB) for the default page (no filters, offset 0, limit 20).
 _CURRENT = """
 SELECT * FROM (
   SELECT * FROM time_series_data

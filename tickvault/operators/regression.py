@@ -276,7 +276,7 @@ def price_predictions(
     )
 
 
-# Reference SQL (DuckDB) for the feature rows and eligible series.
+# Expected-result SQL (DuckDB) for the feature rows and eligible series.
 def _features_sql() -> str:
     from tickvault.functions.values import duckdb_first_number, duckdb_number
 

@@ -201,7 +201,7 @@ def result_status(summaries: DataFrame, predictions: DataFrame, asset: str | Non
     )
 
 
-# Reference SQL (DuckDB) for the report reads above.
+# Expected-result SQL (DuckDB) for the report reads above.
 def _reports_sql():
     from tickvault.operators.analytics import YEARLY_SUMMARIES_SQL
     from tickvault.operators.catalog import INSTRUMENT_CATALOG_SQL

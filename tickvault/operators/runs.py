@@ -43,7 +43,7 @@ def recent_runs(run_log: DataFrame, limit: int = 20) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the run reads above.
+# Expected-result SQL (DuckDB) for the run reads above.
 RUN_STATUS_SQL = """
 SELECT run_id, provider, asset_id, status, requested_at, started_at, completed_at, fetched_records,
        transformed_records, stored_records, skipped_records, failed_records, message, error,

@@ -187,7 +187,7 @@ def collapse_repeats(ts: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, tables as views under their names) for the reads above.
+# Expected-result SQL (DuckDB, tables as views under their names) for the reads above.
 _DEDUP = "(SELECT * FROM time_series_data QUALIFY row_number() OVER (PARTITION BY document_id) = 1)"
 _NEWEST = "ORDER BY system_date DESC NULLS LAST, seq DESC NULLS LAST, document_id DESC"
 
