@@ -136,3 +136,20 @@ def test_numbering_splits_a_hot_group_and_matches_a_window(spark):
     joined = numbered.join(expected, (F.col("n.g").eqNullSafe(F.col("e.g"))) & (F.col("n.v") == F.col("e.v")))
     assert joined.count() == df.count()
     assert joined.filter(F.col("n.position") != F.col("e.p")).count() == 0
+
+
+def test_previous_row_matches_a_lag_window_for_a_hot_group(spark):
+    from tickvault.operators.numbering import with_previous
+
+    hot = spark.range(0, 20000).select(F.lit("hot").alias("g"), (F.col("id") * 7919 % 20000).alias("v"))
+    cold = spark.range(0, 300).select(
+        F.when(F.col("id") % 5 == 0, F.lit(None)).otherwise((F.col("id") % 13).cast("string")).alias("g"),
+        (F.col("id") + 100000).alias("v"),
+    )
+    df = hot.unionByName(cold).withColumn("x", F.col("v") * 2)
+    got = with_previous(df, ["g"], ["v"], ["x"], partitions=16).alias("n")
+    w = Window.partitionBy("g").orderBy("v")
+    expected = df.withColumn("p", F.lag("x").over(w)).withColumn("h", F.row_number().over(w) > 1).alias("e")
+    joined = got.join(expected, F.col("n.g").eqNullSafe(F.col("e.g")) & (F.col("n.v") == F.col("e.v")))
+    assert joined.count() == df.count()
+    assert joined.filter(~F.col("n.prev_x").eqNullSafe(F.col("e.p")) | (F.col("n.has_prev") != F.col("e.h"))).count() == 0

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tickvault.functions.text import instant_text
 from tickvault.functions.values import is_live
+from tickvault.operators.numbering import with_previous
 from tickvault.operators.versions import newest_per, same_content
 
 POINT_LOAD_KEY = ["asset_id", "data_source_id", "business_year", "business_date"]
@@ -56,11 +57,16 @@ def changed_points(candidates: DataFrame, stored: DataFrame) -> DataFrame:
         *POINT_LOAD_KEY, "payload", "payload_hash", F.lit(1).alias("_origin"),
         F.col("load_order").cast("long").alias("_order"), "run_id", "page_no", "row_no",
     )
-    w = Window.partitionBy(*POINT_LOAD_KEY).orderBy("_origin", "_order")
-    repeat = same_content(
-        F.lag("payload_hash").over(w), F.lag("payload").over(w), F.col("payload_hash"), F.col("payload")
+    ordered = with_previous(
+        head.unionByName(cands), POINT_LOAD_KEY, ["_origin", "_order"], ["payload_hash", "payload"]
     )
-    return _decide(head.unionByName(cands), POINT_LOAD_KEY, repeat).select("run_id", "page_no", "row_no", "decision")
+    repeat = F.col("has_prev") & same_content(
+        F.col("prev_payload_hash"), F.col("prev_payload"), F.col("payload_hash"), F.col("payload")
+    )
+    decided = ordered.filter(F.col("_origin") == 1).withColumn(
+        "decision", F.when(repeat, F.lit("skipped")).otherwise(F.lit("stored"))
+    )
+    return decided.select("run_id", "page_no", "row_no", "decision")
 
 
 def _sorted_map(c: str) -> Column:

@@ -1,4 +1,5 @@
-"""Numbering rows within groups without putting a whole group into one task.
+"""Numbering rows, and finding each row's predecessor, within groups without putting a
+whole group into one task.
 
 ``Window.partitionBy(group).orderBy(...)`` with ``row_number`` sends every row of
 a group to one task, so one series holding a third of the table becomes one
@@ -13,6 +14,10 @@ task. ``number_rows`` instead:
 4. adds, for the first group of each partition, the rows that group already had
    in the partitions before it. That carry table has one row per partition, a
    proven size bound, so it is broadcast.
+
+``with_previous`` uses the same layout to give every row its predecessor's values:
+within a partition from a window keyed by (group, partition), and for a
+partition's first row from the last row of the partition before it.
 """
 
 from __future__ import annotations
@@ -32,27 +37,14 @@ def _sort_key(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def number_rows(
-    df: DataFrame,
-    by: list[str],
-    order: list[Column | str],
-    name: str = "position",
-    partitions: int | None = None,
-) -> DataFrame:
-    """Add ``name``, numbering rows from 1 within each group of ``by`` in ``order``.
-
-    Nulls in ``by`` form their own group. Rows that tie on every ``order`` key get
-    distinct numbers in an unspecified order, so callers end ``order`` with a
-    unique column.
-    """
+def _ranged(df: DataFrame, by: list[str], order: list[Column | str], partitions: int | None) -> DataFrame:
+    """The rows range-partitioned and sorted by (by, order), with partition id, in-partition
+    index and group struct, written to the checkpoint folder."""
     spark = df.sparkSession
     checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     group = F.struct(*[F.col(c) for c in by]) if by else F.lit(0)
     sort_cols = [F.col(c).asc_nulls_first() for c in by] + [_sort_key(c) for c in order]
-
-    # The range bounds are sampled from the input and the checkpoint reads it again; keep the
-    # input for those two passes so an expensive upstream plan runs once.
     source = df.persist(StorageLevel.MEMORY_AND_DISK)
     ranged = (
         source.repartitionByRange(n, *sort_cols)
@@ -63,6 +55,23 @@ def number_rows(
         .checkpoint(eager=True)
     )
     source.unpersist()
+    return ranged
+
+
+def number_rows(
+    df: DataFrame,
+    by: list[str],
+    order: list[Column | str],
+    name: str = "position",
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add ``name``, numbering rows from 1 within each group of ``by`` in ``order``.
+
+    Nulls in ``by`` form their own group. Rows that tie on every ``order`` key get
+    distinct numbers in an unspecified order, so callers end ``order`` with a
+    unique column.
+    """
+    ranged = _ranged(df, by, order, partitions)
 
     # Per (partition, group): row count and first index; then per partition its first and last group.
     per_group = ranged.groupBy(_PID, _GROUP).agg(F.count(F.lit(1)).alias("cnt"), F.min(_IDX).alias("start"))
@@ -98,3 +107,35 @@ def number_rows(
         + F.when(F.col(_GROUP).eqNullSafe(F.col("first_group")), F.coalesce(F.col("carry"), F.lit(0))).otherwise(0),
     )
     return numbered.drop(_PID, _IDX, _GROUP, "first_group", "carry")
+
+
+def with_previous(
+    df: DataFrame,
+    by: list[str],
+    order: list[Column | str],
+    columns: list[str],
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add ``has_prev`` and ``prev_<c>`` for each of ``columns``: the values of the row just
+    before each row in its group, in ``order``.
+
+    The same layout as ``number_rows``: a hot group is spread over several range
+    partitions, the in-partition predecessor comes from a window keyed by
+    (group, partition), and the first row of a partition takes the last row of the
+    partition before it from a broadcast table with one row per partition.
+    """
+    ranged = _ranged(df, by, order, partitions)
+    w = Window.partitionBy(_GROUP, _PID).orderBy(_IDX)
+    local = ranged.withColumn("_rn", F.row_number().over(w))
+    for c in columns:
+        local = local.withColumn(f"_lag_{c}", F.lag(c).over(w))
+    last = ranged.groupBy(_PID).agg(F.max_by(F.struct(_GROUP, *columns), _IDX).alias("_last"))
+    before = last.select(_PID, F.lag("_last").over(Window.orderBy(_PID)).alias("_before"))
+    joined = local.join(F.broadcast(before), on=_PID, how="left")
+    carried = (F.col("_rn") == 1) & F.coalesce(F.col(f"_before.{_GROUP}").eqNullSafe(F.col(_GROUP)), F.lit(False))
+    out = joined.withColumn("has_prev", (F.col("_rn") > 1) | carried)
+    for c in columns:
+        out = out.withColumn(
+            f"prev_{c}", F.when(F.col("_rn") > 1, F.col(f"_lag_{c}")).when(carried, F.col(f"_before.{c}"))
+        )
+    return out.drop(_PID, _IDX, _GROUP, "_rn", "_before", *[f"_lag_{c}" for c in columns])

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickvault.functions.values import is_live
-from tickvault.operators.numbering import number_rows
+from tickvault.operators.numbering import number_rows, with_previous
 
 POINT_KEY = ["asset_id", "data_source_id", "business_date"]
 SERIES_KEY = ["asset_id", "data_source_id"]
@@ -173,15 +173,16 @@ def collapse_repeats(ts: DataFrame) -> DataFrame:
     rows = drop_copies(
         ts.select(*key, "document_id", "system_date", "seq", "deleted", "payload", "payload_hash")
     )
-    w = Window.partitionBy(*key).orderBy(
-        F.col("system_date").asc_nulls_first(), F.col("seq").asc_nulls_first(), F.col("document_id")
+    ordered = with_previous(
+        rows,
+        key,
+        [F.col("system_date").asc_nulls_first(), F.col("seq").asc_nulls_first(), F.col("document_id").asc()],
+        ["payload_hash", "payload"],
     )
-    prev_hash = F.lag("payload_hash").over(w)
-    prev_payload = F.lag("payload").over(w)
-    first = F.row_number().over(w) == 1
-    kept = rows.withColumn(
-        "_repeat", ~first & same_content(prev_hash, prev_payload, F.col("payload_hash"), F.col("payload"))
-    ).filter(~F.col("_repeat"))
+    repeat = F.col("has_prev") & same_content(
+        F.col("prev_payload_hash"), F.col("prev_payload"), F.col("payload_hash"), F.col("payload")
+    )
+    kept = ordered.filter(~repeat)
     return kept.select(
         "document_id", "asset_id", "data_source_id", "business_date", "system_date", "deleted", "payload_hash"
     )
