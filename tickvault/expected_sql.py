@@ -6,7 +6,7 @@ under their names. The tests compare the Spark queries with them.
 
 from __future__ import annotations
 
-from tickvault.operators import analytics, bars, catalog, events, reads, regression, reports, runs, versions
+from tickvault.operators import analytics, bars, catalog, changes, events, reads, regression, reports, runs, versions
 
 
 def expected_sql() -> dict[str, str]:
@@ -48,4 +48,7 @@ def expected_sql() -> dict[str, str]:
         "read_summaries": reports.READ_SUMMARIES_SQL,
         "catalog_facets": reports.CATALOG_FACETS_SQL,
         "symbol_universe": reports.SYMBOL_UNIVERSE_SQL,
+        "warehouse_overview": reports.WAREHOUSE_OVERVIEW_SQL,
+        "canonicalize_events": events.CANONICALIZE_EVENTS_SQL,
+        "apply_delete_requests": changes.TOMBSTONES_SQL,
     }

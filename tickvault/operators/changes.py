@@ -163,3 +163,20 @@ def tombstones(requests: DataFrame, now: datetime | None = None) -> tuple[DataFr
         "reason", F.when(blank("asset_id"), F.lit("missing_asset_id")).otherwise(F.lit("missing_data_source_id"))
     )
     return ok, rejected
+
+
+# Expected-result SQL (DuckDB) for the tombstones of the deletion requests.
+_DUCK_T = (
+    "replace(strftime(business_date, '%Y-%m-%dT%H:%M:%S') || '.' || strftime(business_date, '%g') || 'Z', '.000Z', 'Z')"
+)
+
+TOMBSTONES_SQL = f"""
+SELECT request_id, asset_id || '-' || data_source_id || '-' || {_DUCK_T} || '-deleted' AS id, asset_id,
+       data_source_id, business_date, CAST(year(business_date) AS INTEGER) AS business_year, true AS deleted,
+       CAST(MAP() AS MAP(VARCHAR, VARCHAR)) AS payload, CAST(NULL AS VARCHAR) AS payload_hash,
+       CAST(NULL AS VARCHAR) AS provider, CAST(NULL AS VARCHAR) AS dataset, CAST(NULL AS VARCHAR) AS ingestion_run_id,
+       asset_id || '/' || data_source_id || '/' || {_DUCK_T} || '/DELETE' AS source_record_key,
+       MAP {{'operation': 'delete-marker'}} AS request_context
+FROM delete_requests
+WHERE asset_id IS NOT NULL AND trim(asset_id) <> '' AND data_source_id IS NOT NULL AND trim(data_source_id) <> ''
+"""

@@ -125,3 +125,21 @@ SELECT document_id, CASE WHEN stream THEN 'stream' ELSE 'batch' END AS style, fi
        CASE WHEN payload_hash IS NOT NULL THEN fingerprint = payload_hash END AS matches
 FROM printed
 """
+
+_DUCK_T = (
+    "replace(strftime(event_time, '%Y-%m-%dT%H:%M:%S') || '.' || strftime(event_time, '%g') || 'Z', '.000Z', 'Z')"
+)
+
+CANONICALIZE_EVENTS_SQL = f"""
+SELECT seq AS event_seq, asset_id || '-' || {_DUCK_T} AS id, asset_id, data_source_id,
+       event_time AS business_date, CAST(year(event_time) AS INTEGER) AS business_year,
+       (SELECT max(received_at) FROM market_events) AS system_date, payload, false AS deleted, provider,
+       data_source_id AS dataset,
+       sha256('{{' || array_to_string(list_transform(map_entries(payload),
+              lambda e: e.key || '=' || coalesce(e.value, 'null')), ', ') || '}}') AS payload_hash,
+       provider || '/' || asset_id || '/' || event_type || '/' || {_DUCK_T} AS source_record_key,
+       'streaming' AS ingestion_run_id,
+       MAP {{'symbol': symbol, 'eventType': event_type}} AS request_context
+FROM market_events
+QUALIFY row_number() OVER (PARTITION BY seq) = 1
+"""

@@ -249,3 +249,21 @@ QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY priority) = 1
 
 
 READ_SUMMARIES_SQL, CATALOG_FACETS_SQL, SYMBOL_UNIVERSE_SQL = _reports_sql()
+
+
+def _overview_sql() -> str:
+    from tickvault.operators.analytics import YEARLY_SUMMARIES_SQL
+    from tickvault.operators.catalog import CURRENT_ASSET_CATALOG_SQL, CURRENT_SOURCE_CATALOG_SQL
+    from tickvault.operators.regression import ELIGIBLE_SERIES_SQL
+
+    return f"""
+SELECT (SELECT count(*) FROM ({CURRENT_ASSET_CATALOG_SQL})) AS instrument_count,
+       (SELECT count(*) FROM ({CURRENT_SOURCE_CATALOG_SQL})) AS source_count,
+       CAST(0 AS BIGINT) AS window_points,
+       (SELECT count(*) FROM ({YEARLY_SUMMARIES_SQL})) AS summary_count,
+       (SELECT coalesce(sum(row_count), 0) FROM ({ELIGIBLE_SERIES_SQL})) AS prediction_count,
+       (SELECT max(system_date) FROM ({CURRENT_SOURCE_CATALOG_SQL})) AS latest_source_sync
+"""
+
+
+WAREHOUSE_OVERVIEW_SQL = _overview_sql()
