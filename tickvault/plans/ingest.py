@@ -119,14 +119,16 @@ def ingest_responses(
     run_log = read_table(spark, warehouse, "run_log")
     plan = plan_response_load(responses, points, assets, sources, now)
 
-    # Materialise every decision before the first append.
+    # Everything that reads the stored tables is materialised before the first append: the point
+    # decisions already are (their predecessor table is checkpointed), the asset and source
+    # decisions and the run counts are checkpointed here, and the seq bases are scalars.
     max_point_seq = _max_seq(points)
-    new_points = changes.append_versions(plan["candidates"], plan["point_decisions"], max_point_seq, load_id).checkpoint()
+    new_points = changes.append_versions(plan["candidates"], plan["point_decisions"], max_point_seq, load_id)
     new_assets = _stored_entities(plan["asset_candidates"], plan["asset_decisions"], _max_seq(assets), load_id).checkpoint()
     new_sources = _stored_entities(plan["source_candidates"], plan["source_decisions"], _max_seq(sources), load_id).checkpoint()
     stats = run_stats(plan).checkpoint()
-    rejected = plan["triaged"].filter(~F.col("accepted")).drop("accepted").checkpoint()
-    undated = plan["undated"].checkpoint()
+    rejected = plan["triaged"].filter(~F.col("accepted")).drop("accepted")
+    undated = plan["undated"]
 
     write_side_output(rejected, warehouse, "responses", load_id)
     write_side_output(undated, warehouse, "undated_records", load_id)
