@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickvault.functions.text import last_segment
-from tickvault.functions.values import finite_or_null, first_non_empty, is_finite
+from tickvault.functions.values import finite_or_null, is_finite
 from tickvault.operators.bars import last_n_bars
 from tickvault.operators.catalog import current_catalog, instrument_catalog
 from tickvault.operators.numbering import number_rows
