@@ -7,6 +7,7 @@ under their names. The tests compare the Spark queries with them.
 from __future__ import annotations
 
 from tickvault.operators import analytics, bars, catalog, changes, events, reads, regression, reports, runs, versions
+from tickvault.sources import responses
 
 
 def expected_sql() -> dict[str, str]:
@@ -51,4 +52,5 @@ def expected_sql() -> dict[str, str]:
         "warehouse_overview": reports.WAREHOUSE_OVERVIEW_SQL,
         "canonicalize_events": events.CANONICALIZE_EVENTS_SQL,
         "apply_delete_requests": changes.TOMBSTONES_SQL,
+        "triage_responses": responses.TRIAGE_RESPONSES_SQL,
     }

@@ -197,3 +197,45 @@ def flatten_daily_series(triaged: DataFrame) -> DataFrame:
         F.lit(False).alias("has_next_page"),
         F.map_from_arrays(F.array(*keys), F.array(*values)).alias("record"),
     )
+
+
+# Expected-result SQL (DuckDB) for the triage above.
+def _triage_sql() -> str:
+    series = """json_extract(body, '$."Time Series (Daily)"')"""
+    decimal = "'^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?$'"
+    whole = "'^[+-]?[0-9]+$'"
+
+    def bad(field: str, pattern: str) -> str:
+        value = f"""json_extract_string(day, '$."{field}"')"""
+        return f"({value} IS NOT NULL AND NOT regexp_matches({value}, {pattern}))"
+
+    checks = " OR ".join(
+        [bad(f, decimal) for f in ("1. open", "2. high", "3. low", "4. close")] + [bad("5. volume", whole)]
+    )
+    return f"""
+WITH pages AS (SELECT * FROM responses QUALIFY row_number() OVER (PARTITION BY run_id, page_no) = 1),
+judged AS (
+  SELECT run_id, page_no, provider_id, CASE
+    WHEN lower(provider_id) NOT IN ('nasdaq', 'alphavantage') THEN 'unknown_provider'
+    WHEN trim(body) = '' THEN 'empty_body'
+    WHEN NOT json_valid(body) THEN 'invalid_json'
+    WHEN lower(provider_id) = 'alphavantage' AND json_type(body) = 'OBJECT'
+         AND list_contains(json_keys(body), 'Error Message') THEN 'error_message'
+    WHEN lower(provider_id) = 'alphavantage' AND json_type(body) = 'OBJECT'
+         AND list_contains(json_keys(body), 'Note') THEN 'note'
+    WHEN lower(provider_id) = 'alphavantage' AND json_type(body) = 'OBJECT'
+         AND list_contains(json_keys(body), 'Information') THEN 'information'
+    WHEN lower(provider_id) = 'alphavantage'
+         AND json_type({series}) IS DISTINCT FROM 'OBJECT' THEN 'missing_series'
+    WHEN lower(provider_id) = 'alphavantage'
+         AND coalesce(list_bool_or(list_transform(map_values(TRY_CAST({series} AS MAP(VARCHAR, JSON))),
+                                                  lambda day: {checks})), false)
+         THEN 'malformed_number'
+  END AS reason
+  FROM pages
+)
+SELECT run_id, page_no, provider_id, reason IS NULL AS accepted, reason FROM judged
+"""
+
+
+TRIAGE_RESPONSES_SQL = _triage_sql()
