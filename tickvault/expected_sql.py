@@ -6,7 +6,7 @@ under their names. The tests compare the Spark queries with them.
 
 from __future__ import annotations
 
-from tickvault.operators import analytics, bars, catalog, changes, events, reads, regression, reports, runs, versions
+from tickvault.operators import analytics, bars, catalog, changes, events, feeds, reads, regression, reports, runs, versions
 from tickvault.sources import responses
 
 
@@ -53,4 +53,6 @@ def expected_sql() -> dict[str, str]:
         "canonicalize_events": events.CANONICALIZE_EVENTS_SQL,
         "apply_delete_requests": changes.TOMBSTONES_SQL,
         "triage_responses": responses.TRIAGE_RESPONSES_SQL,
+        "classify_assets": feeds.CLASSIFY_ASSETS_SQL,
+        "derive_assets": feeds.DERIVE_ASSETS_SQL,
     }

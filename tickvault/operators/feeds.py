@@ -217,3 +217,56 @@ def classify_assets(triaged: DataFrame) -> DataFrame:
         F.when(R.provider_key() == R.ALPHAVANTAGE, F.lit(R.DAILY_DATASET)).otherwise(F.col("dataset")).alias("dataset"),
     ).distinct()
     return accepted.select("provider", "dataset", classify_asset_type("provider", "dataset").alias("asset_type"))
+
+
+# Expected-result SQL (DuckDB) for page keeping, asset classification and asset candidates.
+def _feeds_sql() -> tuple[str, str]:
+    from tickvault.sources.responses import TRIAGE_RESPONSES_SQL
+
+    trim = "regexp_replace({c}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
+    provider = "CASE lower(provider_id) WHEN 'nasdaq' THEN 'NasdaqDataLink' WHEN 'alphavantage' THEN 'AlphaVantage' END"
+    dataset = "CASE WHEN lower(provider_id) = 'alphavantage' THEN 'ALPHAVANTAGE/TIME_SERIES_DAILY' ELSE dataset END"
+    asset_type = """CASE
+  WHEN coalesce(lower(d) LIKE '%bitfinex%' OR lower(d) LIKE '%crypto%' OR lower(p) LIKE '%crypto%', false) THEN 'CRYPTO'
+  WHEN coalesce(lower(p) LIKE '%alpha%' OR lower(d) LIKE '%stock%' OR lower(d) LIKE '%equity%', false) THEN 'STOCK'
+  ELSE 'MARKET' END"""
+    pages = f"""
+WITH t AS ({TRIAGE_RESPONSES_SQL}),
+r AS (SELECT * FROM responses QUALIFY row_number() OVER (PARTITION BY run_id, page_no) = 1),
+p AS (
+  SELECT t.run_id, t.page_no, t.provider_id, t.accepted, r.dataset, r.symbol, r.fetched_at,
+         CASE WHEN lower(t.provider_id) = 'nasdaq' AND json_valid(r.body)
+              THEN coalesce(json_extract_string(r.body, '$.meta.next_cursor_id') IS NOT NULL
+                            AND trim(json_extract_string(r.body, '$.meta.next_cursor_id')) <> '', false)
+              ELSE false END AS has_next
+  FROM t JOIN r USING (run_id, page_no)
+),
+runs AS (
+  SELECT run_id,
+         min(page_no) FILTER (WHERE accepted AND NOT has_next) AS last_page,
+         min(page_no) FILTER (WHERE NOT accepted) AS reject_page,
+         arg_min(symbol, page_no) AS first_symbol
+  FROM p GROUP BY run_id
+),
+kept AS (
+  SELECT p.*, {trim.format(c="runs.first_symbol")} AS run_symbol FROM p JOIN runs USING (run_id)
+  WHERE (last_page IS NULL OR page_no <= last_page) AND (reject_page IS NULL OR page_no < reject_page)
+)
+"""
+    classify = f"""
+SELECT p AS provider, d AS dataset, {asset_type} AS asset_type
+FROM (SELECT DISTINCT {provider} AS p, {dataset} AS d
+      FROM ({TRIAGE_RESPONSES_SQL}) t JOIN (SELECT DISTINCT run_id, page_no, dataset FROM responses) r
+      USING (run_id, page_no) WHERE accepted)
+"""
+    assets = pages + f"""
+SELECT run_id, page_no, d || '/' || run_symbol AS id, run_symbol AS name,
+       'Asset imported from ' || p AS description, run_symbol AS symbol, {asset_type} AS asset_type,
+       MAP {{'provider': p, 'dataSourceId': d}} AS attributes, false AS deleted,
+       (SELECT max(fetched_at) FROM responses) + INTERVAL 1 SECOND AS system_date
+FROM (SELECT *, {provider} AS p, {dataset} AS d FROM kept)
+"""
+    return classify, assets
+
+
+CLASSIFY_ASSETS_SQL, DERIVE_ASSETS_SQL = _feeds_sql()
