@@ -55,4 +55,5 @@ def expected_sql() -> dict[str, str]:
         "triage_responses": responses.TRIAGE_RESPONSES_SQL,
         "classify_assets": feeds.CLASSIFY_ASSETS_SQL,
         "derive_assets": feeds.DERIVE_ASSETS_SQL,
+        "derive_sources": feeds.DERIVE_SOURCES_SQL,
     }

@@ -266,7 +266,25 @@ SELECT run_id, page_no, d || '/' || run_symbol AS id, run_symbol AS name,
        (SELECT max(fetched_at) FROM responses) + INTERVAL 1 SECOND AS system_date
 FROM (SELECT *, {provider} AS p, {dataset} AS d FROM kept)
 """
-    return classify, assets
+    names = "list_transform(CAST(json_extract(body, '$.datatable.columns') AS JSON[]), lambda c: json_extract_string(c, '$.name'))"
+    longest = (
+        "coalesce(list_max(list_transform(CAST(json_extract(body, '$.datatable.data') AS JSON[]), "
+        "lambda r: json_array_length(r))), 0)"
+    )
+    days = "len(json_keys(json_extract(body, '$.\"Time Series (Daily)\"')))"
+    sources = pages + f"""
+SELECT run_id, page_no, d AS id, p AS name, 'Imported from ' || p || ' API' AS description, p AS provider,
+       d AS dataset, MAP {{'sourceType': 'rest-api'}} AS request_context,
+       CASE WHEN lower(provider_id) = 'nasdaq'
+            THEN coalesce(list_sort(list_distinct({names}[1:least(len({names}), {longest})])), [])
+            WHEN {days} > 0 THEN ['close', 'code', 'date', 'high', 'low', 'open', 'volume']
+            ELSE [] END AS attributes,
+       false AS deleted,
+       (SELECT max(fetched_at) FROM responses) + INTERVAL 1 SECOND AS system_date
+FROM (SELECT *, {provider} AS p, {dataset} AS d
+      FROM (SELECT kept.*, r.body FROM kept JOIN r USING (run_id, page_no)))
+"""
+    return classify, assets, sources
 
 
-CLASSIFY_ASSETS_SQL, DERIVE_ASSETS_SQL = _feeds_sql()
+CLASSIFY_ASSETS_SQL, DERIVE_ASSETS_SQL, DERIVE_SOURCES_SQL = _feeds_sql()
