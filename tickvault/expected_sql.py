@@ -7,7 +7,7 @@ under their names. The tests compare the Spark queries with them.
 from __future__ import annotations
 
 from tickvault.operators import analytics, bars, catalog, changes, events, feeds, reads, regression, reports, runs, versions
-from tickvault.sources import responses
+from tickvault.sources import frames, responses
 
 
 def expected_sql() -> dict[str, str]:
@@ -56,4 +56,5 @@ def expected_sql() -> dict[str, str]:
         "classify_assets": feeds.CLASSIFY_ASSETS_SQL,
         "derive_assets": feeds.DERIVE_ASSETS_SQL,
         "derive_sources": feeds.DERIVE_SOURCES_SQL,
+        "frame_rejects": frames.FRAME_REJECTS_SQL,
     }

@@ -112,3 +112,33 @@ def decode_events(classified: DataFrame, symbols: list[str] | None = None) -> Da
 def kline_events(frames: DataFrame, symbols: list[str] | None = None) -> DataFrame:
     """Decode frames (copies by seq count once) into market events."""
     return decode_events(classify_frames(frames), symbols)
+
+
+# Expected-result SQL (DuckDB) for the frame quarantine.
+def _rejects_sql() -> str:
+    numeric = "('BIGINT', 'UBIGINT', 'DOUBLE')"
+    decimal = "'^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?$'"
+
+    def price_ok(field: str) -> str:
+        kind = f"json_type(value, '$.data.k.{field}')"
+        text = f"json_extract_string(value, '$.data.k.{field}')"
+        return f"coalesce({kind} IN {numeric} OR ({kind} = 'VARCHAR' AND regexp_matches({text}, {decimal})), false)"
+
+    prices = " AND ".join(price_ok(f) for f, _ in PRICE_FIELDS)
+    return f"""
+WITH f AS (SELECT * FROM frames QUALIFY row_number() OVER (PARTITION BY seq) = 1),
+judged AS (
+  SELECT seq, received_at, value, CASE
+    WHEN NOT json_valid(value) THEN 'bad_json'
+    WHEN coalesce(json_type(value, '$.data.k'), 'NULL') = 'NULL' THEN NULL
+    WHEN coalesce(json_type(value, '$.data.E') NOT IN ('BIGINT', 'UBIGINT'), true) THEN 'missing_event_time'
+    WHEN coalesce(json_type(value, '$.data.k.s') <> 'VARCHAR', true) THEN 'missing_symbol'
+    WHEN NOT ({prices}) THEN 'malformed_price'
+  END AS reason
+  FROM f
+)
+SELECT seq AS frame_seq, received_at, reason, value FROM judged WHERE reason IS NOT NULL
+"""
+
+
+FRAME_REJECTS_SQL = _rejects_sql()
