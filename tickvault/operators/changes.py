@@ -36,18 +36,34 @@ def _decide(stacked: DataFrame, key: list[str], repeat: Column) -> DataFrame:
     ).filter(F.col("_origin") == 1)
 
 
+# Up to this many distinct assets in a load are pushed into the history scan as a literal list.
+MAX_PRUNED_ASSETS = 1000
+
+
+def prune_history(stored: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The stored rows that can be the head of a candidate's key, narrowed by literal filters.
+
+    The load's business-date bounds (two scalars) and, when the load touches at most
+    ``MAX_PRUNED_ASSETS`` assets (checked with a bounded collect), its asset ids reach the
+    Parquet scan, so row groups of other dates and assets are skipped before the semi-join
+    (each load's files are sorted by point key)."""
+    bounds = candidates.agg(F.min("business_date").alias("lo"), F.max("business_date").alias("hi")).first()
+    if bounds["lo"] is None:
+        return stored.limit(0)
+    pruned = stored.filter(
+        (F.col("business_date") >= F.lit(bounds["lo"])) & (F.col("business_date") <= F.lit(bounds["hi"]))
+    )
+    assets = [r[0] for r in candidates.select("asset_id").distinct().limit(MAX_PRUNED_ASSETS + 1).collect()]
+    if len(assets) <= MAX_PRUNED_ASSETS:
+        pruned = pruned.filter(F.col("asset_id").isin(assets))
+    return pruned
+
+
 def changed_points(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     """Per candidate point: stored, or skipped when the latest version of its key (stored rows,
     tombstones included, then earlier candidates) has the same hash, or a null hash and an equal payload."""
     keys = candidates.select(*POINT_LOAD_KEY).distinct()
-    history = stored.join(keys, on=POINT_LOAD_KEY, how="left_semi")
-    bounds = candidates.agg(F.min("business_date").alias("lo"), F.max("business_date").alias("hi")).first()
-    if bounds["lo"] is not None:
-        # Literal bounds reach the Parquet scan, so row groups outside the load's dates are skipped
-        # before the semi-join (each load's files are sorted by point key).
-        history = history.filter(
-            (F.col("business_date") >= F.lit(bounds["lo"])) & (F.col("business_date") <= F.lit(bounds["hi"]))
-        )
+    history = prune_history(stored, candidates).join(keys, on=POINT_LOAD_KEY, how="left_semi")
     head = newest_per(history, POINT_LOAD_KEY).select(
         *POINT_LOAD_KEY, "payload", "payload_hash", F.lit(0).alias("_origin"), F.lit(0).cast("long").alias("_order"),
         F.lit(None).cast("string").alias("run_id"), F.lit(None).cast("int").alias("page_no"),
