@@ -57,4 +57,5 @@ def expected_sql() -> dict[str, str]:
         "derive_assets": feeds.DERIVE_ASSETS_SQL,
         "derive_sources": feeds.DERIVE_SOURCES_SQL,
         "frame_rejects": frames.FRAME_REJECTS_SQL,
+        "kline_events": frames.KLINE_EVENTS_SQL,
     }

@@ -142,3 +142,53 @@ SELECT seq AS frame_seq, received_at, reason, value FROM judged WHERE reason IS
 
 
 FRAME_REJECTS_SQL = _rejects_sql()
+
+
+def _duck_java_double(x: str) -> str:
+    """DuckDB SQL printing double ``x`` as Java does: plain inside [1e-3, 1e7), else d.dddE<exp>."""
+    a = f"CAST(abs({x}) AS VARCHAR)"
+    sign = f"CASE WHEN {x} < 0 THEN '-' ELSE '' END"
+
+    def mantissa(digits: str) -> str:
+        return f"substr({digits}, 1, 1) || '.' || coalesce(nullif(substr({digits}, 2), ''), '0')"
+
+    big_digits = f"rtrim(split_part({a}, '.', 1) || split_part({a}, '.', 2), '0')"
+    small_frac = f"split_part({a}, '.', 2)"
+    small_digits = f"rtrim(ltrim({small_frac}, '0'), '0')"
+    small_exp = f"-(len({small_frac}) - len(ltrim({small_frac}, '0')) + 1)"
+    e_mant = f"split_part({a}, 'e', 1)"
+    return f"""CASE
+      WHEN {x} IS NULL THEN NULL
+      WHEN {x} = 0 OR (abs({x}) >= 0.001 AND abs({x}) < 10000000) THEN CAST({x} AS VARCHAR)
+      WHEN {a} LIKE '%e%' THEN {sign} || CASE WHEN {e_mant} LIKE '%.%' THEN {e_mant} ELSE {e_mant} || '.0' END
+           || 'E' || CAST(CAST(split_part({a}, 'e', 2) AS INTEGER) AS VARCHAR)
+      WHEN abs({x}) >= 10000000 THEN {sign} || {mantissa(big_digits)} || 'E'
+           || CAST(len(split_part({a}, '.', 1)) - 1 AS VARCHAR)
+      ELSE {sign} || {mantissa(small_digits)} || 'E' || CAST({small_exp} AS VARCHAR)
+    END"""
+
+
+def _events_sql(drop_copies: bool) -> str:
+    def price(field: str) -> str:
+        return _duck_java_double(f"TRY_CAST(json_extract_string(value, '$.data.k.{field}') AS DOUBLE)")
+
+    payload = ", ".join(f"'{key}': {price(field)}" for field, key in PRICE_FIELDS)
+    closed = (
+        "CASE WHEN json_type(value, '$.data.k.x') = 'BOOLEAN' AND CAST(json_extract(value, '$.data.k.x') AS BOOLEAN) "
+        "THEN 'true' ELSE 'false' END"
+    )
+    source = "(SELECT * FROM frames QUALIFY row_number() OVER (PARTITION BY seq) = 1)" if drop_copies else "frames"
+    rejects = FRAME_REJECTS_SQL.replace(
+        "WITH f AS (SELECT * FROM frames QUALIFY row_number() OVER (PARTITION BY seq) = 1),", f"WITH f AS (SELECT * FROM {source}),"
+    ).replace("WHERE reason IS NOT NULL", "WHERE reason IS NULL AND coalesce(json_type(value, '$.data.k'), 'NULL') <> 'NULL'")
+    return f"""
+SELECT frame_seq, 'Binance' AS provider, 'BINANCE/SPOT' AS data_source_id,
+       'BINANCE/SPOT/' || json_extract_string(value, '$.data.k.s') AS asset_id,
+       json_extract_string(value, '$.data.k.s') AS symbol, 'kline' AS event_type,
+       epoch_ms(CAST(json_extract_string(value, '$.data.E') AS BIGINT)) AS event_time, received_at,
+       MAP {{{payload}, 'isClosed': {closed}}} AS payload
+FROM ({rejects})
+"""
+
+
+KLINE_EVENTS_SQL = _events_sql(drop_copies=True)
