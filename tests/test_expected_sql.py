@@ -12,7 +12,10 @@ from tickvault.plans import queries
 
 NAMES = sorted(expected_sql())
 # Queries whose job writes; their non-writing form returns the same rows.
-PREVIEWS = {"apply_delete_requests": queries.apply_delete_requests_preview}
+PREVIEWS = {
+    "apply_delete_requests": queries.apply_delete_requests_preview,
+    "publish_kline_events": queries.publish_kline_events_preview,
+}
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

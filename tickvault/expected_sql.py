@@ -58,4 +58,5 @@ def expected_sql() -> dict[str, str]:
         "derive_sources": feeds.DERIVE_SOURCES_SQL,
         "frame_rejects": frames.FRAME_REJECTS_SQL,
         "kline_events": frames.KLINE_EVENTS_SQL,
+        "publish_kline_events": frames.PUBLISHED_EVENTS_SQL,
     }

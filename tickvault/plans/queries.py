@@ -396,3 +396,13 @@ def canonicalize_events_query(spark: SparkSession, root: str) -> DataFrame:
     latest = evts.agg(F.max("received_at")).first()[0]
     now = latest or datetime(1970, 1, 1)
     return events.canonicalize_events(evts.dropDuplicates(["seq"]), now)
+
+
+def publish_kline_events_preview(spark: SparkSession, root: str, symbols: list[str] | None = None) -> DataFrame:
+    """The messages the event publisher would send for the landed frames (nothing is written).
+
+    Copies are not dropped: a frame delivered twice is published twice."""
+    from pyspark.sql import functions as F
+
+    events = FR.decode_events(FR.classify_frames(read_table(spark, root, "frames"), drop_copies=False), symbols)
+    return events.select("frame_seq", F.col("asset_id").alias("message_key"), *[c for c in events.columns if c != "frame_seq"])

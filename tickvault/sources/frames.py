@@ -192,3 +192,8 @@ FROM ({rejects})
 
 
 KLINE_EVENTS_SQL = _events_sql(drop_copies=True)
+
+PUBLISHED_EVENTS_SQL = (
+    "SELECT frame_seq, asset_id AS message_key, provider, data_source_id, asset_id, symbol, event_type, event_time, "
+    f"received_at, payload FROM ({_events_sql(drop_copies=False)})"
+)

@@ -27,6 +27,8 @@ from tickvault.sources.sinks import append_load, write_side_output
 from tickvault.sources.tables import read_table
 
 STORED_POINTS = "stream_stored_points"
+# Instants in published messages keep their microseconds.
+MESSAGE_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def _clock() -> datetime:
@@ -158,7 +160,8 @@ def event_message(events: DataFrame) -> DataFrame:
     return events.select(
         F.col("asset_id").alias("key"),
         F.to_json(
-            F.struct("provider", "data_source_id", "asset_id", "symbol", "event_type", "event_time", "received_at", "payload")
+            F.struct("provider", "data_source_id", "asset_id", "symbol", "event_type", "event_time", "received_at", "payload"),
+            {"timestampFormat": MESSAGE_TIME_FORMAT},
         ).alias("value"),
         "frame_seq",
     )
