@@ -59,4 +59,5 @@ def expected_sql() -> dict[str, str]:
         "frame_rejects": frames.FRAME_REJECTS_SQL,
         "kline_events": frames.KLINE_EVENTS_SQL,
         "publish_kline_events": frames.PUBLISHED_EVENTS_SQL,
+        "flatten_daily_series": responses.FLATTEN_DAILY_SERIES_SQL,
     }

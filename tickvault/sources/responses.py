@@ -239,3 +239,38 @@ SELECT run_id, page_no, provider_id, reason IS NULL AS accepted, reason FROM jud
 
 
 TRIAGE_RESPONSES_SQL = _triage_sql()
+
+
+def _daily_sql() -> str:
+    from tickvault.sources.frames import _duck_java_double
+
+    trim = "regexp_replace(symbol, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
+
+    def number(field: str) -> str:
+        return _duck_java_double(f"""TRY_CAST(json_extract_string(day, '$."{field}"') AS DOUBLE)""")
+
+    volume = """CAST(TRY_CAST(json_extract_string(day, '$."5. volume"') AS BIGINT) AS VARCHAR)"""
+    return f"""
+WITH t AS ({TRIAGE_RESPONSES_SQL}),
+r AS (SELECT * FROM responses QUALIFY row_number() OVER (PARTITION BY run_id, page_no) = 1),
+pages AS (
+  SELECT r.run_id, r.page_no, {trim} AS sym, r.fetched_at,
+         TRY_CAST(json_extract(r.body, '$."Time Series (Daily)"') AS MAP(VARCHAR, JSON)) AS m
+  FROM r JOIN t USING (run_id, page_no)
+  WHERE t.accepted AND lower(r.provider_id) = 'alphavantage'
+),
+days AS (
+  SELECT run_id, page_no, sym, fetched_at, unnest(map_keys(m)) AS d, unnest(map_values(m)) AS day,
+         unnest(range(len(map_keys(m)))) AS i
+  FROM pages
+)
+SELECT run_id, page_no, CAST(i AS INTEGER) AS row_no, 'AlphaVantage' AS provider,
+       'ALPHAVANTAGE/TIME_SERIES_DAILY' AS dataset, sym AS symbol, fetched_at, false AS has_next_page,
+       MAP {{'code': '"' || sym || '"', 'date': '"' || d || '"', 'open': {number("1. open")},
+             'high': {number("2. high")}, 'low': {number("3. low")}, 'close': {number("4. close")},
+             'volume': {volume}}} AS record
+FROM days
+"""
+
+
+FLATTEN_DAILY_SERIES_SQL = _daily_sql()
