@@ -60,4 +60,5 @@ def expected_sql() -> dict[str, str]:
         "kline_events": frames.KLINE_EVENTS_SQL,
         "publish_kline_events": frames.PUBLISHED_EVENTS_SQL,
         "flatten_daily_series": responses.FLATTEN_DAILY_SERIES_SQL,
+        "flatten_datatable": responses.FLATTEN_DATATABLE_SQL,
     }

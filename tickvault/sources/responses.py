@@ -274,3 +274,47 @@ FROM days
 
 
 FLATTEN_DAILY_SERIES_SQL = _daily_sql()
+
+
+def _datatable_sql() -> str:
+    from tickvault.sources.frames import _duck_java_double
+
+    trim = "regexp_replace(r.symbol, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
+    literal = f"""CASE json_type(c)
+        WHEN 'NULL' THEN NULL
+        WHEN 'DOUBLE' THEN {_duck_java_double("CAST(c AS DOUBLE)")}
+        ELSE CAST(c AS VARCHAR) END"""
+    return f"""
+WITH t AS ({TRIAGE_RESPONSES_SQL}),
+r AS (SELECT * FROM responses QUALIFY row_number() OVER (PARTITION BY run_id, page_no) = 1),
+pages AS (
+  SELECT r.run_id, r.page_no, r.dataset, {trim} AS sym, r.fetched_at,
+         coalesce(json_extract_string(r.body, '$.meta.next_cursor_id') IS NOT NULL
+                  AND trim(json_extract_string(r.body, '$.meta.next_cursor_id')) <> '', false) AS has_next_page,
+         list_transform(CAST(json_extract(r.body, '$.datatable.columns') AS JSON[]),
+                        lambda x: json_extract_string(x, '$.name')) AS names,
+         CAST(json_extract(r.body, '$.datatable.data') AS JSON[]) AS data
+  FROM r JOIN t USING (run_id, page_no)
+  WHERE t.accepted AND lower(r.provider_id) = 'nasdaq'
+),
+rows AS (
+  SELECT run_id, page_no, dataset, sym, fetched_at, has_next_page, names,
+         unnest(data) AS row, unnest(range(len(data))) AS i
+  FROM pages
+),
+cells AS (
+  SELECT *, list_transform(CAST(row AS JSON[]), lambda c: {literal}) AS vals FROM rows
+),
+paired AS (
+  SELECT *, least(len(names), len(vals)) AS n FROM cells
+)
+SELECT run_id, page_no, CAST(i AS INTEGER) AS row_no, 'NasdaqDataLink' AS provider, dataset, sym AS symbol,
+       fetched_at, has_next_page,
+       map_from_entries(list_filter(
+           list_transform(range(1, n + 1), lambda k: {{'key': names[k], 'value': vals[k]}}),
+           lambda e, j: NOT list_contains(names[j + 1:n], e.key))) AS record
+FROM paired
+"""
+
+
+FLATTEN_DATATABLE_SQL = _datatable_sql()
