@@ -61,4 +61,7 @@ def expected_sql() -> dict[str, str]:
         "publish_kline_events": frames.PUBLISHED_EVENTS_SQL,
         "flatten_daily_series": responses.FLATTEN_DAILY_SERIES_SQL,
         "flatten_datatable": responses.FLATTEN_DATATABLE_SQL,
+        "combine_feeds": feeds.COMBINE_FEEDS_SQL,
+        "normalize_fields": feeds.NORMALIZE_FIELDS_SQL,
+        "assign_business_time": feeds.ASSIGN_BUSINESS_TIME_SQL,
     }

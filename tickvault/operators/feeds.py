@@ -245,11 +245,12 @@ runs AS (
   SELECT run_id,
          min(page_no) FILTER (WHERE accepted AND NOT has_next) AS last_page,
          min(page_no) FILTER (WHERE NOT accepted) AS reject_page,
-         arg_min(symbol, page_no) AS first_symbol
+         arg_min(symbol, page_no) AS first_symbol,
+         arg_min(fetched_at, page_no) AS run_started_at
   FROM p GROUP BY run_id
 ),
 kept AS (
-  SELECT p.*, {trim.format(c="runs.first_symbol")} AS run_symbol FROM p JOIN runs USING (run_id)
+  SELECT p.*, {trim.format(c="runs.first_symbol")} AS run_symbol, runs.run_started_at FROM p JOIN runs USING (run_id)
   WHERE (last_page IS NULL OR page_no <= last_page) AND (reject_page IS NULL OR page_no < reject_page)
 )
 """
@@ -284,7 +285,48 @@ SELECT run_id, page_no, d AS id, p AS name, 'Imported from ' || p || ' API' AS d
 FROM (SELECT *, {provider} AS p, {dataset} AS d
       FROM (SELECT kept.*, r.body FROM kept JOIN r USING (run_id, page_no)))
 """
-    return classify, assets, sources
+    return classify, assets, sources, pages
 
 
-CLASSIFY_ASSETS_SQL, DERIVE_ASSETS_SQL, DERIVE_SOURCES_SQL = _feeds_sql()
+CLASSIFY_ASSETS_SQL, DERIVE_ASSETS_SQL, DERIVE_SOURCES_SQL, _KEPT_PAGES_SQL = _feeds_sql()
+
+
+def _combined_sql() -> tuple[str, str, str]:
+    from tickvault.sources.responses import FLATTEN_DAILY_SERIES_SQL, FLATTEN_DATATABLE_SQL
+
+    combined = _KEPT_PAGES_SQL + f""",
+raw AS (SELECT * FROM ({FLATTEN_DATATABLE_SQL}) UNION ALL SELECT * FROM ({FLATTEN_DAILY_SERIES_SQL})),
+combined AS (
+  SELECT row_number() OVER (ORDER BY kept.run_started_at, raw.run_id, raw.page_no, raw.row_no) AS load_order,
+         raw.run_id, raw.page_no, raw.row_no, raw.provider, raw.dataset, raw.symbol, raw.record
+  FROM raw JOIN kept ON raw.run_id = kept.run_id AND raw.page_no = kept.page_no
+)
+"""
+    normalized_entries = (
+        "list_transform(map_entries(record), lambda e: {'key': replace(lower(regexp_replace(e.key, "
+        "'^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')), ' ', '_'), 'value': e.value})"
+    )
+    fields = (
+        f"map_from_entries(list_filter({normalized_entries}, lambda e, j: NOT list_contains("
+        f"list_transform({normalized_entries}, lambda x: x.key)[j + 1:], e.key)))"
+    )
+    literal = (
+        f"list_filter({normalized_entries}, lambda e: e.key = 'date' AND e.value IS NOT NULL)[1].value"
+    )
+    combine_sql = combined + "SELECT * FROM combined"
+    normalize_sql = combined + f"SELECT run_id, page_no, row_no, {fields} AS fields FROM combined"
+    raw_date = "regexp_replace(lit, '^\"(.*)\"$', '\\1')"
+    time_sql = combined + f"""
+SELECT run_id, page_no, row_no, raw_date, business_date, CAST(year(business_date) AS INTEGER) AS business_year
+FROM (
+  SELECT run_id, page_no, row_no, raw_date,
+         CASE WHEN regexp_matches(lit, '^".*"$') AND regexp_matches(raw_date, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$')
+              THEN CAST(CAST(TRY_STRPTIME(raw_date, '%Y-%m-%d') AS DATE) AS TIMESTAMPTZ) END AS business_date
+  FROM (SELECT run_id, page_no, row_no, lit, {raw_date} AS raw_date
+        FROM (SELECT *, {literal} AS lit FROM combined))
+)
+"""
+    return combine_sql, normalize_sql, time_sql
+
+
+COMBINE_FEEDS_SQL, NORMALIZE_FIELDS_SQL, ASSIGN_BUSINESS_TIME_SQL = _combined_sql()
