@@ -64,4 +64,5 @@ def expected_sql() -> dict[str, str]:
         "combine_feeds": feeds.COMBINE_FEEDS_SQL,
         "normalize_fields": feeds.NORMALIZE_FIELDS_SQL,
         "assign_business_time": feeds.ASSIGN_BUSINESS_TIME_SQL,
+        "canonicalize_records": feeds.CANONICALIZE_RECORDS_SQL,
     }

@@ -326,7 +326,38 @@ FROM (
         FROM (SELECT *, {literal} AS lit FROM combined))
 )
 """
-    return combine_sql, normalize_sql, time_sql
+    now = "((SELECT max(fetched_at) FROM responses) + INTERVAL 1 SECOND)"
+    iso = (
+        f"strftime({now}, '%Y-%m-%dT%H:%M:%S') || CASE WHEN strftime({now}, '%f') = '000000' THEN '' "
+        f"ELSE '.' || strftime({now}, '%f') END || '+00:00'"
+    )
+    h = f"sha256(run_id || '|' || CAST(page_no AS VARCHAR) || '|' || {iso})"
+    run_id = (
+        f"substr({h}, 1, 8) || '-' || substr({h}, 9, 4) || '-4' || substr({h}, 14, 3) || '-8' || substr({h}, 18, 3)"
+        f" || '-' || substr({h}, 21, 12)"
+    )
+    payload = "map_from_entries(list_filter(map_entries(fields), lambda e: e.key NOT IN ('date', 'code')))"
+    batch_hash = (
+        "sha256('{' || array_to_string(list_transform(list_sort(map_entries(payload)), lambda e: '\"' || "
+        "replace(replace(e.key, '\\', '\\\\'), '\"', '\\\"') || '\":' || coalesce(e.value, 'null')), ',') || '}')"
+    )
+    canonical_sql = combined + f"""
+, timed AS ({time_sql.split(combined, 1)[1]}),
+normal AS ({normalize_sql.split(combined, 1)[1]})
+SELECT c.run_id, c.page_no, c.row_no,
+       c.dataset || '/' || c.symbol || '-' || strftime(t.business_date, '%Y-%m-%dT%H:%M:%SZ') AS id,
+       c.dataset || '/' || c.symbol AS asset_id, c.dataset AS data_source_id, t.business_date, t.business_year,
+       {now} AS system_date, p.payload, false AS deleted, c.provider, c.dataset, {batch_hash} AS payload_hash,
+       c.provider || '/' || c.dataset || '/' || c.symbol || '/' || t.raw_date AS source_record_key,
+       {run_id.replace("run_id", "c.run_id").replace("page_no", "c.page_no")} AS ingestion_run_id,
+       MAP {{'code': c.symbol}} AS request_context
+FROM combined c
+JOIN timed t ON t.run_id = c.run_id AND t.page_no = c.page_no AND t.row_no = c.row_no
+JOIN (SELECT run_id, page_no, row_no, {payload} AS payload FROM normal) p
+  ON p.run_id = c.run_id AND p.page_no = c.page_no AND p.row_no = c.row_no
+WHERE t.business_date IS NOT NULL
+"""
+    return combine_sql, normalize_sql, time_sql, canonical_sql
 
 
-COMBINE_FEEDS_SQL, NORMALIZE_FIELDS_SQL, ASSIGN_BUSINESS_TIME_SQL = _combined_sql()
+COMBINE_FEEDS_SQL, NORMALIZE_FIELDS_SQL, ASSIGN_BUSINESS_TIME_SQL, CANONICALIZE_RECORDS_SQL = _combined_sql()
