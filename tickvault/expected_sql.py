@@ -65,4 +65,6 @@ def expected_sql() -> dict[str, str]:
         "normalize_fields": feeds.NORMALIZE_FIELDS_SQL,
         "assign_business_time": feeds.ASSIGN_BUSINESS_TIME_SQL,
         "canonicalize_records": feeds.CANONICALIZE_RECORDS_SQL,
+        "changed_points": feeds.CHANGED_POINTS_SQL,
+        "append_versions": feeds.APPEND_VERSIONS_SQL,
     }

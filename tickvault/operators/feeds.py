@@ -341,9 +341,10 @@ FROM (
         "sha256('{' || array_to_string(list_transform(list_sort(map_entries(payload)), lambda e: '\"' || "
         "replace(replace(e.key, '\\', '\\\\'), '\"', '\\\"') || '\":' || coalesce(e.value, 'null')), ',') || '}')"
     )
-    canonical_sql = combined + f"""
+    canonical_ctes = f"""
 , timed AS ({time_sql.split(combined, 1)[1]}),
-normal AS ({normalize_sql.split(combined, 1)[1]})
+normal AS ({normalize_sql.split(combined, 1)[1]}),
+canonical AS (
 SELECT c.run_id, c.page_no, c.row_no,
        c.dataset || '/' || c.symbol || '-' || strftime(t.business_date, '%Y-%m-%dT%H:%M:%SZ') AS id,
        c.dataset || '/' || c.symbol AS asset_id, c.dataset AS data_source_id, t.business_date, t.business_year,
@@ -356,8 +357,63 @@ JOIN timed t ON t.run_id = c.run_id AND t.page_no = c.page_no AND t.row_no = c.r
 JOIN (SELECT run_id, page_no, row_no, {payload} AS payload FROM normal) p
   ON p.run_id = c.run_id AND p.page_no = c.page_no AND p.row_no = c.row_no
 WHERE t.business_date IS NOT NULL
+)
+"""
+    canonical_sql = combined + canonical_ctes + "SELECT * FROM canonical"
+    same = (
+        "(prev_hash IS NOT DISTINCT FROM payload_hash OR (prev_hash IS NULL AND "
+        "list_sort(map_entries(prev_payload)) IS NOT DISTINCT FROM list_sort(map_entries(payload))))"
+    )
+    decided = f"""
+, candidates AS (
+  SELECT k.*, c.load_order FROM canonical k
+  JOIN combined c ON c.run_id = k.run_id AND c.page_no = k.page_no AND c.row_no = k.row_no
+),
+heads AS (
+  SELECT asset_id, data_source_id, business_year, business_date, payload, payload_hash,
+         0 AS origin, CAST(0 AS BIGINT) AS ord, CAST(NULL AS VARCHAR) AS run_id, CAST(NULL AS INTEGER) AS page_no,
+         CAST(NULL AS INTEGER) AS row_no
+  FROM time_series_data
+  WHERE (asset_id, data_source_id, business_year, business_date) IN
+        (SELECT asset_id, data_source_id, business_year, business_date FROM candidates)
+  QUALIFY row_number() OVER (PARTITION BY asset_id, data_source_id, business_year, business_date
+                             ORDER BY system_date DESC, seq DESC, document_id DESC) = 1
+),
+stacked AS (
+  SELECT * FROM heads
+  UNION ALL
+  SELECT asset_id, data_source_id, business_year, business_date, payload, payload_hash, 1, load_order,
+         run_id, page_no, row_no FROM candidates
+),
+ordered AS (
+  SELECT *, lag(payload_hash) OVER w AS prev_hash, lag(payload) OVER w AS prev_payload,
+         row_number() OVER w > 1 AS has_prev
+  FROM stacked
+  WINDOW w AS (PARTITION BY asset_id, data_source_id, business_year, business_date ORDER BY origin, ord)
+),
+decisions AS (
+  SELECT run_id, page_no, row_no, CASE WHEN has_prev AND {same} THEN 'skipped' ELSE 'stored' END AS decision
+  FROM ordered WHERE origin = 1
+)
+"""
+    changed_sql = combined + canonical_ctes + decided + "SELECT * FROM decisions"
+    append_sql = combined + canonical_ctes + decided + """
+SELECT k.run_id, k.page_no, k.row_no,
+       substr(sha256('preview|' || k.run_id || '|' || CAST(k.page_no AS VARCHAR) || '|' || CAST(k.row_no AS VARCHAR)), 1, 24)
+         AS document_id,
+       (SELECT coalesce(max(seq), 0) FROM time_series_data) + k.load_order AS seq,
+       k.id, k.asset_id, k.data_source_id, k.business_date, k.system_date, k.payload, k.payload_hash, k.deleted
+FROM candidates k JOIN decisions d ON d.run_id = k.run_id AND d.page_no = k.page_no AND d.row_no = k.row_no
+WHERE d.decision = 'stored'
 """
-    return combine_sql, normalize_sql, time_sql, canonical_sql
+    return combine_sql, normalize_sql, time_sql, canonical_sql, changed_sql, append_sql
 
 
-COMBINE_FEEDS_SQL, NORMALIZE_FIELDS_SQL, ASSIGN_BUSINESS_TIME_SQL, CANONICALIZE_RECORDS_SQL = _combined_sql()
+(
+    COMBINE_FEEDS_SQL,
+    NORMALIZE_FIELDS_SQL,
+    ASSIGN_BUSINESS_TIME_SQL,
+    CANONICALIZE_RECORDS_SQL,
+    CHANGED_POINTS_SQL,
+    APPEND_VERSIONS_SQL,
+) = _combined_sql()
