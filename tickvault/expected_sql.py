@@ -67,4 +67,6 @@ def expected_sql() -> dict[str, str]:
         "canonicalize_records": feeds.CANONICALIZE_RECORDS_SQL,
         "changed_points": feeds.CHANGED_POINTS_SQL,
         "append_versions": feeds.APPEND_VERSIONS_SQL,
+        "changed_assets": feeds.CHANGED_ASSETS_SQL,
+        "changed_sources": feeds.CHANGED_SOURCES_SQL,
     }

@@ -417,3 +417,41 @@ WHERE d.decision = 'stored'
     CHANGED_POINTS_SQL,
     APPEND_VERSIONS_SQL,
 ) = _combined_sql()
+
+
+def _entity_changes_sql() -> tuple[str, str]:
+    order = _KEPT_PAGES_SQL + (
+        "SELECT run_id, page_no, row_number() OVER (ORDER BY run_started_at, run_id, page_no) AS load_order FROM kept"
+    )
+
+    def changes_sql(candidates: str, table: str, compare: dict[str, str]) -> str:
+        cols = ", ".join(f"{expr} AS {name}" for name, expr in compare.items())
+        same = " AND ".join(f"lag({name}) OVER w IS NOT DISTINCT FROM {name}" for name in compare)
+        return f"""
+WITH c AS (SELECT d.*, o.load_order FROM ({candidates}) d JOIN ({order}) o USING (run_id, page_no)),
+heads AS (
+  SELECT id, {cols}, 0 AS origin, CAST(0 AS BIGINT) AS ord, CAST(NULL AS VARCHAR) AS run_id,
+         CAST(NULL AS INTEGER) AS page_no
+  FROM {table}
+  WHERE deleted IS DISTINCT FROM true AND id IN (SELECT id FROM c)
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY system_date DESC NULLS LAST, seq DESC NULLS LAST) = 1
+),
+stacked AS (SELECT * FROM heads UNION ALL SELECT id, {cols}, 1, load_order, run_id, page_no FROM c)
+SELECT run_id, page_no, decision FROM (
+  SELECT *, CASE WHEN row_number() OVER w > 1 AND {same} THEN 'skipped' ELSE 'stored' END AS decision
+  FROM stacked WINDOW w AS (PARTITION BY id ORDER BY origin, ord)
+) WHERE origin = 1
+"""
+
+    assets = changes_sql(DERIVE_ASSETS_SQL, "assets", {
+        "name": "name", "description": "description", "symbol": "symbol", "asset_type": "asset_type",
+        "attributes": "list_sort(map_entries(attributes))",
+    })
+    sources = changes_sql(DERIVE_SOURCES_SQL, "data_sources", {
+        "name": "name", "description": "description", "provider": "provider", "dataset": "dataset",
+        "request_context": "list_sort(map_entries(request_context))", "attributes": "list_sort(list_distinct(attributes))",
+    })
+    return assets, sources
+
+
+CHANGED_ASSETS_SQL, CHANGED_SOURCES_SQL = _entity_changes_sql()
