@@ -15,6 +15,7 @@ NAMES = sorted(expected_sql())
 PREVIEWS = {
     "apply_delete_requests": queries.apply_delete_requests_preview,
     "publish_kline_events": queries.publish_kline_events_preview,
+    "ingest_provider_responses": queries.ingest_provider_responses_preview,
 }
 
 

@@ -69,4 +69,5 @@ def expected_sql() -> dict[str, str]:
         "append_versions": feeds.APPEND_VERSIONS_SQL,
         "changed_assets": feeds.CHANGED_ASSETS_SQL,
         "changed_sources": feeds.CHANGED_SOURCES_SQL,
+        "ingest_provider_responses": feeds.INGEST_RUN_STATS_SQL,
     }

@@ -455,3 +455,36 @@ SELECT run_id, page_no, decision FROM (
 
 
 CHANGED_ASSETS_SQL, CHANGED_SOURCES_SQL = _entity_changes_sql()
+
+
+def _run_stats_sql() -> str:
+    provider = "CASE lower(pid) WHEN 'nasdaq' THEN 'NasdaqDataLink' WHEN 'alphavantage' THEN 'AlphaVantage' END"
+    runs = _KEPT_PAGES_SQL + """
+SELECT run_id, arg_min(provider_id, page_no) AS pid, arg_min(dataset, page_no) AS dataset,
+       arg_min(run_symbol, page_no) AS symbol
+FROM kept GROUP BY run_id
+"""
+    return f"""
+WITH runs AS ({runs}),
+fetched AS (SELECT run_id, count(*) AS n FROM ({COMBINE_FEEDS_SQL}) GROUP BY run_id),
+transformed AS (SELECT run_id, count(*) AS n FROM ({CANONICALIZE_RECORDS_SQL}) GROUP BY run_id),
+decided AS (
+  SELECT run_id, decision FROM ({CHANGED_POINTS_SQL})
+  UNION ALL SELECT run_id, decision FROM ({CHANGED_ASSETS_SQL})
+  UNION ALL SELECT run_id, decision FROM ({CHANGED_SOURCES_SQL})
+),
+counts AS (
+  SELECT run_id, count(*) FILTER (WHERE decision = 'stored') AS stored,
+         count(*) FILTER (WHERE decision = 'skipped') AS skipped
+  FROM decided GROUP BY run_id
+)
+SELECT r.run_id, {provider} AS provider, r.dataset, r.symbol,
+       coalesce(f.n, 0) AS fetched_records, coalesce(t.n, 0) AS transformed_records,
+       coalesce(c.stored, 0) AS stored_records, coalesce(c.skipped, 0) AS skipped_records,
+       CAST(0 AS BIGINT) AS failed_records, false AS has_errors
+FROM runs r
+LEFT JOIN fetched f USING (run_id) LEFT JOIN transformed t USING (run_id) LEFT JOIN counts c USING (run_id)
+"""
+
+
+INGEST_RUN_STATS_SQL = _run_stats_sql()

@@ -406,3 +406,8 @@ def publish_kline_events_preview(spark: SparkSession, root: str, symbols: list[s
 
     events = FR.decode_events(FR.classify_frames(read_table(spark, root, "frames"), drop_copies=False), symbols)
     return events.select("frame_seq", F.col("asset_id").alias("message_key"), *[c for c in events.columns if c != "frame_seq"])
+
+
+def ingest_provider_responses_preview(spark: SparkSession, root: str) -> DataFrame:
+    """Each run's counts that loading the landed responses would report (nothing is written)."""
+    return ingest.run_stats(_plan(spark, root))
