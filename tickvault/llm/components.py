@@ -9,17 +9,18 @@ from tickvault.llm.storage import materialise
 
 
 def _in_order(node: str, turn: int) -> Column:
-    """``node`` with its place in the order of round ``turn``."""
-    return F.struct(F.xxhash64(F.col(node), F.lit(turn)).alias("rank"), F.col(node).alias("node"))
+    """``node`` with its place in the order of round ``turn``: by size at first, then drawn anew."""
+    rank = F.xxhash64(F.col(node), F.lit(turn)) if turn else F.lit(0).cast("long")
+    return F.struct(rank.alias("rank"), F.col(node).alias("node"))
 
 
 def connected_components(spark: SparkSession, links: DataFrame) -> DataFrame:
     """(``node``, ``component``) for each node of ``links`` (``a``, ``b``); a component is named by one of its nodes.
 
-    Each round every node joins the neighbour (or itself) that comes first in an order drawn anew
-    for the round, and the links are redrawn between what is left. A random order shrinks long
-    chains by a constant factor, so the rounds grow with the logarithm of the longest chain. A
-    node with very many links is no hot spot: its links are folded into a minimum in each task
+    Each round every node joins the neighbour (or itself) that comes first in the round's order, and
+    the links are redrawn between what is left. The first round goes by size, which finishes groups
+    linked to their smallest node; the others draw an order, which shrinks long chains by a constant
+    factor, so the rounds grow with the logarithm of the longest chain. A node with very many links is no hot spot: its links are folded into a minimum in each task
     before they are shuffled. Repeated links, loops and nulls are allowed; nulls are ignored."""
     edges = materialise(spark, links.where("a != b").select("a", "b").distinct(), "links")
     members = None

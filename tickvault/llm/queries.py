@@ -3,12 +3,20 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tickvault.llm.decontamination import find_leaks
 from tickvault.llm.exact_dedup import group_equal_texts
+from tickvault.llm.languages import identify_languages, learn_languages
+from tickvault.llm.pieces import sample_pieces
+from tickvault.llm.quality import ByteNetwork, score_quality, train
+from tickvault.llm.samples import fold, sample_per_label
 from tickvault.llm.simhash import group_near_duplicates
 from tickvault.llm.storage import read_corpus
+from tickvault.llm.surrogates import replace_personal_data
 from tickvault.llm.token_counts import count_tokens
 from tickvault.llm.url_filter import ALLOW, BLOCK, UrlRule, filter_urls
 
@@ -20,6 +28,10 @@ URL_RULES = (
     UrlRule(BLOCK, "com", "/de/"),
 )
 
+#: Documents of each language, and of each quality label, that a classifier learns from at most.
+DOCUMENTS_PER_LANGUAGE = 1_000
+DOCUMENTS_PER_QUALITY = 1_000
+
 
 def tokenizer_file(name: str) -> str:
     """A tokenizer's file in the folder that the environment variable TOKENIZER_DIR names."""
@@ -44,3 +56,49 @@ def token_counts_query(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates_query(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash and its group of near duplicates."""
     return group_near_duplicates(spark, read_corpus(spark, folder, "documents"), shingle_words=4, max_bits=4)
+
+
+def languages_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language, learned from the labelled documents outside the held-out quarter."""
+    documents = read_corpus(spark, folder, "documents")
+    held_out = fold(F.col("doc_id"), 4) == 2
+    sample = sample_per_label(documents, documents.where(~held_out), "lang", DOCUMENTS_PER_LANGUAGE)
+    found = identify_languages(spark, documents, learn_languages(sample))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", F.size("spans").alias("n_spans"))
+
+
+def quality_network(spark: SparkSession, folder: str) -> ByteNetwork:
+    """A network learned from the labelled documents outside the held-out third."""
+    labels = read_corpus(spark, folder, "labels").where("quality is not null").where(fold(F.col("doc_id"), 3) != 1)
+    sample = sample_per_label(read_corpus(spark, folder, "documents"), labels, "quality", DOCUMENTS_PER_QUALITY)
+    rows = sample.orderBy(F.xxhash64("text", "quality"), "text").collect()
+    good_share = labels.agg(F.avg("quality")).first()[0]
+    return train([r.text for r in rows], [r.quality for r in rows], 0.5 if good_share is None else good_share)
+
+
+def quality_scores_query(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is of good quality."""
+    scored = score_quality(spark, read_corpus(spark, folder, "documents").select("doc_id", "text"), quality_network(spark, folder))
+    return scored.select(
+        "doc_id",
+        (fold(F.col("doc_id"), 3) == 1).alias("held_out"),
+        F.col("quality_score").alias("score"),
+        (F.col("quality_score") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def benchmark_leaks_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents contain which benchmark items."""
+    return find_leaks(spark, read_corpus(spark, folder, "documents"), read_corpus(spark, folder, "benchmark"))
+
+
+def sampled_pieces_query(spark: SparkSession, folder: str) -> DataFrame:
+    """A sampled segmentation of each document, with proof that it decodes to the same text."""
+    return sample_pieces(spark, read_corpus(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def pii_surrogates_query(spark: SparkSession, folder: str, key: bytes | None = None) -> DataFrame:
+    """Each document with its personal data replaced.
+
+    Without ``key`` a new one is drawn, so that nobody can link surrogates to originals later."""
+    return replace_personal_data(spark, read_corpus(spark, folder, "documents"), key or secrets.token_bytes(32))

@@ -32,6 +32,7 @@ HASH_SEED = 42
 SHARD_SIZE = 8_000
 LEAF_SIZE = 1_000
 
+_LOW_BITS = np.uint64(0x0101010101010101)
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 
 
@@ -45,18 +46,15 @@ def fingerprint(text: str | None, shingle_words: int = 4) -> int:
     words = (text or "").encode().translate(_LOWER).split()
     if not words:
         return 0
-    joined = b" ".join(words)
-    ends = np.cumsum([len(word) + 1 for word in words])
-    starts = [0, *ends[:-1].tolist()]
-    stops = (ends - 1).tolist()[min(shingle_words, len(words)) - 1 :]
-    hashes = np.fromiter(
-        (xxhash.xxh64_intdigest(joined[a:b], HASH_SEED) for a, b in zip(starts, stops, strict=False)), np.uint64, len(stops)
-    )
+    size = min(shingle_words, len(words))
+    shingles = map(b" ".join, zip(*(words[i:] for i in range(size)), strict=False))
+    hashes = np.array([xxhash.xxh64_intdigest(shingle, HASH_SEED) for shingle in shingles], np.uint64)
     counts = np.zeros(64, np.int64)
-    for block in range(0, len(hashes), 65_536):  # a very long text needs no more memory than a block
-        bits = np.unpackbits(hashes[block : block + 65_536].astype(">u8").view(np.uint8).reshape(-1, 8), axis=1)
-        counts += bits.sum(axis=0, dtype=np.int64)
-    return int.from_bytes(np.packbits(2 * counts > len(hashes)).tobytes(), "big")
+    for block in range(0, len(hashes), 255):  # a byte holds the count of one bit over up to 255 hashes
+        part = hashes[block : block + 255]
+        sums = [((part >> np.uint64(bit)) & _LOW_BITS).sum(dtype=np.uint64) for bit in range(8)]
+        counts += np.array(sums, np.uint64).view(np.uint8).reshape(8, 8).T.reshape(-1)
+    return sum(1 << bit for bit in np.flatnonzero(2 * counts > len(hashes)).tolist())
 
 
 def with_fingerprints(documents: DataFrame, shingle_words: int = 4) -> DataFrame:
@@ -171,6 +169,7 @@ def close_signatures(spark: SparkSession, signatures: DataFrame, max_bits: int)
             yield pd.DataFrame({"shard": shards, "signature": values[rows], "home": home})
 
     def link(shard: pd.DataFrame) -> pd.DataFrame:
+        shard = shard.sort_values("signature")  # so that each group is linked to its smallest value
         values = shard["signature"].to_numpy()
         root = link_shard(values.view(np.uint64), shard["home"].to_numpy(), max_bits)
         linked = root != np.arange(len(root))
