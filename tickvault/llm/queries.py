@@ -13,6 +13,7 @@ from tickvault.llm.exact_dedup import group_equal_texts
 from tickvault.llm.languages import identify_languages, learn_languages
 from tickvault.llm.pieces import sample_pieces
 from tickvault.llm.quality import ByteNetwork, score_quality, train
+from tickvault.llm.repeated_passages import remove_repeated_passages
 from tickvault.llm.samples import fold, sample_per_label
 from tickvault.llm.simhash import group_near_duplicates
 from tickvault.llm.storage import read_corpus
@@ -102,3 +103,15 @@ def pii_surrogates_query(spark: SparkSession, folder: str, key: bytes | None = N
 
     Without ``key`` a new one is drawn, so that nobody can link surrogates to originals later."""
     return replace_personal_data(spark, read_corpus(spark, folder, "documents"), key or secrets.token_bytes(32))
+
+
+def repeated_passages_query(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document repeats passages of earlier ones, and a digest of the rest."""
+    found = remove_repeated_passages(spark, read_corpus(spark, folder, "documents"))
+    return found.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
