@@ -32,6 +32,7 @@ def expected(rows):
 def test_matches_a_dictionary_of_all_strings(spark, monkeypatch, batch_bytes, slice_bytes):
     monkeypatch.setattr(rp, "BATCH_BYTES", batch_bytes)
     monkeypatch.setattr(rp, "SLICE_BYTES", slice_bytes)
+    rp._powers.cache_clear()
     rng = random.Random(6)
     word = lambda: "".join(rng.choices("abcdeé ", k=rng.randint(2, 9)))
     text = lambda n: " ".join(word() for _ in range(n))

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -33,7 +34,7 @@ ANCHOR_BYTES = 24
 #: Text of a batch, text whose keys one owner task holds, text hashed at a time (at most 2**22), and the fewest owners.
 BATCH_BYTES = 4_000_000
 OWNER_BYTES = 64_000_000
-SLICE_BYTES = 1_000_000
+SLICE_BYTES = 2**17
 FEWEST_OWNERS = 12
 
 _FACTOR = 0x9E3779B97F4A7C15
@@ -47,6 +48,14 @@ def _mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(29))
 
 
+@cache
+def _powers() -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the hash factor and of its inverse for the places of a slice."""
+    size = SLICE_BYTES + MATCH_BYTES
+    inverse = pow(_FACTOR, -1, 2**64)
+    return tuple(np.multiply.accumulate(np.full(size, factor, np.uint64)) for factor in (_FACTOR, inverse))
+
+
 class Strings:
     """The 50-byte strings of some texts, in order, and the stretches they belong to."""
 
@@ -54,20 +63,30 @@ class Strings:
         self.sizes = np.array([len(text) for text in texts], np.int64)
         self.firsts = np.cumsum(self.sizes + 1) - self.sizes - 1  # texts stand one byte apart
         self.data = np.frombuffer(b"".join(text + b"\0" for text in texts), np.uint8)
+        self.owner = np.repeat(np.arange(len(texts), dtype=np.int32), self.sizes + 1)
+        self.whole = np.ones(len(self.data) + MATCH_BYTES, bool)  # whether a string that starts there ends in its text
+        for first, size in zip(self.firsts.tolist(), self.sizes.tolist(), strict=True):
+            self.whole[max(first, first + size - MATCH_BYTES + 1) : first + size + 1] = False
         parts = [self._slice(at) for at in range(0, len(self.data), SLICE_BYTES)]
-        self.start = np.concatenate([np.empty(0, np.int64), *(p[0] for p in parts)])
-        self.key = np.concatenate([np.empty(0, np.uint64), *(p[1] for p in parts)])  # of each string
-        self.stretch = np.concatenate([np.empty(0, np.uint64), *(p[2] for p in parts)])  # key of each string's stretch
-        self.text = np.searchsorted(self.firsts, self.start, "right") - 1
+        kinds = (np.int64, np.uint64, np.uint64, np.int64)
+        columns = ([np.empty(0, kind), *(part[i] for part in parts)] for i, kind in enumerate(kinds))
+        #: Each string's place and key, and each stretch's key and number of strings.
+        self.start, self.key, self.stretch, self.width = map(np.concatenate, columns)
+        self.text = self.owner[self.start]
+
+    def of(self, stretches: np.ndarray) -> np.ndarray:
+        """Which strings belong to the stretches that a mask marks."""
+        return np.repeat(stretches, self.width)
 
-    def _slice(self, at: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _slice(self, at: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         data = self.data[at : at + SLICE_BYTES + MATCH_BYTES - 1]
-        count = len(data) - MATCH_BYTES + 1
-        if count <= 0:
-            return np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.uint64)
-        powers = np.multiply.accumulate(np.full(len(data), _FACTOR, np.uint64))
-        inverse = np.multiply.accumulate(np.full(len(data), pow(_FACTOR, -1, 2**64), np.uint64))
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE_VALUES[data] * powers)])
+        count = max(0, len(data) - MATCH_BYTES + 1)
+        start = np.flatnonzero(self.whole[at : at + count])
+        if not len(start):
+            return start, np.empty(0, np.uint64), np.empty(0, np.uint64), start
+        powers, inverse = _powers()
+        sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(_BYTE_VALUES[data] * powers[: len(data)], out=sums[1:])
         key = _mixed((sums[MATCH_BYTES:] - sums[:-MATCH_BYTES]) * inverse[:count])
         anchors = _mixed((sums[ANCHOR_BYTES:] - sums[:-ANCHOR_BYTES]) * inverse[: len(data) - ANCHOR_BYTES + 1])
         least, width = (anchors & ~_PLACE) | np.arange(len(anchors), dtype=np.uint64), 1
@@ -75,17 +94,15 @@ class Strings:
         while 2 * width <= reach:
             least, width = np.minimum(least[:-width], least[width:]), 2 * width
         least = np.minimum(least[:count], least[reach - width : reach - width + count])
-        anchor = (least & _PLACE).astype(np.int64)
-        start = np.arange(count)
-        owner = np.searchsorted(self.firsts, start + at, "right") - 1
-        whole = start + at + MATCH_BYTES <= self.firsts[owner] + self.sizes[owner]
-        start, anchor, owner = start[whole], anchor[whole], owner[whole]
-        first = np.flatnonzero((np.diff(anchor, prepend=-1) != 0) | (np.diff(owner, prepend=-1) != 0))
-        last = np.append(first[1:], len(start))[: len(first)] - 1
-        low, high = start[first], start[last]
-        span = key[low] * np.uint64(3) + key[high] * np.uint64(5) + ((high - low) * 64 + anchor[first] - low).astype(np.uint64)
+        key, anchor, owner = key[start], (least[start] & _PLACE).astype(np.int64), self.owner[start + at]
+        change = np.ones(len(start), bool)
+        change[1:] = (anchor[1:] != anchor[:-1]) | (owner[1:] != owner[:-1])
+        first = np.flatnonzero(change)
+        sizes = np.diff(np.append(first, len(start)))
+        before = (anchor[first] - start[first] + sizes * 64).astype(np.uint64)
+        span = key[first] * np.uint64(3) + key[first + sizes - 1] * np.uint64(5) + before
         stretch = (_mixed(anchors[anchor[first]] ^ np.uint64(_FACTOR)) & _HIGH) | (_mixed(span) >> np.uint64(32))
-        return start + at, key[start], np.repeat(stretch, last - first + 1)
+        return start + at, key, stretch, sizes
 
 
 class SuffixLevels:
@@ -162,16 +179,19 @@ def mark_batch(documents: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
     documents = documents.sort_values("place")
     texts, places = _bytes(documents["text"]), documents["place"].to_numpy()
     strings = Strings(texts)
-    repeated = np.isin(strings.stretch, _kind(found, "seen")) | np.isin(strings.key, _kind(found, "string"))
-    order = np.argsort(strings.key)
-    first = np.flatnonzero(np.diff(strings.key[order], prepend=~strings.key[order][:1]) != 0)
-    place = places[strings.text[order]]
-    if len(first):
-        lowest = np.minimum.reduceat(place, first)
-        repeated[order] |= place > np.repeat(lowest, np.diff(np.append(first, len(order))))
-    change = np.zeros(len(strings.data) + 1, np.int64)
-    np.add.at(change, strings.start[repeated], 1)
-    np.subtract.at(change, strings.start[repeated] + MATCH_BYTES, 1)
+    seen = np.isin(strings.stretch, _kind(found, "seen"))
+    repeated = strings.of(seen)
+    closer = np.flatnonzero(strings.of(~seen & np.isin(strings.stretch, _kind(found, "partly"))))
+    repeated[closer] = np.isin(strings.key[closer], _kind(found, "string"))
+    anchors, counts = np.unique(strings.stretch & _HIGH, return_counts=True)
+    within = np.flatnonzero(strings.of(~seen & np.isin(strings.stretch & _HIGH, anchors[counts > 1])))  # may repeat in this batch
+    if len(within):
+        within = within[np.argsort(strings.key[within])]
+        key, place = strings.key[within], places[strings.text[within]]
+        first = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+        repeated[within] |= place > np.repeat(np.minimum.reduceat(place, first), np.diff(np.append(first, len(key))))
+    starts = strings.start[repeated]
+    change = np.bincount(starts, minlength=len(strings.data) + 1) - np.bincount(starts + MATCH_BYTES, minlength=len(strings.data) + 1)
     edges = np.flatnonzero(np.diff(np.cumsum(change) > 0, prepend=False))
     spans: list[list[dict]] = [[] for _ in texts]
     for a, b in zip(edges[0::2].tolist(), edges[1::2].tolist(), strict=True):
@@ -210,7 +230,7 @@ def remove_repeated_passages(spark: SparkSession, documents: DataFrame) -> DataF
 
     def look_closer(own: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
         strings = Strings(_bytes(own["text"]))
-        keys = strings.key[np.isin(strings.stretch, _kind(found, "partly"))]
+        keys = strings.key[strings.of(np.isin(strings.stretch, _kind(found, "partly")))]
         return _dealt(int(own["batch"].iloc[0]) if len(own) else -1, keys, owners)
 
     def matched(keys: DataFrame, match, purpose: str) -> DataFrame:
@@ -221,6 +241,6 @@ def remove_repeated_passages(spark: SparkSession, documents: DataFrame) -> DataF
     stretches = matched(placed.select("text", "batch").mapInPandas(gather, dealt), match_stretches, "stretches")
     closer = placed.select("text", "batch").groupBy("batch").cogroup(stretches.where("kind = 'partly'").groupBy("batch"))
     strings = matched(closer.applyInPandas(look_closer, dealt), match_strings, "strings")
-    found = stretches.where("kind = 'seen'").union(strings)
+    found = stretches.union(strings)
     result = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
     return placed.groupBy("batch").cogroup(found.groupBy("batch")).applyInPandas(mark_batch, result)
