@@ -32,8 +32,8 @@ LATTICE_LENGTH = 48
 BYTES_WEIGHT = 1e-5
 
 #: Words a worker keeps lattices for, and words whose walks advance together.
-CACHE_WORDS = 500_000
-BATCH_WORDS = 400_000
+CACHE_WORDS = 250_000
+BATCH_WORDS = 200_000
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _WORD_STEP = np.uint64(0xD1B54A32D192ED03)
@@ -179,7 +179,7 @@ class PieceSampler:
         for back, (walked, found) in enumerate(steps):
             pieces[last[walked] - back] = found
         stops = np.concatenate([[0], np.cumsum(lengths)])[np.concatenate([[0], ends])]
-        return [self._with_bytes(pieces[a:b]) for a, b in zip(stops[:-1], stops[1:], strict=True)]
+        return [self._with_bytes(pieces[a:b]).astype(np.int32) for a, b in zip(stops[:-1], stops[1:], strict=True)]
 
     def _with_bytes(self, pieces: np.ndarray) -> np.ndarray:
         """``pieces`` with each character that is no piece written as its bytes."""
@@ -231,7 +231,7 @@ def sample_pieces(spark: SparkSession, documents: DataFrame, model_file: str, se
                     stop += 1
                 found += sampler.encode(numbers[start:stop], plain[start:stop])
             same = [sampler.decode(pieces) == text for pieces, text in zip(found, plain, strict=True)]
-            yield pd.DataFrame({"pieces": [p.astype(np.int32) for p in found], "n_pieces": list(map(len, found)), "lossless": same})
+            yield pd.DataFrame({"pieces": found, "n_pieces": list(map(len, found)), "lossless": same})
 
     done = documents.select("doc_id", segment(F.xxhash64("doc_id", F.lit(seed)), "text").alias("done"))
     return done.select("doc_id", "done.pieces", "done.n_pieces", "done.lossless")
