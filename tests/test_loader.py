@@ -99,3 +99,26 @@ def test_delete_requests_append_tombstones_and_reject_blank_ids(spark, workdir):
     assert stored.filter(F.col("deleted")).count() == 2
     quarantined = spark.read.parquet(os.path.join(wh, "quarantine", "delete_requests"))
     assert [r["request_id"] for r in quarantined.collect()] == ["q3"]
+
+
+def test_first_load_needs_no_tables_and_later_ones_keep_single_files(spark, workdir):
+    wh = os.path.join(workdir, "new")
+    assert ingest.ingest_responses(spark, responses(spark), wh, ts(2026, 3, 4)).first()["stored_records"] == 3
+    assert read_table(spark, wh, "time_series_data").count() == 1
+    old = os.path.join(workdir, "old")
+    points = [point("X/Y", "X", ts(2025, 1, day), ts(2025, 2, 1), {"close": "1.0"}) for day in (1, 2, 3)]
+    table(spark, "time_series_data", points).write.parquet(os.path.join(old, "time_series_data.parquet"))
+    ingest.ingest_responses(spark, responses(spark), old, ts(2026, 3, 4))
+    assert read_table(spark, old, "time_series_data").count() == 4
+
+
+def test_loads_with_one_clock_keep_both_and_a_retry_replaces_its_own(spark, workdir):
+    wh = os.path.join(workdir, "wh")
+    for asset in ("X/A", "X/B"):
+        requests = table(spark, "delete_requests", [
+            {"request_id": asset, "asset_id": asset, "data_source_id": "X", "business_date": ts(2025, 1, 1), "requested_at": ts(2025, 2, 1)},
+            {"request_id": "tab", "asset_id": "\t", "data_source_id": "X", "business_date": ts(2025, 1, 1), "requested_at": ts(2025, 2, 1)},
+        ])
+        ingest.apply_delete_requests(spark, requests, wh, ts(2025, 3, 1), load_id="retried" if asset == "X/B" else None)
+    ingest.apply_delete_requests(spark, requests, wh, ts(2025, 3, 1), load_id="retried")
+    assert sorted(r["asset_id"] for r in read_table(spark, wh, "time_series_data").collect()) == ["X/A", "X/B"]

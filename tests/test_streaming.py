@@ -86,3 +86,29 @@ def test_replayed_batch_does_not_store_twice(spark, workdir):
     assert read_table(spark, wh, "time_series_data").count() == 1
     later = streaming.load_event_batch(spark, events, wh, "stream-t-1", ts(2025, 2, 3)).count()
     assert later == 0
+
+
+def test_published_messages_load_like_the_frames(spark, workdir):
+    source, direct, relayed = (os.path.join(workdir, name) for name in ("src", "direct", "relayed"))
+    land(spark, FRAMES, source)
+    run(spark, source, direct, os.path.join(workdir, "ck-1"))
+    topic = os.path.join(workdir, "topic")
+    streaming.publish_kline_events(spark, source, topic, os.path.join(workdir, "ck-2"), sink_format="parquet").awaitTermination()
+    query = streaming.ingest_event_topic(
+        spark, os.path.join(topic, "events"), relayed, os.path.join(workdir, "ck-3"), clock=lambda: ts(2025, 2, 1), messages=True
+    )
+    query.awaitTermination()
+    content = lambda wh: sorted((r["id"], r["payload_hash"]) for r in stored_points(spark, wh).collect())
+    assert content(relayed) == content(direct) and len(content(direct)) == 5
+
+
+def test_redelivery_in_a_later_batch_stores_nothing_and_other_streams_do_not_interfere(spark, workdir):
+    source, wh = os.path.join(workdir, "src"), os.path.join(workdir, "wh")
+    for part in ([FRAMES[0]], [frame(9, "AAAUSDT", 1735689600000, "8.0")], [FRAMES[0]]):
+        land(spark, part, source)
+        run(spark, source, wh, os.path.join(workdir, "ck"))
+    assert stored_points(spark, wh).count() == 2
+    other = os.path.join(workdir, "other")
+    land(spark, [frame(1, "CCCUSDT", 1735689600000, "3.0")], other)
+    run(spark, other, wh, os.path.join(workdir, "ck-other"))
+    assert stored_points(spark, wh).count() == 3

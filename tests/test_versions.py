@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import time
+from datetime import date, datetime, timedelta, timezone
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.builders import point, table, ts
+from tickvault.functions.values import utc_instant
 from tickvault.operators import analytics, catalog, reads, versions
 from tickvault.operators.numbering import number_rows
 
@@ -153,3 +157,16 @@ def test_previous_row_matches_a_lag_window_for_a_hot_group(spark):
     joined = got.join(expected, F.col("n.g").eqNullSafe(F.col("e.g")) & (F.col("n.v") == F.col("e.v")))
     assert joined.count() == df.count()
     assert joined.filter(~F.col("n.prev_x").eqNullSafe(F.col("e.p")) | (F.col("n.has_prev") != F.col("e.h"))).count() == 0
+
+
+def test_date_arguments_are_read_in_utc(spark, monkeypatch):
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        utc = datetime(2025, 1, 1, tzinfo=timezone.utc)
+        zoned = datetime(2025, 1, 1, 5, tzinfo=timezone(timedelta(hours=5)))
+        row = spark.range(1).select(*[F.unix_seconds(utc_instant(v)) for v in (date(2025, 1, 1), datetime(2025, 1, 1), utc, zoned)]).first()
+        assert set(row) == {int(utc.timestamp())}
+    finally:
+        monkeypatch.undo()
+        time.tzset()

@@ -15,8 +15,10 @@ from tickvault.functions.values import as_column
 
 
 def _json_key(key: Column) -> Column:
-    escaped = F.replace(F.replace(key, F.lit("\\"), F.lit("\\\\")), F.lit('"'), F.lit('\\"'))
-    return F.concat(F.lit('"'), escaped, F.lit('"'))
+    """``key`` as a JSON string; only keys with characters to escape go through the JSON writer."""
+    written = F.to_json(F.array(key))
+    escaped = written.substr(F.lit(2), F.length(written) - 2)
+    return F.when(key.rlike(r'[\x00-\x1F"\\]'), escaped).otherwise(F.concat(F.lit('"'), key, F.lit('"')))
 
 
 def batch_text(payload: Column | str) -> Column:

@@ -8,6 +8,8 @@ inside whole-stage code generation.
 
 from __future__ import annotations
 
+from datetime import date, datetime, timezone
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -74,3 +76,10 @@ def duckdb_number(literal_sql: str) -> str:
 
 def duckdb_first_number(keys: list[str], payload: str = "payload") -> str:
     return "coalesce(" + ", ".join(duckdb_number(f"{payload}['{k}']") for k in keys) + ")"
+
+
+def utc_instant(value: date) -> Column:
+    """A date argument as an instant: a date, or a time without a zone, is read in UTC."""
+    if not isinstance(value, datetime):
+        value = datetime(value.year, value.month, value.day)
+    return F.lit(value if value.tzinfo else value.replace(tzinfo=timezone.utc))

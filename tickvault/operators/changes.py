@@ -19,7 +19,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickvault.functions.text import instant_text
+from tickvault.functions.text import instant_text, trim_white
 from tickvault.functions.values import is_live
 from tickvault.operators.numbering import with_previous
 from tickvault.operators.versions import newest_per, same_content
@@ -148,8 +148,8 @@ def append_versions(candidates: DataFrame, decisions: DataFrame, max_seq: int, l
 
 
 def blank(c: str) -> Column:
-    """Null, empty or only spaces."""
-    return F.col(c).isNull() | (F.trim(F.col(c)) == "")
+    """Null, empty or only white space."""
+    return F.col(c).isNull() | (trim_white(c) == "")
 
 
 def tombstones(requests: DataFrame, now: datetime | None = None) -> tuple[DataFrame, DataFrame]:

@@ -2,30 +2,24 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickvault.functions.fingerprint import batch_text
 from tickvault.functions.text import instant_text
+from tickvault.functions.values import utc_instant
 from tickvault.operators.numbering import number_rows
 from tickvault.operators.versions import SERIES_KEY, current_points, filter_series
 
 
-def _in_range(ts: DataFrame, start: datetime | None, end: datetime | None) -> DataFrame:
-    """Rows with start <= business_date < end. The implied business-year bounds are
-    added too, so a table partitioned by year skips whole partitions."""
+def _in_range(ts: DataFrame, start: date | None, end: date | None) -> DataFrame:
+    """Rows with start <= business_date < end."""
     if start is not None:
-        ts = ts.filter(
-            (F.col("business_date") >= F.lit(start))
-            & (F.col("business_year").isNull() | (F.col("business_year") >= start.year))
-        )
+        ts = ts.filter(F.col("business_date") >= utc_instant(start))
     if end is not None:
-        ts = ts.filter(
-            (F.col("business_date") < F.lit(end))
-            & (F.col("business_year").isNull() | (F.col("business_year") <= end.year))
-        )
+        ts = ts.filter(F.col("business_date") < utc_instant(end))
     return ts
 
 
@@ -33,8 +27,8 @@ def _page(
     ts: DataFrame,
     asset: str | None,
     source: str | None,
-    start: datetime | None,
-    end: datetime | None,
+    start: date | None,
+    end: date | None,
     offset: int,
     limit: int,
 ) -> DataFrame:
@@ -51,8 +45,8 @@ def series_range(
     ts: DataFrame,
     asset: str | None = None,
     source: str | None = None,
-    start: datetime | None = None,
-    end: datetime | None = None,
+    start: date | None = None,
+    end: date | None = None,
     offset: int = 0,
     limit: int = 20,
 ) -> DataFrame:
@@ -70,8 +64,8 @@ def payload_attributes(
     ts: DataFrame,
     asset: str | None = None,
     source: str | None = None,
-    start: datetime | None = None,
-    end: datetime | None = None,
+    start: date | None = None,
+    end: date | None = None,
     offset: int = 0,
     limit: int = 20,
     include: bool = True,
@@ -89,8 +83,8 @@ def export_series_ndjson(
     ts: DataFrame,
     asset: str,
     source: str,
-    start: datetime | None = None,
-    end: datetime | None = None,
+    start: date | None = None,
+    end: date | None = None,
     path: str | None = None,
     fetch_size: int = 100,
 ) -> DataFrame:

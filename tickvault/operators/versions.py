@@ -12,7 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickvault.functions.values import is_live
+from tickvault.functions.values import is_live, utc_instant
 from tickvault.operators.numbering import number_rows, with_previous
 
 POINT_KEY = ["asset_id", "data_source_id", "business_date"]
@@ -124,9 +124,9 @@ def history_range(
     if year is not None:
         ts = ts.filter(F.col("business_year") == year)
     if start is not None:
-        ts = ts.filter(F.col("business_date") >= F.lit(start))
+        ts = ts.filter(F.col("business_date") >= utc_instant(start))
     if end is not None:
-        ts = ts.filter(F.col("business_date") <= F.lit(end))
+        ts = ts.filter(F.col("business_date") <= utc_instant(end))
     rows = drop_copies(
         ts.filter(is_live()).select(
             "asset_id", "data_source_id", "document_id", "business_date", "system_date", "seq", "payload"
@@ -146,7 +146,7 @@ def point_history(
     """All versions of each point key, tombstones included, newest first; version 1 is the latest."""
     ts = filter_series(ts, asset, source)
     if date is not None:
-        ts = ts.filter(F.col("business_date") == F.lit(date))
+        ts = ts.filter(F.col("business_date") == utc_instant(date))
     rows = drop_copies(
         ts.select(
             "asset_id", "data_source_id", "business_date", "document_id", "system_date", "seq", "deleted",

@@ -7,7 +7,7 @@ only then appends its own ``load_id`` partition to each table.
 
 from __future__ import annotations
 
-import hashlib
+import uuid
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +18,7 @@ from tickvault.operators.numbering import number_rows
 from tickvault.session import checkpoint_root, use_utc
 from tickvault.sources import responses as R
 from tickvault.sources.sinks import append_load, load_folder, write_side_output
-from tickvault.sources.tables import read_table
+from tickvault.sources.tables import read_stored, read_table
 
 STATS_COLUMNS = [
     "run_id", "provider", "dataset", "symbol", "fetched_records", "transformed_records", "stored_records",
@@ -32,9 +32,9 @@ def _max_seq(df: DataFrame) -> int:
     return int(value or 0)
 
 
-def load_id_for(kind: str, now: datetime, extra: str = "") -> str:
-    digest = hashlib.sha256(f"{kind}|{now.isoformat()}|{extra}".encode()).hexdigest()[:16]
-    return f"{kind}-{digest}"
+def new_load_id(kind: str) -> str:
+    """An id that no other load has."""
+    return f"{kind}-{uuid.uuid4().hex}"
 
 
 def plan_response_load(
@@ -101,22 +101,23 @@ def run_stats(plan: dict[str, DataFrame]) -> DataFrame:
 
 
 def ingest_responses(
-    spark: SparkSession, responses: DataFrame, warehouse: str, now: datetime | None = None
+    spark: SparkSession, responses: DataFrame, warehouse: str, now: datetime | None = None, load_id: str | None = None
 ) -> DataFrame:
     """Load landed responses into the warehouse at ``warehouse`` and return each run's counts.
 
     Rejected responses and undated records go to the quarantine with a reason.
     Stored points, changed assets and changed sources are appended under one
     load id, and each run's RUNNING and COMPLETED states go to the run log. A
-    write error raises; nothing is counted as failed."""
+    write error raises; nothing is counted as failed. To retry a load that failed, pass
+    the same ``load_id``: it then replaces what the first attempt had written."""
     use_utc(spark)
     checkpoint_root(spark)
     now = now or datetime.now(timezone.utc)
-    load_id = load_id_for("batch", now)
-    points = read_table(spark, warehouse, "time_series_data").filter(~F.col("load_id").eqNullSafe(load_id))
-    assets = read_table(spark, warehouse, "assets").filter(~F.col("load_id").eqNullSafe(load_id))
-    sources = read_table(spark, warehouse, "data_sources").filter(~F.col("load_id").eqNullSafe(load_id))
-    run_log = read_table(spark, warehouse, "run_log")
+    load_id = load_id or new_load_id("batch")
+    points = read_stored(spark, warehouse, "time_series_data").filter(~F.col("load_id").eqNullSafe(load_id))
+    assets = read_stored(spark, warehouse, "assets").filter(~F.col("load_id").eqNullSafe(load_id))
+    sources = read_stored(spark, warehouse, "data_sources").filter(~F.col("load_id").eqNullSafe(load_id))
+    run_log = read_stored(spark, warehouse, "run_log")
     plan = plan_response_load(responses, points, assets, sources, now)
 
     # Everything that reads the stored tables is materialised before the first append: the point
@@ -177,14 +178,16 @@ def _run_log_rows(stats: DataFrame, now: datetime, max_seq: int) -> DataFrame:
 
 
 def apply_delete_requests(
-    spark: SparkSession, requests: DataFrame, warehouse: str, now: datetime | None = None
+    spark: SparkSession, requests: DataFrame, warehouse: str, now: datetime | None = None, load_id: str | None = None
 ) -> DataFrame:
-    """Append one tombstone per valid deletion request; quarantine the rest. Returns the tombstones."""
+    """Append one tombstone per valid deletion request; quarantine the rest. Returns the tombstones.
+
+    To retry a load that failed, pass the same ``load_id``."""
     use_utc(spark)
     checkpoint_root(spark)
     now = now or datetime.now(timezone.utc)
-    load_id = load_id_for("delete", now)
-    points = read_table(spark, warehouse, "time_series_data").filter(~F.col("load_id").eqNullSafe(load_id))
+    load_id = load_id or new_load_id("delete")
+    points = read_stored(spark, warehouse, "time_series_data").filter(~F.col("load_id").eqNullSafe(load_id))
     ok, rejected = changes.tombstones(requests, now)
     numbered = number_rows(ok, [], ["request_id"], name="_n")
     max_seq = _max_seq(points)

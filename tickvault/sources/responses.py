@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickvault.functions.text import json_string, trim_control
+from tickvault.functions.text import json_string, trim_control, trim_white
 from tickvault.functions.values import DECIMAL_PATTERN, WHOLE_PATTERN
 
 NASDAQ = "nasdaq"
@@ -82,7 +82,7 @@ def triage_responses(responses: DataFrame) -> DataFrame:
     daily = provider_key() == ALPHAVANTAGE
     reason = (
         F.when(~provider_key().isin(NASDAQ, ALPHAVANTAGE), F.lit("unknown_provider"))
-        .when(F.trim(F.col("body")) == "", F.lit("empty_body"))
+        .when(trim_white("body") == "", F.lit("empty_body"))
         .when(parsed.isNull(), F.lit("invalid_json"))
         .when(daily & F.array_contains(keys, "Error Message"), F.lit("error_message"))
         .when(daily & F.array_contains(keys, "Note"), F.lit("note"))
@@ -106,7 +106,7 @@ def _literal(text: Column, cell: Column) -> Column:
 
 def _cursor_has_next() -> Column:
     cursor = F.get_json_object(F.col("body"), "$.meta.next_cursor_id")
-    return F.coalesce(cursor.isNotNull() & (F.trim(cursor) != ""), F.lit(False))
+    return F.coalesce(cursor.isNotNull() & (trim_white(cursor) != ""), F.lit(False))
 
 
 def page_has_next(triaged: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tickvault import schemas
 from tickvault.session import scratch_path
+from tickvault.sources.tables import path_exists
 
 
 def load_folder(root: str, table: str, load_id: str) -> str:
@@ -42,6 +43,13 @@ def write_side_output(df: DataFrame, root: str, name: str, load_id: str) -> None
     df.write.mode("overwrite").parquet(os.path.join(root, "quarantine", name, f"load_id={load_id}"))
 
 
+def read_side_output(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame:
+    """All loads of a side output with their ``load_id``; empty if there are none yet."""
+    path = os.path.join(root, "quarantine", name)
+    schema = f"{schema}, load_id string"
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+
+
 def _read_existing(spark: SparkSession, path: str, table: str) -> DataFrame | None:
     try:
         return spark.read.schema(schemas.TABLES[table]).parquet(path)

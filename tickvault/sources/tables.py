@@ -25,25 +25,26 @@ def path_exists(spark: SparkSession, path: str) -> bool:
         return os.path.exists(path)
 
 
-def table_location(spark: SparkSession, root: str, name: str) -> str:
-    """Where table ``name`` lives under ``root``: a folder if one exists, else ``name.parquet``."""
-    folder = f"{root.rstrip('/')}/{name}"
-    if path_exists(spark, folder):
-        return folder
-    return f"{root.rstrip('/')}/{name}.parquet"
+def table_locations(spark: SparkSession, root: str, name: str) -> list[str]:
+    """Where table ``name`` lives under ``root``: its file, its folder of loads, or both."""
+    base = f"{root.rstrip('/')}/{name}"
+    return [path for path in (f"{base}.parquet", base) if path_exists(spark, path)]
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one table with its declared schema; extra stored columns are ignored.
 
-    A table folder is read recursively, taking every load's sub-folder."""
+    Loads that were added beside a single-file table are read together with it."""
     use_utc(spark)
-    schema = schemas.TABLES[name]
-    location = table_location(spark, root, name)
-    reader = spark.read.schema(schema)
-    if not location.endswith(".parquet"):
-        reader = reader.option("recursiveFileLookup", "true")
-    return reader.parquet(location)
+    locations = table_locations(spark, root, name) or [f"{root.rstrip('/')}/{name}.parquet"]
+    return spark.read.schema(schemas.TABLES[name]).option("recursiveFileLookup", "true").parquet(*locations)
+
+
+def read_stored(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read a warehouse table; one that no load has written yet is empty."""
+    if not table_locations(spark, root, name):
+        return spark.createDataFrame([], schemas.TABLES[name])
+    return read_table(spark, root, name)
 
 
 def scan_time_series(spark: SparkSession, root: str) -> DataFrame:

@@ -1,17 +1,20 @@
 """Streaming loads: exchange frames and the decoded market-event topic into the warehouse.
 
 There is no watermark: late events are always accepted, and the warehouse itself
-is the only state. Each micro-batch is one load, written under the load id
-``stream-{name}-{batch_id}``. A replayed micro-batch (after a failure between
+is the only state. Each micro-batch is one load. Its id is made of an id that the
+checkpoint folder keeps and the batch number, so streams with other checkpoints never
+share one. A replayed micro-batch (after a failure between
 the write and the offset commit) excludes its own earlier output when reading
 stored history and then overwrites only its own partition, so it never stores
-twice. Within a batch, events are taken in seq order and count as newer than
+twice. Events that an earlier batch of the stream has handled are skipped, however the
+stream is cut into batches. Within a batch, events are taken in seq order and count as newer than
 anything stored.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Callable
 from datetime import datetime, timezone
 
@@ -23,8 +26,8 @@ from tickvault import schemas
 from tickvault.operators import changes, events as E
 from tickvault.session import use_utc
 from tickvault.sources import frames as FR
-from tickvault.sources.sinks import append_load, write_side_output
-from tickvault.sources.tables import read_table
+from tickvault.sources.sinks import append_load, read_side_output, write_side_output
+from tickvault.sources.tables import path_exists, read_stored
 
 STORED_POINTS = "stream_stored_points"
 # Instants in published messages keep their microseconds.
@@ -35,16 +38,43 @@ def _clock() -> datetime:
     return datetime.now(timezone.utc)
 
 
+def stream_id(spark: SparkSession, checkpoint_location: str) -> str:
+    """The id of the stream that a checkpoint folder belongs to, drawn when it is first used."""
+    path = f"{checkpoint_location.rstrip('/')}/stream-id"
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        spark.createDataFrame([(uuid.uuid4().hex,)], "id string").coalesce(1).write.mode("overwrite").text(path)
+    return spark.read.text(path).first()[0]
+
+
+def _not_handled(spark: SparkSession, events: DataFrame, warehouse: str, load_id: str, stream: str) -> DataFrame:
+    """The events whose seq no earlier batch of ``stream`` has handled; this batch's are then recorded."""
+    name = f"handled_events/{stream}"
+    first, last = events.agg(F.min("seq"), F.max("seq")).first()
+    handled = read_side_output(spark, warehouse, name, "seq long").filter(F.col("load_id") != load_id)
+    if first is not None:
+        handled = handled.filter(F.col("seq").between(first, last))
+    fresh = events.join(handled.select("seq"), "seq", "left_anti").checkpoint()
+    write_side_output(fresh.select("seq"), warehouse, name, load_id)
+    return fresh
+
+
 def load_event_batch(
-    spark: SparkSession, events: DataFrame, warehouse: str, load_id: str, now: datetime
+    spark: SparkSession, events: DataFrame, warehouse: str, load_id: str, now: datetime, stream: str | None = None
 ) -> DataFrame:
     """Change-detect one batch of market events (with a ``seq`` column) and append what changed.
 
-    Returns the stored point rows with the event's seq."""
-    events = events.dropDuplicates(["seq"]).checkpoint()
-    stored = read_table(spark, warehouse, "time_series_data").filter(~F.col("load_id").eqNullSafe(load_id))
-    assets = read_table(spark, warehouse, "assets").filter(~F.col("load_id").eqNullSafe(load_id))
-    sources = read_table(spark, warehouse, "data_sources").filter(~F.col("load_id").eqNullSafe(load_id))
+    Events without a seq cannot be told apart or put in order; they go to the quarantine. With
+    ``stream``, events that an earlier batch of that stream has handled are skipped. Returns the stored
+    point rows with the event's seq."""
+    events = events.checkpoint()
+    unordered = events.filter(F.col("seq").isNull()).withColumn("reason", F.lit("missing_seq"))
+    write_side_output(unordered, warehouse, "events", load_id)
+    events = events.filter(F.col("seq").isNotNull()).dropDuplicates(["seq"]).checkpoint()
+    if stream is not None:
+        events = _not_handled(spark, events, warehouse, load_id, stream)
+    stored = read_stored(spark, warehouse, "time_series_data").filter(~F.col("load_id").eqNullSafe(load_id))
+    assets = read_stored(spark, warehouse, "assets").filter(~F.col("load_id").eqNullSafe(load_id))
+    sources = read_stored(spark, warehouse, "data_sources").filter(~F.col("load_id").eqNullSafe(load_id))
 
     cands = E.canonicalize_events(events, now).select(
         "*",
@@ -111,15 +141,17 @@ def ingest_kline_stream(
     use_utc(spark)
     frames = spark.readStream.schema(schemas.FRAMES).option("maxFilesPerTrigger", 64).parquet(frames_path)
 
+    stream = stream_id(spark, checkpoint_location)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        load_id = f"stream-{name}-{batch_id}"
+        load_id = f"stream-{name}-{stream}-{batch_id}"
         classified = FR.classify_frames(batch).checkpoint()
         rejects = classified.filter(F.col("kind") == "reject").select(
             F.col("seq").alias("frame_seq"), "received_at", "reason", "value"
         )
         write_side_output(rejects, warehouse, "frames", load_id)
         events = FR.decode_events(classified, symbols).withColumnRenamed("frame_seq", "seq")
-        load_event_batch(batch.sparkSession, events, warehouse, load_id, clock())
+        load_event_batch(batch.sparkSession, events, warehouse, load_id, clock(), stream)
 
     return _start(frames, handle, checkpoint_location, available_now, name)
 
@@ -134,33 +166,47 @@ def ingest_event_topic(
     name: str = "events",
     source_format: str = "parquet",
     options: dict[str, str] | None = None,
+    messages: bool = False,
 ) -> StreamingQuery:
     """Read decoded market events as a stream from the earliest record and load what changed.
 
-    With ``source_format='kafka'`` the topic's JSON values are decoded with the
-    event schema and ``startingOffsets`` defaults to ``earliest``."""
+    With ``source_format='kafka'`` the topic's messages are decoded and
+    ``startingOffsets`` defaults to ``earliest``. Files hold event columns, or with
+    ``messages`` the key and value of published messages."""
     use_utc(spark)
     if source_format == "kafka":
         opts = {"startingOffsets": "earliest", **(options or {})}
         raw = spark.readStream.format("kafka").options(**opts).load()
-        stream = raw.select(F.from_json(F.col("value").cast("string"), schemas.MARKET_EVENTS).alias("e")).select("e.*")
+        stream = _decoded(raw)
+    elif messages:
+        reader = spark.readStream.schema("key string, value string").options(**(options or {})).format(source_format)
+        stream = _decoded(reader.option("recursiveFileLookup", "true").load(events_path))
     else:
         stream = spark.readStream.schema(schemas.MARKET_EVENTS).options(**(options or {})).format(source_format).load(
             events_path
         )
 
+    own_id = stream_id(spark, checkpoint_location)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        load_event_batch(batch.sparkSession, batch, warehouse, f"stream-{name}-{batch_id}", clock())
+        load_event_batch(batch.sparkSession, batch, warehouse, f"stream-{name}-{own_id}-{batch_id}", clock(), own_id)
 
     return _start(stream, handle, checkpoint_location, available_now, name)
 
 
+def _decoded(messages: DataFrame) -> DataFrame:
+    """The events in published messages."""
+    value = F.from_json(F.col("value").cast("string"), schemas.MARKET_EVENTS, {"timestampFormat": MESSAGE_TIME_FORMAT})
+    return messages.select(value.alias("event")).select("event.*")
+
+
 def event_message(events: DataFrame) -> DataFrame:
     """Events as topic messages: key = asset id, value = the event as one JSON object."""
     return events.select(
         F.col("asset_id").alias("key"),
         F.to_json(
-            F.struct("provider", "data_source_id", "asset_id", "symbol", "event_type", "event_time", "received_at", "payload"),
+            F.struct("provider", "data_source_id", "asset_id", "symbol", "event_type", "event_time", "received_at", "payload",
+                     F.col("frame_seq").alias("seq")),
             {"timestampFormat": MESSAGE_TIME_FORMAT},
         ).alias("value"),
         "frame_seq",
