@@ -36,27 +36,15 @@ def _decide(stacked: DataFrame, key: list[str], repeat: Column) -> DataFrame:
     ).filter(F.col("_origin") == 1)
 
 
-# Up to this many distinct assets in a load are pushed into the history scan as a literal list.
-MAX_PRUNED_ASSETS = 1000
-
-
 def prune_history(stored: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The stored rows that can be the head of a candidate's key, narrowed by literal filters.
+    """The stored rows that can be the head of a candidate's key, by the load's business dates.
 
-    The load's business-date bounds (two scalars) and, when the load touches at most
-    ``MAX_PRUNED_ASSETS`` assets (checked with a bounded collect), its asset ids reach the
-    Parquet scan, so row groups of other dates and assets are skipped before the semi-join
-    (each load's files are sorted by point key)."""
+    The bounds (two scalars) reach the Parquet scan, so row groups of other dates are skipped
+    before the semi-join."""
     bounds = candidates.agg(F.min("business_date").alias("lo"), F.max("business_date").alias("hi")).first()
     if bounds["lo"] is None:
         return stored.limit(0)
-    pruned = stored.filter(
-        (F.col("business_date") >= F.lit(bounds["lo"])) & (F.col("business_date") <= F.lit(bounds["hi"]))
-    )
-    assets = [r[0] for r in candidates.select("asset_id").distinct().limit(MAX_PRUNED_ASSETS + 1).collect()]
-    if len(assets) <= MAX_PRUNED_ASSETS:
-        pruned = pruned.filter(F.col("asset_id").isin(assets))
-    return pruned
+    return stored.filter(F.col("business_date").between(F.lit(bounds["lo"]), F.lit(bounds["hi"])))
 
 
 def changed_points(candidates: DataFrame, stored: DataFrame) -> DataFrame:

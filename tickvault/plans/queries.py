@@ -12,7 +12,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickvault.operators import analytics, bars, catalog, changes, events, feeds, reads, regression, reports, runs, versions
+from tickvault.operators import analytics, bars, catalog, changes, events, feeds, monitoring, reads, regression, reports, runs, versions
 from tickvault.plans import ingest
 from tickvault.sources import frames as FR
 from tickvault.sources import responses as R
@@ -411,3 +411,18 @@ def publish_kline_events_preview(spark: SparkSession, root: str, symbols: list[s
 def ingest_provider_responses_preview(spark: SparkSession, root: str) -> DataFrame:
     """Each run's counts that loading the landed responses would report (nothing is written)."""
     return ingest.run_stats(_plan(spark, root))
+
+
+def price_gaps_query(spark: SparkSession, root: str) -> DataFrame:
+    """Business dates that each series skipped."""
+    return monitoring.price_gaps(_ts(spark, root))
+
+
+def source_freshness_query(spark: SparkSession, root: str) -> DataFrame:
+    """How recent each source's points are."""
+    return monitoring.source_freshness(_ts(spark, root), read_table(spark, root, "data_sources"))
+
+
+def load_history_query(spark: SparkSession, root: str) -> DataFrame:
+    """What each load appended, and when."""
+    return monitoring.load_history(_ts(spark, root), read_table(spark, root, "assets"), read_table(spark, root, "data_sources"))
