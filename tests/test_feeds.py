@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from tests.builders import table, ts
 from tickvault.functions import fingerprint
+from tickvault.functions.text import parse_document
 from tickvault.operators import events, feeds
+from tickvault.session import use_utc
 from tickvault.sources import frames as FR
 from tickvault.sources import responses as R
 
@@ -159,3 +161,19 @@ def test_kline_frame_becomes_one_event(spark):
     assert rejects == {3: "bad_json", 4: "malformed_price", 5: "missing_event_time", 6: "missing_symbol"}
     assert FR.kline_events(frames, ["ethusdt"]).count() == 0
     assert FR.kline_events(frames, ["btcusdt"]).count() == 1
+
+
+def test_only_one_whole_document_counts_as_json(spark):
+    use_utc(spark)
+    bodies = ['{"a": 1}', ' {"a": 1}\n', "null", "3", '{"a": 1, "a": 2}', '{"a": 1}{"b": 2}', '{"a": 1} x', '{"a": 1}, 2', '{"a": 1}]', "{", None]
+    rows = spark.createDataFrame(list(enumerate(bodies)), "n int, body string")
+    got = parse_document(rows, "body", "parsed").orderBy("n").selectExpr("parsed is not null as ok").collect()
+    assert [r.ok for r in got] == [True] * 5 + [False] * 6
+
+
+def test_a_column_without_a_name_is_left_out(spark):
+    body = {"datatable": {"columns": [{"name": "a"}, {}, {"name": "b"}], "data": [[1, 2, 3]]}}
+    pages = table(spark, "responses", [
+        {"run_id": "r", "provider_id": "nasdaq", "dataset": "D", "symbol": "S", "page_no": 0, "body": json.dumps(body)},
+    ])
+    assert R.flatten_datatable(R.triage_responses(pages)).first().record == {"a": "1", "b": "3"}

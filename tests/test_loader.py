@@ -5,10 +5,11 @@ from __future__ import annotations
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import point, table, ts
-from tickvault.operators import changes
+from tickvault.operators import changes, runs
 from tickvault.plans import ingest
 from tickvault.sources.sinks import append_load
 from tickvault.sources.tables import read_table
@@ -122,3 +123,26 @@ def test_loads_with_one_clock_keep_both_and_a_retry_replaces_its_own(spark, work
         ingest.apply_delete_requests(spark, requests, wh, ts(2025, 3, 1), load_id="retried" if asset == "X/B" else None)
     ingest.apply_delete_requests(spark, requests, wh, ts(2025, 3, 1), load_id="retried")
     assert sorted(r["asset_id"] for r in read_table(spark, wh, "time_series_data").collect()) == ["X/A", "X/B"]
+
+
+def test_a_load_that_stops_halfway_is_hidden_until_it_is_retried(spark, workdir, monkeypatch):
+    wh = os.path.join(workdir, "wh")
+    empty_warehouse(spark, wh)
+
+    def fail_on_assets(df, root, name, load_id):
+        if name == "assets":
+            raise OSError("disk full")
+        append_load(df, root, name, load_id)
+
+    monkeypatch.setattr(ingest, "append_load", fail_on_assets)
+    with pytest.raises(OSError, match="disk full"):
+        ingest.ingest_responses(spark, responses(spark), wh, ts(2026, 3, 4), load_id="first")
+    assert read_table(spark, wh, "time_series_data").count() == 0
+    log = read_table(spark, wh, "run_log")
+    assert [r.status for r in log.orderBy("seq").collect()] == ["RUNNING", "FAILED"]
+    state = runs.run_status(log).first()
+    assert (state.status, state.error, state.stored_records) == ("FAILED", "disk full", None)
+    monkeypatch.undo()
+    assert ingest.ingest_responses(spark, responses(spark), wh, ts(2026, 3, 5), load_id="first").first().stored_records == 3
+    assert [read_table(spark, wh, name).count() for name in ("time_series_data", "assets", "data_sources")] == [1, 1, 1]
+    assert runs.run_status(read_table(spark, wh, "run_log")).first().status == "COMPLETED"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickvault.functions.values import as_column
@@ -87,3 +87,15 @@ def display_asset_class(raw_class: Column | str) -> Column:
             cond = low.contains(n) if cond is None else (cond | low.contains(n))
         expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
     return expr.otherwise(raw)
+
+
+def parse_document(rows: DataFrame, text: str, name: str) -> DataFrame:
+    """Adds ``name``: the one JSON document that column ``text`` consists of, or null for any other text.
+
+    Spark's parser ignores what follows the first document. So the text is parsed as an array's first
+    element, with its own hash as the second: anything behind the document displaces or hides the hash."""
+    own_hash = F.xxhash64(text)
+    pair = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit(","), own_hash.cast("string"), F.lit("]")))
+    whole = F.try_variant_get("_pair", "$[1]", "bigint") == own_hash
+    document = F.when(whole, F.try_variant_get("_pair", "$[0]", "variant"))
+    return rows.withColumn("_pair", pair).withColumn(name, document).drop("_pair")

@@ -25,7 +25,7 @@ from itertools import combinations_with_replacement
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
@@ -91,24 +91,28 @@ def eligible_features(features: DataFrame, min_rows: int = MIN_ROWS) -> DataFram
     return features.join(keys, on=SERIES_KEY, how="left_semi")
 
 
-def _with_fallback(assigned: DataFrame) -> DataFrame:
-    """Series with fewer than 2 train rows or no test row use all rows for both."""
+def _with_fallback(assigned: DataFrame, min_rows: int = 0) -> DataFrame:
+    """Series with fewer than 2 train rows or no test row use all rows for both; those with fewer than ``min_rows`` go."""
     counts = assigned.groupBy(*SERIES_KEY).agg(
         F.count_if(F.col("_train")).alias("_n_train"), F.count_if(~F.col("_train")).alias("_n_test")
     )
     fallback = (F.col("_n_train") < 2) | (F.col("_n_test") < 1)
     return (
-        assigned.join(counts, on=SERIES_KEY, how="inner")
+        assigned.join(counts.filter(F.col("_n_train") + F.col("_n_test") >= min_rows), on=SERIES_KEY, how="inner")
         .withColumn("is_train", F.col("_train") | fallback)
         .withColumn("is_test", ~F.col("_train") | fallback)
         .drop("_train", "_n_train", "_n_test")
     )
 
 
+def _in_training(train_share: float, seed: int) -> Column:
+    """Whether a row is for training, by its document id and the seed alone."""
+    return F.pmod(F.xxhash64("document_id", F.lit(seed)), F.lit(1_000_000)) / 1_000_000.0 < train_share
+
+
 def split_series(features: DataFrame, train_share: float = TRAIN_SHARE, seed: int = SEED) -> DataFrame:
     """A repeatable ~70/30 split: each row's side depends only on its document id and the seed."""
-    bucket = F.pmod(F.xxhash64(F.col("document_id"), F.lit(seed)), F.lit(1_000_000)).cast("double") / 1_000_000.0
-    assigned = features.select(*SERIES_KEY, "document_id").withColumn("_train", bucket < F.lit(train_share))
+    assigned = features.select(*SERIES_KEY, "document_id").withColumn("_train", _in_training(train_share, seed))
     return _with_fallback(assigned).select("document_id", "asset_id", "data_source_id", "is_train", "is_test")
 
 
@@ -255,14 +259,17 @@ def evaluate_models(features: DataFrame, split: DataFrame, models: DataFrame) ->
 def price_predictions(
     features: DataFrame, split: DataFrame | None = None, min_rows: int = MIN_ROWS, reg: float = REG_PARAM
 ) -> DataFrame:
-    """Score every feature row of each eligible series with its model and attach the test metrics."""
-    rows = eligible_features(features, min_rows)
+    """Score every feature row of each eligible series with its model and attach the test metrics.
+
+    Without ``split`` the rows are split as in ``split_series``; the series' counts then decide on
+    eligibility and fallback in one join."""
     if split is None:
-        split = split_series(rows)
-    labelled = label_rows(rows, split)
+        labelled = _with_fallback(features.withColumn("_train", _in_training(TRAIN_SHARE, SEED)), min_rows).checkpoint()
+    else:
+        labelled = label_rows(eligible_features(features, min_rows), split)
     models = fit_labelled(labelled.filter("is_train"), reg)
     metrics = evaluate_labelled(labelled.filter("is_test"), models)
-    scored = predict(labelled, models).join(metrics, on=SERIES_KEY, how="inner")
+    scored = predict(labelled, models.join(metrics, on=SERIES_KEY))
     return scored.select(
         "document_id",
         "asset_id",

@@ -10,20 +10,17 @@ from __future__ import annotations
 import uuid
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickvault.operators import changes, feeds
 from tickvault.operators.numbering import number_rows
 from tickvault.session import checkpoint_root, use_utc
 from tickvault.sources import responses as R
-from tickvault.sources.sinks import append_load, load_folder, write_side_output
+from tickvault.sources.sinks import append_load, applied_at_once, load_folder, write_side_output
 from tickvault.sources.tables import read_stored, read_table
 
-STATS_COLUMNS = [
-    "run_id", "provider", "dataset", "symbol", "fetched_records", "transformed_records", "stored_records",
-    "skipped_records", "failed_records", "has_errors",
-]
+COUNTERS = ["fetched_records", "transformed_records", "stored_records", "skipped_records", "failed_records"]
 
 
 def _max_seq(df: DataFrame) -> int:
@@ -37,20 +34,11 @@ def new_load_id(kind: str) -> str:
     return f"{kind}-{uuid.uuid4().hex}"
 
 
-def plan_response_load(
-    responses: DataFrame,
-    stored_points: DataFrame,
-    stored_assets: DataFrame,
-    stored_sources: DataFrame,
-    now: datetime,
+def plan_entities(
+    triaged: DataFrame, stored_assets: DataFrame, stored_sources: DataFrame, now: datetime
 ) -> dict[str, DataFrame]:
-    """Every decision of a response load, as lazy DataFrames (nothing written)."""
-    triaged = R.triage_responses(responses)
+    """The kept pages of triaged responses, and what they change in the asset and source catalogs."""
     pages = feeds.kept_pages(triaged)
-    combined = feeds.combine_feeds(triaged)
-    dated, undated = feeds.canonicalize_records(combined, now)
-    point_decisions = changes.changed_points(dated, stored_points)
-
     page_order = number_rows(
         pages.select(*feeds.PAGE_KEY, "run_started_at"), [], ["run_started_at", "run_id", "page_no"], name="load_order"
     ).select(*feeds.PAGE_KEY, "load_order")
@@ -58,12 +46,7 @@ def plan_response_load(
     asset_candidates = feeds.derive_assets(pages, now).join(page_order, on=feeds.PAGE_KEY)
     source_candidates = feeds.derive_sources(pages, raw_kept, now).join(page_order, on=feeds.PAGE_KEY)
     return {
-        "triaged": triaged,
         "pages": pages,
-        "combined": combined,
-        "candidates": dated,
-        "undated": undated,
-        "point_decisions": point_decisions,
         "asset_candidates": asset_candidates,
         "source_candidates": source_candidates,
         "asset_decisions": changes.changed_assets(asset_candidates, stored_assets),
@@ -71,14 +54,30 @@ def plan_response_load(
     }
 
 
+def plan_points(triaged: DataFrame, stored_points: DataFrame, now: datetime) -> dict[str, DataFrame]:
+    """The points of triaged responses, and which of them change the stored series."""
+    combined = feeds.combine_feeds(triaged)
+    dated, undated = feeds.canonicalize_records(combined, now)
+    return {
+        "combined": combined,
+        "candidates": dated,
+        "undated": undated,
+        "point_decisions": changes.changed_points(dated, stored_points),
+    }
+
+
+def _runs(pages: DataFrame) -> DataFrame:
+    return pages.groupBy("run_id").agg(
+        F.first("provider").alias("provider"), F.first("run_dataset").alias("dataset"), F.first("run_symbol").alias("symbol")
+    )
+
+
 def run_stats(plan: dict[str, DataFrame]) -> DataFrame:
     """Per run with a kept page: fetched, transformed, stored, skipped and failed counts.
 
     Stored and skipped count point decisions plus one asset and one source decision per page."""
     pages = plan["pages"]
-    runs = pages.groupBy("run_id").agg(
-        F.first("provider").alias("provider"), F.first("run_dataset").alias("dataset"), F.first("run_symbol").alias("symbol")
-    )
+    runs = _runs(pages)
     fetched = plan["combined"].groupBy("run_id").agg(F.count(F.lit(1)).alias("fetched_records"))
     transformed = plan["candidates"].groupBy("run_id").agg(F.count(F.lit(1)).alias("transformed_records"))
     decisions = (
@@ -107,36 +106,55 @@ def ingest_responses(
 
     Rejected responses and undated records go to the quarantine with a reason.
     Stored points, changed assets and changed sources are appended under one
-    load id, and each run's RUNNING and COMPLETED states go to the run log. A
-    write error raises; nothing is counted as failed. To retry a load that failed, pass
+    load id and appear together. The run log has each run as RUNNING from the start, then as
+    COMPLETED, or as FAILED with the error, which is raised. To retry a load that failed, pass
     the same ``load_id``: it then replaces what the first attempt had written."""
     use_utc(spark)
     checkpoint_root(spark)
     now = now or datetime.now(timezone.utc)
     load_id = load_id or new_load_id("batch")
-    points = read_stored(spark, warehouse, "time_series_data").filter(~F.col("load_id").eqNullSafe(load_id))
-    assets = read_stored(spark, warehouse, "assets").filter(~F.col("load_id").eqNullSafe(load_id))
-    sources = read_stored(spark, warehouse, "data_sources").filter(~F.col("load_id").eqNullSafe(load_id))
-    run_log = read_stored(spark, warehouse, "run_log")
-    plan = plan_response_load(responses, points, assets, sources, now)
+    triaged = R.triage_responses(responses).checkpoint()
+    max_seq = _max_seq(read_stored(spark, warehouse, "run_log"))
+    runs = number_rows(_runs(feeds.kept_pages(triaged)), [], ["run_id"], name="_n").checkpoint()
+    started, ended = F.lit(max_seq) + F.col("_n") * 2 - 1, F.lit(max_seq) + F.col("_n") * 2
+    no_counts = runs.select("*", *[F.lit(None).cast("long").alias(c) for c in COUNTERS])
+    running = _run_states(no_counts, "RUNNING", "Ingestion job started", now, None, started)
+    append_load(running, warehouse, "run_log", f"{load_id}-started")
+    done = now + timedelta(microseconds=1)
+    try:
+        with applied_at_once(spark, warehouse, load_id):
+            stats = _append_responses(spark, triaged, warehouse, now, load_id)
+            counted = runs.join(stats.select("run_id", *COUNTERS), "run_id")
+            completed = _run_states(counted, "COMPLETED", "Ingestion job completed", now, done, ended)
+            append_load(completed, warehouse, "run_log", f"{load_id}-ended")
+    except Exception as error:
+        failed = _run_states(no_counts, "FAILED", "Ingestion job failed", now, done, ended, str(error))
+        append_load(failed, warehouse, "run_log", f"{load_id}-ended")
+        raise
+    return stats
+
+
+def _append_responses(spark: SparkSession, triaged: DataFrame, warehouse: str, now: datetime, load_id: str) -> DataFrame:
+    """Append what triaged responses change, and return each run's counts."""
+    points, assets, sources = (
+        read_stored(spark, warehouse, name).filter(~F.col("load_id").eqNullSafe(load_id))
+        for name in ("time_series_data", "assets", "data_sources")
+    )
+    plan = plan_points(triaged, points, now) | plan_entities(triaged, assets, sources, now)
 
     # Everything that reads the stored tables is materialised before the first append: the point
     # decisions already are (their predecessor table is checkpointed), the asset and source
     # decisions and the run counts are checkpointed here, and the seq bases are scalars.
-    max_point_seq = _max_seq(points)
-    new_points = changes.append_versions(plan["candidates"], plan["point_decisions"], max_point_seq, load_id)
+    new_points = changes.append_versions(plan["candidates"], plan["point_decisions"], _max_seq(points), load_id)
     new_assets = _stored_entities(plan["asset_candidates"], plan["asset_decisions"], _max_seq(assets), load_id).checkpoint()
     new_sources = _stored_entities(plan["source_candidates"], plan["source_decisions"], _max_seq(sources), load_id).checkpoint()
     stats = run_stats(plan).checkpoint()
-    rejected = plan["triaged"].filter(~F.col("accepted")).drop("accepted")
-    undated = plan["undated"]
 
-    write_side_output(rejected, warehouse, "responses", load_id)
-    write_side_output(undated, warehouse, "undated_records", load_id)
+    write_side_output(triaged.filter(~F.col("accepted")).drop("accepted"), warehouse, "responses", load_id)
+    write_side_output(plan["undated"], warehouse, "undated_records", load_id)
     append_load(new_points, warehouse, "time_series_data", load_id)
     append_load(new_assets, warehouse, "assets", load_id)
     append_load(new_sources, warehouse, "data_sources", load_id)
-    append_load(_run_log_rows(stats, now, _max_seq(run_log)), warehouse, "run_log", load_id)
     return stats
 
 
@@ -150,31 +168,16 @@ def _stored_entities(candidates: DataFrame, decisions: DataFrame, max_seq: int,
     ).withColumn("seq", F.lit(max_seq) + F.col("load_order"))
 
 
-def _run_log_rows(stats: DataFrame, now: datetime, max_seq: int) -> DataFrame:
-    """RUNNING, then COMPLETED with the counters, for every run of the load."""
-    done = now + timedelta(microseconds=1)
-    base = stats.select(
-        "run_id", F.col("provider"), F.col("symbol").alias("asset_id"),
-        F.lit(now).cast("timestamp").alias("requested_at"), F.lit(now).cast("timestamp").alias("started_at"),
-        "fetched_records", "transformed_records", "stored_records", "skipped_records", "failed_records",
-    )
-    numbered = number_rows(base, [], ["run_id"], name="_n")
-    nulls = {c: F.lit(None).cast("long") for c in
-             ["fetched_records", "transformed_records", "stored_records", "skipped_records", "failed_records"]}
-    running = numbered.select(
-        "run_id", "provider", "asset_id", F.lit("RUNNING").alias("status"), "requested_at", "started_at",
-        F.lit(None).cast("timestamp").alias("completed_at"), *[v.alias(k) for k, v in nulls.items()],
-        F.lit("Ingestion job started").alias("message"), F.lit(None).cast("string").alias("error"),
-        F.lit(now).cast("timestamp").alias("system_date"), (F.lit(max_seq) + F.col("_n") * 2 - 1).alias("seq"),
-    )
-    completed = numbered.select(
-        "run_id", "provider", "asset_id", F.lit("COMPLETED").alias("status"), "requested_at", "started_at",
-        F.lit(done).cast("timestamp").alias("completed_at"), "fetched_records", "transformed_records",
-        "stored_records", "skipped_records", "failed_records",
-        F.lit("Ingestion job completed").alias("message"), F.lit(None).cast("string").alias("error"),
-        F.lit(done).cast("timestamp").alias("system_date"), (F.lit(max_seq) + F.col("_n") * 2).alias("seq"),
+def _run_states(
+    runs: DataFrame, status: str, message: str, started: datetime, ended: datetime | None, seq: Column, error: str | None = None
+) -> DataFrame:
+    """One run log row for each of ``runs``, which have their counters."""
+    return runs.select(
+        "run_id", "provider", F.col("symbol").alias("asset_id"), F.lit(status).alias("status"),
+        F.lit(started).cast("timestamp").alias("requested_at"), F.lit(started).cast("timestamp").alias("started_at"),
+        F.lit(ended).cast("timestamp").alias("completed_at"), *COUNTERS, F.lit(message).alias("message"),
+        F.lit(error).cast("string").alias("error"), F.lit(ended or started).cast("timestamp").alias("system_date"), seq.alias("seq"),
     )
-    return running.unionByName(completed)
 
 
 def apply_delete_requests(

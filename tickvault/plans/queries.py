@@ -8,9 +8,10 @@ DataFrame. Parameters have the defaults a whole-warehouse report uses.
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickvault.operators import analytics, bars, catalog, changes, events, feeds, monitoring, reads, regression, reports, runs, versions
 from tickvault.plans import ingest
@@ -19,8 +20,13 @@ from tickvault.sources import responses as R
 from tickvault.sources.tables import read_table, scan_time_series
 
 
-def _ts(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "time_series_data")
+def _ts(spark: SparkSession, root: str, asset: str | None = None, source: str | None = None) -> DataFrame:
+    """The stored points, of one asset or source if named; blank names are ignored."""
+    rows = read_table(spark, root, "time_series_data")
+    for column, wanted in (("asset_id", asset), ("data_source_id", source)):
+        if wanted and wanted.strip():
+            rows = rows.filter(F.col(column) == wanted)
+    return rows
 
 
 # Scans and version reads ---------------------------------------------------------------
@@ -153,13 +159,13 @@ def model_scorecard_query(spark: SparkSession, root: str) -> DataFrame:
 def read_summaries_query(
     spark: SparkSession, root: str, asset=None, source=None, year=None, symbol=None
 ) -> DataFrame:
-    return reports.read_summaries(analytics.yearly_summaries(_ts(spark, root)), asset, source, year, symbol)
+    return reports.read_summaries(analytics.yearly_summaries(_ts(spark, root, asset, source)), asset, source, year, symbol)
 
 
 def read_predictions_query(
     spark: SparkSession, root: str, asset=None, source=None, symbol=None, residual_view: bool = False
 ) -> DataFrame:
-    preds = regression.price_predictions(regression.regression_features(_ts(spark, root)))
+    preds = regression.price_predictions(regression.regression_features(_ts(spark, root, asset, source)))
     return reports.read_predictions(preds, asset, source, symbol, residual_view)
 
 
@@ -269,10 +275,6 @@ def recent_runs_query(spark: SparkSession, root: str, limit: int = 20) -> DataFr
 
 def data_clock(responses: DataFrame) -> datetime:
     """A repeatable run clock for a load of landed responses: just after the last fetch."""
-    from datetime import timedelta, timezone
-
-    from pyspark.sql import functions as F
-
     latest = responses.agg(F.max("fetched_at")).first()[0]
     if latest is None:
         return datetime(1970, 1, 1, tzinfo=timezone.utc)
@@ -309,15 +311,13 @@ def assign_business_time_query(spark: SparkSession, root: str) -> DataFrame:
     return feeds.assign_business_time(feeds.combine_feeds(_triaged(spark, root)))
 
 
-def _plan(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    responses = read_table(spark, root, "responses")
-    return ingest.plan_response_load(
-        responses,
-        _ts(spark, root),
-        read_table(spark, root, "assets"),
-        read_table(spark, root, "data_sources"),
-        data_clock(responses),
-    )
+def _entity_plan(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    assets, sources = read_table(spark, root, "assets"), read_table(spark, root, "data_sources")
+    return ingest.plan_entities(_triaged(spark, root), assets, sources, data_clock(read_table(spark, root, "responses")))
+
+
+def _point_plan(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    return ingest.plan_points(_triaged(spark, root), _ts(spark, root), data_clock(read_table(spark, root, "responses")))
 
 
 def canonicalize_records_query(spark: SparkSession, root: str) -> DataFrame:
@@ -346,20 +346,20 @@ def classify_assets_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def changed_points_query(spark: SparkSession, root: str) -> DataFrame:
-    return _plan(spark, root)["point_decisions"]
+    return _point_plan(spark, root)["point_decisions"]
 
 
 def changed_assets_query(spark: SparkSession, root: str) -> DataFrame:
-    return _plan(spark, root)["asset_decisions"]
+    return _entity_plan(spark, root)["asset_decisions"]
 
 
 def changed_sources_query(spark: SparkSession, root: str) -> DataFrame:
-    return _plan(spark, root)["source_decisions"]
+    return _entity_plan(spark, root)["source_decisions"]
 
 
 def append_versions_query(spark: SparkSession, root: str) -> DataFrame:
     """The point versions a load of the landed responses would append (nothing is written)."""
-    plan = _plan(spark, root)
+    plan = _point_plan(spark, root)
     ts = _ts(spark, root)
     max_seq = ingest._max_seq(ts)
     rows = changes.append_versions(plan["candidates"], plan["point_decisions"], max_seq, "preview")
@@ -390,8 +390,6 @@ def frame_rejects_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def canonicalize_events_query(spark: SparkSession, root: str) -> DataFrame:
-    from pyspark.sql import functions as F
-
     evts = read_table(spark, root, "market_events")
     latest = evts.agg(F.max("received_at")).first()[0]
     now = latest or datetime(1970, 1, 1)
@@ -402,15 +400,13 @@ def publish_kline_events_preview(spark: SparkSession, root: str, symbols: list[s
     """The messages the event publisher would send for the landed frames (nothing is written).
 
     Copies are not dropped: a frame delivered twice is published twice."""
-    from pyspark.sql import functions as F
-
     events = FR.decode_events(FR.classify_frames(read_table(spark, root, "frames"), drop_copies=False), symbols)
     return events.select("frame_seq", F.col("asset_id").alias("message_key"), *[c for c in events.columns if c != "frame_seq"])
 
 
 def ingest_provider_responses_preview(spark: SparkSession, root: str) -> DataFrame:
     """Each run's counts that loading the landed responses would report (nothing is written)."""
-    return ingest.run_stats(_plan(spark, root))
+    return ingest.run_stats(_point_plan(spark, root) | _entity_plan(spark, root))
 
 
 def price_gaps_query(spark: SparkSession, root: str) -> DataFrame:

@@ -15,10 +15,11 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def use_utc(spark: SparkSession) -> SparkSession:
-    """Pin the session time zone to UTC and keep adaptive execution on."""
+    """Pin the session time zone to UTC, keep adaptive execution on, and read JSON objects that repeat a key."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickvault.functions.text import parse_document
 from tickvault.functions.values import DECIMAL_PATTERN
 
 PROVIDER = "Binance"
@@ -42,7 +43,7 @@ def classify_frames(frames: DataFrame, drop_copies: bool = True) -> DataFrame:
     Each frame is parsed once, every field is extracted from that parse in one
     projection, and copies (equal seq) are dropped after it; the de-duplicating
     aggregate keeps later filters from re-inlining the parse into their conditions."""
-    parsed_frames = frames.withColumn("_parsed", F.try_parse_json(F.col("value")))
+    parsed_frames = parse_document(frames, "value", "_parsed")
     parsed = F.col("_parsed")
     k = _get(parsed, "$.data.k")
     has_k = k.isNotNull() & ~F.coalesce(F.is_variant_null(k), F.lit(True))

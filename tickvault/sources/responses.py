@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickvault.functions.text import json_string, trim_control, trim_white
+from tickvault.functions.text import json_string, parse_document, trim_control, trim_white
 from tickvault.functions.values import DECIMAL_PATTERN, WHOLE_PATTERN
 
 NASDAQ = "nasdaq"
@@ -64,8 +64,8 @@ def triage_responses(responses: DataFrame) -> DataFrame:
     malformed_number (a present open, high, low or close that is not a decimal
     number, or a present volume that is not a whole number).
     """
-    pages = distinct_pages(responses)
-    parsed = F.try_parse_json(F.col("body"))
+    pages = parse_document(distinct_pages(responses), "body", "_parsed")
+    parsed = F.col("_parsed")
     keys = F.coalesce(F.json_object_keys(F.col("body")), F.array().cast("array<string>"))
     series_type = F.schema_of_variant(F.try_variant_get(parsed, f'$["{SERIES_FIELD}"]', "variant"))
     series = _daily_series()
@@ -90,7 +90,7 @@ def triage_responses(responses: DataFrame) -> DataFrame:
         .when(daily & ~F.coalesce(series_type.startswith("OBJECT"), F.lit(False)), F.lit("missing_series"))
         .when(daily & F.coalesce(malformed, F.lit(False)), F.lit("malformed_number"))
     )
-    return pages.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
+    return pages.withColumn("reason", reason).drop("_parsed").withColumn("accepted", F.col("reason").isNull())
 
 
 def accepted_pages(triaged: DataFrame, provider: str) -> DataFrame:
@@ -119,7 +119,7 @@ def page_has_next(triaged: DataFrame) -> DataFrame:
 def flatten_datatable(triaged: DataFrame) -> DataFrame:
     """One raw record per datatable row, pairing column names with row values up to the shorter length.
 
-    A repeated column name keeps its later value."""
+    A repeated column name keeps its later value; the values of a column without a name are left out."""
     as_text = "struct<datatable: struct<columns: array<struct<name: string>>, data: array<array<string>>>>"
     as_variant = "struct<datatable: struct<data: array<array<variant>>>>"
     pages = accepted_pages(triaged, NASDAQ).select(
@@ -148,7 +148,7 @@ def flatten_datatable(triaged: DataFrame) -> DataFrame:
         trim_control("symbol").alias("symbol"),
         "fetched_at",
         "has_next_page",
-        keep_last_entries(entries).alias("record"),
+        keep_last_entries(F.filter(entries, lambda e: e["key"].isNotNull())).alias("record"),
     )
 
 

@@ -11,6 +11,8 @@ a retried load rewrites only its own, so a replay cannot store twice.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.errors import AnalysisException
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tickvault import schemas
 from tickvault.session import scratch_path
-from tickvault.sources.tables import path_exists
+from tickvault.sources.tables import UNFINISHED, on_file_system, path_exists
 
 
 def load_folder(root: str, table: str, load_id: str) -> str:
@@ -38,6 +40,17 @@ def append_load(df: DataFrame, root: str, table: str, load_id: str) -> None:
     rows.write.mode("overwrite").parquet(load_folder(root, table, load_id))
 
 
+@contextmanager
+def applied_at_once(spark: SparkSession, root: str, load_id: str) -> Iterator[None]:
+    """Hide what load ``load_id`` appends within this block until the block has ended.
+
+    If it raises, the load stays hidden; running it again under the same id completes it."""
+    files, marker = on_file_system(spark, f"{root.rstrip('/')}/{UNFINISHED}/{load_id}")
+    files.create(marker, True).close()
+    yield
+    files.delete(marker, False)
+
+
 def write_side_output(df: DataFrame, root: str, name: str, load_id: str) -> None:
     """Quarantine and side outputs: one folder per load under ``{root}/quarantine/{name}``."""
     df.write.mode("overwrite").parquet(os.path.join(root, "quarantine", name, f"load_id={load_id}"))

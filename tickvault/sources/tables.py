@@ -7,22 +7,33 @@ declared schema, so Parquet column pruning and filter pushdown apply.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickvault import schemas
 from tickvault.session import use_utc
 
 
+#: Folder of a warehouse with one marker for each load that has not appended all of its tables.
+UNFINISHED = "_unfinished"
+
+
+def on_file_system(spark: SparkSession, path: str) -> tuple:
+    """The file system of ``path`` (local, HDFS or object store), and the path as it takes it."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
-    try:
-        jvm = spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-        return bool(hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path))
-    except AttributeError:
-        return os.path.exists(path)
+    """Whether ``path`` exists on its file system."""
+    files, place = on_file_system(spark, path)
+    return bool(files.exists(place))
+
+
+def unfinished_loads(spark: SparkSession, root: str) -> list[str]:
+    """The loads that are still appending, or stopped between two tables."""
+    files, folder = on_file_system(spark, f"{root.rstrip('/')}/{UNFINISHED}")
+    return [marker.getPath().getName() for marker in files.listStatus(folder)] if files.exists(folder) else []
 
 
 def table_locations(spark: SparkSession, root: str, name: str) -> list[str]:
@@ -34,10 +45,13 @@ def table_locations(spark: SparkSession, root: str, name: str) -> list[str]:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one table with its declared schema; extra stored columns are ignored.
 
-    Loads that were added beside a single-file table are read together with it."""
+    Loads that were added beside a single-file table are read together with it. A load counts
+    once all of its tables are written; until then its rows are left out."""
     use_utc(spark)
     locations = table_locations(spark, root, name) or [f"{root.rstrip('/')}/{name}.parquet"]
-    return spark.read.schema(schemas.TABLES[name]).option("recursiveFileLookup", "true").parquet(*locations)
+    rows = spark.read.schema(schemas.TABLES[name]).option("recursiveFileLookup", "true").parquet(*locations)
+    hidden = unfinished_loads(spark, root) if "load_id" in rows.columns else []
+    return rows.filter(F.coalesce(~F.col("load_id").isin(hidden), F.lit(True))) if hidden else rows
 
 
 def read_stored(spark: SparkSession, root: str, name: str) -> DataFrame:

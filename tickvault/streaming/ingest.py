@@ -26,7 +26,7 @@ from tickvault import schemas
 from tickvault.operators import changes, events as E
 from tickvault.session import use_utc
 from tickvault.sources import frames as FR
-from tickvault.sources.sinks import append_load, read_side_output, write_side_output
+from tickvault.sources.sinks import append_load, applied_at_once, read_side_output, write_side_output
 from tickvault.sources.tables import path_exists, read_stored
 
 STORED_POINTS = "stream_stored_points"
@@ -92,9 +92,10 @@ def load_event_batch(
     new_assets = _stored(asset_c, changes.changed_assets(asset_c, assets), assets, load_id).checkpoint()
     new_sources = _stored(source_c, changes.changed_sources(source_c, sources), sources, load_id).checkpoint()
 
-    append_load(new_points, warehouse, "time_series_data", load_id)
-    append_load(new_assets, warehouse, "assets", load_id)
-    append_load(new_sources, warehouse, "data_sources", load_id)
+    with applied_at_once(spark, warehouse, load_id):
+        append_load(new_points, warehouse, "time_series_data", load_id)
+        append_load(new_assets, warehouse, "assets", load_id)
+        append_load(new_sources, warehouse, "data_sources", load_id)
     stored_rows = new_points.select(
         F.col("event_seq"), "id", "asset_id", "data_source_id", "business_date", "business_year", "payload",
         "payload_hash", "source_record_key",
