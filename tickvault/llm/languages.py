@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickvault.llm.workers import text_parts
+
 UNDETERMINED = "und"
 
 #: Size of the trigram table (a power of two), and the cost of changing the language between two words.
@@ -28,7 +30,8 @@ SWITCH_PENALTY = 25.0
 FOREIGN_SCRIPT_PENALTY = 60.0
 SCRIPT_SHARE = 0.01
 
-#: Letters scored at a time, which bounds memory for very long texts.
+#: Characters of texts judged together, and letters scored at a time, which bound a worker's memory.
+PART_CHARACTERS = 2_000_000
 BLOCK_LETTERS = 1_000_000
 
 #: First code point of each script's blocks; letters below the first one, or of other scripts, are "other".
@@ -145,11 +148,13 @@ def learn_languages(sample: DataFrame) -> LanguageModel:
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for lang, texts in batch.dropna().groupby("lang")["text"]:
-                words = split_words(list(texts))
-                for kind, values in ((0, words.trigrams), (1, np.repeat(words.script, words.length))):
-                    slots, counts = np.unique(values, return_counts=True)
-                    yield pd.DataFrame({"lang": lang, "kind": kind, "slot": slots.astype(np.int64), "n": counts})
+            for lang, group in batch.dropna().groupby("lang")["text"]:
+                texts = list(group)
+                for part in text_parts(texts, PART_CHARACTERS):
+                    words = split_words(texts[part])
+                    for kind, values in ((0, words.trigrams), (1, np.repeat(words.script, words.length))):
+                        slots, counts = np.unique(values, return_counts=True)
+                        yield pd.DataFrame({"lang": lang, "kind": kind, "slot": slots.astype(np.int64), "n": counts})
 
     counts = sample.select("lang", "text").mapInPandas(count, "lang string, kind int, slot long, n long")
     total = counts.groupBy("lang", "kind", "slot").agg(F.sum("n").alias("n")).toPandas()
@@ -196,11 +201,13 @@ def identify_languages(spark: SparkSession, documents: DataFrame, model: Languag
 
     @F.pandas_udf("lang_pred string, score double, spans array<struct<start: int, end: int, lang: string>>")
     def judge(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in batches:
-            if shared.value.languages:
-                yield identify(shared.value, list(texts))
-            else:
+        for batch in batches:
+            texts = [text or "" for text in batch]
+            if not shared.value.languages:
                 yield pd.DataFrame({"lang_pred": UNDETERMINED, "score": 0.0, "spans": [[] for _ in texts]})
+                continue
+            for part in text_parts(texts, PART_CHARACTERS):
+                yield identify(shared.value, texts[part])
 
     judged = documents.select("doc_id", judge("text").alias("judged"))
     return judged.select("doc_id", "judged.lang_pred", "judged.score", "judged.spans")

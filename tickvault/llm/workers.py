@@ -1,8 +1,8 @@
-"""State that a Python worker keeps from one task to the next."""
+"""Help for Python workers: state kept between tasks, and parts of bounded size."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import TypeVar
 
 T = TypeVar("T")
@@ -19,3 +19,15 @@ def once_per_worker(key: str, build: Callable[[], T]) -> T:
         _kept.clear()
         _kept[key] = build()
     return _kept[key]
+
+
+def text_parts(texts: list[str], characters: int) -> Iterator[slice]:
+    """Consecutive parts that cover ``texts``, each with at most ``characters`` or a single longer text."""
+    start = size = 0
+    for at, text in enumerate(texts):
+        if at > start and size + len(text) > characters:
+            yield slice(start, at)
+            start, size = at, 0
+        size += len(text)
+    if start < len(texts):
+        yield slice(start, len(texts))
