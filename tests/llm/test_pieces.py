@@ -32,7 +32,7 @@ def test_round_trip_and_repeatability(spark, model_file, monkeypatch):
         assert rows[i].lossless and len(rows[i].pieces) == rows[i].n_pieces
         if text and "▁" not in text and "\0" not in text:
             assert decoder.decode(rows[i].pieces) == text
-    monkeypatch.setattr(pieces, "BATCH_WORDS", 10)
+    monkeypatch.setattr(pieces, "PART_CHARACTERS", 60)
     again = sample_pieces(spark, table.repartition(3, "text"), model_file).collect()
     assert {r.doc_id: r.pieces for r in again} == {i: r.pieces for i, r in rows.items()}
     other = sample_pieces(spark, table, model_file, seed=1).collect()

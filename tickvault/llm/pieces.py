@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickvault.llm.workers import once_per_worker
+from tickvault.llm.workers import once_per_worker, text_parts
 
 SPACE = "▁"
 
@@ -31,9 +31,9 @@ LATTICE_LENGTH = 48
 #: Weight of a character that is no piece and is written as its bytes.
 BYTES_WEIGHT = 1e-5
 
-#: Words a worker keeps lattices for, and words whose walks advance together.
+#: Words a worker keeps lattices for, and characters of texts whose walks advance together.
 CACHE_WORDS = 250_000
-BATCH_WORDS = 200_000
+PART_CHARACTERS = 1_200_000
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _WORD_STEP = np.uint64(0xD1B54A32D192ED03)
@@ -219,19 +219,13 @@ def sample_pieces(spark: SparkSession, documents: DataFrame, model_file: str, se
     @F.pandas_udf("pieces array<int>, n_pieces long, lossless boolean")
     def segment(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         sampler = once_per_worker(worker_key, lambda: PieceSampler(shared.value))
-        for keys, texts in batches:
+        for keys, batch in batches:
             numbers = keys.to_numpy().view(np.uint64)
-            plain = [text or "" for text in texts]
-            found: list[np.ndarray] = []
-            while len(found) < len(plain):
-                start = stop = len(found)
-                characters = 0
-                while stop < len(plain) and (stop == start or characters + len(plain[stop]) < 6 * BATCH_WORDS):
-                    characters += len(plain[stop])
-                    stop += 1
-                found += sampler.encode(numbers[start:stop], plain[start:stop])
-            same = [sampler.decode(pieces) == text for pieces, text in zip(found, plain, strict=True)]
-            yield pd.DataFrame({"pieces": found, "n_pieces": list(map(len, found)), "lossless": same})
+            texts = [text or "" for text in batch]
+            for part in text_parts(texts, PART_CHARACTERS):
+                found = sampler.encode(numbers[part], texts[part])
+                same = [sampler.decode(pieces) == text for pieces, text in zip(found, texts[part], strict=True)]
+                yield pd.DataFrame({"pieces": found, "n_pieces": list(map(len, found)), "lossless": same})
 
     done = documents.select("doc_id", segment(F.xxhash64("doc_id", F.lit(seed)), "text").alias("done"))
     return done.select("doc_id", "done.pieces", "done.n_pieces", "done.lossless")
