@@ -6,10 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-#: Parts of each label that are sampled side by side.
-SAMPLE_PARTS = 64
-
-
 def fold(doc_id: Column, folds: int) -> Column:
     """The fold of a document: the CRC-32 of its id as text, modulo ``folds``."""
     return F.crc32(doc_id.cast("string").cast("binary")) % folds
@@ -19,11 +15,13 @@ def sample_per_label(documents: DataFrame, labelled: DataFrame, label: str, per_
     """``label`` and the whole ``text`` of at most ``per_label`` documents of each label.
 
     ``labelled`` has doc_id and ``label``. The choice depends on the ids alone, so it is the same on
-    every run. Each label's documents are first dealt over ``SAMPLE_PARTS`` parts and thinned there, so
-    a frequent label is not one task's work. Only the chosen ids, a bounded number, are sent to the
-    scan of the texts."""
-    chosen = labelled.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull()).select("doc_id", label)
-    for group in ([label, F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE_PARTS))], [label]):
-        order = Window.partitionBy(*group).orderBy(F.xxhash64("doc_id"), "doc_id")
-        chosen = chosen.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_label).drop("place")
-    return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(label, "text")
+    every run: the ids with the smallest hashes. Each label's size says which hashes can be among
+    them, so the scan itself thins a frequent label to little more than twice the rows it needs.
+    Only the chosen ids, a bounded number, are sent to the scan of the texts."""
+    known = labelled.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull()).select("doc_id", label)
+    sizes = known.groupBy(label).agg(F.count("*").alias("label_size"))
+    position = F.xxhash64("doc_id") / F.lit(2.0**64) + 0.5  # evenly spread from 0 to 1
+    likely = known.join(sizes, label).where(position * F.col("label_size") <= 2 * per_label + 100)
+    order = Window.partitionBy(label).orderBy(F.xxhash64("doc_id"), "doc_id")
+    chosen = likely.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_label)
+    return documents.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id", label)), "doc_id").select(label, "text")
