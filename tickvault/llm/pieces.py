@@ -32,7 +32,7 @@ LATTICE_LENGTH = 48
 BYTES_WEIGHT = 1e-5
 
 #: Words a worker keeps lattices for, and characters of texts whose walks advance together.
-CACHE_WORDS = 250_000
+CACHE_WORDS = 400_000
 PART_CHARACTERS = 1_200_000
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -122,27 +122,29 @@ class PieceSampler:
             at, value = at[going], value[going]
         at, size, piece, weight = (np.concatenate(column) for column in zip(*found, strict=True))
         start, end = state[at], state[at] + size
-        reach = end - base[at]  # characters from the start of the word
-        order = np.lexsort((end, reach))
+        reach = (end - base[at]).astype(np.uint16)  # characters from the start of the word
+        order = np.argsort(end, kind="stable")  # quick, as the pieces of each size are in order already
         start, end, piece, weight, reach = (column[order] for column in (start, end, piece, weight, reach))
+        by_reach = np.argsort(reach, kind="stable")
+        source, target, weight = start[by_reach], end[by_reach], weight[by_reach]
         paths = np.zeros(len(codes) + len(texts))
         paths[bases] = 1.0
         share = np.empty(len(end))
-        levels = np.searchsorted(reach, np.arange(1, reach.max(initial=0) + 2))
+        levels = np.cumsum(np.bincount(reach, minlength=1))
         for a, b in zip(levels[:-1], levels[1:], strict=True):  # forward: states nearer to the start are complete
-            own = paths[start[a:b]] * weight[a:b]
-            first = np.flatnonzero(np.diff(end[a:b], prepend=-1))
+            own = paths[source[a:b]] * weight[a:b]
+            first = np.flatnonzero(np.diff(target[a:b], prepend=-1))
             total = np.add.reduceat(own, first)
-            paths[end[a:b][first]] = total
+            paths[target[a:b][first]] = total
             counts = np.diff(np.append(first, b - a))
             running = np.cumsum(own / np.repeat(total, counts))
-            share[a:b] = running - np.repeat(running[first] - own[first] / total, counts)
-            share[a + np.append(first[1:], b - a) - 1] = 1.0
-        order = np.argsort(end, kind="stable")
+            running -= np.repeat(running[first] - own[first] / total, counts)
+            running[np.append(first[1:], b - a) - 1] = 1.0
+            share[by_reach[a:b]] = running
         begins = start == np.repeat(bases, lengths + 1)[start]
-        self.bounds = np.concatenate([self.bounds, self.states + end[order] + share[order]])
-        self.ids = np.concatenate([self.ids, piece[order].astype(np.int32)])
-        self.before = np.concatenate([self.before, np.where(begins, -1, start + self.states)[order].astype(np.int32)])
+        self.bounds = np.concatenate([self.bounds, self.states + end + share])
+        self.ids = np.concatenate([self.ids, piece.astype(np.int32)])
+        self.before = np.concatenate([self.before, np.where(begins, -1, start + self.states).astype(np.int32)])
         self.last_state.update(zip(words, (self.states + bases + lengths).tolist(), strict=True))
         self.states += len(codes) + len(texts)
 
