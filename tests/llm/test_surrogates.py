@@ -33,6 +33,18 @@ def test_types_formats_and_coreference(spark):
     assert replace_personal_data(spark, table.limit(0), KEY).collect() == []
 
 
+def test_names_are_replaced_wherever_the_text_repeats_them(spark):
+    text = "Smith waited. Mr John Smith's car came; John-Paul and SMITH saw Smith’s smithy, a smith, Smithson and Smith@mail.example.com. Mrs Smith-Lee, Lee"
+    got = replace_personal_data(spark, spark.createDataFrame([(1, text)], "doc_id long, text string"), KEY).first()
+    pattern = (
+        r"(\w+) waited\. Mr (\w+) (\w+)'s car came; (\w+)-Paul and (\w+) saw (\w+)’s smithy, a smith, Smithson and "
+        r"[A-Z][a-z]{4}@\w+\.\w+\.com\. Mrs (\w+), Lee"
+    )
+    surname, given, *others = re.fullmatch(pattern, got.text).groups()
+    assert others[:4] == [surname, given, surname.upper(), surname] and got.n_replaced == 8
+    assert "Smith" not in (surname, given) and surname != given
+
+
 def test_shared_surrogates_are_drawn_again(spark, monkeypatch):
     monkeypatch.setattr(surrogates, "surrogate_of", lambda kind, entity, key, attempt: f"{int(entity) * 7 % (5 + 9 * attempt)}")
     table = spark.createDataFrame([("id", str(i)) for i in range(3, 20)] * 2, "kind string, entity string")

@@ -34,7 +34,7 @@ _GENDER = {title: gender for gender, titles in TITLES.items() for title in title
 SYLLABLES = {"latin": "ba be do el fa go ka li mo na or pe ra si ta vi".split(), "cyrillic": "ба ве до ел га ко ли мо на ра си та".split()}
 ENDINGS = {"latin": {"m": "n", "f": "na", "": "ser"}, "cyrillic": {"m": "н", "f": "на", "": "ров"}}
 
-_NAME = r"[^\W\d_][\w'-]*"
+_NAME = r"[^\W\d_]\w*(?:-\w+|['’](?![sS]\b)\w+)*"  # without the ending of a genitive
 _PATTERN = re.compile(
     r"(?P<email>[\w.%+-]+@[\w-]+(?:\.[\w-]+)+)"
     r"|(?P<ip>(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d))"
@@ -45,6 +45,12 @@ _PATTERN = re.compile(
     rf"|\b(?P<title>{'|'.join(_GENDER)})\.?[ ](?P<name>(?=[^\W\d_])(?!(?-i:[a-zà-ÿа-я])){_NAME}(?:[ ](?!(?-i:[a-zà-ÿа-я])){_NAME})?)"
 )
 _WORTH_A_LOOK = re.compile(rf"[@\d]|{'|'.join(_GENDER)}|password|secret|token")
+_IN_WORD = re.compile(r"\w")
+
+
+def _lower(text: str) -> str:
+    """``text`` in lower case, and as long as before."""
+    return text.replace("İ", "i").lower()
 
 
 def entities_of(text: str | None) -> Iterator[tuple[str, str, int, int]]:
@@ -57,14 +63,41 @@ def entities_of(text: str | None) -> Iterator[tuple[str, str, int, int]]:
             words = match["name"].split(" ")
             at = match.start("name")
             if len(words) == 2:
-                yield f"given-{_GENDER[match['title']]}", words[0].lower(), at, at + len(words[0])
-            yield "surname", words[-1].lower(), match.end("name") - len(words[-1]), match.end("name")
+                yield f"given-{_GENDER[match['title']]}", _lower(words[0]), at, at + len(words[0])
+            yield "surname", _lower(words[-1]), match.end("name") - len(words[-1]), match.end("name")
         else:
             found = match[kind]
             plain = re.sub(r"\D", "", found) if kind in ("phone", "ssn", "card") else found if kind == "secret" else found.lower()
             yield kind, plain, match.start(kind), match.end(kind)
 
 
+def mentions_of(text: str | None) -> list[tuple[str, str, int, int]]:
+    """The entities of ``text`` in order, and each other place where it has one of their names.
+
+    Such a place is a whole word with a capital, in front of the title or behind it. A name that is
+    both a given name and a surname counts as what it is first."""
+    found = list(entities_of(text))
+    names: dict[str, str] = {}
+    for kind, entity, _, _ in found:
+        if kind == "surname" or kind.startswith("given"):
+            names.setdefault(entity, kind)
+    if not names:
+        return found
+    lowered = _lower(text)
+    taken = bytearray(len(text))
+    for _, _, start, end in found:
+        taken[start:end] = b"\1" * (end - start)
+    for name in sorted(names, key=len, reverse=True):  # a double name goes before its parts
+        end = 0
+        while (start := lowered.find(name, end)) >= 0:
+            end = start + len(name)
+            inside = _IN_WORD.match(text[max(start - 1, 0) : start]) or _IN_WORD.match(text[end : end + 1])
+            if not inside and not text[start].islower() and not any(taken[start:end]):
+                found.append((names[name], name, start, end))
+                taken[start:end] = b"\1" * len(name)
+    return sorted(found, key=lambda mention: mention[2])
+
+
 def luhn_digit(digits: str) -> str:
     """The last digit that makes ``digits`` and itself pass the Luhn check."""
     total = sum(sum(divmod(int(d) * (2 if i % 2 == 0 else 1), 10)) for i, d in enumerate(reversed(digits)))
@@ -134,7 +167,7 @@ def assign_surrogates(spark: SparkSession, entities: DataFrame, key: bytes) -> D
 def replace_entities(text: str, surrogates: dict[str, str]) -> tuple[str, int]:
     """``text`` with its entities replaced, and how many were; keys of ``surrogates`` are kind and entity."""
     parts, at, count = [], 0, 0
-    for kind, entity, start, end in entities_of(text):
+    for kind, entity, start, end in mentions_of(text):
         parts += [text[at:start], in_format(text[start:end], surrogates[f"{kind} {entity}"])]
         at, count = end, count + 1
     return "".join([*parts, text[at:]]), count
@@ -144,8 +177,8 @@ def replace_personal_data(spark: SparkSession, documents: DataFrame, key: bytes)
     """doc_id, text and n_replaced of each row of ``documents`` (``doc_id``, ``text``).
 
     Replaced are e-mail and IP addresses, phone, social-security and card numbers, secrets after a
-    word such as ``token``, and names after a title. Texts without any stay as they are; null stays
-    null. Repeated rows get the same surrogates; other columns are ignored. ``key`` (up to 64 bytes)
+    word such as ``token``, and names after a title, with all other mentions of them in the text.
+    Texts without any stay as they are; null stays null. Repeated rows get the same surrogates; other columns are ignored. ``key`` (up to 64 bytes)
     decides the surrogates and has to be kept secret."""
     texts = documents.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
 
