@@ -53,6 +53,12 @@ def test_shared_surrogates_are_drawn_again(spark, monkeypatch):
     assert len(rows) == len(given) == 17 and not given & {str(i) for i in range(3, 20)}
 
 
+def test_secrets_are_found_after_words_in_any_case():
+    secret = "kVbnQwErTyUiOp"
+    for before in ("API_KEY=", "Password: ", "TOKEN=", "api_key=", "apiKey: '", '"Secret": "', "api-key = "):
+        assert [e[:2] for e in entities_of(before + secret)] == [("secret", secret)], before
+
+
 def test_ordinary_numbers_and_words_are_left_alone():
     for text in ("in 1999 and 2024-05-06 12:30", "sum 1,234,567.89", "Mr and Mrs", "the token of trust", "v1.2.3.4.5", "@home"):
         assert not list(entities_of(text)), text

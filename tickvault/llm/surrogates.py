@@ -35,16 +35,17 @@ SYLLABLES = {"latin": "ba be do el fa go ka li mo na or pe ra si ta vi".split(),
 ENDINGS = {"latin": {"m": "n", "f": "na", "": "ser"}, "cyrillic": {"m": "н", "f": "на", "": "ров"}}
 
 _NAME = r"[^\W\d_]\w*(?:-\w+|['’](?![sS]\b)\w+)*"  # without the ending of a genitive
+_SECRET_WORD = r"(?i:token|secret|password|api[_-]?key)"
 _PATTERN = re.compile(
     r"(?P<email>[\w.%+-]+@[\w-]+(?:\.[\w-]+)+)"
     r"|(?P<ip>(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d))"
     r"|(?P<phone>(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){2,4}(?!\w)|(?<![\w+])\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?!\w))"
     r"|(?P<ssn>(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-]))"
     r"|(?P<card>(?<!\w)\d{4}(?:[ -]\d{4}){3}(?!\w)|(?<!\w)\d{13,19}(?!\w))"
-    r"|(?:token|secret|password|api[_-]?key)[\"']?\s*[:=]\s*[\"']?(?P<secret>[\w+/-]{12,})"
+    rf"|{_SECRET_WORD}[\"']?\s*[:=]\s*[\"']?(?P<secret>[\w+/-]{{12,}})"
     rf"|\b(?P<title>{'|'.join(_GENDER)})\.?[ ](?P<name>(?=[^\W\d_])(?!(?-i:[a-zà-ÿа-я])){_NAME}(?:[ ](?!(?-i:[a-zà-ÿа-я])){_NAME})?)"
 )
-_WORTH_A_LOOK = re.compile(rf"[@\d]|{'|'.join(_GENDER)}|password|secret|token")
+_WORTH_A_LOOK = re.compile(rf"[@\d]|{'|'.join(_GENDER)}|{_SECRET_WORD}")
 _IN_WORD = re.compile(r"\w")
 
 
