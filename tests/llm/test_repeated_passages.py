@@ -46,6 +46,16 @@ def test_matches_a_dictionary_of_all_strings(spark, monkeypatch, batch_bytes, sl
     assert remove_repeated_passages(spark, table.limit(0)).collect() == []
 
 
+def test_like_stretches_with_one_anchor_are_told_apart(spark, monkeypatch):
+    """Made-up pairs with equal first 24 bytes, whose stretches agree in 32 bits of a shorter key."""
+    monkeypatch.setattr(rp, "BATCH_BYTES", 60)
+    ends = ["mpwmreruuzuzpkumhpmdbmyefo", "masitwhtwmlmirrosebihlqxrs", "aaromalwdfzjdobttrjkhdzmmu", "bfilgkjqzksgrqidpsjmwywbyf"]
+    ends += ["jluzfrazozmcaiowhwetgpeest", "jnkcebpvfpqdyngpqexswaficd", "igpyohzzbnhckfuxdknjmobyoi", "oizfkvrbtckcdfhykshumitbkz"]
+    rows = [(i, "govgyrfyjehmudmypvvhjbyz" + end) for i, end in enumerate(ends)]
+    got = remove_repeated_passages(spark, spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, bytes(r.kept).decode()) for r in got} == set(rows)
+
+
 def test_levels_stay_logarithmic():
     levels, rng, known = SuffixLevels(), np.random.default_rng(1), set()
     for _ in range(100):

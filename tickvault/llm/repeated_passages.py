@@ -1,18 +1,18 @@
 """Long passages that an earlier document already has, found with a logarithmic family of suffix arrays.
 
 Every 50-byte string counts. To avoid one index entry for each byte, the strings around the same
-rarest 24 bytes (their anchor) share one: the suffix that starts at their first byte, with a key made
-of the anchor and of the whole stretch these strings span. Equal strings always have equal anchors.
+rarest 24 bytes (their anchor) share one: the suffix that starts at their first byte, with a key of
+the whole stretch these strings span, beside one of the anchor. Equal strings always have equal anchors.
 
 Documents are taken in batches, in the order of their ids. Each batch's suffixes are sorted by
-key into an array. An owner task for each range of keys scans the new arrays against its levels,
+key into an array. An owner task for each range of anchors scans the new arrays against its levels,
 the arrays of all earlier batches, for matches, then adds them as a new level; levels of equal
 size merge, so there are only logarithmically many. This happens twice: for whole stretches, and
 then, where stretches have the same anchor but differ (the ends of a repeated passage, or an edit in
 a copy), for each of their 50-byte strings. A last pass marks the bytes in each batch.
 
-A passage that many documents share costs one entry for each batch. Keys have 64 bits: two
-different strings are taken for equal about once in ten billion that are alike enough to meet.
+A passage that many documents share costs one entry for each batch. Keys of stretches and of strings
+have 64 bits each: among a billion different ones, two are taken for equal about once in 40 cases.
 """
 
 from __future__ import annotations
@@ -39,7 +39,6 @@ FEWEST_OWNERS = 12
 
 _FACTOR = 0x9E3779B97F4A7C15
 _PLACE = np.uint64(2**22 - 1)
-_HIGH = np.uint64(0xFFFFFFFF00000000)
 _BYTE_VALUES = np.random.default_rng(256).integers(0, 2**64, 256, np.uint64)
 
 
@@ -68,22 +67,22 @@ class Strings:
         for first, size in zip(self.firsts.tolist(), self.sizes.tolist(), strict=True):
             self.whole[max(first, first + size - MATCH_BYTES + 1) : first + size + 1] = False
         parts = [self._slice(at) for at in range(0, len(self.data), SLICE_BYTES)]
-        kinds = (np.int64, np.uint64, np.uint64, np.int64)
+        kinds = (np.int64, np.uint64, np.uint64, np.uint64, np.int64)
         columns = ([np.empty(0, kind), *(part[i] for part in parts)] for i, kind in enumerate(kinds))
-        #: Each string's place and key, and each stretch's key and number of strings.
-        self.start, self.key, self.stretch, self.width = map(np.concatenate, columns)
+        #: Each string's place and key, and each stretch's key, anchor and number of strings.
+        self.start, self.key, self.stretch, self.anchor, self.width = map(np.concatenate, columns)
         self.text = self.owner[self.start]
 
     def of(self, stretches: np.ndarray) -> np.ndarray:
         """Which strings belong to the stretches that a mask marks."""
         return np.repeat(stretches, self.width)
 
-    def _slice(self, at: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    def _slice(self, at: int) -> tuple[np.ndarray, ...]:
         data = self.data[at : at + SLICE_BYTES + MATCH_BYTES - 1]
         count = max(0, len(data) - MATCH_BYTES + 1)
         start = np.flatnonzero(self.whole[at : at + count])
         if not len(start):
-            return start, np.empty(0, np.uint64), np.empty(0, np.uint64), start
+            return start, *[np.empty(0, np.uint64)] * 3, start
         powers, inverse = _powers()
         sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(_BYTE_VALUES[data] * powers[: len(data)], out=sums[1:])
@@ -100,9 +99,8 @@ class Strings:
         first = np.flatnonzero(change)
         sizes = np.diff(np.append(first, len(start)))
         before = (anchor[first] - start[first] + sizes * 64).astype(np.uint64)
-        span = key[first] * np.uint64(3) + key[first + sizes - 1] * np.uint64(5) + before
-        stretch = (_mixed(anchors[anchor[first]] ^ np.uint64(_FACTOR)) & _HIGH) | (_mixed(span) >> np.uint64(32))
-        return start + at, key, stretch, sizes
+        stretch = _mixed(_mixed(key[first] + before) ^ key[first + sizes - 1])  # its first and last string cover it
+        return start + at, key, stretch, _mixed(anchors[anchor[first]] ^ np.uint64(_FACTOR)), sizes
 
 
 class SuffixLevels:
@@ -111,12 +109,11 @@ class SuffixLevels:
     def __init__(self) -> None:
         self.levels: list[np.ndarray] = []
 
-    def has(self, keys: np.ndarray, mask: np.uint64 = np.uint64(2**64 - 1)) -> np.ndarray:
-        """Which of the sorted ``keys`` some level holds, as far as ``mask`` goes."""
+    def has(self, keys: np.ndarray) -> np.ndarray:
+        """Which of the sorted ``keys`` some level holds."""
         found = np.zeros(len(keys), bool)
         for level in self.levels:
-            at = np.searchsorted(level, keys & mask)
-            found |= (level[np.minimum(at, len(level) - 1)] & mask) == (keys & mask)
+            found |= level[np.minimum(np.searchsorted(level, keys), len(level) - 1)] == keys
         return found
 
     def add(self, keys: np.ndarray) -> None:
@@ -129,37 +126,59 @@ class SuffixLevels:
             self.levels.append(merged)
 
 
-def _by_batch(owned: pd.DataFrame) -> Iterator[tuple[int, np.ndarray]]:
-    for batch, blobs in owned.groupby("batch")["keys"]:
-        yield batch, np.unique(np.frombuffer(b"".join(blobs), np.uint64))
+def _keys(blobs: pd.Series) -> np.ndarray:
+    return np.frombuffer(b"".join(blobs), np.uint64)
+
+
+def _distinct(keys: np.ndarray, anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different ``keys`` in order, and the anchor of each."""
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    first = np.append(True, keys[1:] != keys[:-1])[: len(keys)]
+    return keys[first], anchors[order[first]]
 
 
 def match_stretches(owned: pd.DataFrame) -> pd.DataFrame:
     """Which stretches of each batch an earlier one has ("seen"), and which need a closer look ("partly")."""
-    levels, new, shared = SuffixLevels(), {}, []
+    levels, known, new, shared = SuffixLevels(), SuffixLevels(), {}, []
     rows = []
-    for batch, keys in _by_batch(owned):
+    for batch, own in owned.groupby("batch"):
+        keys, anchors = _distinct(_keys(own["keys"]), _keys(own["anchors"]))
         seen = levels.has(keys)
         rows.append((batch, "seen", keys[seen].tobytes()))
-        new[batch] = keys[~seen]
-        shared.append(np.unique(new[batch][levels.has(new[batch], _HIGH)] & _HIGH))
-        levels.add(new[batch])
-    anchors = np.unique(np.concatenate(shared))
-    rows += [(batch, "partly", keys[np.isin(keys & _HIGH, anchors)].tobytes()) for batch, keys in new.items()]
+        new[batch] = keys[~seen], anchors[~seen]
+        levels.add(keys[~seen])
+        anchors = np.unique(anchors[~seen])
+        old = known.has(anchors)
+        shared.append(anchors[old])
+        known.add(anchors[~old])
+    several = np.unique(np.concatenate(shared))
+    rows += [(batch, "partly", keys[np.isin(anchors, several)].tobytes()) for batch, (keys, anchors) in new.items()]
     return pd.DataFrame(rows, columns=["batch", "kind", "keys"])
 
 
 def match_strings(owned: pd.DataFrame) -> pd.DataFrame:
     """Which strings of each batch an earlier one has."""
     levels, rows = SuffixLevels(), []
-    for batch, keys in _by_batch(owned):
+    for batch, own in owned.groupby("batch"):
+        keys = np.unique(_keys(own["keys"]))
         seen = levels.has(keys)
         rows.append((batch, "string", keys[seen].tobytes()))
         levels.add(keys[~seen])
     return pd.DataFrame(rows, columns=["batch", "kind", "keys"])
 
 
-def _dealt(batch: int, keys: np.ndarray, owners: int) -> pd.DataFrame:
+def _dealt(batch: int, keys: np.ndarray, anchors: np.ndarray, owners: int) -> pd.DataFrame:
+    """``keys`` and their ``anchors``, dealt to the owners by ranges of anchors."""
+    keys, anchors = _distinct(keys, anchors)
+    owner = ((anchors >> np.uint64(32)) * np.uint64(owners) >> np.uint64(32)).astype(np.int32)
+    order = np.argsort(owner.astype(np.uint16) if owners < 2**16 else owner, kind="stable")  # quick for 16 bits
+    cuts = np.searchsorted(owner[order], np.arange(1, owners))
+    parts = ([part.tobytes() for part in np.split(column[order], cuts)] for column in (keys, anchors))
+    return pd.DataFrame({"owner": range(owners), "batch": batch, **dict(zip(("keys", "anchors"), parts, strict=True))})
+
+
+def _dealt_strings(batch: int, keys: np.ndarray, owners: int) -> pd.DataFrame:
     """``keys`` cut into the owners' ranges."""
     keys = np.unique(keys)
     cuts = np.searchsorted(keys >> np.uint64(32), np.arange(1, owners) * 2**32 // owners)
@@ -167,7 +186,7 @@ def _dealt(batch: int, keys: np.ndarray, owners: int) -> pd.DataFrame:
 
 
 def _kind(found: pd.DataFrame, kind: str) -> np.ndarray:
-    return np.frombuffer(b"".join(found.loc[found["kind"] == kind, "keys"]), np.uint64)
+    return _keys(found.loc[found["kind"] == kind, "keys"])
 
 
 def _bytes(texts: pd.Series) -> list[bytes]:
@@ -183,8 +202,8 @@ def mark_batch(documents: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
     repeated = strings.of(seen)
     closer = np.flatnonzero(strings.of(~seen & np.isin(strings.stretch, _kind(found, "partly"))))
     repeated[closer] = np.isin(strings.key[closer], _kind(found, "string"))
-    anchors, counts = np.unique(strings.stretch & _HIGH, return_counts=True)
-    within = np.flatnonzero(strings.of(~seen & np.isin(strings.stretch & _HIGH, anchors[counts > 1])))  # may repeat in this batch
+    anchors, counts = np.unique(strings.anchor, return_counts=True)
+    within = np.flatnonzero(strings.of(~seen & np.isin(strings.anchor, anchors[counts > 1])))  # may repeat in this batch
     if len(within):
         within = within[np.argsort(strings.key[within])]
         key, place = strings.key[within], places[strings.text[within]]
@@ -226,19 +245,20 @@ def remove_repeated_passages(spark: SparkSession, documents: DataFrame) -> DataF
     def gather(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for batch, own in frame.groupby("batch"):
-                yield _dealt(batch, Strings(_bytes(own["text"])).stretch, owners)
+                strings = Strings(_bytes(own["text"]))
+                yield _dealt(batch, strings.stretch, strings.anchor, owners)
 
     def look_closer(own: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
         strings = Strings(_bytes(own["text"]))
         keys = strings.key[strings.of(np.isin(strings.stretch, _kind(found, "partly")))]
-        return _dealt(int(own["batch"].iloc[0]) if len(own) else -1, keys, owners)
+        return _dealt_strings(int(own["batch"].iloc[0]) if len(own) else -1, keys, owners)
 
     def matched(keys: DataFrame, match, purpose: str) -> DataFrame:
         return materialise(spark, keys.groupBy("owner").applyInPandas(match, "batch int, kind string, keys binary"), purpose)
 
     dealt = "owner int, batch int, keys binary"
     placed = texts.withColumn("batch", batch_of("place"))
-    stretches = matched(placed.select("text", "batch").mapInPandas(gather, dealt), match_stretches, "stretches")
+    stretches = matched(placed.select("text", "batch").mapInPandas(gather, f"{dealt}, anchors binary"), match_stretches, "stretches")
     closer = placed.select("text", "batch").groupBy("batch").cogroup(stretches.where("kind = 'partly'").groupBy("batch"))
     strings = matched(closer.applyInPandas(look_closer, dealt), match_strings, "strings")
     found = stretches.union(strings)
