@@ -32,13 +32,21 @@ def test_matches_every_window(spark, monkeypatch):
             where = rng.choice([0, -1, rng.randrange(len(words))])
             words[where : where + 1 or None] = rng.choice([[], ["new"], ["two", "new"]])
         documents.append((i, f"{text(rng.randint(0, 40))} {' '.join(words).upper()} {text(rng.randint(0, 40))}"))
+    for i, (_, item) in enumerate(items[:16]):  # halves in the other order, inside a longer text or at its end
+        words = item.split()
+        half = len(words) // 2
+        documents.append((200 + i, " ".join([text(30), *words[half:], *words[:half], text(30 * (i % 2))])))
+    swapped = text(60).split()
+    items.append((94, " ".join(swapped)))
+    documents.append((300, " ".join([text(30), *swapped[30:], *swapped[:30], text(30)])))
     table = spark.createDataFrame([(*d, 1) for d in documents], "doc_id long, text string, item_id int")
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     got = {(r.doc_id, r.item_id): r.similarity for r in find_leaks(spark, table, benchmark).collect()}
     truth = every_window(documents, items)
-    assert len(truth) > 30 and set(got) <= set(truth)
+    assert len(truth) > 30 and set(got) <= set(truth) and (300, 94) in truth
     missed = [pair for pair in truth if pair not in got]
     assert not missed, missed
+    assert all(abs(got[pair] - alike) < 1e-12 for pair, alike in truth.items())
     kept = {r.doc_id for r in drop_leaks(spark, table, benchmark).collect()}
     assert kept == {d for d, _ in documents} - {d for d, _ in truth}
     assert find_leaks(spark, table.limit(0), benchmark).collect() == find_leaks(spark, table, benchmark.limit(0)).collect() == []

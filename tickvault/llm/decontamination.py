@@ -3,8 +3,10 @@
 The benchmark is the query set: it is indexed in blocks of bounded size, and each block
 is compared with every document where the document is read. For a document:
 
-1. windows as long as an item are laid wherever the text shares a word shingle with one.
-   A window elsewhere shares nothing with any item, so none is missed.
+1. windows as long as an item are laid at every word shingle that the text shares with it, and
+   where that shingle puts the item's start. Any other window can slide right to its first shared
+   shingle without losing one, so none is missed. Windows with too few shared shingles to be
+   similar enough are left out.
 2. a window's SimHash is looked up among the items'. Fingerprints are cut into blocks of
    bits; two of them that differ in at most ``MAX_BITS`` bits must be nearly equal in one
    block, so probing the near values of every block finds all items within that radius.
@@ -14,6 +16,7 @@ is compared with every document where the document is read. For a document:
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from itertools import islice
@@ -25,6 +28,9 @@ from pyspark.sql import DataFrame, SparkSession
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 
+#: Shared shingles of a window and an item as similar as that, over the shingles of both together (a little less, for rounding).
+LEAST_SHARED = MIN_SIMILARITY / (1 + MIN_SIMILARITY) - 1e-9
+
 #: A window and an item as similar as that differ in about 10 of 64 bits; this leaves over four standard deviations.
 MAX_BITS = 23
 BLOCK_BITS = 8
@@ -137,13 +143,20 @@ class BenchmarkIndex:
         ``hits`` are the shared shingles: their size, hash and place."""
         words = text.split()
         windows = {
-            (min(max(place - before, 0), max(len(words) - length, 0)), length)
+            (min(max(start, 0), max(len(words) - length, 0)), length, size)
             for size, value, place in hits
             for before, length in self.windows[size][value]
+            for start in (place - before, place)
         }
+        places = defaultdict(list)
+        for size, _, place in sorted(hits, key=lambda hit: hit[2]):
+            places[size].append(place)
         best: dict[int, tuple[float, int, int]] = {}
-        for start, length in sorted(windows):
+        for start, length, size in sorted(windows):
             window = words[start : start + length]
+            shared = bisect_right(places[size], start + len(window) - size) - bisect_left(places[size], start)
+            if shared < LEAST_SHARED * (len(window) + length - 2 * size + 2):
+                continue
             own = shingles_of(window)
             hashes = shingle_hashes(word_hashes([b" ".join(window)])[0], min(SHINGLE_WORDS, len(window)))
             for number in self.within_radius(simhash(hashes)):
