@@ -3,6 +3,7 @@
 import os
 import random
 from collections import Counter
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -60,3 +61,37 @@ def test_segmentations_come_up_in_proportion_to_their_weights(model_file):
     for path, weight in weights.items():
         share = weight / total
         assert abs(found[path] / n - share) < 5 * (share / n) ** 0.5 + 1e-4
+
+
+@pytest.mark.parametrize("text", ["a    return", "    x", "end   ", "internationalization" * 6, "日本の東京都" * 20])
+def test_pieces_end_at_each_place_as_often_as_all_paths_say(model_file, text):
+    sampler = PieceSampler(open(model_file, "rb").read())
+    whole = " " + text
+    arcs = []
+    for start in range(len(whole)):
+        for end in range(start + 1, min(start + 17, len(whole) + 1)):
+            number, weight = sampler.pieces.get(whole[start:end], (None, pieces.BYTES_WEIGHT if end == start + 1 else 0))
+            if weight:
+                arcs.append((start, end, number, Fraction(weight)))
+    before, behind = Counter({0: Fraction(1)}), Counter({len(whole): Fraction(1)})
+    for start, end, _, weight in arcs:
+        before[end] += before[start] * weight
+    for start, end, _, weight in sorted(arcs, key=lambda arc: -arc[1]):
+        behind[start] += behind[end] * weight
+    n = 4_000
+    found = Counter()
+    for row in sampler.encode(np.arange(n, dtype=np.uint64) * np.uint64(977), [text] * n):
+        ends = np.cumsum([len(sampler.bytes_of[i]) for i in row.tolist()]).tolist()
+        found.update(zip([0, *ends[:-1]], ends, strict=True))
+    place = [len(whole[:i].encode()) for i in range(len(whole) + 1)]
+    for start, end, number, weight in arcs:
+        if number is not None:
+            share = float(before[start] * weight * behind[end] / before[len(whole)])
+            assert abs(found[place[start], place[end]] / n - share) < 5.5 * (share / n) ** 0.5 + 2e-3, whole[start:end]
+
+
+def test_very_long_words_keep_their_weights(model_file):
+    sampler = PieceSampler(open(model_file, "rb").read())
+    texts = ["日本の東京都" * 12_000, " " * 3_000 + "x", "\U0001f642" * 2_000]
+    found = sampler.encode(np.arange(3, dtype=np.uint64), texts)
+    assert [sampler.decode(row) for row in found] == texts and np.isfinite(sampler.bounds).all()

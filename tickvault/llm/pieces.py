@@ -3,7 +3,8 @@
 A word can be cut into vocabulary pieces in many ways: the paths of a lattice over its
 characters. Forward filtering adds up the weights of all paths that reach each character;
 backward sampling then walks from the word's end to its start and picks each piece in
-proportion to the paths through it. So a segmentation comes up as often as the product of
+proportion to the paths through it. A word's lattice has all spaces before it, as no piece
+continues after a word into the next space; together the lattices cover the text. So a segmentation comes up as often as the product of
 its pieces' weights says, which makes models robust to how words are split.
 
 The random numbers are a hash of the row's key and the piece's place, so a row gets the same
@@ -13,6 +14,7 @@ built once for each worker; the walks of all words of a batch advance together i
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 
@@ -25,16 +27,18 @@ from tickvault.llm.workers import once_per_worker, text_parts
 
 SPACE = "▁"
 
-#: Longest stretch of characters with a lattice of its own; longer words are cut.
-LATTICE_LENGTH = 48
+#: Characters after which the weights of a long word's paths are scaled up again, as their products get ever smaller.
+SCALED_AFTER = 24
 
 #: Weight of a character that is no piece and is written as its bytes.
 BYTES_WEIGHT = 1e-5
 
-#: Words a worker keeps lattices for, and characters of texts whose walks advance together.
+#: Words, and states of their lattices, that a worker keeps, and characters of texts whose walks advance together.
 CACHE_WORDS = 400_000
+CACHE_STATES = 6_000_000
 PART_CHARACTERS = 1_200_000
 
+_WORDS = re.compile(" *[^ ]+| +")
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _WORD_STEP = np.uint64(0xD1B54A32D192ED03)
 _MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
@@ -50,9 +54,8 @@ def _uniform(values: np.ndarray) -> np.ndarray:
 class PieceSampler:
     """Segments texts with the pieces of one model.
 
-    A word's lattice starts with the space before it. The key of a stretch cut from the inside of a
-    long word starts with a space, which no word contains. States are numbered through all words; a
-    word owns one for each place between its characters."""
+    A word's lattice starts with the spaces before it; its key lacks the first of them. States are
+    numbered through all words; a word owns one for each place between its characters."""
 
     def __init__(self, model: bytes) -> None:
         from sentencepiece import sentencepiece_model_pb2 as messages
@@ -65,6 +68,7 @@ class PieceSampler:
             for i, p in enumerate(proto.pieces)
             if p.type == p.NORMAL
         }
+        self.longest = max(map(len, self.pieces), default=1)
         self.bytes_of = [p.piece.replace(SPACE, " ").encode() if p.type == p.NORMAL else b"" for p in proto.pieces]
         self.byte_ids = np.zeros(256, np.int64)
         for i, p in enumerate(proto.pieces):
@@ -98,7 +102,7 @@ class PieceSampler:
 
     def learn(self, words: list[str]) -> None:
         """Build the lattices of new words, all at once."""
-        texts = [word[1:] if word[:1] == " " else " " + word for word in words]
+        texts = [" " + word for word in words]
         codes = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
         lengths = np.fromiter(map(len, texts), np.int64, len(texts))
         bases = np.cumsum(lengths + 1) - lengths - 1
@@ -122,25 +126,31 @@ class PieceSampler:
             at, value = at[going], value[going]
         at, size, piece, weight = (np.concatenate(column) for column in zip(*found, strict=True))
         start, end = state[at], state[at] + size
-        reach = (end - base[at]).astype(np.uint16)  # characters from the start of the word
+        reach = (end - base[at]).astype(np.uint16 if lengths.max() < 2**16 else np.int64)  # characters from the start of the word
         order = np.argsort(end, kind="stable")  # quick, as the pieces of each size are in order already
         start, end, piece, weight, reach = (column[order] for column in (start, end, piece, weight, reach))
         by_reach = np.argsort(reach, kind="stable")
         source, target, weight = start[by_reach], end[by_reach], weight[by_reach]
         paths = np.zeros(len(codes) + len(texts))
         paths[bases] = 1.0
-        share = np.empty(len(end))
+        own, first = np.empty(len(end)), np.flatnonzero(np.diff(target, prepend=-1))  # paths by last piece; the first one of each state
         levels = np.cumsum(np.bincount(reach, minlength=1))
-        for a, b in zip(levels[:-1], levels[1:], strict=True):  # forward: states nearer to the start are complete
-            own = paths[source[a:b]] * weight[a:b]
-            first = np.flatnonzero(np.diff(target[a:b], prepend=-1))
-            total = np.add.reduceat(own, first)
-            paths[target[a:b][first]] = total
-            counts = np.diff(np.append(first, b - a))
-            running = np.cumsum(own / np.repeat(total, counts))
-            running -= np.repeat(running[first] - own[first] / total, counts)
-            running[np.append(first[1:], b - a) - 1] = 1.0
-            share[by_reach[a:b]] = running
+        groups, reached = np.searchsorted(first, levels).tolist(), target[first]
+        levels = levels.tolist()
+        for level in range(1, len(levels)):  # forward: states nearer to the start are complete
+            a, b, c, d = levels[level - 1], levels[level], groups[level - 1], groups[level]
+            own[a:b] = paths[source[a:b]] * weight[a:b]
+            paths[reached[c:d]] = np.add.reduceat(own[a:b], first[c:d] - a)
+            if level % SCALED_AFTER == 0:
+                last = bases[lengths > level] + level
+                near = last[:, None] - np.arange(min(self.longest, level + 1))  # where the next pieces can start
+                paths[near] /= paths[last][:, None]
+        counts, total = np.diff(np.append(first, len(own))), np.add.reduceat(own, first)
+        running = np.cumsum(own / np.repeat(total, counts))
+        running -= np.repeat(running[first] - own[first] / total, counts)
+        running[np.append(first[1:], len(own)) - 1] = 1.0
+        share = np.empty(len(end))
+        share[by_reach] = running
         begins = start == np.repeat(bases, lengths + 1)[start]
         self.bounds = np.concatenate([self.bounds, self.states + end + share])
         self.ids = np.concatenate([self.ids, piece.astype(np.int32)])
@@ -150,14 +160,15 @@ class PieceSampler:
 
     def encode(self, keys: np.ndarray, texts: list[str]) -> list[np.ndarray]:
         """The sampled piece ids of each text; ``keys`` (64-bit numbers) decide the sampling."""
-        if len(self.last_state) > CACHE_WORDS:
+        if len(self.last_state) > CACHE_WORDS or self.states > CACHE_STATES:
             self.forget()
         words: list[str] = []
         counts = []
         for text in texts:
-            own = text.split(" ") if text else []
-            if own and len(text) >= LATTICE_LENGTH and max(map(len, own)) >= LATTICE_LENGTH:
-                own = [part for word in own for part in _stretches(word)]
+            if text[:1] == " " or "  " in text:
+                own = [word[1:] for word in _WORDS.findall(" " + text)]
+            else:
+                own = text.split(" ") if text else []
             counts.append(len(own))
             words += own
         new = list(set(words).difference(self.last_state))
@@ -201,12 +212,6 @@ class PieceSampler:
         return b"".join(map(self.bytes_of.__getitem__, pieces.tolist())).decode()[1:]
 
 
-def _stretches(word: str) -> list[str]:
-    """The keys of a long word's stretches."""
-    first, rest = word[: LATTICE_LENGTH - 1], word[LATTICE_LENGTH - 1 :]
-    return [first, *(" " + rest[i : i + LATTICE_LENGTH] for i in range(0, len(rest), LATTICE_LENGTH))]
-
-
 def sample_pieces(spark: SparkSession, documents: DataFrame, model_file: str, seed: int = 0) -> DataFrame:
     """doc_id, pieces (a sampled segmentation), n_pieces and lossless of each row of ``documents``.
 
