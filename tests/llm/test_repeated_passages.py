@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tickvault.llm import repeated_passages as rp
-from tickvault.llm.repeated_passages import SuffixLevels, remove_repeated_passages
+from tickvault.llm.repeated_passages import KeyLevels, remove_repeated_passages
 
 
 def expected(rows):
@@ -57,7 +57,7 @@ def test_like_stretches_with_one_anchor_are_told_apart(spark, monkeypatch):
 
 
 def test_levels_stay_logarithmic():
-    levels, rng, known = SuffixLevels(), np.random.default_rng(1), set()
+    levels, rng, known = KeyLevels(), np.random.default_rng(1), set()
     for _ in range(100):
         keys = np.unique(rng.integers(0, 5_000, 40, np.uint64))
         assert levels.has(keys).tolist() == [int(k) in known for k in keys]

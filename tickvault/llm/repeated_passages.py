@@ -1,12 +1,11 @@
-"""Long passages that an earlier document already has, found with a logarithmic family of suffix arrays.
+"""Long passages that an earlier document already has, found with a logarithmic family of sorted key arrays.
 
 Every 50-byte string counts. To avoid one index entry for each byte, the strings around the same
-rarest 24 bytes (their anchor) share one: the suffix that starts at their first byte, with a key of
-the whole stretch these strings span, beside one of the anchor. Equal strings always have equal anchors.
+rarest 24 bytes (their anchor) share one: a key of the whole stretch they span,
+beside one of the anchor. Equal strings always have equal anchors.
 
-Documents are taken in batches, in the order of their ids. Each batch's suffixes are sorted by
-key into an array. An owner task for each range of anchors scans the new arrays against its levels,
-the arrays of all earlier batches, for matches, then adds them as a new level; levels of equal
+Documents are taken in batches, in the order of their ids. Each batch's keys are sorted into
+an array. An owner task for each range of anchors scans the new arrays against its levels, the arrays of all earlier batches, for matches, then adds them as a new level; levels of equal
 size merge, so there are only logarithmically many. This happens twice: for whole stretches, and
 then, where stretches have the same anchor but differ (the ends of a repeated passage, or an edit in
 a copy), for each of their 50-byte strings. A last pass marks the bytes in each batch.
@@ -103,7 +102,7 @@ class Strings:
         return start + at, key, stretch, _mixed(anchors[anchor[first]] ^ np.uint64(_FACTOR)), sizes
 
 
-class SuffixLevels:
+class KeyLevels:
     """Sorted arrays of keys, each level at least twice as large as the next."""
 
     def __init__(self) -> None:
@@ -140,7 +139,7 @@ def _distinct(keys: np.ndarray, anchors: np.ndarray) -> tuple[np.ndarray, np.nda
 
 def match_stretches(owned: pd.DataFrame) -> pd.DataFrame:
     """Which stretches of each batch an earlier one has ("seen"), and which need a closer look ("partly")."""
-    levels, known, new, shared = SuffixLevels(), SuffixLevels(), {}, []
+    levels, known, new, shared = KeyLevels(), KeyLevels(), {}, []
     rows = []
     for batch, own in owned.groupby("batch"):
         keys, anchors = _distinct(_keys(own["keys"]), _keys(own["anchors"]))
@@ -159,7 +158,7 @@ def match_stretches(owned: pd.DataFrame) -> pd.DataFrame:
 
 def match_strings(owned: pd.DataFrame) -> pd.DataFrame:
     """Which strings of each batch an earlier one has."""
-    levels, rows = SuffixLevels(), []
+    levels, rows = KeyLevels(), []
     for batch, own in owned.groupby("batch"):
         keys = np.unique(_keys(own["keys"]))
         seen = levels.has(keys)
