@@ -1,7 +1,7 @@
 """Groups of documents with equal text, stored in an extendible-hash index on shared files.
 
-Grouping by key and bytes finds the copies; the index keeps what it found. The index has one entry for each different text, stored in bucket folders. A
-bucket owns a range of 64-bit keys: the keys that start with its bits. A directory
+Grouping by key and bytes finds the copies; the index keeps what it found. It has
+one entry for each different text, stored in bucket folders. A bucket owns a range of 64-bit keys: the keys that start with its bits. A directory
 maps the leading bits of a key to its bucket. As long as a bucket holds more
 entries than its capacity, the directory doubles (it looks at one more bit) and
 the overfull buckets split; slots whose buckets were not overfull keep sharing one.
