@@ -8,8 +8,11 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickvault.llm.byte_pairs import encode_texts
 from tickvault.llm.decontamination import find_leaks
 from tickvault.llm.exact_dedup import group_equal_texts
+from tickvault.llm.fill_in_middle import restore_text, rearrange_texts
+from tickvault.llm.importance import draw_like_target, weigh_texts
 from tickvault.llm.languages import identify_languages, learn_languages
 from tickvault.llm.pieces import sample_pieces
 from tickvault.llm.quality import ByteNetwork, score_quality, train
@@ -115,3 +118,35 @@ def repeated_passages_query(spark: SparkSession, folder: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def byte_pairs_query(spark: SparkSession, folder: str) -> DataFrame:
+    """How many byte-level BPE tokens each document has, with digests of the ids and of what they decode to."""
+    encoded = encode_texts(spark, read_corpus(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
+    return encoded.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def fill_in_middle_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document as a fill-in-the-middle training text, with proof that the original can be rebuilt."""
+    done = rearrange_texts(read_corpus(spark, folder, "documents"))
+    return done.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restore_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def importance_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's likeness to the benchmark texts, and the tenth that is drawn for it."""
+    documents, target = read_corpus(spark, folder, "documents"), read_corpus(spark, folder, "benchmark")
+    drawn = draw_like_target(spark, weigh_texts(spark, documents, target), percent=10, min_words=20, seed=2024)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
