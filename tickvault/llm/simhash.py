@@ -1,26 +1,28 @@
 """SimHash fingerprints of word shingles, and groups of documents with close fingerprints.
 
-Close pairs are found with vantage-point trees. A node splits fingerprints by their
-Hamming distance to a vantage point: up to its radius they are inside, else outside.
-By the triangle inequality a pair within ``max_bits`` is separated only if the outer
-one lies within ``max_bits`` of the boundary, so only those visit the inside too.
-
-The first levels of the tree are fixed points drawn from a constant; they deal the
-fingerprints, with their visits, to shards that Spark spreads over the cluster. Each
-shard grows its own tree below and reports a spanning forest of its close pairs: never
-more links than fingerprints, however many copies lie close together. Equal fingerprints
-are folded together before all this.
+Two fingerprints that differ in at most ``max_bits`` bits agree in at least one of
+``max_bits`` + 1 blocks of bits. So each fingerprint goes to one group for each block, by the
+block's value, and every close pair meets in a group. That is a fixed number of rows for each
+fingerprint at any size of the corpus.
+
+Within a group, close pairs are found with a vantage-point tree. A node splits fingerprints by
+their Hamming distance to a vantage point: up to its radius they are inside, else outside. By
+the triangle inequality a pair within ``max_bits`` is separated only if the outer one lies
+within ``max_bits`` of the boundary, so only those visit the inside too. The result is a
+spanning forest of the close pairs: never more links than fingerprints, however many copies lie
+close together. Equal fingerprints are folded together before all this.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickvault.llm.components import connected_components
@@ -28,8 +30,8 @@ from tickvault.llm.storage import materialise
 
 HASH_SEED = 42
 
-#: Fingerprints a shard should hold at home; a tree's leaf compares all of its own with each other.
-SHARD_SIZE = 8_000
+#: Rows that a task should link at a time; a tree's leaf compares all of its own with each other.
+SHARD_SIZE = 200_000
 LEAF_SIZE = 1_000
 
 _LOW_BITS = np.uint64(0x0101010101010101)
@@ -69,31 +71,11 @@ def with_fingerprints(documents: DataFrame, shingle_words: int = 4) -> DataFrame
     return documents.select("doc_id", signature("text").alias("signature"))
 
 
-def vantage_points(levels: int) -> np.ndarray:
-    """One fixed vantage point for each node of the shared levels, in heap order from 1."""
-    return np.random.default_rng(64).integers(0, 2**64, 2**levels, np.uint64)
-
-
-def deal(signatures: np.ndarray, levels: int, max_bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The shards of each fingerprint, as (fingerprint number, shard, at home).
-
-    A fingerprint is at home in one shard and visits every shard that may hold, at home, one
-    within ``max_bits`` of it that lies further inside."""
-    points = vantage_points(levels)
-    rows = np.arange(len(signatures))
-    nodes = np.ones(len(signatures), np.int64)
-    home = np.ones(len(signatures), bool)
-    for _ in range(levels):
-        distance = np.bitwise_count(signatures[rows] ^ points[nodes]).astype(np.int64)
-        inside = distance <= 32
-        inner = distance <= 32 + max_bits
-        outer = np.where(home, ~inside, distance > 32 - max_bits)
-        rows, nodes, home = (
-            np.concatenate([rows[inner], rows[outer]]),
-            np.concatenate([2 * nodes[inner], 2 * nodes[outer] + 1]),
-            np.concatenate([(home & inside)[inner], home[outer]]),
-        )
-    return rows, nodes, home
+def bit_blocks(signature: Column, blocks: int) -> Column:
+    """The values of ``blocks`` blocks of bits that cover a fingerprint, each beside its block's number."""
+    stops = [64 * i // blocks for i in range(blocks + 1)]
+    values = [F.shiftrightunsigned(signature, a).bitwiseAND(2 ** (b - a) - 1) for a, b in pairwise(stops)]
+    return F.array(*[F.struct(F.lit(i).alias("block"), value.alias("value")) for i, value in enumerate(values)])
 
 
 class _Forest:
@@ -118,12 +100,9 @@ class _Forest:
             a, b = low, high
 
 
-def link_shard(signatures: np.ndarray, home: np.ndarray, max_bits: int) -> np.ndarray:
-    """For each fingerprint of a shard, the number of the one that stands for its group there.
-
-    Pairs of two visitors are left to the shard where one of them is at home."""
-    forest = _Forest(len(signatures))
-    stack = [(np.flatnonzero(home), np.flatnonzero(~home))]
+def link_group(signatures: np.ndarray, members: np.ndarray, forest: _Forest, max_bits: int) -> None:
+    """Join all close pairs among the ``members`` (places in ``signatures``) of a group."""
+    stack = [(members, members[:0])]
     rng = np.random.default_rng(1)
     while stack:
         own, guests = stack.pop()
@@ -152,31 +131,30 @@ def link_shard(signatures: np.ndarray, home: np.ndarray, max_bits: int) -> np.nd
                 close = np.bitwise_count(signatures[block][:, None] ^ signatures[part][None, :]) <= max_bits
                 i, j = np.nonzero(close)
                 forest.join(block[i], part[j])
-    return forest.root
 
 
 def close_signatures(spark: SparkSession, signatures: DataFrame, max_bits: int) -> DataFrame:
     """Links (``a``, ``b``) that connect all ``signature`` values within ``max_bits`` bits of each other.
 
     Chains of these links connect exactly the values that chains of close pairs connect."""
-    size = signatures.count()
-    levels = max(1, math.ceil(math.log2(max(size, 1) / SHARD_SIZE))) if size > SHARD_SIZE else 0
-
-    def to_shards(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            values = batch["signature"].to_numpy()
-            rows, shards, home = deal(values.view(np.uint64), levels, max_bits)
-            yield pd.DataFrame({"shard": shards, "signature": values[rows], "home": home})
+    blocks = max(2, max_bits + 1)
+    shards = math.ceil(signatures.count() * blocks / SHARD_SIZE)
 
     def link(shard: pd.DataFrame) -> pd.DataFrame:
-        shard = shard.sort_values("signature")  # so that each group is linked to its smallest value
-        values = shard["signature"].to_numpy()
-        root = link_shard(values.view(np.uint64), shard["home"].to_numpy(), max_bits)
-        linked = root != np.arange(len(root))
-        return pd.DataFrame({"a": values[linked], "b": values[root[linked]]})
-
-    dealt = signatures.select("signature").mapInPandas(to_shards, "shard long, signature long, home boolean")
-    return dealt.groupBy("shard").applyInPandas(link, "a long, b long")
+        values, node = np.unique(shard["signature"].to_numpy(), return_inverse=True)
+        group = shard["block"].to_numpy().astype(np.int64) << 56 | shard["value"].to_numpy()
+        order = np.argsort(group, kind="stable")
+        forest = _Forest(len(values))
+        for members in np.split(node[order], np.flatnonzero(np.diff(group[order])) + 1):
+            if len(members) > 1:
+                link_group(values.view(np.uint64), members, forest, max_bits)
+        linked = forest.root != np.arange(len(values))  # each group is linked to its smallest value
+        return pd.DataFrame({"a": values[linked], "b": values[forest.root[linked]]})
+
+    dealt = signatures.select("signature", F.explode(bit_blocks(F.col("signature"), blocks)).alias("at"))
+    dealt = dealt.select("signature", "at.block", "at.value")
+    shard = F.pmod(F.xxhash64("block", "value"), F.lit(max(1, shards))).alias("shard")
+    return dealt.groupBy(shard).applyInPandas(link, "a long, b long")
 
 
 def group_near_duplicates(
