@@ -7,8 +7,9 @@ How much more often a bucket occurs in the target than in all documents is its g
 gains of a document's features add up to its weight. Adding random (Gumbel) noise to the
 weights and taking the highest scores draws documents in proportion to their likeness.
 
-Each task sends one count for each bucket, and the gains, one number for each bucket, go back
-to all tasks. No feature is ever shuffled.
+Texts are split once; the buckets of their features are kept in the shared folder, two bytes for
+each. From these, each task sends one count for each bucket, and the gains, one number for each
+bucket, go back to all tasks. No feature is ever shuffled.
 """
 
 from __future__ import annotations
@@ -30,12 +31,12 @@ from tickvault.operators.numbering import number_rows
 #: Characters between words: ASCII without letters and digits. All others belong to words.
 GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]"
 
-#: Texts are pre-tokenised in parts of about this many characters, cut between words.
-PART_CHARACTERS = 500_000
+#: Texts are pre-tokenised in parts of about this many characters, cut between words; the splitter is slower on long ones.
+PART_CHARACTERS = 5_000
 
 _GAP = re.compile(GAP)
 _GAPS = re.compile(GAP + "+")
-_LOWER = {code: code + 32 for code in range(ord("A"), ord("Z") + 1)}
+_LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 
 
 def _splitter() -> pre_tokenizers.Split:
@@ -57,7 +58,7 @@ def word_offsets(text: str) -> np.ndarray:
 
 def feature_buckets(text: str | None, buckets: int, max_words: int = 1) -> tuple[np.ndarray, int]:
     """The bucket of each feature of a text, repeats included, and the number of its words."""
-    lowered = (text or "").translate(_LOWER)
+    lowered = (text or "").encode().translate(_LOWER).decode()
     offsets = word_offsets(lowered)
     found = []
     for size in range(1, max_words + 1):
@@ -69,31 +70,48 @@ def feature_buckets(text: str | None, buckets: int, max_words: int = 1) -> tuple
     return np.concatenate(found), len(offsets)
 
 
-def count_buckets(texts: DataFrame, buckets: int, max_words: int = 1) -> DataFrame:
-    """bucket and n: how often features fall into each bucket over all rows of ``texts`` (``text``)."""
+def _kind(buckets: int) -> str:
+    """The narrowest kind of number that holds a bucket."""
+    return "<u2" if buckets <= 2**16 else "<u4"
+
+
+def hash_features(spark: SparkSession, texts: DataFrame, buckets: int, max_words: int = 1) -> DataFrame:
+    """doc_id, n_words and found (the packed buckets of all features) of each row of ``texts`` (``doc_id``, ``text``)."""
+
+    @F.pandas_udf("n_words long, found binary")
+    def find(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = (feature_buckets(text, buckets, max_words) for text in batch)
+            packed = [(n_words, found.astype(_kind(buckets)).tobytes()) for found, n_words in rows]
+            yield pd.DataFrame(packed, columns=["n_words", "found"])
+
+    return materialise(spark, texts.select("doc_id", find("text").alias("done")).select("doc_id", "done.*"), "features")
+
+
+def count_buckets(hashed: DataFrame, buckets: int) -> DataFrame:
+    """bucket and n: how often features fall into each bucket over all rows."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(buckets, np.int64)
         for batch in batches:
-            for text in batch["text"]:
-                total += np.bincount(feature_buckets(text, buckets, max_words)[0], minlength=buckets)
+            for found in batch["found"]:
+                total += np.bincount(np.frombuffer(found, _kind(buckets)), minlength=buckets)
         used = np.flatnonzero(total)
         yield pd.DataFrame({"bucket": used, "n": total[used]})
 
-    counted = texts.select("text").mapInPandas(count, "bucket int, n long")
-    return counted.groupBy("bucket").agg(F.sum("n").alias("n"))
+    return hashed.select("found").mapInPandas(count, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
 
 
-def bucket_gains(documents: DataFrame, target: DataFrame, buckets: int, max_words: int = 1) -> list[int]:
+def bucket_gains(documents: DataFrame, target: DataFrame, buckets: int) -> list[int]:
     """For each bucket, 1000 times the logarithm of its share in ``target`` over its share in ``documents``.
 
-    Each bucket counts once more than it occurs, so that none has a share of zero."""
+    Both are from :func:`hash_features`. Each bucket counts once more than it occurs, so that none has a share of zero."""
     spark = documents.sparkSession
     both = (
         spark.range(buckets)
         .select(F.col("id").cast("int").alias("bucket"))
-        .join(count_buckets(documents, buckets, max_words).withColumnRenamed("n", "source"), "bucket", "left")
-        .join(count_buckets(target, buckets, max_words).withColumnRenamed("n", "target"), "bucket", "left")
+        .join(count_buckets(documents, buckets).withColumnRenamed("n", "source"), "bucket", "left")
+        .join(count_buckets(target, buckets).withColumnRenamed("n", "target"), "bucket", "left")
         .fillna(0)
         .collect()
     )
@@ -112,18 +130,17 @@ def weigh_texts(
 
     The weight is the sum of the gains of all features towards the texts of ``target``; a text without
     words, a null one too, has weight 0. Other columns are ignored."""
-    gains = spark.sparkContext.broadcast(np.array(bucket_gains(documents, target, buckets, max_words), np.int64))
-
-    @F.pandas_udf("n_words long, n_features long, weight long")
-    def weigh(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in batches:
-            rows = []
-            for text in texts:
-                found, n_words = feature_buckets(text, buckets, max_words)
-                rows.append((n_words, len(found), int(gains.value[found].sum())))
-            yield pd.DataFrame(rows, columns=["n_words", "n_features", "weight"])
-
-    return documents.select("doc_id", weigh("text").alias("done")).select("doc_id", "done.*")
+    hashed = hash_features(spark, documents, buckets, max_words)
+    wanted = hash_features(spark, target.select(F.lit(0).alias("doc_id"), "text"), buckets, max_words)
+    gains = spark.sparkContext.broadcast(np.array(bucket_gains(hashed, wanted, buckets), np.int64))
+
+    @F.pandas_udf("long")
+    def weigh(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in batches:
+            yield pd.Series([gains.value[np.frombuffer(found, _kind(buckets))].sum() for found in batch], dtype="int64")
+
+    n_features = F.octet_length("found") / np.dtype(_kind(buckets)).itemsize
+    return hashed.select("doc_id", "n_words", n_features.cast("long").alias("n_features"), weigh("found").alias("weight"))
 
 
 def draw_like_target(spark: SparkSession, weighed: DataFrame, percent: int = 10, min_words: int = 20, seed: int = 0) -> DataFrame:
