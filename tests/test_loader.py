@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.builders import point, table, ts
 from tickvault.operators import changes, runs
 from tickvault.plans import ingest
-from tickvault.sources.sinks import append_load
+from tickvault.sources.sinks import Load, append_load
 from tickvault.sources.tables import read_table
 
 ONE_RECORD = {
@@ -129,12 +129,14 @@ def test_a_load_that_stops_halfway_is_hidden_until_it_is_retried(spark, workdir,
     wh = os.path.join(workdir, "wh")
     empty_warehouse(spark, wh)
 
-    def fail_on_assets(df, root, name, load_id):
+    append = Load.append
+
+    def fail_on_assets(load, rows, name):
         if name == "assets":
             raise OSError("disk full")
-        append_load(df, root, name, load_id)
+        return append(load, rows, name)
 
-    monkeypatch.setattr(ingest, "append_load", fail_on_assets)
+    monkeypatch.setattr(Load, "append", fail_on_assets)
     with pytest.raises(OSError, match="disk full"):
         ingest.ingest_responses(spark, responses(spark), wh, ts(2026, 3, 4), load_id="first")
     assert read_table(spark, wh, "time_series_data").count() == 0
@@ -146,3 +148,32 @@ def test_a_load_that_stops_halfway_is_hidden_until_it_is_retried(spark, workdir,
     assert ingest.ingest_responses(spark, responses(spark), wh, ts(2026, 3, 5), load_id="first").first().stored_records == 3
     assert [read_table(spark, wh, name).count() for name in ("time_series_data", "assets", "data_sources")] == [1, 1, 1]
     assert runs.run_status(read_table(spark, wh, "run_log")).first().status == "COMPLETED"
+
+
+def test_one_rejected_page_fails_one_job_only(spark, workdir):
+    wh = os.path.join(workdir, "wh")
+
+    def page(run, number, body, day=2, more=True, provider="nasdaq"):
+        body = body and {"datatable": {"columns": [{"name": "date"}, {"name": "close"}], "data": [[f"2026-03-{day:02d}", 1.5]]},
+                         "meta": {"next_cursor_id": "more" if more else None}}
+        return {"run_id": run, "provider_id": provider, "dataset": "d", "symbol": f" {run} ", "page_no": number,
+                "fetched_at": ts(2026, 3, 3), "body": json.dumps(body) if body else "{"}
+
+    landed = [
+        page("broken", 0, True, 2), page("broken", 1, False), page("broken", 2, True, 4),
+        page("whole", 0, True, 2), page("whole", 1, True, 3, more=False), page("whole", 2, False),
+        page("open", 0, True, 2), page("unknown", 5, True, provider="Other"),
+    ]
+    jobs = ingest.run_ingestion_jobs(spark, table(spark, "responses", landed), wh, ts(2026, 3, 4))
+    got = {r.run_id: (r.provider, r.asset_id, r.status, r.fetched_records, r.stored_records, r.failed_records, r.error) for r in jobs.collect()}
+    assert got["broken"] == ("nasdaq", " broken ", "FAILED", 0, 0, 1, "invalid_json")
+    assert got["whole"][:4] == ("nasdaq", " whole ", "COMPLETED", 2) and got["whole"][5:] == (0, None)
+    assert got["open"][2:4] == ("COMPLETED", 1)
+    assert got["unknown"] == ("Other", " unknown ", "FAILED", 0, 0, 1, "unknown_provider")
+    stored = {(r.asset_id, r.business_date.day) for r in read_table(spark, wh, "time_series_data").collect()}
+    assert stored == {("d/broken", 2), ("d/whole", 2), ("d/whole", 3), ("d/open", 2)}
+    log = read_table(spark, wh, "run_log")
+    states = [(r.run_id, r.status) for r in log.orderBy("seq").collect() if r.run_id in ("broken", "whole")]
+    assert [s for run, s in states if run == "broken"] == ["PENDING", "RUNNING", "FAILED"]
+    assert [s for run, s in states if run == "whole"] == ["PENDING", "RUNNING", "COMPLETED"]
+    assert log.select("seq").distinct().count() == log.count() == 12

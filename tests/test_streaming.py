@@ -7,8 +7,9 @@ import os
 
 from pyspark.sql import functions as F
 
-from tests.builders import table, ts
+from tests.builders import point, table, ts
 from tests.test_loader import empty_warehouse
+from tickvault.sources.sinks import append_load
 from tickvault.sources.tables import read_table
 from tickvault.streaming import ingest as streaming
 
@@ -112,3 +113,27 @@ def test_redelivery_in_a_later_batch_stores_nothing_and_other_streams_do_not_int
     land(spark, [frame(1, "CCCUSDT", 1735689600000, "3.0")], other)
     run(spark, other, wh, os.path.join(workdir, "ck-other"))
     assert stored_points(spark, wh).count() == 3
+
+
+def event(seq, kind, close="1.5"):
+    return {"provider": "Binance", "data_source_id": "BINANCE/SPOT", "asset_id": "BINANCE/SPOT/AAAUSDT", "symbol": "AAAUSDT",
+            "event_type": kind, "event_time": ts(2025, 1, seq), "received_at": ts(2025, 1, 1), "payload": {"close": close}, "seq": seq}
+
+
+def test_batch_boundaries_do_not_change_the_source_versions(spark, workdir):
+    events = [event(1, "kline"), event(2, "trade"), event(3, "kline")]
+    counts = []
+    for name, batches in (("one", [events]), ("three", [[e] for e in events])):
+        wh = os.path.join(workdir, name)
+        for i, batch in enumerate(batches):
+            streaming.load_event_batch(spark, table(spark, "market_events", batch), wh, f"s-{i}", ts(2025, 2, 1))
+        counts.append([read_table(spark, wh, t).count() for t in ("time_series_data", "assets", "data_sources")])
+    assert counts == [[3, 1, 3]] * 2
+
+
+def test_an_equal_payload_without_a_stored_hash_is_stored(spark, workdir):
+    wh = os.path.join(workdir, "wh")
+    e = event(1, "kline")
+    old = point(e["asset_id"], e["data_source_id"], e["event_time"], ts(2025, 1, 5), e["payload"], hash_=None)
+    append_load(table(spark, "time_series_data", [old]), wh, "time_series_data", "old")
+    assert streaming.load_event_batch(spark, table(spark, "market_events", [e]), wh, "s-0", ts(2025, 2, 1)).count() == 1

@@ -6,7 +6,22 @@ under their names. The tests compare the Spark queries with them.
 
 from __future__ import annotations
 
-from tickvault.operators import analytics, bars, catalog, changes, events, feeds, reads, regression, reports, runs, versions
+from tickvault.operators import (
+    analytics,
+    bars,
+    candles,
+    catalog,
+    changes,
+    events,
+    feeds,
+    monitoring,
+    reads,
+    regression,
+    reports,
+    returns,
+    runs,
+    versions,
+)
 from tickvault.sources import frames, responses
 
 
@@ -69,5 +84,8 @@ def expected_sql() -> dict[str, str]:
         "append_versions": feeds.APPEND_VERSIONS_SQL,
         "changed_assets": feeds.CHANGED_ASSETS_SQL,
         "changed_sources": feeds.CHANGED_SOURCES_SQL,
+        "daily_candles": candles.DAILY_CANDLES_SQL,
+        "price_revisions": monitoring.PRICE_REVISIONS_SQL,
+        "return_correlations": returns.RETURN_CORRELATIONS_SQL,
         "ingest_provider_responses": feeds.INGEST_RUN_STATS_SQL,
     }

@@ -14,6 +14,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickvault.functions.text import WHITE_SPACE
 from tickvault.functions.values import DECIMAL_PATTERN, unquote
 from tickvault.operators.versions import SERIES_KEY, current_points
 
@@ -23,7 +24,7 @@ def _stop_value(value: Column) -> Column:
     text = unquote(value)
     number = F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
     return (
-        F.when(value.isNull() | (F.trim(text) == F.lit("")), F.lit(0.0))
+        F.when(value.isNull() | text.rlike(rf"\A{WHITE_SPACE}*\z"), F.lit(0.0))
         .when(value == F.lit("true"), F.lit(1.0))
         .when(value == F.lit("false"), F.lit(0.0))
         .when(~F.isnan(number) & (F.abs(number) != F.lit(float("inf"))), number)
@@ -103,6 +104,9 @@ def latest_quotes(ts: DataFrame, today: date | None = None) -> DataFrame:
 
 
 # Expected-result SQL (DuckDB) for the bar rules above.
+_DUCK_WHITE = "[\\s\u00A0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000\uFEFF]*"
+
+
 def _duck_stop(v: str) -> str:
     text = f"regexp_replace({v}, '^\"(.*)\"$', '\\1')"
     number = (
@@ -110,7 +114,7 @@ def _duck_stop(v: str) -> str:
         f"THEN TRY_CAST({text} AS DOUBLE) END"
     )
     return (
-        f"CASE WHEN {v} IS NULL OR trim({text}) = '' THEN 0.0 WHEN {v} = 'true' THEN 1.0 WHEN {v} = 'false' THEN 0.0 "
+        f"CASE WHEN {v} IS NULL OR regexp_full_match({text}, '{_DUCK_WHITE}') THEN 0.0 WHEN {v} = 'true' THEN 1.0 WHEN {v} = 'false' THEN 0.0 "
         f"WHEN NOT isnan({number}) AND NOT isinf({number}) THEN {number} END"
     )
 

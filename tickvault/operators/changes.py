@@ -16,24 +16,25 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickvault.functions.text import instant_text, trim_white
 from tickvault.functions.values import is_live
 from tickvault.operators.numbering import with_previous
-from tickvault.operators.versions import newest_per, same_content
+from tickvault.operators.versions import newest_per
+from tickvault.session import materialise
 
 POINT_LOAD_KEY = ["asset_id", "data_source_id", "business_year", "business_date"]
 
 
-def _decide(stacked: DataFrame, key: list[str], repeat: Column) -> DataFrame:
-    """Mark each candidate row (``_origin`` = 1) stored or skipped against the row before it in its key."""
-    w = Window.partitionBy(*key).orderBy("_origin", "_order")
-    has_prev = F.row_number().over(w) > 1
-    return stacked.withColumn(
-        "decision", F.when(has_prev & repeat, F.lit("skipped")).otherwise(F.lit("stored"))
-    ).filter(F.col("_origin") == 1)
+def content_key(*columns: Column) -> Column:
+    """A digest that is equal exactly for equal contents, so that comparing rows carries no wide columns."""
+    return F.sha2(F.to_json(F.struct(*[c.alias(f"c{i}") for i, c in enumerate(columns)])), 256)
+
+
+def _sorted_map(c: str) -> Column:
+    return F.array_sort(F.map_entries(F.col(c)))
 
 
 def prune_history(stored: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -47,74 +48,68 @@ def prune_history(stored: DataFrame, candidates: DataFrame) -> DataFrame:
     return stored.filter(F.col("business_date").between(F.lit(bounds["lo"]), F.lit(bounds["hi"])))
 
 
-def changed_points(candidates: DataFrame, stored: DataFrame) -> DataFrame:
+def changed_points(
+    candidates: DataFrame, stored: DataFrame, key: list[str] = POINT_LOAD_KEY, compare_payloads: bool = True
+) -> DataFrame:
     """Per candidate point: stored, or skipped when the latest version of its key (stored rows,
-    tombstones included, then earlier candidates) has the same hash, or a null hash and an equal payload."""
-    keys = candidates.select(*POINT_LOAD_KEY).distinct()
-    history = prune_history(stored, candidates).join(keys, on=POINT_LOAD_KEY, how="left_semi")
-    head = newest_per(history, POINT_LOAD_KEY).select(
-        *POINT_LOAD_KEY, "payload", "payload_hash", F.lit(0).alias("_origin"), F.lit(0).cast("long").alias("_order"),
+    tombstones included, then earlier candidates) has the same hash.
+
+    With ``compare_payloads`` it is also skipped when that version has no hash but an equal payload."""
+    content = content_key(_sorted_map("payload")) if compare_payloads else F.lit(None).cast("string")
+    cands = materialise(
+        candidates.select(
+            *key, "payload_hash", content.alias("content"), F.lit(1).alias("_origin"),
+            F.col("load_order").cast("long").alias("_order"), "run_id", "page_no", "row_no",
+        ),
+        "candidates",
+    )
+    history = prune_history(stored, cands).join(cands.select(*key).distinct(), on=key, how="left_semi")
+    head = newest_per(history, key).select(
+        *key, "payload_hash", content.alias("content"), F.lit(0).alias("_origin"), F.lit(0).cast("long").alias("_order"),
         F.lit(None).cast("string").alias("run_id"), F.lit(None).cast("int").alias("page_no"),
         F.lit(None).cast("int").alias("row_no"),
     )
-    cands = candidates.select(
-        *POINT_LOAD_KEY, "payload", "payload_hash", F.lit(1).alias("_origin"),
-        F.col("load_order").cast("long").alias("_order"), "run_id", "page_no", "row_no",
-    )
-    ordered = with_previous(
-        head.unionByName(cands), POINT_LOAD_KEY, ["_origin", "_order"], ["payload_hash", "payload"]
-    )
-    repeat = F.col("has_prev") & same_content(
-        F.col("prev_payload_hash"), F.col("prev_payload"), F.col("payload_hash"), F.col("payload")
-    )
+    ordered = with_previous(head.unionByName(cands), key, ["_origin", "_order"], ["payload_hash", "content"])
+    repeat = F.col("has_prev") & F.col("prev_payload_hash").eqNullSafe(F.col("payload_hash"))
+    if compare_payloads:
+        repeat |= F.col("has_prev") & F.col("prev_payload_hash").isNull() & F.col("prev_content").eqNullSafe(F.col("content"))
     decided = ordered.filter(F.col("_origin") == 1).withColumn(
         "decision", F.when(repeat, F.lit("skipped")).otherwise(F.lit("stored"))
     )
     return decided.select("run_id", "page_no", "row_no", "decision")
 
 
-def _sorted_map(c: str) -> Column:
-    return F.array_sort(F.map_entries(F.col(c)))
-
-
-def _entity_decisions(candidates: DataFrame, stored: DataFrame, compare: dict[str, Column]) -> DataFrame:
+def _entity_decisions(candidates: DataFrame, stored: DataFrame, compare: list[Column]) -> DataFrame:
+    """Per candidate: stored, or skipped when its content equals that of the version before it."""
     ids = candidates.select("id").distinct()
     live = stored.join(ids, on="id", how="left_semi").filter(is_live())
     head = newest_per(live, ["id"], [F.col("system_date").desc_nulls_last(), F.col("seq").desc_nulls_last()])
-    cols = list(compare)
+    content = content_key(*compare).alias("content")
     head = head.select(
-        "id", *[compare[c].alias(c) for c in cols], F.lit(0).alias("_origin"), F.lit(0).cast("long").alias("_order"),
+        "id", content, F.lit(0).alias("_origin"), F.lit(0).cast("long").alias("_order"),
         F.lit(None).cast("string").alias("run_id"), F.lit(None).cast("int").alias("page_no"),
     )
     cands = candidates.select(
-        "id", *[compare[c].alias(c) for c in cols], F.lit(1).alias("_origin"),
-        F.col("load_order").cast("long").alias("_order"), "run_id", "page_no",
+        "id", content, F.lit(1).alias("_origin"), F.col("load_order").cast("long").alias("_order"), "run_id", "page_no"
     )
-    w = Window.partitionBy("id").orderBy("_origin", "_order")
-    repeat = F.lit(True)
-    for c in cols:
-        repeat = repeat & F.lag(c).over(w).eqNullSafe(F.col(c))
-    return _decide(head.unionByName(cands), ["id"], repeat).select("run_id", "page_no", "decision")
+    ordered = with_previous(head.unionByName(cands), ["id"], ["_origin", "_order"], ["content"])
+    repeat = F.col("has_prev") & F.col("prev_content").eqNullSafe(F.col("content"))
+    decision = F.when(repeat, F.lit("skipped")).otherwise(F.lit("stored")).alias("decision")
+    return ordered.filter(F.col("_origin") == 1).select("run_id", "page_no", decision)
 
 
 def changed_assets(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     """Per asset candidate: stored when new or when name, description, symbol, type or attributes
     differ from the latest live version (stored, or stored earlier in this load)."""
-    compare = {
-        "name": F.col("name"), "description": F.col("description"), "symbol": F.col("symbol"),
-        "asset_type": F.col("asset_type"), "attributes": _sorted_map("attributes"),
-    }
+    compare = [F.col(c) for c in ("name", "description", "symbol", "asset_type")] + [_sorted_map("attributes")]
     return _entity_decisions(candidates, stored, compare)
 
 
 def changed_sources(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     """Per data-source candidate: stored when new or when name, description, provider, dataset,
     request context or attribute set differ from the latest live version."""
-    compare = {
-        "name": F.col("name"), "description": F.col("description"), "provider": F.col("provider"),
-        "dataset": F.col("dataset"), "request_context": _sorted_map("request_context"),
-        "attributes": F.array_sort(F.array_distinct(F.col("attributes"))),
-    }
+    compare = [F.col(c) for c in ("name", "description", "provider", "dataset")]
+    compare += [_sorted_map("request_context"), F.array_sort(F.array_distinct(F.col("attributes")))]
     return _entity_decisions(candidates, stored, compare)
 
 

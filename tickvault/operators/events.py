@@ -44,50 +44,40 @@ def canonicalize_events(events: DataFrame, now: datetime, seq_column: str = "seq
 
 
 def stream_asset_candidates(events: DataFrame, now: datetime, seq_column: str = "seq") -> DataFrame:
-    """One asset candidate per streamed asset, ordered by its first event."""
-    firsts = events.groupBy("asset_id").agg(
-        F.min_by(F.struct("symbol", "provider", "data_source_id"), F.col(seq_column)).alias("e"),
-        F.min(seq_column).alias("load_order"),
-    )
-    return firsts.select(
+    """The asset as each event describes it, in the order of the events."""
+    return events.select(
         F.col("asset_id").alias("id"),
-        F.col("e.symbol").alias("name"),
-        F.concat(F.lit("Streaming asset imported from "), F.col("e.provider")).alias("description"),
-        F.col("e.symbol").alias("symbol"),
+        F.col("symbol").alias("name"),
+        F.concat(F.lit("Streaming asset imported from "), F.col("provider")).alias("description"),
+        "symbol",
         F.lit("CRYPTO").alias("asset_type"),
         F.create_map(
-            F.lit("provider"), F.col("e.provider"), F.lit("dataSourceId"), F.col("e.data_source_id"),
+            F.lit("provider"), F.col("provider"), F.lit("dataSourceId"), F.col("data_source_id"),
             F.lit("streaming"), F.lit("true"),
         ).alias("attributes"),
         F.lit(False).alias("deleted"),
         F.lit(now).cast("timestamp").alias("system_date"),
-        F.col("asset_id").alias("run_id"),
+        F.col(seq_column).cast("string").alias("run_id"),
         F.lit(0).alias("page_no"),
-        "load_order",
+        F.col(seq_column).alias("load_order"),
     )
 
 
 def stream_source_candidates(events: DataFrame, now: datetime, seq_column: str = "seq") -> DataFrame:
-    """One data-source candidate per streamed source."""
-    firsts = events.groupBy("data_source_id").agg(
-        F.min_by(F.struct("provider", "event_type"), F.col(seq_column)).alias("e"),
-        F.min(seq_column).alias("load_order"),
-    )
-    return firsts.select(
+    """The data source as each event describes it, in the order of the events."""
+    return events.select(
         F.col("data_source_id").alias("id"),
-        F.col("e.provider").alias("name"),
-        F.concat(F.lit("Streaming market data from "), F.col("e.provider")).alias("description"),
-        F.col("e.provider").alias("provider"),
+        F.col("provider").alias("name"),
+        F.concat(F.lit("Streaming market data from "), F.col("provider")).alias("description"),
+        "provider",
         F.col("data_source_id").alias("dataset"),
-        F.create_map(F.lit("eventType"), F.col("e.event_type"), F.lit("streaming"), F.lit("true")).alias(
-            "request_context"
-        ),
+        F.create_map(F.lit("eventType"), F.col("event_type"), F.lit("streaming"), F.lit("true")).alias("request_context"),
         F.array(*[F.lit(a) for a in STREAM_ATTRIBUTES]).alias("attributes"),
         F.lit(False).alias("deleted"),
         F.lit(now).cast("timestamp").alias("system_date"),
-        F.col("data_source_id").alias("run_id"),
+        F.col(seq_column).cast("string").alias("run_id"),
         F.lit(0).alias("page_no"),
-        "load_order",
+        F.col(seq_column).alias("load_order"),
     )
 
 

@@ -56,6 +56,20 @@ def kept_pages(triaged: DataFrame) -> DataFrame:
     )
 
 
+def fetch_outcomes(triaged: DataFrame) -> DataFrame:
+    """One row for each run: the provider and symbol its first page asked for, and the reason why reading it fails.
+
+    Reading a run ends at its first page that is rejected (it fails) or names no next page; ``error`` is null
+    for a run that does not fail, even if its last landed page names a next one."""
+    pages = R.page_has_next(triaged)
+    ends = ~F.col("accepted") | ~F.col("has_next_page")
+    return pages.groupBy("run_id").agg(
+        F.min_by("provider_id", "page_no").alias("provider"),
+        F.min_by("symbol", "page_no").alias("asset_id"),
+        F.min(F.when(ends, F.struct("page_no", "reason")))["reason"].alias("error"),
+    )
+
+
 def raw_records(triaged: DataFrame) -> DataFrame:
     """Raw records of both providers as one bag."""
     return R.flatten_datatable(triaged).unionByName(R.flatten_daily_series(triaged))

@@ -26,7 +26,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickvault.session import checkpoint_root
+from tickvault.session import materialise
 
 _PID = "_np_pid"
 _IDX = "_np_idx"
@@ -40,19 +40,17 @@ def _sort_key(c: Column | str) -> Column:
 def _ranged(df: DataFrame, by: list[str], order: list[Column | str], partitions: int | None) -> DataFrame:
     """The rows range-partitioned and sorted by (by, order), with partition id, in-partition
     index and group struct, written to the checkpoint folder."""
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     group = F.struct(*[F.col(c) for c in by]) if by else F.lit(0)
     sort_cols = [F.col(c).asc_nulls_first() for c in by] + [_sort_key(c) for c in order]
     source = df.persist(StorageLevel.MEMORY_AND_DISK)
-    ranged = (
+    ranged = materialise(
         source.repartitionByRange(n, *sort_cols)
         .sortWithinPartitions(*sort_cols)
         .withColumn(_PID, F.spark_partition_id())
         .withColumn(_IDX, F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33))
-        .withColumn(_GROUP, group)
-        .checkpoint(eager=True)
+        .withColumn(_GROUP, group),
+        "ranges",
     )
     source.unpersist()
     return ranged

@@ -157,8 +157,12 @@ def warehouse_overview(
     today: date | None = None,
 ) -> DataFrame:
     """One row of dashboard figures. Each figure is a one-row aggregate; they are
-    combined by a union and a global aggregate, not by joins."""
+    combined by a union and a global aggregate, not by joins.
+
+    ``asset`` and ``source`` name the series whose chart window is counted: by default the first listed ones."""
     listed_sources = current_catalog(sources)
+    asset = asset or current_catalog(assets).agg(F.min("id")).first()[0]
+    source = source or listed_sources.agg(F.min("id")).first()[0]
     parts = [
         current_catalog(assets).agg(F.count(F.lit(1)).alias("instrument_count")),
         listed_sources.agg(
@@ -253,13 +257,16 @@ READ_SUMMARIES_SQL, CATALOG_FACETS_SQL, SYMBOL_UNIVERSE_SQL = _reports_sql()
 
 def _overview_sql() -> str:
     from tickvault.operators.analytics import YEARLY_SUMMARIES_SQL
+    from tickvault.operators.bars import LAST_N_BARS_SQL
     from tickvault.operators.catalog import CURRENT_ASSET_CATALOG_SQL, CURRENT_SOURCE_CATALOG_SQL
     from tickvault.operators.regression import ELIGIBLE_SERIES_SQL
 
     return f"""
 SELECT (SELECT count(*) FROM ({CURRENT_ASSET_CATALOG_SQL})) AS instrument_count,
        (SELECT count(*) FROM ({CURRENT_SOURCE_CATALOG_SQL})) AS source_count,
-       CAST(0 AS BIGINT) AS window_points,
+       (SELECT count(*) FROM ({LAST_N_BARS_SQL})
+        WHERE asset_id = (SELECT min(id) FROM ({CURRENT_ASSET_CATALOG_SQL}))
+          AND data_source_id = (SELECT min(id) FROM ({CURRENT_SOURCE_CATALOG_SQL}))) AS window_points,
        (SELECT count(*) FROM ({YEARLY_SUMMARIES_SQL})) AS summary_count,
        (SELECT coalesce(sum(row_count), 0) FROM ({ELIGIBLE_SERIES_SQL})) AS prediction_count,
        (SELECT max(system_date) FROM ({CURRENT_SOURCE_CATALOG_SQL})) AS latest_source_sync

@@ -159,29 +159,23 @@ def point_history(
     )
 
 
-def same_content(prev_hash, prev_payload, hash_, payload):
-    """A version repeats the one before it when their hashes are equal (two nulls are
-    equal), or when the earlier hash is null and the payloads are equal maps."""
-    sorted_prev = F.array_sort(F.map_entries(prev_payload))
-    sorted_cur = F.array_sort(F.map_entries(payload))
-    return prev_hash.eqNullSafe(hash_) | (prev_hash.isNull() & sorted_prev.eqNullSafe(sorted_cur))
-
-
 def collapse_repeats(ts: DataFrame) -> DataFrame:
     """The versions a sequential loader would have kept: A, A, B, A keeps A, B, A."""
     key = ["asset_id", "data_source_id", "business_year", "business_date"]
+    content = F.sha2(F.to_json(F.array_sort(F.map_entries("payload"))), 256)  # in place of the payload, which is wide
     rows = drop_copies(
-        ts.select(*key, "document_id", "system_date", "seq", "deleted", "payload", "payload_hash")
+        ts.select(*key, "document_id", "system_date", "seq", "deleted", "payload_hash", content.alias("content"))
     )
     ordered = with_previous(
         rows,
         key,
         [F.col("system_date").asc_nulls_first(), F.col("seq").asc_nulls_first(), F.col("document_id").asc()],
-        ["payload_hash", "payload"],
+        ["payload_hash", "content"],
     )
-    repeat = F.col("has_prev") & same_content(
-        F.col("prev_payload_hash"), F.col("prev_payload"), F.col("payload_hash"), F.col("payload")
+    same = F.col("prev_payload_hash").eqNullSafe(F.col("payload_hash")) | (
+        F.col("prev_payload_hash").isNull() & F.col("prev_content").eqNullSafe(F.col("content"))
     )
+    repeat = F.col("has_prev") & same
     kept = ordered.filter(~repeat)
     return kept.select(
         "document_id", "asset_id", "data_source_id", "business_date", "system_date", "deleted", "payload_hash"

@@ -1,34 +1,28 @@
 """Batch loads into the warehouse: landed provider responses and deletion requests.
 
-A load reads the stored history it needs, decides what to store, materialises
-those decisions in the checkpoint folder (so appending cannot change them), and
-only then appends its own ``load_id`` partition to each table.
+A load reads the stored history it needs, decides what to store, and appends it to each table
+in a folder of its own. All of them start to count together.
 """
 
 from __future__ import annotations
 
 import uuid
 from datetime import datetime, timedelta, timezone
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickvault.operators import changes, feeds
 from tickvault.operators.numbering import number_rows
 from tickvault.session import checkpoint_root, use_utc
 from tickvault.sources import responses as R
-from tickvault.sources.sinks import append_load, applied_at_once, load_folder, write_side_output
-from tickvault.sources.tables import read_stored, read_table
+from tickvault.sources.sinks import Load, append_load, one_load, write_side_output
+from tickvault.sources.tables import last_seq, read_stored, read_table
 
 COUNTERS = ["fetched_records", "transformed_records", "stored_records", "skipped_records", "failed_records"]
 
 
-def _max_seq(df: DataFrame) -> int:
-    """The greatest stored seq, a single scalar."""
-    value = df.agg(F.max("seq")).first()[0]
-    return int(value or 0)
-
-
 def new_load_id(kind: str) -> str:
     """An id that no other load has."""
     return f"{kind}-{uuid.uuid4().hex}"
@@ -109,52 +103,92 @@ def ingest_responses(
     load id and appear together. The run log has each run as RUNNING from the start, then as
     COMPLETED, or as FAILED with the error, which is raised. To retry a load that failed, pass
     the same ``load_id``: it then replaces what the first attempt had written."""
+    triaged = _triaged(spark, responses)
+    runs = _runs(feeds.kept_pages(triaged)).select("run_id", "provider", F.col("symbol").alias("asset_id"))
+    runs = runs.withColumn("error", F.lit(None).cast("string"))
+    return _logged_load(spark, triaged, runs, ["RUNNING"], warehouse, now, load_id)[0]
+
+
+def run_ingestion_jobs(
+    spark: SparkSession, responses: DataFrame, warehouse: str, now: datetime | None = None, load_id: str | None = None
+) -> DataFrame:
+    """Run every landed fetch as a job of its own, all in one load, and report how each ended.
+
+    A job whose page is rejected is FAILED with the reason: it reads no later page, while its earlier
+    pages stay loaded and all other jobs go on. The run log has each job as PENDING, RUNNING, and
+    COMPLETED or FAILED. An error in writing fails all jobs and is raised; to retry, pass the same ``load_id``."""
+    triaged = _triaged(spark, responses)
+    jobs = feeds.fetch_outcomes(triaged)
+    ended = _logged_load(spark, triaged, jobs, ["PENDING", "RUNNING"], warehouse, now, load_id)[1]
+    return ended.select("run_id", "provider", "asset_id", "status", *COUNTERS, "error")
+
+
+def _triaged(spark: SparkSession, responses: DataFrame) -> DataFrame:
     use_utc(spark)
     checkpoint_root(spark)
+    return R.triage_responses(responses).checkpoint()
+
+
+def _logged_load(
+    spark: SparkSession, triaged: DataFrame, runs: DataFrame, states: list[str], warehouse: str, now: datetime | None,
+    load_id: str | None,
+) -> tuple[DataFrame, DataFrame]:
+    """Load triaged responses while the run log follows ``runs`` (run_id, provider, asset_id, error) through ``states``.
+
+    A run with an error fails on its own. Returns the counts of all runs with a kept page, and how ``runs`` ended."""
     now = now or datetime.now(timezone.utc)
     load_id = load_id or new_load_id("batch")
-    triaged = R.triage_responses(responses).checkpoint()
-    max_seq = _max_seq(read_stored(spark, warehouse, "run_log"))
-    runs = number_rows(_runs(feeds.kept_pages(triaged)), [], ["run_id"], name="_n").checkpoint()
-    started, ended = F.lit(max_seq) + F.col("_n") * 2 - 1, F.lit(max_seq) + F.col("_n") * 2
-    no_counts = runs.select("*", *[F.lit(None).cast("long").alias(c) for c in COUNTERS])
-    running = _run_states(no_counts, "RUNNING", "Ingestion job started", now, None, started)
-    append_load(running, warehouse, "run_log", f"{load_id}-started")
     done = now + timedelta(microseconds=1)
+    first = last_seq(spark, warehouse, "run_log")
+    runs = number_rows(runs, [], ["run_id"], name="_n").checkpoint()
+    order = F.lit(first) + F.col("_n") * (len(states) + 1)  # each run's states follow each other
+
+    def log_rows(rows: DataFrame, state: int, ended: datetime | None) -> DataFrame:
+        begun = F.when(F.col("status") != "PENDING", F.lit(now)).cast("timestamp")
+        return rows.select(
+            "run_id", "provider", "asset_id", "status", F.lit(now).cast("timestamp").alias("requested_at"),
+            begun.alias("started_at"), F.lit(ended).cast("timestamp").alias("completed_at"), *COUNTERS,
+            F.concat(F.lit("Ingestion job "), F.lower("status")).alias("message"), "error",
+            F.lit(ended or now).cast("timestamp").alias("system_date"), (order - len(states) + state).alias("seq"),
+        )
+
+    def in_state(status: str, error: str | None = None) -> DataFrame:
+        plain = runs.drop("error").select("*", *[F.lit(None).cast("long").alias(c) for c in COUNTERS])
+        return plain.withColumn("status", F.lit(status)).withColumn("error", F.lit(error).cast("string"))
+
+    started = [log_rows(in_state(status), i, None) for i, status in enumerate(states)]
+    append_load(reduce(DataFrame.unionByName, started), warehouse, "run_log", f"{load_id}-started")
     try:
-        with applied_at_once(spark, warehouse, load_id):
-            stats = _append_responses(spark, triaged, warehouse, now, load_id)
-            counted = runs.join(stats.select("run_id", *COUNTERS), "run_id")
-            completed = _run_states(counted, "COMPLETED", "Ingestion job completed", now, done, ended)
-            append_load(completed, warehouse, "run_log", f"{load_id}-ended")
+        with one_load(spark, warehouse, load_id) as load:
+            stats = _append_responses(load, triaged, now)
+            failed = F.col("error").isNotNull()
+            counts = [F.when(failed, int(c == "failed_records")).otherwise(F.col(c)).cast("long").alias(c) for c in COUNTERS]
+            status = F.when(failed, "FAILED").otherwise("COMPLETED").alias("status")
+            counted = runs.join(stats.select("run_id", *COUNTERS), "run_id", "left")
+            ended = counted.select("run_id", "provider", "asset_id", "error", "_n", status, *counts).checkpoint()
+            load.append(log_rows(ended, len(states), done), "run_log")
     except Exception as error:
-        failed = _run_states(no_counts, "FAILED", "Ingestion job failed", now, done, ended, str(error))
-        append_load(failed, warehouse, "run_log", f"{load_id}-ended")
+        append_load(log_rows(in_state("FAILED", str(error)), len(states), done), warehouse, "run_log", f"{load_id}-ended")
         raise
-    return stats
+    return stats, ended
 
 
-def _append_responses(spark: SparkSession, triaged: DataFrame, warehouse: str, now: datetime, load_id: str) -> DataFrame:
+def _append_responses(load: Load, triaged: DataFrame, now: datetime) -> DataFrame:
     """Append what triaged responses change, and return each run's counts."""
+    spark, warehouse, load_id = load.spark, load.root, load.load_id
     points, assets, sources = (
-        read_stored(spark, warehouse, name).filter(~F.col("load_id").eqNullSafe(load_id))
-        for name in ("time_series_data", "assets", "data_sources")
+        read_stored(spark, warehouse, name, without=load_id) for name in ("time_series_data", "assets", "data_sources")
     )
     plan = plan_points(triaged, points, now) | plan_entities(triaged, assets, sources, now)
-
-    # Everything that reads the stored tables is materialised before the first append: the point
-    # decisions already are (their predecessor table is checkpointed), the asset and source
-    # decisions and the run counts are checkpointed here, and the seq bases are scalars.
-    new_points = changes.append_versions(plan["candidates"], plan["point_decisions"], _max_seq(points), load_id)
-    new_assets = _stored_entities(plan["asset_candidates"], plan["asset_decisions"], _max_seq(assets), load_id).checkpoint()
-    new_sources = _stored_entities(plan["source_candidates"], plan["source_decisions"], _max_seq(sources), load_id).checkpoint()
+    seq = {name: last_seq(spark, warehouse, name) for name in ("time_series_data", "assets", "data_sources")}
     stats = run_stats(plan).checkpoint()
 
     write_side_output(triaged.filter(~F.col("accepted")).drop("accepted"), warehouse, "responses", load_id)
     write_side_output(plan["undated"], warehouse, "undated_records", load_id)
-    append_load(new_points, warehouse, "time_series_data", load_id)
-    append_load(new_assets, warehouse, "assets", load_id)
-    append_load(new_sources, warehouse, "data_sources", load_id)
+    new_points = changes.append_versions(plan["candidates"], plan["point_decisions"], seq["time_series_data"], load_id)
+    load.append(new_points, "time_series_data")
+    load.append(_stored_entities(plan["asset_candidates"], plan["asset_decisions"], seq["assets"], load_id), "assets")
+    load.append(_stored_entities(plan["source_candidates"], plan["source_decisions"], seq["data_sources"], load_id), "data_sources")
     return stats
 
 
@@ -168,18 +202,6 @@ def _stored_entities(candidates: DataFrame, decisions: DataFrame, max_seq: int,
     ).withColumn("seq", F.lit(max_seq) + F.col("load_order"))
 
 
-def _run_states(
-    runs: DataFrame, status: str, message: str, started: datetime, ended: datetime | None, seq: Column, error: str | None = None
-) -> DataFrame:
-    """One run log row for each of ``runs``, which have their counters."""
-    return runs.select(
-        "run_id", "provider", F.col("symbol").alias("asset_id"), F.lit(status).alias("status"),
-        F.lit(started).cast("timestamp").alias("requested_at"), F.lit(started).cast("timestamp").alias("started_at"),
-        F.lit(ended).cast("timestamp").alias("completed_at"), *COUNTERS, F.lit(message).alias("message"),
-        F.lit(error).cast("string").alias("error"), F.lit(ended or started).cast("timestamp").alias("system_date"), seq.alias("seq"),
-    )
-
-
 def apply_delete_requests(
     spark: SparkSession, requests: DataFrame, warehouse: str, now: datetime | None = None, load_id: str | None = None
 ) -> DataFrame:
@@ -190,23 +212,21 @@ def apply_delete_requests(
     checkpoint_root(spark)
     now = now or datetime.now(timezone.utc)
     load_id = load_id or new_load_id("delete")
-    points = read_stored(spark, warehouse, "time_series_data").filter(~F.col("load_id").eqNullSafe(load_id))
     ok, rejected = changes.tombstones(requests, now)
     numbered = number_rows(ok, [], ["request_id"], name="_n")
-    max_seq = _max_seq(points)
+    max_seq = last_seq(spark, warehouse, "time_series_data")
     rows = numbered.select(
         "*",
         changes.storage_id(F.lit(load_id), F.col("request_id")).alias("document_id"),
         F.lit(now).cast("timestamp").alias("system_date"),
         (F.lit(max_seq) + F.col("_n")).alias("seq"),
     ).drop("_n").checkpoint()
-    rejected = rejected.checkpoint()
     write_side_output(rejected, warehouse, "delete_requests", load_id)
     append_load(rows, warehouse, "time_series_data", load_id)
     return rows.select(*[c for c in ok.columns])
 
 
 def copy_table(spark: SparkSession, source_root: str, table: str, warehouse: str, load_id: str = "base") -> None:
-    """Copy a table into warehouse layout as one load folder, keeping its stored load ids."""
-    df = read_table(spark, source_root, table)
-    df.write.mode("overwrite").parquet(load_folder(warehouse, table, load_id))
+    """Copy a table into a warehouse as one load, keeping its stored load ids."""
+    with one_load(spark, warehouse, load_id) as load:
+        load.append(read_table(spark, source_root, table), table, keep_load_ids=True)

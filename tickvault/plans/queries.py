@@ -13,11 +13,27 @@ from datetime import date, datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickvault.operators import analytics, bars, catalog, changes, events, feeds, monitoring, reads, regression, reports, runs, versions
+from tickvault.operators import (
+    analytics,
+    bars,
+    candles,
+    catalog,
+    changes,
+    events,
+    feeds,
+    forecast,
+    monitoring,
+    reads,
+    regression,
+    reports,
+    returns,
+    runs,
+    versions,
+)
 from tickvault.plans import ingest
 from tickvault.sources import frames as FR
 from tickvault.sources import responses as R
-from tickvault.sources.tables import read_table, scan_time_series
+from tickvault.sources.tables import last_seq, read_table, scan_time_series
 
 
 def _ts(spark: SparkSession, root: str, asset: str | None = None, source: str | None = None) -> DataFrame:
@@ -360,8 +376,7 @@ def changed_sources_query(spark: SparkSession, root: str) -> DataFrame:
 def append_versions_query(spark: SparkSession, root: str) -> DataFrame:
     """The point versions a load of the landed responses would append (nothing is written)."""
     plan = _point_plan(spark, root)
-    ts = _ts(spark, root)
-    max_seq = ingest._max_seq(ts)
+    max_seq = last_seq(spark, root, "time_series_data")
     rows = changes.append_versions(plan["candidates"], plan["point_decisions"], max_seq, "preview")
     return rows.select(
         "run_id", "page_no", "row_no", "document_id", "seq", "id", "asset_id", "data_source_id", "business_date",
@@ -422,3 +437,23 @@ def source_freshness_query(spark: SparkSession, root: str) -> DataFrame:
 def load_history_query(spark: SparkSession, root: str) -> DataFrame:
     """What each load appended, and when."""
     return monitoring.load_history(_ts(spark, root), read_table(spark, root, "assets"), read_table(spark, root, "data_sources"))
+
+
+def price_revisions_query(spark: SparkSession, root: str) -> DataFrame:
+    """Current prices that were changed after they were first stored."""
+    return monitoring.price_revisions(_ts(spark, root))
+
+
+def daily_candles_query(spark: SparkSession, root: str) -> DataFrame:
+    """Daily bars of the exchange's streamed candles."""
+    return candles.daily_candles(read_table(spark, root, "frames"))
+
+
+def next_close_forecast_query(spark: SparkSession, root: str) -> DataFrame:
+    """The next close of each series, forecast from its newest point."""
+    return forecast.next_close_forecast(_ts(spark, root))
+
+
+def return_correlations_query(spark: SparkSession, root: str, min_dates: int = 10) -> DataFrame:
+    """How the daily returns of each pair of series move together."""
+    return returns.return_correlations(_ts(spark, root), min_dates)

@@ -159,6 +159,14 @@ PRICE_PREDICTIONS = _schema(
     ("job_name", STR),
 )
 
+# The newest version of each point, tombstones included.
+LATEST_POINTS = StructType([
+    TIME_SERIES_DATA[name] for name in (
+        "asset_id", "data_source_id", "business_date", "business_year", "document_id", "system_date", "deleted", "payload",
+        "payload_hash", "seq",
+    )
+])
+
 TABLES: dict[str, StructType] = {
     "time_series_data": TIME_SERIES_DATA,
     "assets": ASSETS,
@@ -170,4 +178,5 @@ TABLES: dict[str, StructType] = {
     "delete_requests": DELETE_REQUESTS,
     "yearly_summaries": YEARLY_SUMMARIES,
     "price_predictions": PRICE_PREDICTIONS,
+    "latest_points": LATEST_POINTS,
 }

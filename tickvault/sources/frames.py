@@ -72,6 +72,8 @@ def classify_frames(frames: DataFrame, drop_copies: bool = True) -> DataFrame:
         F.coalesce(has_k, F.lit(False)).alias("_has_k"),
         F.try_variant_get(parsed, "$.data.k.s", "string").alias("_symbol"),
         F.try_variant_get(parsed, "$.data.E", "bigint").alias("_event_ms"),
+        F.when(F.schema_of_variant(_get(parsed, "$.data.k.i")) == "STRING", F.try_variant_get(parsed, "$.data.k.i", "string")).alias("_interval"),
+        F.when(F.schema_of_variant(_get(parsed, "$.data.k.t")).isin(*INTEGER_KINDS), F.try_variant_get(parsed, "$.data.k.t", "bigint")).alias("_start_ms"),
         *[_price_literal(_get(parsed, f"$.data.k.{field}")).alias(f"_{key}") for field, key in PRICE_FIELDS],
         F.when(closed, F.lit("true")).otherwise(F.lit("false")).alias("_closed"),
     )

@@ -1,8 +1,8 @@
 """Readers of warehouse tables and landed inputs.
 
-A table lives at ``{root}/{name}.parquet`` (one file) or ``{root}/{name}/`` (a
-folder of load partitions written by this library). Both are read with the
-declared schema, so Parquet column pruning and filter pushdown apply.
+The warehouse's newest snapshot says which folders make up a table. A folder without snapshots,
+such as landed inputs, holds a table as ``{name}.parquet`` (one file), ``{name}/`` (a folder), or
+both. All are read with the declared schema, so Parquet column pruning and filter pushdown apply.
 """
 
 from __future__ import annotations
@@ -12,53 +12,51 @@ from pyspark.sql import functions as F
 
 from tickvault import schemas
 from tickvault.session import use_utc
+from tickvault.sources.snapshots import Part, path_exists, read_snapshot, replaced_by
 
 
-#: Folder of a warehouse with one marker for each load that has not appended all of its tables.
-UNFINISHED = "_unfinished"
-
-
-def on_file_system(spark: SparkSession, path: str) -> tuple:
-    """The file system of ``path`` (local, HDFS or object store), and the path as it takes it."""
-    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+def read_parts(spark: SparkSession, root: str, name: str, parts: list[Part]) -> DataFrame:
+    """The rows of table ``name`` in some of its parts; none gives an empty table."""
+    use_utc(spark)
+    if not parts:
+        return spark.createDataFrame([], schemas.TABLES[name])
+    paths = [f"{root.rstrip('/')}/{part['path']}" for part in parts]
+    return spark.read.schema(schemas.TABLES[name]).option("recursiveFileLookup", "true").parquet(*paths)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its file system."""
-    files, place = on_file_system(spark, path)
-    return bool(files.exists(place))
+def _parts(spark: SparkSession, root: str, name: str, without: str | None = None) -> list[Part]:
+    _, tables = read_snapshot(spark, root)
+    if tables is None:
+        return [{"path": path} for path in (f"{name}.parquet", name) if path_exists(spark, f"{root.rstrip('/')}/{path}")]
+    return [part for part in tables.get(name, []) if not replaced_by(part, without)]
 
 
-def unfinished_loads(spark: SparkSession, root: str) -> list[str]:
-    """The loads that are still appending, or stopped between two tables."""
-    files, folder = on_file_system(spark, f"{root.rstrip('/')}/{UNFINISHED}")
-    return [marker.getPath().getName() for marker in files.listStatus(folder)] if files.exists(folder) else []
+def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read one table with its declared schema; extra stored columns are ignored.
 
+    What a load appends counts once all of its tables are written. A table that does not exist raises an error,
+    unless the folder is a warehouse: there, a table that no load has written yet is empty."""
+    parts = _parts(spark, root, name)
+    if not parts and read_snapshot(spark, root)[1] is None:
+        parts = [{"path": f"{name}.parquet"}]
+    return read_parts(spark, root, name, parts)
 
-def table_locations(spark: SparkSession, root: str, name: str) -> list[str]:
-    """Where table ``name`` lives under ``root``: its file, its folder of loads, or both."""
-    base = f"{root.rstrip('/')}/{name}"
-    return [path for path in (f"{base}.parquet", base) if path_exists(spark, path)]
 
+def read_stored(spark: SparkSession, root: str, name: str, without: str | None = None) -> DataFrame:
+    """Read a warehouse table; one that no load has written yet is empty.
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one table with its declared schema; extra stored columns are ignored.
+    ``without`` leaves out what an earlier attempt of that load appended and a new one will replace."""
+    return read_parts(spark, root, name, _parts(spark, root, name, without))
 
-    Loads that were added beside a single-file table are read together with it. A load counts
-    once all of its tables are written; until then its rows are left out."""
-    use_utc(spark)
-    locations = table_locations(spark, root, name) or [f"{root.rstrip('/')}/{name}.parquet"]
-    rows = spark.read.schema(schemas.TABLES[name]).option("recursiveFileLookup", "true").parquet(*locations)
-    hidden = unfinished_loads(spark, root) if "load_id" in rows.columns else []
-    return rows.filter(F.coalesce(~F.col("load_id").isin(hidden), F.lit(True))) if hidden else rows
 
+def last_seq(spark: SparkSession, root: str, name: str) -> int:
+    """The greatest seq of a warehouse table, 0 if it has none.
 
-def read_stored(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read a warehouse table; one that no load has written yet is empty."""
-    if not table_locations(spark, root, name):
-        return spark.createDataFrame([], schemas.TABLES[name])
-    return read_table(spark, root, name)
+    Loads note theirs, so only parts that no load has written are read."""
+    parts = _parts(spark, root, name)
+    unknown = [part for part in parts if "last_seq" not in part]
+    found = read_parts(spark, root, name, unknown).agg(F.max("seq")).first()[0] if unknown else 0
+    return max([found or 0, *(part["last_seq"] for part in parts if "last_seq" in part)])
 
 
 def scan_time_series(spark: SparkSession, root: str) -> DataFrame:

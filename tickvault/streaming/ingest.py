@@ -5,8 +5,8 @@ is the only state. Each micro-batch is one load. Its id is made of an id that th
 checkpoint folder keeps and the batch number, so streams with other checkpoints never
 share one. A replayed micro-batch (after a failure between
 the write and the offset commit) excludes its own earlier output when reading
-stored history and then overwrites only its own partition, so it never stores
-twice. Events that an earlier batch of the stream has handled are skipped, however the
+stored history and then takes its place, so it never stores
+twice. A micro-batch compares its events with the table of latest versions, not with the history. Events that an earlier batch of the stream has handled are skipped, however the
 stream is cut into batches. Within a batch, events are taken in seq order and count as newer than
 anything stored.
 """
@@ -24,17 +24,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickvault import schemas
 from tickvault.operators import changes, events as E
+from tickvault.operators.versions import POINT_KEY
+from tickvault.plans.upkeep import latest_and_new_versions, refresh_if_due
 from tickvault.session import use_utc
 from tickvault.sources import frames as FR
-from tickvault.sources.sinks import append_load, applied_at_once, read_side_output, write_side_output
-from tickvault.sources.tables import path_exists, read_stored
+from tickvault.sources.sinks import one_load, read_side_output, write_side_output
+from tickvault.sources.snapshots import path_exists
+from tickvault.sources.tables import last_seq, read_stored
 
 STORED_POINTS = "stream_stored_points"
 # Instants in published messages keep their microseconds.
 MESSAGE_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
-def _clock() -> datetime:
+def wall_clock() -> datetime:
     return datetime.now(timezone.utc)
 
 
@@ -72,9 +75,7 @@ def load_event_batch(
     events = events.filter(F.col("seq").isNotNull()).dropDuplicates(["seq"]).checkpoint()
     if stream is not None:
         events = _not_handled(spark, events, warehouse, load_id, stream)
-    stored = read_stored(spark, warehouse, "time_series_data").filter(~F.col("load_id").eqNullSafe(load_id))
-    assets = read_stored(spark, warehouse, "assets").filter(~F.col("load_id").eqNullSafe(load_id))
-    sources = read_stored(spark, warehouse, "data_sources").filter(~F.col("load_id").eqNullSafe(load_id))
+    assets, sources = (read_stored(spark, warehouse, name, without=load_id) for name in ("assets", "data_sources"))
 
     cands = E.canonicalize_events(events, now).select(
         "*",
@@ -83,19 +84,18 @@ def load_event_batch(
         F.lit(0).alias("page_no"),
         F.col("event_seq").alias("row_no"),
     )
-    decisions = changes.changed_points(cands, stored)
-    max_seq = int(stored.agg(F.max("seq")).first()[0] or 0)
-    new_points = changes.append_versions(cands, decisions, max_seq, load_id).checkpoint()
-
+    refresh_if_due(spark, warehouse)
+    stored = latest_and_new_versions(spark, warehouse, cands, load_id)
+    decisions = changes.changed_points(cands, stored, POINT_KEY, compare_payloads=False)
+    seq = {name: last_seq(spark, warehouse, name) for name in ("time_series_data", "assets", "data_sources")}
+    new_points = changes.append_versions(cands, decisions, seq["time_series_data"], load_id).checkpoint()
     asset_c = E.stream_asset_candidates(events, now)
     source_c = E.stream_source_candidates(events, now)
-    new_assets = _stored(asset_c, changes.changed_assets(asset_c, assets), assets, load_id).checkpoint()
-    new_sources = _stored(source_c, changes.changed_sources(source_c, sources), sources, load_id).checkpoint()
 
-    with applied_at_once(spark, warehouse, load_id):
-        append_load(new_points, warehouse, "time_series_data", load_id)
-        append_load(new_assets, warehouse, "assets", load_id)
-        append_load(new_sources, warehouse, "data_sources", load_id)
+    with one_load(spark, warehouse, load_id, load_id.rpartition("-")[0]) as load:
+        load.append(new_points, "time_series_data")
+        load.append(_stored(asset_c, changes.changed_assets(asset_c, assets), seq["assets"], load_id), "assets")
+        load.append(_stored(source_c, changes.changed_sources(source_c, sources), seq["data_sources"], load_id), "data_sources")
     stored_rows = new_points.select(
         F.col("event_seq"), "id", "asset_id", "data_source_id", "business_date", "business_year", "payload",
         "payload_hash", "source_record_key",
@@ -104,13 +104,12 @@ def load_event_batch(
     return stored_rows
 
 
-def _stored(candidates: DataFrame, decisions: DataFrame, stored: DataFrame, load_id: str) -> DataFrame:
-    max_seq = int(stored.agg(F.max("seq")).first()[0] or 0)
+def _stored(candidates: DataFrame, decisions: DataFrame, max_seq: int, load_id: str) -> DataFrame:
+    """The candidates judged stored. A candidate's run_id and load_order are its event's seq."""
     kept = candidates.join(
         decisions.filter(F.col("decision") == "stored").select("run_id"), on="run_id", how="left_semi"
     )
-    # load_order is the candidate's first event seq: unique and increasing with arrival.
-    return kept.withColumn("document_id", changes.storage_id(F.lit(load_id), F.col("id"))).withColumn(
+    return kept.withColumn("document_id", changes.storage_id(F.lit(load_id), F.col("id"), F.col("run_id"))).withColumn(
         "seq", F.lit(max_seq) + F.col("load_order")
     )
 
@@ -133,7 +132,7 @@ def ingest_kline_stream(
     warehouse: str,
     checkpoint_location: str,
     symbols: list[str] | None = None,
-    clock: Callable[[], datetime] = _clock,
+    clock: Callable[[], datetime] = wall_clock,
     available_now: bool = True,
     name: str = "klines",
 ) -> StreamingQuery:
@@ -162,7 +161,7 @@ def ingest_event_topic(
     events_path: str,
     warehouse: str,
     checkpoint_location: str,
-    clock: Callable[[], datetime] = _clock,
+    clock: Callable[[], datetime] = wall_clock,
     available_now: bool = True,
     name: str = "events",
     source_format: str = "parquet",
@@ -178,10 +177,10 @@ def ingest_event_topic(
     if source_format == "kafka":
         opts = {"startingOffsets": "earliest", **(options or {})}
         raw = spark.readStream.format("kafka").options(**opts).load()
-        stream = _decoded(raw)
+        stream = decode_messages(raw)
     elif messages:
         reader = spark.readStream.schema("key string, value string").options(**(options or {})).format(source_format)
-        stream = _decoded(reader.option("recursiveFileLookup", "true").load(events_path))
+        stream = decode_messages(reader.option("recursiveFileLookup", "true").load(events_path))
     else:
         stream = spark.readStream.schema(schemas.MARKET_EVENTS).options(**(options or {})).format(source_format).load(
             events_path
@@ -195,7 +194,7 @@ def ingest_event_topic(
     return _start(stream, handle, checkpoint_location, available_now, name)
 
 
-def _decoded(messages: DataFrame) -> DataFrame:
+def decode_messages(messages: DataFrame) -> DataFrame:
     """The events in published messages."""
     value = F.from_json(F.col("value").cast("string"), schemas.MARKET_EVENTS, {"timestampFormat": MESSAGE_TIME_FORMAT})
     return messages.select(value.alias("event")).select("event.*")
