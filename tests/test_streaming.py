@@ -5,13 +5,16 @@ from __future__ import annotations
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import point, table, ts
-from tests.test_loader import empty_warehouse
+from tests.test_loader import empty_warehouse, responses
+from tickvault.plans.refresh import bootstrap_warehouse
 from tickvault.sources.sinks import append_load
 from tickvault.sources.tables import read_table
 from tickvault.streaming import ingest as streaming
+from tickvault.streaming.relay import relay_kline_topic
 
 
 def frame(seq, symbol, event_ms, close, closed=False):
@@ -137,3 +140,28 @@ def test_an_equal_payload_without_a_stored_hash_is_stored(spark, workdir):
     old = point(e["asset_id"], e["data_source_id"], e["event_time"], ts(2025, 1, 5), e["payload"], hash_=None)
     append_load(table(spark, "time_series_data", [old]), wh, "time_series_data", "old")
     assert streaming.load_event_batch(spark, table(spark, "market_events", [e]), wh, "s-0", ts(2025, 2, 1)).count() == 1
+
+
+def test_the_relay_accounts_for_every_event_and_goes_on_after_a_stop(spark, workdir):
+    source, topic, wh, ckpt, direct = (os.path.join(workdir, name) for name in ("src", "topic", "wh", "ck", "direct"))
+    land(spark, FRAMES[:4], source)
+    # The first run stops after publishing.
+    streaming.publish_kline_events(spark, source, topic, f"{ckpt}/publish", name="relay-publish", sink_format="parquet").awaitTermination()
+    relay_kline_topic(spark, source, topic, wh, ckpt, clock=lambda: ts(2025, 2, 1))
+    land(spark, FRAMES[4:], source)
+    rows = relay_kline_topic(spark, source, topic, wh, ckpt, clock=lambda: ts(2025, 2, 1)).collect()
+    got = {r.asset_id: (r.published_events, r.repeated_events, r.stored_points, r.skipped_events) for r in rows}
+    assert got == {"BINANCE/SPOT/AAAUSDT": (6, 1, 4, 1), "BINANCE/SPOT/BBBUSDT": (1, 0, 1, 0)}
+    run(spark, source, direct, os.path.join(workdir, "ck-direct"))
+    ids = lambda root: sorted((r["id"], r["payload_hash"]) for r in stored_points(spark, root).collect())
+    assert ids(wh) == ids(direct)
+
+
+def test_a_new_warehouse_holds_all_that_has_landed(spark, workdir):
+    wh, topic = os.path.join(workdir, "wh"), os.path.join(workdir, "topic")
+    table(spark, "market_events", [event(1, "kline"), event(2, "kline"), event(2, "kline")]).write.parquet(topic)
+    landed = responses(spark, run="a").unionByName(responses(spark, run="b"))
+    rows = bootstrap_warehouse(spark, wh, landed, topic, os.path.join(workdir, "ck"), ts(2026, 3, 4)).collect()
+    assert {(r.asset_id, r.point_versions, r.business_dates) for r in rows} == {("stub-btc-dataset/BTCUSD", 1, 1), ("BINANCE/SPOT/AAAUSDT", 2, 2)}
+    with pytest.raises(ValueError, match="already has points"):
+        bootstrap_warehouse(spark, wh, landed, topic, os.path.join(workdir, "ck2"))
