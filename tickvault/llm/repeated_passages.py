@@ -26,12 +26,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickvault.llm.storage import materialise
+from tickvault.llm.workers import text_parts
 
 MATCH_BYTES = 50
 ANCHOR_BYTES = 24
 
-#: Text of a batch, text whose keys one owner task holds, text hashed at a time (at most 2**22), and the fewest owners.
+#: Text of a batch, text whose keys are sent together (characters), text whose keys one owner task holds, text hashed
+#: at a time (at most 2**22), and the fewest owners.
 BATCH_BYTES = 4_000_000
+PART_CHARACTERS = 2_000_000
 OWNER_BYTES = 64_000_000
 SLICE_BYTES = 2**17
 FEWEST_OWNERS = 12
@@ -184,6 +187,11 @@ def _dealt_strings(batch: int, keys: np.ndarray, owners: int) -> pd.DataFrame:
     return pd.DataFrame({"owner": range(owners), "batch": batch, "keys": [part.tobytes() for part in np.split(keys, cuts)]})
 
 
+def _with_keys(dealt: pd.DataFrame) -> pd.DataFrame:
+    """The rows of owners that get any keys."""
+    return dealt[dealt["keys"].map(len) > 0]
+
+
 def _kind(found: pd.DataFrame, kind: str) -> np.ndarray:
     return _keys(found.loc[found["kind"] == kind, "keys"])
 
@@ -244,13 +252,15 @@ def remove_repeated_passages(spark: SparkSession, documents: DataFrame) -> DataF
     def gather(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for batch, own in frame.groupby("batch"):
-                strings = Strings(_bytes(own["text"]))
-                yield _dealt(batch, strings.stretch, strings.anchor, owners)
+                texts = own["text"].fillna("").tolist()
+                for part in text_parts(texts, PART_CHARACTERS):  # an Arrow batch can hold many times that
+                    strings = Strings([text.encode() for text in texts[part]])
+                    yield _with_keys(_dealt(batch, strings.stretch, strings.anchor, owners))
 
     def look_closer(own: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
         strings = Strings(_bytes(own["text"]))
         keys = strings.key[strings.of(np.isin(strings.stretch, _kind(found, "partly")))]
-        return _dealt_strings(int(own["batch"].iloc[0]) if len(own) else -1, keys, owners)
+        return _with_keys(_dealt_strings(int(own["batch"].iloc[0]) if len(own) else -1, keys, owners))
 
     def matched(keys: DataFrame, match, purpose: str) -> DataFrame:
         return materialise(spark, keys.groupBy("owner").applyInPandas(match, "batch int, kind string, keys binary"), purpose)
