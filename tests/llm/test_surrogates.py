@@ -1,6 +1,7 @@
 """Surrogates for personal data. All names, numbers, addresses and secrets here are made up for the test."""
 
 import re
+import time
 
 from tickvault.llm import surrogates
 from tickvault.llm.surrogates import assign_surrogates, entities_of, luhn_digit, replace_personal_data
@@ -62,3 +63,9 @@ def test_secrets_are_found_after_words_in_any_case():
 def test_ordinary_numbers_and_words_are_left_alone():
     for text in ("in 1999 and 2024-05-06 12:30", "sum 1,234,567.89", "Mr and Mrs", "the token of trust", "v1.2.3.4.5", "@home"):
         assert not list(entities_of(text)), text
+
+
+def test_a_million_characters_without_a_space_take_no_time():
+    start = time.perf_counter()
+    assert list(entities_of("token " + "aB3_" * 250_000)) == []
+    assert time.perf_counter() - start < 5

@@ -37,7 +37,7 @@ ENDINGS = {"latin": {"m": "n", "f": "na", "": "ser"}, "cyrillic": {"m": "н", "f
 _NAME = r"[^\W\d_]\w*(?:-\w+|['’](?![sS]\b)\w+)*"  # without the ending of a genitive
 _SECRET_WORD = r"(?i:token|secret|password|api[_-]?key)"
 _PATTERN = re.compile(
-    r"(?P<email>[\w.%+-]+@[\w-]+(?:\.[\w-]+)+)"
+    r"(?P<email>(?<![\w.%+-])[\w.%+-]++@[\w-]+(?:\.[\w-]+)+)"
     r"|(?P<ip>(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d))"
     r"|(?P<phone>(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){2,4}(?!\w)|(?<![\w+])\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?!\w))"
     r"|(?P<ssn>(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-]))"
