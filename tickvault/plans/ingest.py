@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tickvault.operators import changes, feeds
 from tickvault.operators.numbering import number_rows
-from tickvault.session import checkpoint_root, use_utc
+from tickvault.session import checkpoint_root, materialise, use_utc
 from tickvault.sources import responses as R
 from tickvault.sources.sinks import Load, append_load, one_load, write_side_output
 from tickvault.sources.tables import last_seq, read_stored, read_table
@@ -32,13 +32,13 @@ def plan_entities(
     triaged: DataFrame, stored_assets: DataFrame, stored_sources: DataFrame, now: datetime
 ) -> dict[str, DataFrame]:
     """The kept pages of triaged responses, and what they change in the asset and source catalogs."""
-    pages = feeds.kept_pages(triaged)
+    pages = materialise(feeds.kept_pages(triaged), "pages")
     page_order = number_rows(
         pages.select(*feeds.PAGE_KEY, "run_started_at"), [], ["run_started_at", "run_id", "page_no"], name="load_order"
     ).select(*feeds.PAGE_KEY, "load_order")
     raw_kept = feeds.raw_records(triaged).join(pages.select(*feeds.PAGE_KEY), on=feeds.PAGE_KEY, how="left_semi")
-    asset_candidates = feeds.derive_assets(pages, now).join(page_order, on=feeds.PAGE_KEY)
-    source_candidates = feeds.derive_sources(pages, raw_kept, now).join(page_order, on=feeds.PAGE_KEY)
+    asset_candidates = materialise(feeds.derive_assets(pages, now).join(page_order, on=feeds.PAGE_KEY), "assets")
+    source_candidates = materialise(feeds.derive_sources(pages, raw_kept, now).join(page_order, on=feeds.PAGE_KEY), "sources")
     return {
         "pages": pages,
         "asset_candidates": asset_candidates,
@@ -180,6 +180,8 @@ def _append_responses(load: Load, triaged: DataFrame, now: datetime) -> DataFram
         read_stored(spark, warehouse, name, without=load_id) for name in ("time_series_data", "assets", "data_sources")
     )
     plan = plan_points(triaged, points, now) | plan_entities(triaged, assets, sources, now)
+    for name in ("point_decisions", "asset_decisions", "source_decisions"):  # each is used for the rows and the counts
+        plan[name] = materialise(plan[name], name)
     seq = {name: last_seq(spark, warehouse, name) for name in ("time_series_data", "assets", "data_sources")}
     stats = run_stats(plan).checkpoint()
 
