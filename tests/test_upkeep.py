@@ -124,6 +124,20 @@ def test_a_compaction_or_refresh_that_stops_halfway_changes_nothing(spark, workd
     assert contents(read_table(spark, wh, POINTS)) == before and refresh_current_table(spark, wh).count() == 0
 
 
+def test_undoing_a_bad_period_gives_points_their_earlier_value_back(spark, workdir):
+    wh = os.path.join(workdir, "wh")
+    good = [version(day, 1, "1.0", hash_="h1") for day in (1, 2, 3, 4)] + [version(5, 1, deleted=True), version(6, 1)]
+    bad = [version(1, 10, "9.0"), version(2, 10, deleted=True), version(3, 10, "1.0"), version(4, 10, "9.0"), version(5, 10), version(7, 10)]
+    later = [version(4, 20, "2.0"), version(8, 10, deleted=True)]
+    load(spark, wh, "all", *good, *bad, *later)
+    undo = lambda: upkeep.undo_loads(spark, wh, ts(2025, 3, 5), ts(2025, 3, 15), ts(2025, 4, 1)).collect()
+    got = {(r.business_date.day, r.action, r.payload.get("close"), r.payload_hash) for r in undo()}
+    assert got == {(1, "restored", "1.0", "h1"), (2, "restored", "1.0", "h1"), (5, "deleted", None, None), (7, "deleted", None, None)}
+    now = {r.business_date.day: r.payload["close"] for r in current_points(read_table(spark, wh, POINTS)).collect()}
+    assert now == {1: "1.0", 2: "1.0", 3: "1.0", 4: "2.0", 6: "1.0"}
+    assert undo() == [] and read_table(spark, wh, POINTS).count() == 18
+
+
 def test_results_stay_readable_until_the_new_ones_are_complete(spark, workdir):
     root = os.path.join(workdir, "results")
     rows = spark.createDataFrame(

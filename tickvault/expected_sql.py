@@ -86,6 +86,7 @@ def expected_sql() -> dict[str, str]:
         "changed_sources": feeds.CHANGED_SOURCES_SQL,
         "daily_candles": candles.DAILY_CANDLES_SQL,
         "price_revisions": monitoring.PRICE_REVISIONS_SQL,
+        "series_risk": returns.SERIES_RISK_SQL,
         "return_correlations": returns.RETURN_CORRELATIONS_SQL,
         "ingest_provider_responses": feeds.INGEST_RUN_STATS_SQL,
     }

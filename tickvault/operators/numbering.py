@@ -15,13 +15,18 @@ task. ``number_rows`` instead:
    in the partitions before it. That carry table has one row per partition, a
    proven size bound, so it is broadcast.
 
-``with_previous`` uses the same layout to give every row its predecessor's values:
+``number_by_period`` is for wide rows whose order begins with a time: it counts per group and period
+from the narrow columns, so each row is shuffled once and none is written on the way.
+
+``with_previous`` uses the layout of ``number_rows`` to give every row its predecessor's values:
 within a partition from a window keyed by (group, partition), and for a
 partition's first row from the last row of the partition before it.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -107,6 +112,27 @@ def number_rows(
     return numbered.drop(_PID, _IDX, _GROUP, "first_group", "carry")
 
 
+def number_by_period(
+    df: DataFrame, by: list[str], period: Column, order: list[Column], unique: str, name: str = "position"
+) -> DataFrame:
+    """``df`` without copies (rows equal in ``unique``), numbered from 1 within each group of ``by`` in ``order``.
+
+    ``period`` must never fall along ``order``, which ends with ``unique``. A first pass over the narrow columns
+    counts the rows of each group and period; a group's rows before a period are the offset of its numbers. So a
+    task holds one period of a group, never all of it."""
+    keys = [*by, "_period"]
+    rows = df.withColumn("_period", period)
+    counts = rows.groupBy(*keys).agg(F.count_distinct(unique).alias("_rows"))
+    earlier = Window.partitionBy(*by).orderBy(F.col("_period").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*[F.col(c).alias(f"_of_{c}") for c in keys], F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy(*keys).orderBy(*order)
+    placed = rows.withColumn(name, F.dense_rank().over(within)).withColumn("_before", F.lag(unique).over(within))
+    placed = placed.filter(~F.col("_before").eqNullSafe(F.col(unique)))  # copies lie side by side
+    same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in keys])
+    numbered = placed.join(offsets, same).withColumn(name, (F.col(name) + F.col("_offset")).cast("long"))
+    return numbered.select(*df.columns, name)
+
+
 def with_previous(
     df: DataFrame,
     by: list[str],
@@ -117,7 +143,7 @@ def with_previous(
     """Add ``has_prev`` and ``prev_<c>`` for each of ``columns``: the values of the row just
     before each row in its group, in ``order``.
 
-    The same layout as ``number_rows``: a hot group is spread over several range
+    As in ``number_rows``, a hot group is spread over several range
     partitions, the in-partition predecessor comes from a window keyed by
     (group, partition), and the first row of a partition takes the last row of the
     partition before it from a broadcast table with one row per partition.

@@ -14,10 +14,10 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickvault.functions.values import first_number
+from tickvault.functions.values import duckdb_first_number, first_number
 from tickvault.operators.analytics import PRICE_KEYS
 from tickvault.operators.numbering import number_rows
-from tickvault.operators.versions import SERIES_KEY, current_points
+from tickvault.operators.versions import CURRENT_POINTS_SQL, SERIES_KEY, current_points
 from tickvault.session import materialise
 
 # Correlations run in Python workers; ship this code with the task so workers need not have this package installed.
@@ -27,11 +27,13 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 BLOCK_SERIES = 200
 
 
-def daily_prices(ts: DataFrame) -> DataFrame:
-    """The price of each series on each UTC date: that of its last current point with a price."""
+def daily_prices(ts: DataFrame, positive: bool = False) -> DataFrame:
+    """The price of each series on each UTC date: that of its last current point with a (``positive``) price."""
     prices = current_points(ts).select(
         *SERIES_KEY, "business_year", "business_date", first_number(PRICE_KEYS).alias("price")
     ).dropna()
+    if positive:
+        prices = prices.filter("price > 0")
     return prices.groupBy(*SERIES_KEY, F.to_date("business_date").alias("date")).agg(
         F.max_by("price", "business_date").alias("price")
     )
@@ -44,6 +46,36 @@ def daily_returns(prices: DataFrame) -> DataFrame:
     return changed.select(*SERIES_KEY, "date", (F.col("price") / F.col("before") - 1).alias("change"))
 
 
+def series_risk(ts: DataFrame) -> DataFrame:
+    """How risky each series with a daily return is.
+
+    ``value_at_risk`` is the return that one day in twenty falls to or below, ``expected_shortfall`` the mean of
+    these worst returns. ``max_drawdown`` is the deepest fall from an earlier peak, 0 (with null dates) without one."""
+    prices = daily_prices(ts, positive=True)
+    series = Window.partitionBy(*SERIES_KEY)
+    so_far = series.orderBy("date")
+    peak = F.max(F.struct("price", (-F.unix_date("date")).alias("day"))).over(so_far)
+    changed = prices.withColumn("change", F.col("price") / F.lag("price").over(so_far) - 1).withColumn("peak", peak)
+    ranked = changed.withColumn("place", F.row_number().over(series.orderBy(F.col("change").asc_nulls_last()))).withColumn(
+        "worst", F.ceil(F.count("change").over(series) / 20)
+    )
+    fall = F.struct(
+        (F.col("price") / F.col("peak.price") - 1).alias("depth"), "date", F.date_from_unix_date(-F.col("peak.day")).alias("peak")
+    )
+    found = ranked.groupBy(*SERIES_KEY).agg(
+        F.count("change").alias("return_count"),
+        F.stddev_samp("change").alias("volatility"),
+        F.max(F.when(F.col("place") == F.col("worst"), F.col("change"))).alias("value_at_risk"),
+        F.avg(F.when(F.col("place") <= F.col("worst"), F.col("change"))).alias("expected_shortfall"),
+        F.min(fall).alias("fall"),
+    )
+    fell = F.col("fall.depth") < 0
+    return found.filter("return_count > 0").select(
+        *SERIES_KEY, "return_count", "volatility", "value_at_risk", "expected_shortfall", F.col("fall.depth").alias("max_drawdown"),
+        F.when(fell, F.col("fall.peak")).alias("peak_date"), F.when(fell, F.col("fall.date")).alias("trough_date"),
+    )
+
+
 def _matrix(block: pd.DataFrame, dates: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The series of a block, which dates each has, and its returns on them less their mean (0 elsewhere)."""
     series, column = np.unique(block["series"], return_inverse=True)
@@ -105,19 +137,19 @@ def return_correlations(ts: DataFrame, min_dates: int = 10) -> DataFrame:
     )
 
 
-# Expected-result SQL (DuckDB) for the correlations.
-def _correlations_sql() -> str:
-    from tickvault.functions.values import duckdb_first_number
-    from tickvault.operators.versions import CURRENT_POINTS_SQL
-
-    return f"""
-WITH observed AS (
-  SELECT asset_id, data_source_id, business_date, {duckdb_first_number(PRICE_KEYS)} AS price
-  FROM ({CURRENT_POINTS_SQL}) WHERE asset_id IS NOT NULL AND data_source_id IS NOT NULL AND business_year IS NOT NULL
-), daily AS (
+# Expected-result SQL (DuckDB) for the correlations and the risk report.
+_DAILY_SQL = f"""
   SELECT asset_id, data_source_id, CAST(business_date AS DATE) AS date, arg_max(price, business_date) AS price
-  FROM observed WHERE price IS NOT NULL GROUP BY ALL
-), changes AS (
+  FROM (
+    SELECT asset_id, data_source_id, business_date, {duckdb_first_number(PRICE_KEYS)} AS price
+    FROM ({CURRENT_POINTS_SQL}) WHERE asset_id IS NOT NULL AND data_source_id IS NOT NULL AND business_year IS NOT NULL
+  )
+  WHERE price {{wanted}} GROUP BY ALL
+"""
+
+RETURN_CORRELATIONS_SQL = f"""
+WITH daily AS ({_DAILY_SQL.format(wanted="IS NOT NULL")}),
+changes AS (
   SELECT asset_id, data_source_id, date,
          price / lag(price) OVER (PARTITION BY asset_id, data_source_id ORDER BY date) - 1 AS change,
          lag(price) OVER (PARTITION BY asset_id, data_source_id ORDER BY date) AS before
@@ -130,5 +162,25 @@ FROM returns a JOIN returns b ON a.date = b.date AND (a.asset_id, a.data_source_
 GROUP BY ALL HAVING count(*) >= 10
 """
 
-
-RETURN_CORRELATIONS_SQL = _correlations_sql()
+SERIES_RISK_SQL = f"""
+WITH daily AS ({_DAILY_SQL.format(wanted="> 0")}),
+changes AS (
+  SELECT *, price / lag(price) OVER w - 1 AS change, max(price) OVER w AS peak, price / max(price) OVER w - 1 AS depth
+  FROM daily WINDOW w AS (PARTITION BY asset_id, data_source_id ORDER BY date)
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY asset_id, data_source_id ORDER BY change NULLS LAST) AS place,
+         ceil(count(change) OVER (PARTITION BY asset_id, data_source_id) / 20) AS worst
+  FROM changes
+), report AS (
+  SELECT asset_id, data_source_id, count(change) AS return_count, stddev_samp(change) AS volatility,
+         max(change) FILTER (place = worst) AS value_at_risk, avg(change) FILTER (place <= worst) AS expected_shortfall,
+         min(depth) AS max_drawdown
+  FROM ranked GROUP BY ALL HAVING count(change) > 0
+), trough AS (
+  SELECT c.asset_id, c.data_source_id, min(c.date) AS trough_date, arg_min(c.peak, c.date) AS peak
+  FROM changes c JOIN report r USING (asset_id, data_source_id) WHERE c.depth = r.max_drawdown AND c.depth < 0 GROUP BY ALL
+)
+SELECT r.*, (SELECT min(date) FROM daily d WHERE d.asset_id = t.asset_id AND d.data_source_id = t.data_source_id
+             AND d.price = t.peak) AS peak_date, t.trough_date
+FROM report r LEFT JOIN trough t USING (asset_id, data_source_id)
+"""

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickvault.functions.values import is_live, utc_instant
-from tickvault.operators.numbering import number_rows, with_previous
+from tickvault.operators.numbering import number_by_period, number_rows, with_previous
 
 POINT_KEY = ["asset_id", "data_source_id", "business_date"]
 SERIES_KEY = ["asset_id", "data_source_id"]
@@ -96,6 +96,11 @@ def history_order() -> list:
     ]
 
 
+def _in_history_order(rows: DataFrame) -> DataFrame:
+    """``rows`` without copies, with their ``position`` in their series."""
+    return number_by_period(rows, SERIES_KEY, F.date_trunc("month", "business_date"), history_order(), "document_id")
+
+
 def series_history(
     ts: DataFrame, asset: str | None = None, source: str | None = None, year: int | None = None
 ) -> DataFrame:
@@ -103,10 +108,8 @@ def series_history(
     ts = filter_series(ts, asset, source)
     if year is not None:
         ts = ts.filter(F.col("business_year") == year)
-    rows = drop_copies(
-        ts.select("asset_id", "data_source_id", "document_id", "business_date", "system_date", "seq", "deleted", "payload")
-    )
-    return number_rows(rows, SERIES_KEY, history_order()).select(
+    rows = ts.select("asset_id", "data_source_id", "document_id", "business_date", "system_date", "seq", "deleted", "payload")
+    return _in_history_order(rows).select(
         "asset_id", "data_source_id", "position", "document_id", "business_date", "system_date", "deleted", "payload"
     )
 
@@ -127,12 +130,10 @@ def history_range(
         ts = ts.filter(F.col("business_date") >= utc_instant(start))
     if end is not None:
         ts = ts.filter(F.col("business_date") <= utc_instant(end))
-    rows = drop_copies(
-        ts.filter(is_live()).select(
-            "asset_id", "data_source_id", "document_id", "business_date", "system_date", "seq", "payload"
-        )
+    rows = ts.filter(is_live()).select(
+        "asset_id", "data_source_id", "document_id", "business_date", "system_date", "seq", "payload"
     )
-    return number_rows(rows, SERIES_KEY, history_order()).select(
+    return _in_history_order(rows).select(
         "asset_id", "data_source_id", "position", "document_id", "business_date", "system_date", "payload"
     )
 
@@ -147,13 +148,10 @@ def point_history(
     ts = filter_series(ts, asset, source)
     if date is not None:
         ts = ts.filter(F.col("business_date") == utc_instant(date))
-    rows = drop_copies(
-        ts.select(
-            "asset_id", "data_source_id", "business_date", "document_id", "system_date", "seq", "deleted",
-            "payload", "payload_hash",
-        )
-    )
-    return number_rows(rows, POINT_KEY, newest_first(), name="version").select(
+    rows = drop_copies(ts.select(*POINT_KEY, "document_id", "system_date", "deleted", "payload", "payload_hash"))
+    keys = drop_copies(ts.select(*POINT_KEY, "document_id", "system_date", "seq"))
+    placed = number_rows(keys, POINT_KEY, newest_first(), name="version").select("document_id", "version")
+    return rows.join(placed, "document_id").select(
         "asset_id", "data_source_id", "business_date", "version", "document_id", "system_date", "deleted",
         "payload", "payload_hash",
     )

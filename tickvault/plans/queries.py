@@ -457,3 +457,8 @@ def next_close_forecast_query(spark: SparkSession, root: str) -> DataFrame:
 def return_correlations_query(spark: SparkSession, root: str, min_dates: int = 10) -> DataFrame:
     """How the daily returns of each pair of series move together."""
     return returns.return_correlations(_ts(spark, root), min_dates)
+
+
+def series_risk_query(spark: SparkSession, root: str) -> DataFrame:
+    """Volatility, worst returns and deepest fall of each series."""
+    return returns.series_risk(_ts(spark, root))

@@ -1,10 +1,10 @@
-"""Upkeep of a warehouse: a table of every point's latest version, and fewer, larger files.
+"""Upkeep of a warehouse: a table of every point's latest version, fewer and larger files, and undoing bad loads.
 
 The table of latest versions is cut into buckets by series and month, so that a load finds the
 latest versions of its own points without reading the history, and a refresh rewrites only the
 buckets with new versions. A bucket holds one version for each point key, tombstones included.
 
-Both jobs write new files first and then switch to them in one step. One that breaks off changes
+All jobs write new files first and then switch to them in one step. One that breaks off changes
 nothing and can simply be run again.
 """
 
@@ -12,18 +12,21 @@ from __future__ import annotations
 
 import math
 import uuid
+from datetime import datetime, timezone
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickvault import schemas
-from tickvault.functions.values import is_live
+from tickvault.functions.values import is_live, utc_instant
+from tickvault.operators.changes import storage_id
+from tickvault.operators.numbering import number_rows
 from tickvault.operators.versions import POINT_KEY, newest_per
 from tickvault.session import materialise, use_utc
-from tickvault.sources.sinks import SORT_KEYS, write_part
+from tickvault.sources.sinks import SORT_KEYS, one_load, write_part
 from tickvault.sources.snapshots import Part, Tables, change_tables, describe_part, ensure_snapshots, read_snapshot, replaced_by, settled
-from tickvault.sources.tables import read_parts, read_stored
+from tickvault.sources.tables import last_seq, read_parts, read_stored
 
 POINTS, LATEST = "time_series_data", "latest_points"
 
@@ -175,3 +178,41 @@ def compact_warehouse(spark: SparkSession, warehouse: str, target_bytes: int = T
         ).select(F.lit(table).alias("table_name"), "*", files[0].alias("files_before"), files[1].alias("files_after"))
 
     return reduce(DataFrame.unionByName, map(report, stored))
+
+
+def undo_loads(
+    spark: SparkSession, warehouse: str, stored_from: datetime, stored_to: datetime, now: datetime | None = None
+) -> DataFrame:
+    """Give the points that were last stored from ``stored_from`` to before ``stored_to`` their earlier value back.
+
+    No version is removed: each point whose value changes gets a new version with the latest payload from before
+    that time (``restored``), or a tombstone if it was deleted or missing then (``deleted``). Points stored again
+    later keep their value. Returns the new versions; a second run appends none."""
+    use_utc(spark)
+    now = now or datetime.now(timezone.utc)
+    versions = read_stored(spark, warehouse, POINTS)
+    stored = F.col("system_date")
+    undone = newest_per(versions, POINT_KEY).filter((stored >= utc_instant(stored_from)) & (stored < utc_instant(stored_to)))
+    before = newest_per(versions.filter(stored < utc_instant(stored_from)), POINT_KEY).filter(is_live())
+    before = before.select(*[F.col(c).alias(f"old_{c}") for c in before.columns])
+    same_key = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"old_{c}")) for c in POINT_KEY])
+    restored = F.col("old_document_id").isNotNull()
+    payloads = [F.array_sort(F.map_entries(c)) for c in ("payload", "old_payload")]
+    unchanged = F.when(restored, is_live() & payloads[0].eqNullSafe(payloads[1])).otherwise(~is_live())
+    changed = undone.join(before, same_key, "left").filter(~unchanged)
+    kept = {c: F.when(restored, F.col(f"old_{c}")) for c in ("provider", "dataset", "payload_hash", "ingestion_run_id")}
+    load_id = f"undo-{uuid.uuid4().hex}"
+    rows = changed.select(
+        *POINT_KEY, "business_year", "id", "source_record_key", *[column.alias(c) for c, column in kept.items()],
+        F.when(restored, F.col("old_payload")).otherwise(F.create_map().cast("map<string,string>")).alias("payload"),
+        (~restored).alias("deleted"),
+        F.lit(now).cast("timestamp").alias("system_date"),
+        F.create_map(F.lit("operation"), F.lit("undo-load")).alias("request_context"),
+        storage_id(F.lit(load_id), F.col("document_id")).alias("document_id"),
+    )
+    numbered = number_rows(rows, [], ["document_id"], name="_n")
+    numbered = numbered.withColumn("seq", F.lit(last_seq(spark, warehouse, POINTS)) + F.col("_n"))
+    with one_load(spark, warehouse, load_id) as load:
+        written = load.append(numbered, POINTS)
+    action = F.when(F.col("deleted"), "deleted").otherwise("restored")
+    return written.select(*POINT_KEY, action.alias("action"), "payload", "payload_hash")
