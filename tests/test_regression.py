@@ -104,3 +104,21 @@ def test_bar_windows_count_rows_not_days(spark):
     assert [r["close"] for r in got] == [3.0, 4.0, 5.0, 6.0, 7.0, 8.0, 9.0]
     quote = bars.latest_quotes(df, date(2025, 4, 7)).collect()
     assert quote[0]["close"] == 8.0
+
+
+def test_metrics_of_a_known_model(spark):
+    """The model predicts the open plus one; the labels are 12, 14 and 19 for opens of 10, 14 and 18."""
+    day = lambda n, open_, close: point("SRC/J", "SRC", ts(2025, 1, n), ts(2025, 2, 1), {"open": str(open_), "close": str(close)}, doc=f"m{n}")
+    rows = regression.regression_features(table(spark, "time_series_data", [day(1, 10, 12), day(2, 14, 14), day(3, 18, 19), day(4, 1, 99)]))
+    split = spark.createDataFrame(
+        [(f"m{n}", "SRC/J", "SRC", n == 4, n < 4) for n in range(1, 5)],
+        "document_id string, asset_id string, data_source_id string, is_train boolean, is_test boolean",
+    )
+    coefs = {f"coef_{f}": 1.0 if f == "open" else 0.0 for f in regression.FEATURES}
+    models = spark.createDataFrame([("SRC/J", "SRC", 1, 1.0, *coefs.values())], regression.MODEL_SCHEMA)
+    got = regression.evaluate_models(rows, split, models).first()
+    # Errors are 1, -1 and 0; the labels vary by 26 / 3 around their mean of 15.
+    assert got["n_test"] == 3
+    assert math.isclose(got["rmse"], math.sqrt(2 / 3)) and math.isclose(got["r2"], 1 - 2 / 26)
+    scored = regression.predict(rows, models).orderBy("document_id").collect()
+    assert [r["predicted_close"] for r in scored] == [11.0, 15.0, 19.0, 2.0]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+import os
 import time
 from datetime import date, datetime, timedelta, timezone
 
@@ -170,3 +172,19 @@ def test_date_arguments_are_read_in_utc(spark, monkeypatch):
     finally:
         monkeypatch.undo()
         time.tzset()
+
+
+def test_exported_lines_can_be_read_back(spark, workdir):
+    rows = [
+        point("X/Y", "X", ts(2025, 1, 2), ts(2025, 2, 1, us=5), {"close": "2.5", "note": '"a \\"b\\""', "gone": None}),
+        point("X/Y", "X", ts(2025, 1, 1), ts(2025, 2, 1), {"close": "1.0"}),
+        point("X/Z", "X", ts(2025, 1, 1), ts(2025, 2, 1), {"close": "9.0"}),
+    ]
+    path = os.path.join(workdir, "lines")
+    reads.export_series_ndjson(table(spark, "time_series_data", rows), "X/Y", "X", path=path)
+    lines = [json.loads(row.value) for row in spark.read.text(path).collect()]
+    assert sorted(lines, key=lambda line: line["businessDate"], reverse=True) == [
+        {"businessDate": "2025-01-02T00:00:00Z", "systemDate": "2025-02-01T00:00:00.000005Z",
+         "payload": {"close": 2.5, "note": 'a "b"', "gone": None}},
+        {"businessDate": "2025-01-01T00:00:00Z", "systemDate": "2025-02-01T00:00:00.000000Z", "payload": {"close": 1.0}},
+    ]
