@@ -34,7 +34,7 @@ def content_key(*columns: Column) -> Column:
 
 
 def _sorted_map(c: str) -> Column:
-    return F.array_sort(F.map_entries(F.col(c)))
+    return F.sort_array(F.map_entries(F.col(c)))
 
 
 def prune_history(stored: DataFrame, candidates: DataFrame) -> DataFrame:

@@ -160,7 +160,7 @@ def point_history(
 def collapse_repeats(ts: DataFrame) -> DataFrame:
     """The versions a sequential loader would have kept: A, A, B, A keeps A, B, A."""
     key = ["asset_id", "data_source_id", "business_year", "business_date"]
-    content = F.sha2(F.to_json(F.array_sort(F.map_entries("payload"))), 256)  # in place of the payload, which is wide
+    content = F.sha2(F.to_json(F.sort_array(F.map_entries("payload"))), 256)  # in place of the payload, which is wide
     rows = drop_copies(
         ts.select(*key, "document_id", "system_date", "seq", "deleted", "payload_hash", content.alias("content"))
     )
