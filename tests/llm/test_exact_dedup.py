@@ -28,10 +28,10 @@ def expected(rows):
     return sorted(out)
 
 
-@pytest.mark.parametrize("key_bits", [64, 1])
-def test_matches_a_dictionary(spark, key_bits):
+@pytest.mark.parametrize(("key_bits", "capacity"), [(64, 100), (64, 1), (1, 1)])
+def test_matches_a_dictionary(spark, key_bits, capacity):
     table = spark.createDataFrame([(*row, "x", 2) for row in ROWS], "doc_id long, text string, key string, kept int")
-    got = group_equal_texts(spark, table, key_bits=key_bits).collect()
+    got = group_equal_texts(spark, table.repartition(5), capacity, key_bits).collect()
     assert sorted(map(tuple, got)) == expected(ROWS)
 
 

@@ -1,15 +1,13 @@
-"""Groups of documents with equal text, stored in an extendible-hash index on shared files.
+"""Groups of documents with equal text, found in an extendible-hash index on shared files.
 
-Grouping by key and bytes finds the copies; the index keeps what it found. It has
-one entry for each different text, stored in bucket folders. A bucket owns a range of 64-bit keys: the keys that start with its bits. A directory
-maps the leading bits of a key to its bucket. As long as a bucket holds more
-entries than its capacity, the directory doubles (it looks at one more bit) and
-the overfull buckets split; slots whose buckets were not overfull keep sharing one.
+The index has one entry for each different text, stored in bucket folders. A bucket owns a range of
+64-bit keys: the keys that start with its bits. A directory maps the leading bits of a key to its
+bucket. As long as a bucket holds more entries than its capacity, the directory doubles (it looks at
+one more bit) and the overfull buckets split; slots whose buckets were not overfull keep sharing one.
 
-Copies never meet in one task: each task first folds equal texts together, so a
-text that a third of all documents repeat costs one entry for each task. Texts are
-folded by their bytes, not by their keys; different texts with one key become
-separate entries of its chain, told apart by their SHA-256.
+Texts go to the task that owns their bucket, and equal ones meet there: texts with one key are a
+chain whose members are told apart by their bytes. Before that, copies are folded where they are read,
+so a text that a third of all documents repeat reaches its owner at most ``FOLDS`` times.
 
 Everything here is DataFrame expressions: no Python runs on the executors.
 """
@@ -29,10 +27,13 @@ from tickvault.session import scratch_path
 BLANKS = " \t\n\x0b\x0c\r"
 
 #: Entries a bucket holds before it splits; leading key bits a directory looks at, at first and at most.
-BUCKET_CAPACITY = 1_000_000
+BUCKET_CAPACITY = 100_000
 FIRST_DEPTH = 5
 LAST_DEPTH = 24
 
+#: Copies of one text that can reach the owner of its bucket.
+FOLDS = 64
+
 
 def without_blanks(text: Column) -> Column:
     """``text`` without its blank characters; null counts as empty."""
@@ -69,15 +70,41 @@ def build_directory(entries: DataFrame, capacity: int = BUCKET_CAPACITY) -> tupl
     return depth, buckets
 
 
-def write_index(spark: SparkSession, entries: DataFrame, capacity: int = BUCKET_CAPACITY) -> DataFrame:
-    """Store ``entries`` in one folder for each bucket; one task owns a bucket's range of keys."""
-    entries = materialise(spark, entries, "text-entries")
-    depth, buckets = build_directory(entries, capacity)
-    directory = F.lit(buckets)
-    owned = entries.withColumn("bucket", F.element_at(directory, _slot(F.col("key"), depth) + 1))
+def bucket_of(key: Column, depth: int, buckets: list[int]) -> Column:
+    """The bucket that the directory names for a key."""
+    directory = F.split(F.lit(",".join(map(str, buckets))), ",").cast("array<int>")  # one literal, however long
+    return F.element_at(directory, _slot(key, depth) + 1)
+
+
+def write_index(spark: SparkSession, texts: DataFrame) -> DataFrame:
+    """One entry for each different text of ``texts`` (bucket, key, plain, points, doc_id), in one folder for each bucket."""
+    # Longest text first, then smallest id, as one decimal: Spark folds decimals in a hash table, structs only by sorting.
+    wide = F.lit(Decimal(2**64))
+    points = F.when(F.col("doc_id").isNotNull(), F.coalesce("points", F.lit(0))).cast("decimal(12,0)")
+    folded = (
+        texts.withColumn("fold", F.spark_partition_id() % FOLDS)
+        .groupBy("bucket", "key", "plain", "fold")
+        .agg(
+            F.count(F.lit(1)).alias("copies"),
+            F.max(points).alias("longest"),
+            F.max(points * wide - F.col("doc_id").cast("decimal(20,0)")).alias("best"),
+        )
+    )
+    entries = (
+        folded.repartition("bucket")
+        .groupBy("bucket", "key", "plain")
+        .agg(F.sum("copies").alias("group_size"), F.max("longest").alias("longest"), F.max("best").alias("best"))
+        .select(
+            "bucket",
+            "key",
+            F.sha2("plain", 256).alias("text_sha256"),
+            "group_size",
+            (F.col("longest") * wide - F.col("best")).cast("long").alias("keep_id"),
+        )
+    )
     path = scratch_path(spark, "text-index")
-    owned.repartition("bucket").write.partitionBy("bucket").parquet(path)
-    return spark.read.schema(owned.schema).parquet(path)
+    entries.write.partitionBy("bucket").parquet(path)
+    return spark.read.schema(entries.schema).parquet(path)
 
 
 def group_equal_texts(
@@ -96,26 +123,10 @@ def group_equal_texts(
     plain = documents.select("doc_id", F.length("text").alias("points"), without_blanks(F.col("text")).alias("plain"))
     keyed = plain.withColumn("key", F.shiftleft(F.xxhash64("plain"), 64 - key_bits))
     rows = materialise(spark, keyed.select("doc_id", "key", F.sha2("plain", 256).alias("text_sha256")), "text-keys")
-
-    # Longest text first, then smallest id, as one decimal: Spark folds decimals in a hash table, structs only by sorting.
-    wide = F.lit(Decimal(2**64))
-    points = F.when(F.col("doc_id").isNotNull(), F.coalesce("points", F.lit(0))).cast("decimal(12,0)")
-    entries = (
-        keyed.groupBy("key", "plain")
-        .agg(
-            F.count(F.lit(1)).alias("group_size"),
-            F.max(points).alias("longest"),
-            F.max(points * wide - F.col("doc_id").cast("decimal(20,0)")).alias("best"),
-        )
-        .select(
-            "key",
-            F.sha2("plain", 256).alias("text_sha256"),
-            "group_size",
-            (F.col("longest") * wide - F.col("best")).cast("long").alias("keep_id"),
-        )
-    )
-    index = write_index(spark, entries, capacity).drop("bucket")
-    return rows.join(index, ["key", "text_sha256"]).select(
+    depth, buckets = build_directory(materialise(spark, rows.select("key").distinct(), "different-keys"), capacity)
+    bucket = bucket_of(F.col("key"), depth, buckets)
+    index = write_index(spark, keyed.withColumn("bucket", bucket))
+    return rows.withColumn("bucket", bucket).join(index, ["bucket", "key", "text_sha256"]).select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"
     )
 
