@@ -21,7 +21,7 @@ def every_window(documents, items):
 
 def test_matches_every_window(spark, monkeypatch):
     monkeypatch.setattr(dc, "BATCH_BYTES", 3_000)
-    monkeypatch.setattr(dc, "ITEMS_PER_PASS", 7)
+    monkeypatch.setattr(dc, "BYTES_PER_PASS", 1_500)
     rng = random.Random(8)
     text = lambda n: " ".join(rng.choice(["the", "of", "É", "X"]) + str(rng.randint(0, 400)) for _ in range(n))
     items = [(i, text(rng.randint(12, 60))) for i in range(16)] + [(90, None), (91, " "), (92, "Only Three Words"), (93, "same " * 9)]
@@ -61,4 +61,12 @@ def test_all_items_within_the_radius_are_found():
             for bit in rng.sample(range(64), bits):
                 changed ^= 1 << bit
             near = {i for i, other in enumerate(index.prints) if (other ^ changed).bit_count() <= dc.MAX_BITS}
-            assert number in near and set(index.within_radius(changed)) == near
+            everything = set(range(len(index.prints)))
+            assert number in near and set(index.within_radius(changed, everything)) == near
+            assert set(index.within_radius(changed, {number, 0})) == near & {number, 0}
+
+
+def test_parts_of_the_benchmark_are_bounded_by_their_bytes():
+    items = [(1, "abc"), (2, None), (3, "é"), (4, "x" * 20), (5, "ab")]
+    assert list(dc._parts(iter(items), 5)) == [items[:3], items[3:4], items[4:]]
+    assert list(dc._parts(iter([]), 5)) == []

@@ -1,6 +1,6 @@
 """Documents that contain benchmark items, so that they can be kept out of training.
 
-The benchmark is the query set: it is indexed in blocks of bounded size, and each block
+The benchmark is the query set: it is indexed in parts of bounded size, and each part
 is compared with every document where the document is read. For a document:
 
 1. windows as long as an item are laid at every word shingle that the text shares with it, and
@@ -9,7 +9,8 @@ is compared with every document where the document is read. For a document:
    similar enough are left out.
 2. a window's SimHash is looked up among the items'. Fingerprints are cut into blocks of
    bits; two of them that differ in at most ``MAX_BITS`` bits must be nearly equal in one
-   block, so probing the near values of every block finds all items within that radius.
+   block, so probing the near values of every block finds all items within that radius. Only
+   items that share the shingle for which the window was laid are looked for.
 3. each candidate is confirmed by its exact similarity: the shingles that window and item
    share, over all that either has, each weighted by how often it occurs.
 """
@@ -19,7 +20,6 @@ from __future__ import annotations
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -35,10 +35,11 @@ LEAST_SHARED = MIN_SIMILARITY / (1 + MIN_SIMILARITY) - 1e-9
 MAX_BITS = 23
 BLOCK_BITS = 8
 _PROBE_BITS = MAX_BITS // (64 // BLOCK_BITS)
+_NONE: frozenset[int] = frozenset()
 _PROBES = [mask for mask in range(2**BLOCK_BITS) if mask.bit_count() <= _PROBE_BITS]
 
-#: Benchmark items that one pass over the documents looks for.
-ITEMS_PER_PASS = 50_000
+#: Bytes of benchmark text that one pass over the documents looks for; a longer item has a pass of its own.
+BYTES_PER_PASS = 4_000_000
 
 #: Text bytes hashed at a time.
 BATCH_BYTES = 4_000_000
@@ -111,16 +112,17 @@ class BenchmarkIndex:
         self.shingles = [shingles_of(words) for _, words in self.items]
         self.sizes = sorted({min(SHINGLE_WORDS, len(words)) for _, words in self.items})
         self.prints: list[int] = []
-        self.near = [defaultdict(list) for _ in range(64 // BLOCK_BITS)]
-        where: dict[int, dict[int, set[tuple[int, int]]]] = {size: defaultdict(set) for size in self.sizes}
+        self.near = [defaultdict(set) for _ in range(64 // BLOCK_BITS)]
+        # For each shingle, where it stands in items of which length, and in which items.
+        where: dict[int, dict[int, dict[tuple[int, int], list[int]]]] = {size: defaultdict(dict) for size in self.sizes}
         for number, (_, words) in enumerate(self.items):
             size = min(SHINGLE_WORDS, len(words))
             hashes = shingle_hashes(word_hashes([b" ".join(words)])[0], size)
             for place, value in enumerate(hashes.tolist()):
-                where[size][value].add((place, len(words)))
+                where[size][value].setdefault((place, len(words)), []).append(number)
             self.prints.append(simhash(hashes))
             for block, buckets in enumerate(self.near):
-                buckets[self.prints[-1] >> block * BLOCK_BITS & 2**BLOCK_BITS - 1].append(number)
+                buckets[self.prints[-1] >> block * BLOCK_BITS & 2**BLOCK_BITS - 1].add(number)
         self.windows = where
         self.known = {size: np.array(sorted(found), np.uint64) for size, found in where.items()}
         self.maybe = {}
@@ -128,13 +130,15 @@ class BenchmarkIndex:
             self.maybe[size] = np.zeros(2**20, bool)
             self.maybe[size][known >> np.uint64(44)] = True
 
-    def within_radius(self, fingerprint: int) -> list[int]:
-        """The items whose fingerprints differ in at most ``MAX_BITS`` bits."""
+    def within_radius(self, fingerprint: int, among: set[int]) -> list[int]:
+        """The items of ``among`` whose fingerprints differ in at most ``MAX_BITS`` bits."""
         found: set[int] = set()
         for block, buckets in enumerate(self.near):
             value = fingerprint >> block * BLOCK_BITS & 2**BLOCK_BITS - 1
             for mask in _PROBES:
-                found.update(buckets.get(value ^ mask, ()))
+                found |= among & buckets.get(value ^ mask, _NONE)
+                if len(found) == len(among):
+                    break
         return [number for number in found if (self.prints[number] ^ fingerprint).bit_count() <= MAX_BITS]
 
     def leaks(self, text: bytes, hits: list[tuple[int, int, int]]) -> Iterator[tuple[int, float, int, int]]:
@@ -142,24 +146,23 @@ class BenchmarkIndex:
 
         ``hits`` are the shared shingles: their size, hash and place."""
         words = text.split()
-        windows = {
-            (min(max(start, 0), max(len(words) - length, 0)), length, size)
-            for size, value, place in hits
-            for before, length in self.windows[size][value]
-            for start in (place - before, place)
-        }
+        windows = defaultdict(list)
+        for size, value, place in hits:
+            for (before, length), numbers in self.windows[size][value].items():
+                for start in {place - before, place}:
+                    windows[min(max(start, 0), max(len(words) - length, 0)), length, size].append(numbers)
         places = defaultdict(list)
         for size, _, place in sorted(hits, key=lambda hit: hit[2]):
             places[size].append(place)
         best: dict[int, tuple[float, int, int]] = {}
-        for start, length, size in sorted(windows):
+        for (start, length, size), laid_by in sorted(windows.items(), key=lambda window: window[0]):
             window = words[start : start + length]
             shared = bisect_right(places[size], start + len(window) - size) - bisect_left(places[size], start)
             if shared < LEAST_SHARED * (len(window) + length - 2 * size + 2):
                 continue
             own = shingles_of(window)
             hashes = shingle_hashes(word_hashes([b" ".join(window)])[0], min(SHINGLE_WORDS, len(window)))
-            for number in self.within_radius(simhash(hashes)):
+            for number in self.within_radius(simhash(hashes), set().union(*laid_by)):
                 alike = similarity(own, self.shingles[number])
                 if alike >= MIN_SIMILARITY and alike > best.get(number, (0.0,))[0]:
                     best[number] = (alike, start, len(window))
@@ -193,6 +196,20 @@ class BenchmarkIndex:
         return pd.DataFrame(rows, columns=["doc_id", "item_id", "similarity", "first_word", "n_words"])
 
 
+def _parts(items: Iterator[tuple[int, str | None]], size: int) -> Iterator[list[tuple[int, str | None]]]:
+    """``items`` in lists of at most ``size`` bytes of text; a longer item stands alone."""
+    part, held = [], 0
+    for item in items:
+        own = len((item[1] or "").encode())
+        if part and held + own > size:
+            yield part
+            part, held = [], 0
+        part.append(item)
+        held += own
+    if part:
+        yield part
+
+
 def find_leaks(spark: SparkSession, documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row for each benchmark item that a document contains; clean documents have none.
 
@@ -204,10 +221,10 @@ def find_leaks(spark: SparkSession, documents: DataFrame, benchmark: DataFrame)
 
     Returns doc_id, item_id, similarity, first_word and n_words (the place of the best window)."""
     schema = "doc_id long, item_id long, similarity double, first_word int, n_words int"
-    items = benchmark.select("item_id", "text").toLocalIterator()
+    items = map(tuple, benchmark.select("item_id", "text").toLocalIterator())
     found = spark.createDataFrame([], schema)
-    while block := [tuple(item) for item in islice(items, ITEMS_PER_PASS)]:
-        shared = spark.sparkContext.broadcast(BenchmarkIndex(block))
+    for part in _parts(items, BYTES_PER_PASS):
+        shared = spark.sparkContext.broadcast(BenchmarkIndex(part))
 
         def search(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
             for batch in batches:
