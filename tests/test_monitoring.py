@@ -5,7 +5,9 @@ from datetime import date
 from pyspark.sql import functions as F
 
 from tests.builders import point, table, ts
+from tickvault.operators.audit import audit_prices
 from tickvault.operators.monitoring import load_history, price_gaps, source_freshness
+from tickvault.operators.numbering import median_per_group
 from tickvault.plans import queries
 from tickvault.sources.tables import read_table
 
@@ -34,3 +36,24 @@ def test_load_counts_add_up_to_the_tables(spark, data_dir):
     names = ("time_series_data", "assets", "data_sources")
     total = queries.load_history_query(spark, folder).agg(F.sum("point_rows"), F.sum("asset_rows"), F.sum("source_rows")).first()
     assert tuple(total) == tuple(read_table(spark, folder, n).select("document_id").distinct().count() for n in names)
+
+
+def test_each_issue_of_a_price_is_named(spark):
+    payloads = [
+        {"close": "100", "volume": "1"}, {"close": "101"}, {"close": "102", "volume": "-1"}, None, {}, {"close": "103", "mid": '"n/a"'},
+        {"close": "104", "high": "103", "low": "105"}, {"close": "105", "bid": "2", "ask": "1"}, {"open": "0", "close": "106"}, {"close": "200"},
+    ]
+    for source in ("X", None):  # points without a source are a series too
+        rows = [point("X/A", source, ts(2025, 1, day), ts(2025, 3, 1), payload) for day, payload in enumerate(payloads, 1)]
+        found = {(r.business_date.day, r.issue) for r in audit_prices(table(spark, "time_series_data", rows)).collect()}
+        assert found == {
+            (3, "negative_volume"), (4, "no_payload"), (5, "no_payload"), (6, "unreadable"), (7, "high_below_low"),
+            (7, "outside_range"), (8, "crossed_quote"), (9, "not_positive"), (10, "jump"),
+        }
+
+
+def test_medians_of_groups_that_span_partitions(spark):
+    values = {"a": [5.0, 1.0, 1.0, 9.0], "b": [3.0], None: [float(i * 7 % 101) for i in range(101)]}
+    rows = [(group, value, f"{group}{i}") for group, own in values.items() for i, value in enumerate(own)]
+    table_ = spark.createDataFrame(rows, "g string, v double, id string")
+    assert {r.g: r.v for r in median_per_group(table_, ["g"], "v", "id").collect()} == {"a": 3.0, "b": 3.0, None: 50.0}

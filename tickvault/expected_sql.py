@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from tickvault.operators import (
     analytics,
+    audit,
     bars,
     candles,
     catalog,
@@ -87,6 +88,8 @@ def expected_sql() -> dict[str, str]:
         "daily_candles": candles.DAILY_CANDLES_SQL,
         "price_revisions": monitoring.PRICE_REVISIONS_SQL,
         "series_risk": returns.SERIES_RISK_SQL,
+        "technical_indicators": returns.TECHNICAL_INDICATORS_SQL,
+        "audit_prices": audit.AUDIT_PRICES_SQL,
         "return_correlations": returns.RETURN_CORRELATIONS_SQL,
         "ingest_provider_responses": feeds.INGEST_RUN_STATS_SQL,
     }

@@ -163,3 +163,15 @@ def with_previous(
             f"prev_{c}", F.when(F.col("_rn") > 1, F.col(f"_lag_{c}")).when(carried, F.col(f"_before.{c}"))
         )
     return out.drop(_PID, _IDX, _GROUP, "_rn", "_before", *[f"_lag_{c}" for c in columns])
+
+
+def median_per_group(df: DataFrame, by: list[str], value: str, unique: str) -> DataFrame:
+    """The exact median of ``value`` in each group of ``by``: its middle value, or the mean of the two middle ones.
+
+    The values are numbered over several partitions (see ``number_rows``; ``unique`` breaks ties), so no task
+    gathers those of a whole group. ``value`` must not be null."""
+    numbered = number_rows(df.select(*by, value, unique), by, [value, unique], name="_place")
+    sizes = numbered.groupBy(*by).agg(F.max("_place").alias("_size")).toDF(*[f"_of_{c}" for c in by], "_size")
+    same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in by])
+    middle = numbered.join(sizes, same).filter("_place BETWEEN _size / 2 AND _size / 2 + 1")
+    return middle.groupBy(*by).agg(F.avg(value).alias(value))

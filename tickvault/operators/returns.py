@@ -23,6 +23,10 @@ from tickvault.session import materialise
 # Correlations run in Python workers; ship this code with the task so workers need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+#: Prices in a moving average, and changes in the first value of a relative strength index.
+AVERAGE_DATES = 20
+STRENGTH_CHANGES = 14
+
 #: Series whose returns are multiplied at a time.
 BLOCK_SERIES = 200
 
@@ -76,6 +80,40 @@ def series_risk(ts: DataFrame) -> DataFrame:
     )
 
 
+def _smoothed(changes: np.ndarray) -> np.ndarray:
+    """The mean of the first changes, then each change mixed into the value before it with a fixed weight."""
+    first = changes[:STRENGTH_CHANGES].mean()
+    return pd.Series([first, *changes[STRENGTH_CHANGES:]]).ewm(alpha=1 / STRENGTH_CHANGES, adjust=False).mean().to_numpy()
+
+
+def indicators_of_series(days: pd.DataFrame) -> pd.DataFrame:
+    """``days`` (one row for each priced date of a series) in order, with the indicators of each date."""
+    days = days.sort_values("date", ignore_index=True)
+    price = days["price"].to_numpy()
+    average, spread, strength = (np.full(len(price), np.nan) for _ in range(3))
+    if len(price) >= AVERAGE_DATES:
+        windows = np.lib.stride_tricks.sliding_window_view(price, AVERAGE_DATES)
+        average[AVERAGE_DATES - 1 :], spread[AVERAGE_DATES - 1 :] = windows.mean(axis=1), windows.std(axis=1)
+    if len(price) > STRENGTH_CHANGES:
+        change = np.diff(price)
+        gain, loss = _smoothed(np.maximum(change, 0)), _smoothed(np.maximum(-change, 0))
+        with np.errstate(invalid="ignore"):  # no change at all gives no strength
+            strength[STRENGTH_CHANGES:] = 100 * gain / (gain + loss)
+    return days.assign(moving_average=average, lower_band=average - 2 * spread, upper_band=average + 2 * spread, rsi=strength)
+
+
+def technical_indicators(ts: DataFrame) -> DataFrame:
+    """Moving average, volatility bands and relative strength index of each series on each date with a price above 0.
+
+    The average and the bands (two standard deviations away) cover 20 priced dates, the index is Wilder's over 14
+    changes; each is null until there are as many. A task holds one price for each date of a series."""
+    return daily_prices(ts, positive=True).groupBy(*SERIES_KEY).applyInPandas(
+        indicators_of_series,
+        "asset_id string, data_source_id string, date date, price double, moving_average double, lower_band double, "
+        "upper_band double, rsi double",
+    )
+
+
 def _matrix(block: pd.DataFrame, dates: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The series of a block, which dates each has, and its returns on them less their mean (0 elsewhere)."""
     series, column = np.unique(block["series"], return_inverse=True)
@@ -137,7 +175,7 @@ def return_correlations(ts: DataFrame, min_dates: int = 10) -> DataFrame:
     )
 
 
-# Expected-result SQL (DuckDB) for the correlations and the risk report.
+# Expected-result SQL (DuckDB) for the correlations, the risk report and the indicators.
 _DAILY_SQL = f"""
   SELECT asset_id, data_source_id, CAST(business_date AS DATE) AS date, arg_max(price, business_date) AS price
   FROM (
@@ -184,3 +222,25 @@ SELECT r.*, (SELECT min(date) FROM daily d WHERE d.asset_id = t.asset_id AND d.d
              AND d.price = t.peak) AS peak_date, t.trough_date
 FROM report r LEFT JOIN trough t USING (asset_id, data_source_id)
 """
+
+TECHNICAL_INDICATORS_SQL = f"""
+WITH RECURSIVE daily AS ({_DAILY_SQL.format(wanted="> 0")}),
+changes AS (
+  SELECT *, row_number() OVER w AS n, greatest(price - lag(price) OVER w, 0) AS gain, greatest(lag(price) OVER w - price, 0) AS loss
+  FROM daily WINDOW w AS (PARTITION BY asset_id, data_source_id ORDER BY date)
+), smooth AS (
+  SELECT asset_id, data_source_id, CAST(15 AS BIGINT) AS n, avg(gain) AS g, avg(loss) AS l
+  FROM changes WHERE n BETWEEN 2 AND 15 GROUP BY ALL HAVING count(*) = 14
+  UNION ALL
+  SELECT c.asset_id, c.data_source_id, c.n, (13 * s.g + c.gain) / 14, (13 * s.l + c.loss) / 14
+  FROM smooth s JOIN changes c ON c.asset_id = s.asset_id AND c.data_source_id = s.data_source_id AND c.n = s.n + 1
+), bands AS (
+  SELECT *, avg(price) OVER w AS mean, stddev_pop(price) OVER w AS deviation
+  FROM changes WINDOW w AS (PARTITION BY asset_id, data_source_id ORDER BY date ROWS 19 PRECEDING)
+)
+SELECT b.asset_id, b.data_source_id, b.date, b.price, CASE WHEN b.n >= 20 THEN mean END AS moving_average,
+       CASE WHEN b.n >= 20 THEN mean - 2 * deviation END AS lower_band,
+       CASE WHEN b.n >= 20 THEN mean + 2 * deviation END AS upper_band,
+       CASE WHEN s.g + s.l > 0 THEN 100 * s.g / (s.g + s.l) END AS rsi
+FROM bands b LEFT JOIN smooth s ON s.asset_id = b.asset_id AND s.data_source_id = b.data_source_id AND s.n = b.n
+"""

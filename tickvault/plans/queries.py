@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tickvault.operators import (
     analytics,
+    audit,
     bars,
     candles,
     catalog,
@@ -462,3 +463,13 @@ def return_correlations_query(spark: SparkSession, root: str, min_dates: int = 1
 def series_risk_query(spark: SparkSession, root: str) -> DataFrame:
     """Volatility, worst returns and deepest fall of each series."""
     return returns.series_risk(_ts(spark, root))
+
+
+def technical_indicators_query(spark: SparkSession, root: str) -> DataFrame:
+    """Moving average, volatility bands and relative strength of each series over its whole history."""
+    return returns.technical_indicators(_ts(spark, root))
+
+
+def audit_prices_query(spark: SparkSession, root: str, factor: float = 5.0) -> DataFrame:
+    """Current points whose prices can't be right, with the reason."""
+    return audit.audit_prices(_ts(spark, root), factor)

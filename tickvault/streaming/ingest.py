@@ -156,6 +156,24 @@ def ingest_kline_stream(
     return _start(frames, handle, checkpoint_location, available_now, name)
 
 
+def read_event_topic(
+    spark: SparkSession, path: str, source_format: str = "parquet", options: dict[str, str] | None = None, messages: bool = False
+) -> DataFrame:
+    """The market events of a topic as a stream, from the earliest record.
+
+    With ``source_format='kafka'`` the topic's messages are decoded and
+    ``startingOffsets`` defaults to ``earliest``. Files hold event columns, or with
+    ``messages`` the key and value of published messages."""
+    if source_format == "kafka":
+        opts = {"startingOffsets": "earliest", **(options or {})}
+        return decode_messages(spark.readStream.format("kafka").options(**opts).load())
+    reader = spark.readStream.options(**(options or {})).format(source_format)
+    if messages:
+        reader = reader.schema("key string, value string").option("recursiveFileLookup", "true")
+        return decode_messages(reader.load(path))
+    return reader.schema(schemas.MARKET_EVENTS).load(path)
+
+
 def ingest_event_topic(
     spark: SparkSession,
     events_path: str,
@@ -168,23 +186,9 @@ def ingest_event_topic(
     options: dict[str, str] | None = None,
     messages: bool = False,
 ) -> StreamingQuery:
-    """Read decoded market events as a stream from the earliest record and load what changed.
-
-    With ``source_format='kafka'`` the topic's messages are decoded and
-    ``startingOffsets`` defaults to ``earliest``. Files hold event columns, or with
-    ``messages`` the key and value of published messages."""
+    """Read decoded market events as a stream (see ``read_event_topic``) and load what changed."""
     use_utc(spark)
-    if source_format == "kafka":
-        opts = {"startingOffsets": "earliest", **(options or {})}
-        raw = spark.readStream.format("kafka").options(**opts).load()
-        stream = decode_messages(raw)
-    elif messages:
-        reader = spark.readStream.schema("key string, value string").options(**(options or {})).format(source_format)
-        stream = decode_messages(reader.option("recursiveFileLookup", "true").load(events_path))
-    else:
-        stream = spark.readStream.schema(schemas.MARKET_EVENTS).options(**(options or {})).format(source_format).load(
-            events_path
-        )
+    stream = read_event_topic(spark, events_path, source_format, options, messages)
 
     own_id = stream_id(spark, checkpoint_location)
 
