@@ -1,8 +1,10 @@
 """Repeated passages against a dictionary of all 50-byte strings."""
 
 import random
+import time
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tickvault.llm import repeated_passages as rp
@@ -65,3 +67,17 @@ def test_levels_stay_logarithmic():
         levels.add(new)
         known.update(new.tolist())
     assert len(levels.levels) <= 13 and sum(map(len, levels.levels)) == len(known)
+
+
+def test_small_batches_do_not_pay_for_all_known_anchors():
+    """Two large batches share 500,000 anchors; 1,000 small ones follow."""
+    rng = np.random.default_rng(3)
+    draw = lambda count: rng.integers(0, 2**64, count, np.uint64)
+    shared = draw(500_000)
+    batches = [(draw(len(shared)), shared), (draw(len(shared)), shared), *((draw(20), draw(20)) for _ in range(1_000))]
+    rows = [(batch, keys.tobytes(), anchors.tobytes()) for batch, (keys, anchors) in enumerate(batches)]
+    started = time.process_time()
+    found = rp.match_stretches(pd.DataFrame(rows, columns=["batch", "keys", "anchors"]))
+    assert time.process_time() - started < 5
+    sizes = found[found["kind"] == "partly"].set_index("batch")["keys"].map(len)
+    assert sizes.to_dict() == {batch: 8 * len(shared) if batch < 2 else 0 for batch in range(len(batches))}

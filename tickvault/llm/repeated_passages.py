@@ -105,6 +105,11 @@ class Strings:
         return start + at, key, stretch, _mixed(anchors[anchor[first]] ^ np.uint64(_FACTOR)), sizes
 
 
+def _among(keys: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which ``keys`` the sorted array ``known`` has; the time follows the keys, however many are known."""
+    return known[np.minimum(np.searchsorted(known, keys), len(known) - 1)] == keys if len(known) else np.zeros(len(keys), bool)
+
+
 class KeyLevels:
     """Sorted arrays of keys, each level at least twice as large as the next."""
 
@@ -115,7 +120,7 @@ class KeyLevels:
         """Which of the sorted ``keys`` some level holds."""
         found = np.zeros(len(keys), bool)
         for level in self.levels:
-            found |= level[np.minimum(np.searchsorted(level, keys), len(level) - 1)] == keys
+            found |= _among(keys, level)
         return found
 
     def add(self, keys: np.ndarray) -> None:
@@ -155,7 +160,7 @@ def match_stretches(owned: pd.DataFrame) -> pd.DataFrame:
         shared.append(anchors[old])
         known.add(anchors[~old])
     several = np.unique(np.concatenate(shared))
-    rows += [(batch, "partly", keys[np.isin(anchors, several)].tobytes()) for batch, (keys, anchors) in new.items()]
+    rows += [(batch, "partly", keys[_among(anchors, several)].tobytes()) for batch, (keys, anchors) in new.items()]
     return pd.DataFrame(rows, columns=["batch", "kind", "keys"])
 
 
