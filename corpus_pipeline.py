@@ -10,7 +10,7 @@ from tickvault.llm.pieces import sample_pieces
 from tickvault.llm.quality import drop_poor_texts
 from tickvault.llm.queries import quality_network, tokenizer_file
 from tickvault.llm.simhash import drop_near_duplicates
-from tickvault.llm.storage import materialise, read_corpus
+from tickvault.llm.storage import materialise, read_corpus, small_batches
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,6 +50,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages in order; each one's result is written and read again before the next."""
     docs = read_corpus(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialise(spark, stage(spark, docs, sf_dir), name.lower().replace(" ", "-"))
+    with small_batches(spark):
+        for name, stage in STAGES:
+            docs = materialise(spark, stage(spark, docs, sf_dir), name.lower().replace(" ", "-"))
     return docs

@@ -2,10 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickvault.session import scratch_path
 
+BATCH_BYTES_KEY = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+@contextmanager
+def small_batches(spark: SparkSession, size: str = "4m") -> Iterator[None]:
+    """While the block runs, texts go to Python workers in batches of about ``size``, unless the session sets a size.
+
+    Spark only counts rows, so each running task holds 10,000 texts in several copies, however long they are."""
+    if spark.conf.get(BATCH_BYTES_KEY, None) is not None:
+        yield
+        return
+    spark.conf.set(BATCH_BYTES_KEY, size)
+    try:
+        yield
+    finally:
+        spark.conf.unset(BATCH_BYTES_KEY)
+
 
 def read_corpus(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Table ``name`` of ``folder``, with whatever columns it stores."""
