@@ -161,3 +161,14 @@ def test_single_files_become_parts_of_the_first_snapshot(spark, workdir):
     append_load(table(spark, "assets", []), wh, "assets", "x")
     assert read_table(spark, wh, POINTS).count() == 1 and read_stored(spark, wh, "data_sources").count() == 0
     assert json.dumps(read_snapshot(spark, wh)[1][POINTS]).count(".parquet") == 1
+
+
+def test_the_first_refresh_resolves_the_history_once(spark, workdir, monkeypatch):
+    calls = []
+    newest_per = upkeep.newest_per
+    monkeypatch.setattr(upkeep, "newest_per", lambda *args: calls.append(1) or newest_per(*args))
+    load(spark, workdir, "a", version(1, 1), version(1, 2, "2.0"))
+    assert [r.change for r in refresh_current_table(spark, workdir).collect()] == ["inserted"] and len(calls) == 1
+    load(spark, workdir, "b", version(1, 3, "3.0"))
+    assert [r.change for r in refresh_current_table(spark, workdir).collect()] == ["updated"]
+    assert [r.payload["close"] for r in read_current(spark, workdir).collect()] == ["3.0"]

@@ -89,7 +89,9 @@ def refresh_current_table(spark: SparkSession, warehouse: str) -> DataFrame:
     before = read_parts(spark, warehouse, LATEST, old_parts)
 
     path = f"{LATEST}/refresh-{uuid.uuid4().hex[:12]}"
-    merged = newest_per(before.unionByName(new.select(*columns)), POINT_KEY).withColumn("bucket", _bucket(buckets))
+    merged = new  # of each point key one version already
+    if old_parts:
+        merged = newest_per(before.unionByName(new.select(*columns)), POINT_KEY).withColumn("bucket", _bucket(buckets))
     merged.repartition("bucket").sortWithinPartitions("bucket", *POINT_KEY).write.partitionBy("bucket").parquet(
         f"{warehouse.rstrip('/')}/{path}"
     )
