@@ -165,3 +165,10 @@ def test_a_new_warehouse_holds_all_that_has_landed(spark, workdir):
     assert {(r.asset_id, r.point_versions, r.business_dates) for r in rows} == {("stub-btc-dataset/BTCUSD", 1, 1), ("BINANCE/SPOT/AAAUSDT", 2, 2)}
     with pytest.raises(ValueError, match="already has points"):
         bootstrap_warehouse(spark, wh, landed, topic, os.path.join(workdir, "ck2"))
+
+
+def test_a_batch_from_one_file_is_dealt_to_several_tasks(spark):
+    rows = spark.range(60_000).coalesce(1).select(F.col("id").alias("seq"), F.sha2(F.col("id").cast("string"), 512).alias("value"))
+    kept = streaming._kept(rows, "events")
+    assert kept.select(F.input_file_name()).distinct().count() > 1
+    assert kept.agg(F.count("value"), F.count_distinct("seq")).first()[:] == (60_000, 60_000)

@@ -26,7 +26,7 @@ from tickvault import schemas
 from tickvault.operators import changes, events as E
 from tickvault.operators.versions import POINT_KEY
 from tickvault.plans.upkeep import latest_and_new_versions, refresh_if_due
-from tickvault.session import use_utc
+from tickvault.session import materialise, use_utc
 from tickvault.sources import frames as FR
 from tickvault.sources.sinks import one_load, read_side_output, write_side_output
 from tickvault.sources.snapshots import path_exists
@@ -49,6 +49,14 @@ def stream_id(spark: SparkSession, checkpoint_location: str) -> str:
     return spark.read.text(path).first()[0]
 
 
+def _kept(rows: DataFrame, purpose: str) -> DataFrame:
+    """``rows`` of a micro-batch, dealt by seq to all cores and written once.
+
+    A batch arrives in as few tasks as its files have row groups, however many cores there are."""
+    use_utc(rows.sparkSession)  # a stream's own session starts without adaptive execution, which sizes the tasks
+    return materialise(rows.repartition("seq"), purpose)
+
+
 def _not_handled(spark: SparkSession, events: DataFrame, warehouse: str, load_id: str, stream: str) -> DataFrame:
     """The events whose seq no earlier batch of ``stream`` has handled; this batch's are then recorded."""
     name = f"handled_events/{stream}"
@@ -56,7 +64,8 @@ def _not_handled(spark: SparkSession, events: DataFrame, warehouse: str, load_id
     handled = read_side_output(spark, warehouse, name, "seq long").filter(F.col("load_id") != load_id)
     if first is not None:
         handled = handled.filter(F.col("seq").between(first, last))
-    fresh = events.join(handled.select("seq"), "seq", "left_anti").checkpoint()
+    fresh = events.join(handled.select("seq"), "seq", "left_anti")
+    fresh = materialise(fresh, "fresh-events")
     write_side_output(fresh.select("seq"), warehouse, name, load_id)
     return fresh
 
@@ -69,10 +78,10 @@ def load_event_batch(
     Events without a seq cannot be told apart or put in order; they go to the quarantine. With
     ``stream``, events that an earlier batch of that stream has handled are skipped. Returns the stored
     point rows with the event's seq."""
-    events = events.checkpoint()
+    events = _kept(events, "events")
     unordered = events.filter(F.col("seq").isNull()).withColumn("reason", F.lit("missing_seq"))
     write_side_output(unordered, warehouse, "events", load_id)
-    events = events.filter(F.col("seq").isNotNull()).dropDuplicates(["seq"]).checkpoint()
+    events = materialise(events.filter(F.col("seq").isNotNull()).dropDuplicates(["seq"]), "different-events")
     if stream is not None:
         events = _not_handled(spark, events, warehouse, load_id, stream)
     assets, sources = (read_stored(spark, warehouse, name, without=load_id) for name in ("assets", "data_sources"))
@@ -88,7 +97,7 @@ def load_event_batch(
     stored = latest_and_new_versions(spark, warehouse, cands, load_id)
     decisions = changes.changed_points(cands, stored, POINT_KEY, compare_payloads=False)
     seq = {name: last_seq(spark, warehouse, name) for name in ("time_series_data", "assets", "data_sources")}
-    new_points = changes.append_versions(cands, decisions, seq["time_series_data"], load_id).checkpoint()
+    new_points = materialise(changes.append_versions(cands, decisions, seq["time_series_data"], load_id), "new-points")
     asset_c = E.stream_asset_candidates(events, now)
     source_c = E.stream_source_candidates(events, now)
 
@@ -145,7 +154,7 @@ def ingest_kline_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         load_id = f"stream-{name}-{stream}-{batch_id}"
-        classified = FR.classify_frames(batch).checkpoint()
+        classified = materialise(FR.classify_frames(_kept(batch, "frames")), "classified")
         rejects = classified.filter(F.col("kind") == "reject").select(
             F.col("seq").alias("frame_seq"), "received_at", "reason", "value"
         )
@@ -238,7 +247,7 @@ def publish_kline_events(
     frames = spark.readStream.schema(schemas.FRAMES).parquet(frames_path)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        classified = FR.classify_frames(batch, drop_copies=False).checkpoint()
+        classified = materialise(FR.classify_frames(_kept(batch, "frames"), drop_copies=False), "classified")
         rejects = classified.filter(F.col("kind") == "reject").select(
             F.col("seq").alias("frame_seq"), "received_at", "reason", "value"
         )
