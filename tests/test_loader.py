@@ -177,3 +177,11 @@ def test_one_rejected_page_fails_one_job_only(spark, workdir):
     assert [s for run, s in states if run == "broken"] == ["PENDING", "RUNNING", "FAILED"]
     assert [s for run, s in states if run == "whole"] == ["PENDING", "RUNNING", "COMPLETED"]
     assert log.select("seq").distinct().count() == log.count() == 12
+
+
+def test_each_response_is_parsed_once(spark, monkeypatch):
+    parsed, triage = spark.sparkContext.accumulator(0), ingest.R.triage_responses
+    count = F.udf(lambda body: parsed.add(1) or body).asNondeterministic()
+    monkeypatch.setattr(ingest.R, "triage_responses", lambda rows: triage(rows).withColumn("body", count("body")))
+    assert ingest._triaged(spark, responses(spark)).count() == 1
+    assert parsed.value == 1
