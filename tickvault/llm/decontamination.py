@@ -25,6 +25,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
+from tickvault.llm.workers import forget_kept
+
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 
@@ -227,6 +229,7 @@ def find_leaks(spark: SparkSession, documents: DataFrame, benchmark: DataFrame)
         shared = spark.sparkContext.broadcast(BenchmarkIndex(part))
 
         def search(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
+            forget_kept()
             for batch in batches:
                 yield shared.value.search(batch["doc_id"].tolist(), batch["text"].tolist())
 

@@ -38,6 +38,9 @@ CACHE_WORDS = 400_000
 CACHE_STATES = 6_000_000
 PART_CHARACTERS = 1_200_000
 
+#: New words whose lattices are built at a time, which takes many times the memory of the lattices themselves.
+NEW_WORDS = 10_000
+
 _WORDS = re.compile(" *[^ ]+| +")
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _WORD_STEP = np.uint64(0xD1B54A32D192ED03)
@@ -90,15 +93,26 @@ class PieceSampler:
         self.beginnings = np.array(hashes, np.uint64)  # hashes of all beginnings of pieces
         self.piece_at = np.array([beginnings[h][0] for h in hashes])  # the piece that ends there, or -1
         self.weight_at = np.array([beginnings[h][1] for h in hashes])
+        # One entry for each piece that ends at a state; the arrays have room for more than there are.
+        self.bounds = np.empty(0)  # the state plus the cumulative share of its paths
+        self.ids = np.empty(0, np.int32)  # the piece, or the vocabulary's size plus a character to write as bytes
+        self.before = np.empty(0, np.int32)  # the state where the piece starts, or -1 at the start of the word
         self.forget()
 
     def forget(self) -> None:
         """Drop all lattices."""
         self.last_state: dict[str, int] = {}
-        self.states = 0
-        self.bounds = np.empty(0)  # for each piece that ends at a state: the state plus the cumulative share of its paths
-        self.ids = np.empty(0, np.int32)  # the piece, or the vocabulary's size plus a character to write as bytes
-        self.before = np.empty(0, np.int32)  # the state where the piece starts, or -1 at the start of the word
+        self.states = self.entries = 0
+
+    def _add(self, bounds: np.ndarray, ids: np.ndarray, before: np.ndarray) -> None:
+        """Append entries. Arrays double when they are full, as copies of many sizes would leave gaps in memory."""
+        start, self.entries = self.entries, self.entries + len(bounds)
+        for name, new in (("bounds", bounds), ("ids", ids), ("before", before)):
+            column = getattr(self, name)
+            if self.entries > len(column):
+                setattr(self, name, np.zeros(2 * self.entries, column.dtype))  # takes memory only where it is written
+                getattr(self, name)[:start] = column[:start]
+            getattr(self, name)[start : self.entries] = new
 
     def learn(self, words: list[str]) -> None:
         """Build the lattices of new words, all at once."""
@@ -152,9 +166,7 @@ class PieceSampler:
         share = np.empty(len(end))
         share[by_reach] = running
         begins = start == np.repeat(bases, lengths + 1)[start]
-        self.bounds = np.concatenate([self.bounds, self.states + end + share])
-        self.ids = np.concatenate([self.ids, piece.astype(np.int32)])
-        self.before = np.concatenate([self.before, np.where(begins, -1, start + self.states).astype(np.int32)])
+        self._add(self.states + end + share, piece, np.where(begins, -1, start + self.states))
         self.last_state.update(zip(words, (self.states + bases + lengths).tolist(), strict=True))
         self.states += len(codes) + len(texts)
 
@@ -172,8 +184,8 @@ class PieceSampler:
             counts.append(len(own))
             words += own
         new = list(set(words).difference(self.last_state))
-        if new:
-            self.learn(new)
+        for start in range(0, len(new), NEW_WORDS):
+            self.learn(new[start : start + NEW_WORDS])
         state = np.fromiter(map(self.last_state.__getitem__, words), np.int64, len(words))
         ends = np.cumsum(counts, dtype=np.int64)
         place = np.arange(len(words)) - np.repeat(ends - counts, counts)
@@ -182,7 +194,7 @@ class PieceSampler:
         state = state[walking]
         lengths = np.zeros(len(words), np.int64)
         while len(walking):
-            at = np.searchsorted(self.bounds, state + _uniform(seeds[walking] + np.full(1, len(steps), np.uint64) * _STEP), "right")
+            at = np.searchsorted(self.bounds[: self.entries], state + _uniform(seeds[walking] + np.full(1, len(steps), np.uint64) * _STEP), "right")
             steps.append((walking, self.ids[at]))
             lengths[walking] += 1
             state = self.before[at].astype(np.int64)

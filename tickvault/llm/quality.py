@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickvault.llm.workers import forget_kept
+
 CHUNK_BYTES = 512
 CHUNK_STRIDE = 448
 FILTERS = 16
@@ -151,6 +153,7 @@ def quality_score(spark: SparkSession, network: ByteNetwork, text: Column) -> Co
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        forget_kept()
         for texts in batches:
             yield pd.Series([shared.value.score(text) for text in texts], dtype="float64")
 

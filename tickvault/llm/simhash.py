@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from tickvault.llm.components import connected_components
 from tickvault.llm.storage import materialise
+from tickvault.llm.workers import forget_kept
 
 HASH_SEED = 42
 
@@ -64,6 +65,7 @@ def with_fingerprints(documents: DataFrame, shingle_words: int = 4) -> DataFrame
 
     @F.pandas_udf("long")
     def signature(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        forget_kept()
         for texts in batches:
             values = np.fromiter((fingerprint(text, shingle_words) for text in texts), np.uint64, len(texts))
             yield pd.Series(values.view(np.int64))
