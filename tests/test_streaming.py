@@ -134,6 +134,15 @@ def test_batch_boundaries_do_not_change_the_source_versions(spark, workdir):
     assert counts == [[3, 1, 3]] * 2
 
 
+def test_events_that_repeat_a_description_are_not_put_in_order(spark):
+    """Events are made up for the test; null ids count as one entity."""
+    unnamed = [event(seq, "kline") | {"asset_id": None} for seq in (7, 8)]
+    events = table(spark, "market_events", [*(event(seq, kind) for seq, kind in ((3, "kline"), (4, "kline"), (5, "trade"))), *unnamed])
+    kept = lambda *args: sorted(r.seq for r in streaming.describing_events(events, *args).collect())
+    assert kept("asset_id", ["symbol", "provider"]) == [3, 7]
+    assert kept("data_source_id", ["provider", "event_type"]) == [3, 4, 5, 7, 8]
+
+
 def test_an_equal_payload_without_a_stored_hash_is_stored(spark, workdir):
     wh = os.path.join(workdir, "wh")
     e = event(1, "kline")

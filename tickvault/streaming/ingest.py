@@ -70,6 +70,17 @@ def _not_handled(spark: SparkSession, events: DataFrame, warehouse: str, load_id
     return fresh
 
 
+def describing_events(events: DataFrame, entity: str, described_by: list[str]) -> DataFrame:
+    """The events that can change what is stored of an ``entity`` (an id column): only its first one if all
+    describe it alike, else all of them.
+
+    Most events just repeat how their asset and source are described, so few have to be put in order."""
+    ways = events.groupBy(entity, *described_by).agg(F.min("seq").alias("_first"))
+    ways = ways.groupBy(F.col(entity).alias("_entity")).agg(F.min("_first").alias("_first"), F.count(F.lit(1)).alias("_ways"))
+    found = events.join(ways, F.col(entity).eqNullSafe(F.col("_entity")))
+    return found.filter((F.col("_ways") > 1) | (F.col("seq") == F.col("_first"))).select(*events.columns)
+
+
 def load_event_batch(
     spark: SparkSession, events: DataFrame, warehouse: str, load_id: str, now: datetime, stream: str | None = None
 ) -> DataFrame:
@@ -81,9 +92,11 @@ def load_event_batch(
     events = _kept(events, "events")
     unordered = events.filter(F.col("seq").isNull()).withColumn("reason", F.lit("missing_seq"))
     write_side_output(unordered, warehouse, "events", load_id)
-    events = materialise(events.filter(F.col("seq").isNotNull()).dropDuplicates(["seq"]), "different-events")
+    events = events.filter(F.col("seq").isNotNull()).dropDuplicates(["seq"])
     if stream is not None:
         events = _not_handled(spark, events, warehouse, load_id, stream)
+    else:
+        events = materialise(events, "different-events")
     assets, sources = (read_stored(spark, warehouse, name, without=load_id) for name in ("assets", "data_sources"))
 
     cands = E.canonicalize_events(events, now).select(
@@ -98,8 +111,8 @@ def load_event_batch(
     decisions = changes.changed_points(cands, stored, POINT_KEY, compare_payloads=False)
     seq = {name: last_seq(spark, warehouse, name) for name in ("time_series_data", "assets", "data_sources")}
     new_points = materialise(changes.append_versions(cands, decisions, seq["time_series_data"], load_id), "new-points")
-    asset_c = E.stream_asset_candidates(events, now)
-    source_c = E.stream_source_candidates(events, now)
+    asset_c = E.stream_asset_candidates(describing_events(events, "asset_id", ["symbol", "provider", "data_source_id"]), now)
+    source_c = E.stream_source_candidates(describing_events(events, "data_source_id", ["provider", "event_type"]), now)
 
     with one_load(spark, warehouse, load_id, load_id.rpartition("-")[0]) as load:
         load.append(new_points, "time_series_data")
